@@ -11,21 +11,15 @@ from spokehouse.functions.raw_values import empty_as_null, file_month
 from spokehouse.functions.times import date_of, day_buckets, month_digits, span_buckets
 from spokehouse.models.facts import is_valid
 from spokehouse.models.sightings import sightings
-from spokehouse.operators.joins import join_null_safe, lookup, prefixed, union_all
+from spokehouse.operators.joins import join_null_safe, lookup, prefixed
 from spokehouse.operators.quantiles import exact_quantiles, value_counts
 from spokehouse.operators.spatial import within_distance
-from spokehouse.rules import CURRENT, DEFAULT_RULES, LEGACY, Rules
+from spokehouse.rules import DEFAULT_RULES, Rules
 
 
-def file_quality_profile(
-    legacy: DataFrame, current: DataFrame, quarantined: DataFrame, facts: DataFrame
-) -> DataFrame:
+def file_quality_profile(loaded_files: DataFrame, quarantined: DataFrame, facts: DataFrame) -> DataFrame:
     """Account for every raw row of every monthly file: malformed, a dropped copy, or staged."""
     file = ["system", "source_file"]
-    raw = union_all(
-        rows.groupBy(F.lit(system).alias("system"), "source_file").agg(F.count("*").alias("raw_rows"))
-        for system, rows in {LEGACY: legacy, CURRENT: current}.items()
-    )
     malformed = quarantined.groupBy(*file).agg(F.count("*").alias("malformed_rows"))
 
     days = facts.groupBy(*file, "date_key").agg(F.count("*").alias("rows"), F.count_if(is_valid()).alias("valid"))
@@ -37,7 +31,7 @@ def file_quality_profile(
         total("valid").alias("valid_rows"),
     )
     dropped = (F.col("raw_rows") - F.col("malformed_rows") - F.col("staged_rows")).alias("dropped_copies")
-    accounted = raw.join(malformed, file, "left").join(staged, file, "left").fillna(0)
+    accounted = loaded_files.join(malformed, file, "left").join(staged, file, "left").fillna(0)
     return accounted.select(*file, "raw_rows", "malformed_rows", dropped, *staged.drop(*file).columns)
 
 

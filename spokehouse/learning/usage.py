@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import is_weekend
+from spokehouse.operators.kmeans import best_centres, nearest_centre, squared_distance
 from spokehouse.runtime.scratch import materialize
-from spokehouse.runtime.threads import concurrently
 
 # The start hours of a weekday, then those of a weekend day.
 PROFILE_SLOTS = 48
@@ -37,36 +33,24 @@ def departure_profiles(trips: DataFrame, min_departures: int = 30) -> DataFrame:
     return stations.select("station_key", "departures", shares.alias("profile"))
 
 
-def station_usage_clusters(trips: DataFrame, clusters: int = 3, restarts: int = 6) -> DataFrame:
+def station_usage_clusters(trips: DataFrame, clusters: int = 3) -> DataFrame:
     """Each station's ``cluster`` by k-means, and its ``distance`` from that cluster's mean profile.
 
-    K-means can settle on a poor division, so the best of several starts is kept. Clusters are
-    numbered from 1 in the order of their lowest station key.
+    Clusters are numbered from 1 in the order of their lowest station key.
     """
-    profiles = materialize(departure_profiles(trips))
-    assigned = materialize(_assign(profiles, clusters, restarts))
+    profiles, profile = materialize(departure_profiles(trips)), F.col("profile")
+    assigned = profiles.withColumn("nearest", nearest_centre(profile, best_centres(profiles, "profile", clusters)))
 
-    mean_profile = F.array(*[F.avg(F.col("profile")[slot]) for slot in range(PROFILE_SLOTS)])
     # One row per cluster.
-    centres = F.broadcast(
-        assigned.groupBy("prediction")
-        .agg(F.min("station_key").alias("lowest_key"), mean_profile.alias("centre"))
-        .withColumn("cluster", F.row_number().over(Window.orderBy("lowest_key")))
+    means = F.broadcast(
+        assigned.select("nearest", "station_key", F.posexplode(profile).alias("slot", "share"))
+        .groupBy("nearest", "slot")
+        .agg(F.min("station_key").alias("station_key"), F.avg("share").alias("share"))
+        .groupBy("nearest")
+        .agg(
+            F.row_number().over(Window.orderBy(F.min("station_key"))).alias("cluster"),
+            F.array_sort(F.collect_list(F.struct("slot", "share"))).share.alias("mean_profile"),
+        )
     )
-    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(centres, "prediction").select("station_key", "departures", "cluster", distance.alias("distance"))
-
-
-def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
-    distinct = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
-    if len(distinct) <= clusters:
-        return profiles.withColumn("prediction", F.array_position(F.lit(distinct or [[0.0]]), F.col("profile")))
-
-    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-
-    def start(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed).fit(vectors)
-
-    models = concurrently(profiles.sparkSession, [partial(start, seed) for seed in range(restarts)])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
+    distance = F.sqrt(squared_distance(profile, F.col("mean_profile"))).alias("distance")
+    return assigned.join(means, "nearest", "left").select("station_key", "departures", "cluster", distance)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from spokehouse.errors import DataQualityError
 from spokehouse.functions.raw_values import empty_as_null, file_month, is_decimal, is_time
 from spokehouse.functions.times import minutes_between, month_digits
+from spokehouse.operators.joins import fits_broadcast, union_all
 from spokehouse.operators.ordered import first_per_key, with_position
 from spokehouse.rules import CURRENT, LEGACY
+from spokehouse.runtime.scratch import materialize
+from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, TripLayout
 
 # Kept beside each staged trip and fact, to trace it to its file and, in legacy files, its bike.
@@ -25,9 +29,61 @@ ELECTRIC_BIKE = "electric_bike"
 _EXAMPLES_IN_ERROR = 5
 
 
-def stage_trips(legacy: DataFrame, current: DataFrame) -> DataFrame:
-    """Every well-formed legacy row, and the best copy of every well-formed current ride, typed."""
-    return stage_legacy(legacy).unionByName(type_current(best_copies(well_formed(current, CURRENT_LAYOUT))))
+class Triage(NamedTuple):
+    """Raw current-schema rows, parted by how much work they need.
+
+    Attributes:
+        plain: Rows known to be well-formed and their ride's only copy, with empty text as null.
+        doubtful: All other rows, unchanged. Every malformed or repeated row is among them.
+    """
+
+    plain: DataFrame
+    doubtful: DataFrame
+
+    def kept_copies(self) -> DataFrame:
+        """The best well-formed copy of every ride; rows without an id count as one ride."""
+        remaining_text = [F.asc_nulls_last(name) for name in CURRENT_LAYOUT.columns[1:]]
+        copies = well_formed(self.doubtful, CURRENT_LAYOUT)
+        return self.plain.unionByName(first_per_key(copies, ["ride_id"], [*file_precedence(), *remaining_text]))
+
+
+def triage(current: DataFrame) -> Triage:
+    """Set the few rides that are malformed or published twice apart from all the rest.
+
+    Finding them shuffles only a hash per row. The rest is then typed straight from the scan,
+    without a shuffle or a second check. If they are too many to broadcast, every row is doubtful.
+    """
+    hashed = current.withColumn("_ride", F.xxhash64(empty_as_null("ride_id")))
+    # A malformed row weighs as much as two copies, so that one sum finds both kinds.
+    weighed = hashed.groupBy("_ride").agg(F.sum(1 + is_malformed(CURRENT_LAYOUT).cast("int")).alias("weight"))
+    suspects = materialize(weighed.where(F.col("weight") > 1).select("_ride"))
+    if not fits_broadcast(suspects):
+        return Triage(current.limit(0), current)
+    plain, doubtful = (
+        hashed.join(F.broadcast(suspects), "_ride", how).drop("_ride") for how in ("left_anti", "left_semi")
+    )
+    return Triage(_empties_as_null(plain, CURRENT_LAYOUT), materialize(doubtful))
+
+
+class Staged(NamedTuple):
+    """Typed ``trips``, and the :func:`malformed_rows` that were left out of them."""
+
+    trips: DataFrame
+    quarantined: DataFrame
+
+
+def stage_trips(legacy: DataFrame, current: DataFrame) -> Staged:
+    """Type every well-formed legacy row, and the best copy of every well-formed current ride."""
+    legacy_trips, rides = concurrently(legacy.sparkSession, [lambda: stage_legacy(legacy), lambda: triage(current)])
+    return Staged(legacy_trips.unionByName(type_current(rides.kept_copies())), quarantine(legacy, rides.doubtful))
+
+
+def source_files(legacy: DataFrame, current: DataFrame) -> DataFrame:
+    """The number of ``raw_rows`` per ``system`` and ``source_file``."""
+    rows = union_all(
+        raw.select(F.lit(system).alias("system"), "source_file") for system, raw in {LEGACY: legacy, CURRENT: current}.items()
+    )
+    return rows.groupBy("system", "source_file").agg(F.count("*").alias("raw_rows"))
 
 
 def stage_legacy(raw: DataFrame) -> DataFrame:
@@ -64,20 +120,20 @@ def type_current(rows: DataFrame, *extra: Column) -> DataFrame:
 
 
 def _typed_times_and_ends(layout: TripLayout) -> list[Column]:
-    started, ended = (F.col(name).cast("timestamp_ntz") for name in layout.times)
+    started, ended = (F.col(name).try_cast("timestamp_ntz") for name in layout.times)
     columns = [started.alias("started_at"), ended.alias("ended_at")]
     for end, (lat, lng) in {"start": layout.coordinates[:2], "end": layout.coordinates[2:]}.items():
         columns += [
             F.col(f"{end}_station_id").alias(f"{end}_station_source_id"),
             F.col(f"{end}_station_name"),
-            F.col(lat).cast("double").alias(f"{end}_lat"),
-            F.col(lng).cast("double").alias(f"{end}_lng"),
+            F.col(lat).try_cast("double").alias(f"{end}_lat"),
+            F.col(lng).try_cast("double").alias(f"{end}_lng"),
         ]
     return columns
 
 
 def _duration(layout: TripLayout) -> Column:
-    return minutes_between(*[F.col(name).cast("timestamp_ntz") for name in layout.times]).alias("duration_min")
+    return minutes_between(*[F.col(name).try_cast("timestamp_ntz") for name in layout.times]).alias("duration_min")
 
 
 def with_legacy_ids(raw: DataFrame) -> DataFrame:
@@ -95,37 +151,37 @@ def with_legacy_ids(raw: DataFrame) -> DataFrame:
     return ranked.withColumn("trip_id", F.concat(F.lit("L-"), "month", F.lit("-"), padded)).drop("month", "rank")
 
 
-def copy_precedence() -> Column:
-    """A sortable rank for the copies of one ride, lowest first, from :func:`well_formed` raw columns.
+def file_precedence() -> list[Column]:
+    """How the copies of a ride in different files rank, lowest first; for raw and typed rows alike.
 
     A ride around a month's end is published in two files. The copy in the file of its start month
-    wins, then any copy with a start time. File name and the remaining text settle ties.
+    wins, then any copy with a start time, then the lowest file name.
     """
-    tie_breakers = []
-    for name in CURRENT_LAYOUT.columns[1:]:
-        tie_breakers += [F.col(name).isNull().alias(f"lacks_{name}"), F.col(name)]
-    return F.struct(_copy_class().alias("copy_class"), "source_file", *tie_breakers)
-
-
-def _copy_class() -> Column:
     in_start_month = file_month("source_file") == month_digits("started_at")
-    return F.when(in_start_month, 0).when(F.col("started_at").isNotNull(), 1).otherwise(2)
+    copy_class = F.when(in_start_month, 0).when(F.col("started_at").isNotNull(), 1).otherwise(2)
+    return [copy_class, F.col("source_file")]
 
 
-def best_copies(rows: DataFrame) -> DataFrame:
-    """The first copy of each ride by :func:`copy_precedence`; rows without an id are one ride."""
-    remaining_text = [F.asc_nulls_last(name) for name in CURRENT_LAYOUT.columns[1:]]
-    return first_per_key(rows, ["ride_id"], [_copy_class(), F.col("source_file"), *remaining_text])
+def copy_precedence() -> Column:
+    """:func:`file_precedence` and then the raw text, nulls last, as one value that can be stored and compared."""
+    copy_class, source_file = file_precedence()
+    tie_breakers = []
+    for name in CURRENT_LAYOUT.columns[1:]:
+        tie_breakers += [F.col(name).isNull().alias(f"lacks_{name}"), F.col(name)]
+    return F.struct(copy_class.alias("copy_class"), source_file, *tie_breakers)
 
 
 def ride_copies(current: DataFrame) -> DataFrame:
     """Per ride: the file and raw times of the copy that is kept, and how often it was published."""
-    rides = well_formed(current, CURRENT_LAYOUT).groupBy("ride_id").agg(
+    plain, doubtful = triage(current)
+    once = F.lit(1).cast("long")
+    repeated = well_formed(doubtful, CURRENT_LAYOUT).groupBy("ride_id").agg(
         F.min(copy_precedence()).alias("kept"),
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("files"),
     )
-    return rides.select("ride_id", "kept.source_file", "kept.started_at", "kept.ended_at", "copies", "files")
+    rides = [plain.withColumns({"copies": once, "files": once}), repeated.select("*", "kept.*")]
+    return union_all(each.select("ride_id", "source_file", *CURRENT_LAYOUT.times, "copies", "files") for each in rides)
 
 
 def well_formed(raw: DataFrame, layout: TripLayout) -> DataFrame:

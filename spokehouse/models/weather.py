@@ -20,8 +20,8 @@ WET, DRIZZLE, DRY = "wet", "drizzle", "dry"
 def stage_weather(raw: DataFrame) -> DataFrame:
     """One typed row per well-formed day. A missing measure stays null and is never read as zero."""
     return raw.where(_is_well_formed()).select(
-        F.col("obs_date").cast("date").alias("weather_date"),
-        *[empty_as_null(name).cast("double").alias(staged) for name, staged in WEATHER_MEASURES.items()],
+        F.col("obs_date").try_cast("date").alias("weather_date"),
+        *[empty_as_null(name).try_cast("double").alias(staged) for name, staged in WEATHER_MEASURES.items()],
     )
 
 

@@ -16,6 +16,9 @@ from spokehouse.runtime.session import broadcast_bytes, rows_per_task
 # Bounds the list of salted keys. A key beyond it holds under 0.001% of the rows and joins unsalted.
 MAX_HOT_KEYS = 100_000
 
+# An estimate is trusted only this far below the limit: 1 MB by default, a tenth of Spark's own rule.
+_ESTIMATE_MARGIN = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -33,10 +36,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def planned_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a frame's size, from the compressed files behind it. It runs no job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size is within the session's broadcast limit."""
+    """Whether the table is within the session's broadcast limit; measured unless its files are tiny."""
+    limit = broadcast_bytes(table.sparkSession)
+    if planned_bytes(table) * _ESTIMATE_MARGIN <= limit:
+        return True
     row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(8))
-    return table.agg(total(row_bytes)).collect()[0][0] <= broadcast_bytes(table.sparkSession)
+    return table.agg(total(row_bytes)).collect()[0][0] <= limit
 
 
 def _value_bytes(field: StructField) -> Column:

@@ -42,16 +42,17 @@ def walk_to_roots(links: DataFrame, parent: str, child: str) -> DataFrame:
         F.lit(1).cast("long").alias("depth"),
         F.lit(False).alias("arrived"),
     )
+    jump = [
+        F.col("node"),
+        F.coalesce("next_root", "root").alias("root"),
+        (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
+        F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
+    ]
     settled: list[DataFrame] = []
     while True:
         pointers = union_all([*settled, moving]).toDF("root", "next_root", "next_depth", "next_arrived")
         for _ in range(_JUMPS_PER_PASS):
-            moving = moving.join(pointers, "root", "left").select(
-                "node",
-                F.coalesce("next_root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
-                F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
-            )
+            moving = moving.join(pointers, "root", "left").select(jump)
         jumped = materialize(moving)
         settled.append(jumped.where("arrived"))
         moving = jumped.where(~F.col("arrived"))

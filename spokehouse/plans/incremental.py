@@ -6,78 +6,79 @@ nor a replay can change the outcome.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.sketches import monthly_route_sketches
+from spokehouse.errors import DataQualityError
+from spokehouse.functions.raw_values import file_month
 from spokehouse.models import staging
-from spokehouse.operators.joins import lookup, union_all
+from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import first_per_key
-from spokehouse.plans.warehouse import QUARANTINED_TRIPS
+from spokehouse.plans.warehouse import LOADED_FILES, QUARANTINED_TRIPS
 from spokehouse.rules import CURRENT, LEGACY
 from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.threads import concurrently
-from spokehouse.sources.schemas import CURRENT_LAYOUT, WEATHER_MEASURES
+from spokehouse.sources.schemas import WEATHER_MEASURES
 from spokehouse.sources.store import TableStore
 from spokehouse.sources.weather_responses import check_responses, response_days
 
-LEGACY_TRIPS = "legacy_trips"
-RIDES = "rides"
-LOADED_FILES = "loaded_files"
-
 DAILY_WEATHER = "daily_weather"
 MERGED_RESPONSES = "merged_responses"
 
 ROUTE_SKETCHES = "route_sketches"
 
 
-def merge_delivery(legacy: DataFrame, current: DataFrame, location: str) -> DataFrame:
-    """Merge the raw rows of whole monthly files into the store, and return all its staged trips.
-
-    Files that are already loaded are skipped. A legacy month has to arrive in one delivery,
-    because its trips are numbered by their rank in the month.
-    """
+def merge_delivery(legacy: DataFrame, current: DataFrame, location: str, strict: bool = False) -> DataFrame:
+    """Merge the raw rows of whole monthly files into the store, and return all its staged trips."""
     store = TableStore(legacy.sparkSession, location)
-    delivered = {LEGACY: legacy, CURRENT: current}
-    files = union_all(
-        rows.groupBy(F.lit(system).alias("system"), "source_file").agg(F.count("*").alias("raw_rows"))
-        for system, rows in delivered.items()
-    )
-    if LOADED_FILES in store:
-        files = materialize(files.join(store.table(LOADED_FILES), ["system", "source_file"], "left_anti"))
-        if files.isEmpty():
-            return staged_trips(store)
-        legacy, current = (
-            lookup(rows, files.where(F.col("system") == system), ["source_file"], "left_semi")
-            for system, rows in delivered.items()
-        )
-
-    concurrently(
-        store.spark,
-        [
-            lambda: store.append(LEGACY_TRIPS, staging.stage_legacy(legacy)),
-            lambda: upsert_rides(store, current),
-            lambda: store.append(QUARANTINED_TRIPS, staging.quarantine(legacy, current)),
-            lambda: store.append(LOADED_FILES, files),
-        ],
-    )
-    store.commit()
-    return staged_trips(store)
+    if stage_delivery(store, legacy, current, strict):
+        store.commit()
+    return store.table("stg_trips")
 
 
-def upsert_rides(store: TableStore, current: DataFrame) -> None:
-    """Merge raw current-schema rows into the stored rides; a better copy replaces the stored one.
+def stage_delivery(store: TableStore, legacy: DataFrame, current: DataFrame, strict: bool = False) -> bool:
+    """Bring the staged trips to what a full build would give, uncommitted; false if no file is new.
 
-    Each ride is stored with its copy's ``precedence``, so no earlier raw row is ever read again.
+    Files that are already loaded are skipped, and no earlier raw row is read: copies of a ride in
+    different files are ranked by what the staged table keeps.
     """
-    best = staging.best_copies(staging.well_formed(current, CURRENT_LAYOUT))
-    rides = staging.type_current(best, staging.copy_precedence().alias("precedence"))
-    store.merge(RIDES, rides, ["trip_id"], lambda copies: first_per_key(copies, ["trip_id"], ["precedence"]))
-
+    files = materialize(staging.source_files(legacy, current))
+    if LOADED_FILES in store:
+        loaded = store.table(LOADED_FILES)
+        files = files.join(loaded, ["system", "source_file"], "left_anti")
+        if not _has_new_files(files, loaded):
+            return False
+        legacy, current = (
+            lookup(rows, loaded.where(F.col("system") == system), ["source_file"], "left_anti")
+            for system, rows in {LEGACY: legacy, CURRENT: current}.items()
+        )
 
-def staged_trips(store: TableStore) -> DataFrame:
-    """The staged trips of an incrementally loaded store, as a full build would give them."""
-    return union_all(store.table(name).drop("precedence") for name in (LEGACY_TRIPS, RIDES) if name in store)
+    staged = staging.stage_trips(legacy, current)
+    if strict:
+        staging.require_well_formed(staged.quarantined)
+    trip = ["system", "trip_id"]
+    keep_best = partial(first_per_key, key=trip, order=staging.file_precedence())
+    writes = [
+        partial(store.merge, "stg_trips", staged.trips, trip, keep_best),
+        partial(store.append, QUARANTINED_TRIPS, staged.quarantined),
+        partial(store.append, LOADED_FILES, files),
+    ]
+    concurrently(store.spark, writes)
+    return True
+
+
+def _has_new_files(new: DataFrame, loaded: DataFrame) -> bool:
+    """Legacy trips are numbered by their rank in the month, so a month cannot be added to later."""
+    month = F.when(F.col("system") == LEGACY, file_month("source_file")).alias("month")
+    earlier = loaded.select(month, F.col("source_file").alias("earlier_file"))
+    compared = new.select(month).join(earlier, "month", "left")
+    files, earlier_file = compared.agg(F.count("*"), F.min("earlier_file")).first()
+    if earlier_file is not None:
+        raise DataQualityError(f"the delivery adds to the legacy month of {earlier_file}; rebuild instead")
+    return files > 0
 
 
 def upsert_weather(responses: DataFrame, location: str) -> DataFrame:

@@ -113,10 +113,10 @@ def land_weather(responses: DataFrame, landing: str) -> DataFrame:
     checked = materialize(check_responses(responses))
     days = response_days(checked).drop("fetched_at").withColumnRenamed("obs_date", "time")
     unusable = checked.where(F.col("problem").isNotNull()).select("response_id", "fetched_at", "problem")
-    landed = store.replace(WEATHER_DAYS, days, partition_by=["response_id"], file_format="csv")
+    store.replace(WEATHER_DAYS, days, partition_by=["response_id"], file_format="csv")
     store.replace(UNUSABLE_RESPONSES, unusable, file_format="csv")
     store.commit()
-    return landed.withColumnRenamed("time", "obs_date")
+    return store.table(WEATHER_DAYS).withColumnRenamed("time", "obs_date")
 
 
 def archives_to_warehouse(
@@ -148,6 +148,7 @@ def archives_to_warehouse(
         ],
     )
     build = WarehouseBuild(raw, location, rules, strict)
-    build.supply("stg_weather", days.select("weather_date", *WEATHER_MEASURES.values()))
+    build.store.replace("stg_weather", days.select("weather_date", *WEATHER_MEASURES.values()))
+    build.adopt("stg_weather")
     warehouse = build.run()
     return reconciliation(warehouse.stg_trips, warehouse.fct_trips)

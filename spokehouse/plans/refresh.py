@@ -1,8 +1,8 @@
 """Bring a stored warehouse up to date after new files, and tell its consumers what moved.
 
-Station identity is not incremental: one late sighting can undo a link, and keys are ranks. So the
-dimension and the fact are rebuilt together, and published in one commit with a map from old keys
-to new ones and the list of trips that changed station.
+Only the new files are staged. Station identity is not incremental, though: one late sighting can
+undo a link, and keys are ranks. So the dimension and the fact are rebuilt together, and published
+in one commit with a map from old keys to new ones and the list of trips that changed station.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.facts import ENDS
 from spokehouse.operators.joins import join_null_safe, lookup
-from spokehouse.plans.warehouse import RawData, Warehouse, WarehouseBuild
-from spokehouse.runtime.scratch import materialize
+from spokehouse.plans.incremental import stage_delivery
+from spokehouse.plans.warehouse import RAGGED_RECORDS, RawData, Warehouse, WarehouseBuild
 from spokehouse.runtime.threads import concurrently
+from spokehouse.sources.raw_files import FILE_LABELS
 
 STATION_KEY_MAP = "station_key_map"
 RESTATED_TRIPS = "restated_trips"
@@ -23,37 +24,42 @@ RESTATED_TRIPS = "restated_trips"
 _TRACKED = ("station_name", "lat", "lng", "first_seen", "last_seen", "endpoint_events", "valid_to")
 
 
-def refresh_warehouse(raw: RawData, location: str, delivery: str, strict: bool = False) -> Warehouse:
-    """Rebuild the warehouse at ``location`` from all raw rows, under the rules it was built with.
+def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Warehouse:
+    """Add the files of ``raw`` that the warehouse at ``location`` lacks, under the rules it was built with.
 
-    ``delivery`` names the files that prompt the refresh. Running it again under the same name
-    changes nothing, so a retry cannot replace the key map by one that compares new with new.
+    A warehouse without a fact table gets none. If no file is new the trip tables stay as they are,
+    so a retry cannot replace the key map by one that compares new with new. Any weather in ``raw``
+    replaces the stored weather.
     """
     old = Warehouse.open(raw.legacy.sparkSession, location)
-    if old.store.notes.get("refreshed") == [delivery, old.store.version]:
-        return old
-
     new = WarehouseBuild(raw, location, old.rules, strict)
-    old_versions, new_versions = concurrently(
-        old.spark, [lambda: with_root_ids(old.dim_station), lambda: with_root_ids(new.dim_station)]
-    )
-    concurrently(
-        old.spark,
-        [
-            lambda: new.store.replace(STATION_KEY_MAP, station_key_map(old_versions, new_versions)),
-            lambda: new.store.replace(
-                RESTATED_TRIPS, restated_trips(old.fct_trips, old_versions, new.fct_trips, new_versions)
-            ),
-        ],
-    )
-    new.store.notes["refreshed"] = [delivery, old.store.version + 1]
-    return new.run()
+    if strict:
+        raw.require_sound_records()
+    if stage_delivery(new.store, raw.legacy, raw.current, strict):
+        new.adopt("stg_trips")
+        _record_changes(old, new)
+    if raw.ragged is not None:
+        new.store.merge(RAGGED_RECORDS, raw.ragged, FILE_LABELS)
+    if raw.weather is not None:
+        new.rebuild("dim_date")
+    return new.publish()
+
+
+def _record_changes(old: Warehouse, new: WarehouseBuild) -> None:
+    old_versions, new_versions = with_root_ids(old.dim_station), with_root_ids(new.dim_station)
+
+    def restate() -> None:
+        if "fct_trips" in old.store:
+            new.store.replace(RESTATED_TRIPS, restated_trips(old.fct_trips, old_versions, new.fct_trips, new_versions))
+
+    key_map = station_key_map(old_versions, new_versions)
+    concurrently(old.spark, [restate, lambda: new.store.replace(STATION_KEY_MAP, key_map)])
 
 
 def with_root_ids(stations: DataFrame) -> DataFrame:
     """The dimension with each station's first id as ``root_id``, its identity across builds."""
     roots = stations.where(F.col("version_no") == 1).select("station_key", F.col("source_id").alias("root_id"))
-    return materialize(lookup(stations, roots, ["station_key"]))
+    return lookup(stations, roots, ["station_key"])
 
 
 def station_key_map(old_versions: DataFrame, new_versions: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from spokehouse.errors import DataQualityError
 from spokehouse.models import facts, identity, sightings, staging, weather
 from spokehouse.operators.joins import union_all
 from spokehouse.rules import DEFAULT_RULES, Rules
+from spokehouse.runtime.filesystem import Location
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources import raw_files
 from spokehouse.sources.csv_files import ragged_records, sound_records
-from spokehouse.sources.schemas import TRIP_LAYOUTS
+from spokehouse.sources.schemas import TRIP_LAYOUTS, input_path, read_input
 from spokehouse.sources.store import TableStore
 
 # The tables of the star schema, each with the key and the time that summarise it.
@@ -28,6 +29,9 @@ TABLES = {
     "fct_trips": ("trip_id", "date_key"),
 }
 
+# The monthly files that the staged trips come from, with their numbers of raw rows.
+LOADED_FILES = "loaded_files"
+
 # Where a lenient build keeps what it could not load.
 QUARANTINED_TRIPS = "quarantined_trips"
 QUARANTINED_WEATHER = "quarantined_weather"
@@ -57,10 +61,23 @@ class RawData:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, raw_folder: str) -> RawData:
+        """The CSV files of a raw folder, laid out as :mod:`spokehouse.sources.raw_files` describes."""
         readers = [partial(raw_files.read_trip_files, spark, raw_folder, layout) for layout in TRIP_LAYOUTS]
         readers.append(partial(raw_files.read_weather_file, spark, raw_folder))
         return cls.from_records(*concurrently(spark, readers))
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str) -> RawData:
+        """The raw Parquet tables in ``data_dir``; the daily weather may be absent."""
+        legacy, current = (read_input(spark, data_dir, f"trips_{layout.system}") for layout in TRIP_LAYOUTS)
+        has_weather = Location(spark, input_path(data_dir, "weather_daily")).exists()
+        return cls(legacy, current, read_input(spark, data_dir, "weather_daily") if has_weather else None)
+
+    def require_sound_records(self) -> None:
+        """Raise :class:`DataQualityError`, naming a file, if any record is ragged."""
+        if self.ragged is not None and (example := self.ragged.first()) is not None:
+            raise DataQualityError(f"ragged record in {example.file_path}: {example.ragged_line!r}")
+
 
 class Warehouse:
     """One consistent version of the stored tables, and the rules they were built under."""
@@ -116,6 +133,7 @@ class Warehouse:
                 F.max(time).cast("date").alias("last_day"),
             )
             for name, (key, time) in TABLES.items()
+            if name in self.store
         )
 
 
@@ -128,39 +146,35 @@ class WarehouseBuild(Warehouse):
 
     def __init__(self, raw: RawData, location: str, rules: Rules = DEFAULT_RULES, strict: bool = False):
         super().__init__(TableStore(raw.legacy.sparkSession, location), rules)
-        self.raw = raw
+        self._raw = raw
         self._strict = strict
-        self._written: set[str] = set()
+        self._finished: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
-        if name in TABLES and name not in self._written:
-            return self.rebuild(name)
+        if name in TABLES and name not in self._finished:
+            self.rebuild(name)
         return super().table(name)
 
-    def rebuild(self, name: str) -> DataFrame:
+    def rebuild(self, name: str) -> None:
         """Compute one table from the tables before it and replace the stored one."""
-        models = {
+        steps = {
             "stg_trips": self._stage_trips,
             "stg_weather": self._stage_weather,
-            "station_sources": lambda: sightings.station_sources(self.stg_trips),
-            "dim_station": lambda: identity.station_dimension(self.station_sources, self.rules),
-            "dim_date": lambda: weather.date_dimension(self.table("stg_weather"), self.rules),
-            "fct_trips": lambda: facts.trip_facts(self.stg_trips, self.dim_station, self.rules),
+            "station_sources": lambda: self.store.replace(name, sightings.station_sources(self.stg_trips)),
+            "dim_station": lambda: self.store.replace(name, identity.station_dimension(self.station_sources, self.rules)),
+            "dim_date": lambda: self.store.replace(name, weather.date_dimension(self.table("stg_weather"), self.rules)),
+            "fct_trips": self._key_trips,
         }
-        return self.supply(name, models[name]())
+        steps[name]()
+        self.adopt(name)
 
-    def supply(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a table of this build, for example one that another job maintains."""
-        stored = self.store.replace(name, rows, partition_by=["year"] if name == "fct_trips" else [])
-        self._written.add(name)
-        return stored
+    def adopt(self, *names: str) -> None:
+        """Take these tables as they are in the store, for example because a merge keeps them current."""
+        self._finished.update(names)
 
     def run(self) -> Warehouse:
         """Write every table that is still missing, trips and weather side by side, and publish."""
-        ends = ["fct_trips"]
-        if self.raw.weather is not None or "stg_weather" in self._written:
-            ends.append("dim_date")
-        concurrently(self.spark, [partial(self.table, name) for name in ends])
+        concurrently(self.spark, [lambda: self.fct_trips, lambda: self.dim_date])
         return self.publish()
 
     def publish(self) -> Warehouse:
@@ -168,30 +182,32 @@ class WarehouseBuild(Warehouse):
         self.store.commit(rules=asdict(self.rules))
         return Warehouse.open(self.spark, self.store.location)
 
-    def _stage_trips(self) -> DataFrame:
-        stage = partial(staging.stage_trips, self.raw.legacy, self.raw.current)
-        staged, *_ = concurrently(self.spark, [stage, self._quarantine_trips, self._quarantine_ragged])
-        return staged
-
-    def _quarantine_trips(self) -> None:
-        malformed = self.store.replace(QUARANTINED_TRIPS, staging.quarantine(self.raw.legacy, self.raw.current))
+    def _stage_trips(self) -> None:
+        raw = self._raw
+        staged = staging.stage_trips(raw.legacy, raw.current)
         if self._strict:
-            staging.require_well_formed(malformed)
-
-    def _quarantine_ragged(self) -> None:
-        if self.raw.ragged is None:
-            return
-        ragged = self.store.replace(RAGGED_RECORDS, self.raw.ragged)
-        if self._strict and (example := ragged.first()) is not None:
-            raise DataQualityError(f"ragged record in {example.file_path}: {example.ragged_line!r}")
+            raw.require_sound_records()
+            staging.require_well_formed(staged.quarantined)
+        tables = {
+            "stg_trips": staged.trips,
+            QUARANTINED_TRIPS: staged.quarantined,
+            LOADED_FILES: staging.source_files(raw.legacy, raw.current),
+            **({} if raw.ragged is None else {RAGGED_RECORDS: raw.ragged}),
+        }
+        concurrently(self.spark, [partial(self.store.replace, name, rows) for name, rows in tables.items()])
 
-    def _stage_weather(self) -> DataFrame:
-        if self.raw.weather is None:
+    def _stage_weather(self) -> None:
+        if self._raw.weather is None:
             raise ValueError("this build was given no weather")
-        malformed = self.store.replace(QUARANTINED_WEATHER, weather.malformed_weather(self.raw.weather))
+        malformed = weather.malformed_weather(self._raw.weather)
         if self._strict:
             weather.require_well_formed_weather(malformed)
-        return weather.stage_weather(self.raw.weather)
+        self.store.replace(QUARANTINED_WEATHER, malformed)
+        self.store.replace("stg_weather", weather.stage_weather(self._raw.weather))
+
+    def _key_trips(self) -> None:
+        keyed = facts.trip_facts(self.stg_trips, self.dim_station, self.rules)
+        self.store.replace("fct_trips", keyed, partition_by=["year"])
 
 
 def build_warehouse(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import audits, growth, identity_checks, quality, riders, weather
-from spokehouse.plans.warehouse import QUARANTINED_TRIPS
+from spokehouse.plans.warehouse import LOADED_FILES, QUARANTINED_TRIPS
 from spokehouse.queries.shared import warehouse_of
 
 
@@ -32,8 +32,8 @@ def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw row of every monthly file."""
     warehouse = warehouse_of(spark, data_dir)
-    facts, raw = warehouse.fct_trips, warehouse.raw
-    return quality.file_quality_profile(raw.legacy, raw.current, warehouse.table(QUARANTINED_TRIPS), facts)
+    facts = warehouse.fct_trips
+    return quality.file_quality_profile(warehouse.table(LOADED_FILES), warehouse.table(QUARANTINED_TRIPS), facts)
 
 
 def unresolved_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:

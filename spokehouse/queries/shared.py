@@ -9,18 +9,11 @@ from pyspark.sql import SparkSession
 from spokehouse.plans.warehouse import RawData, WarehouseBuild
 from spokehouse.runtime.filesystem import Location
 from spokehouse.runtime.scratch import scratch_path
-from spokehouse.sources.schemas import input_path, read_input
+from spokehouse.sources.schemas import input_path
 
 _RAW_TABLES = ("trips_legacy", "trips_current", "weather_daily")
 
 
-def raw_data(spark: SparkSession, data_dir: str) -> RawData:
-    """The raw trips in ``data_dir``, and its daily weather if it has any."""
-    legacy, current = (read_input(spark, data_dir, name) for name in _RAW_TABLES[:2])
-    has_weather = Location(spark, input_path(data_dir, "weather_daily")).exists()
-    return RawData(legacy, current, read_input(spark, data_dir, "weather_daily") if has_weather else None)
-
-
 def warehouse_of(spark: SparkSession, data_dir: str) -> WarehouseBuild:
     """This session's warehouse over ``data_dir``.
 
@@ -32,4 +25,4 @@ def warehouse_of(spark: SparkSession, data_dir: str) -> WarehouseBuild:
 
 @lru_cache(maxsize=8)
 def _warehouse(spark: SparkSession, data_dir: str, fingerprints: tuple) -> WarehouseBuild:
-    return WarehouseBuild(raw_data(spark, data_dir), scratch_path(spark, "warehouse"))
+    return WarehouseBuild(RawData.from_tables(spark, data_dir), scratch_path(spark, "warehouse"))

@@ -5,8 +5,6 @@ Asking for a table by its own query always computes and stores it again, from th
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from spokehouse.functions.times import as_text_with_micros
 from spokehouse.models import identity, staging
 from spokehouse.plans import refresh
 from spokehouse.plans.warehouse import RawData, Warehouse, WarehouseBuild
-from spokehouse.queries.shared import raw_data, warehouse_of
+from spokehouse.queries.shared import warehouse_of
 from spokehouse.rules import DEFAULT_RULES, FILE_PREFIX
 from spokehouse.runtime.scratch import scratch_path
 from spokehouse.sources.schemas import read_input
@@ -53,7 +51,7 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_raw_trips(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every raw time or coordinate that cannot be typed. A ``strict`` call raises if there is any."""
-    raw = raw_data(spark, data_dir)
+    raw = RawData.from_tables(spark, data_dir)
     malformed = staging.quarantine(raw.legacy, raw.current)
     if strict:
         staging.require_well_formed(malformed)
@@ -90,26 +88,25 @@ def station_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_station_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the last year's files did to the station dimension, as a map from old keys to new."""
-    return _refreshed_by_last_year(spark, data_dir).table(refresh.STATION_KEY_MAP)
+    return _refreshed_by_last_year(spark, data_dir, "dim_station").table(refresh.STATION_KEY_MAP)
 
 
 def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier trips that the last year's files moved to another station."""
-    return _refreshed_by_last_year(spark, data_dir).table(refresh.RESTATED_TRIPS)
+    return _refreshed_by_last_year(spark, data_dir, "fct_trips").table(refresh.RESTATED_TRIPS)
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     build = warehouse_of(spark, data_dir)
-    rows = build.rebuild(table)
-    build.publish()
-    return rows
-
-
-def _refreshed_by_last_year(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Store the warehouse as it stood before the last year's files, then refresh it with all files."""
-    raw = replace(raw_data(spark, data_dir), weather=None)
-    first_new_file = f"{FILE_PREFIX}{DEFAULT_RULES.last_year}01"
-    is_old = F.col("source_file") < first_new_file
-    location = scratch_path(spark, "warehouse")
-    WarehouseBuild(RawData(raw.legacy.where(is_old), raw.current.where(is_old)), location).run()
-    return refresh.refresh_warehouse(raw, location, delivery=first_new_file)
+    build.rebuild(table)
+    return build.publish().table(table)
+
+
+def _refreshed_by_last_year(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
+    """Store the warehouse, up to ``table``, as it stood before the last year's files; then add those."""
+    raw, location = RawData.from_tables(spark, data_dir), scratch_path(spark, "warehouse")
+    is_old = F.col("source_file") < f"{FILE_PREFIX}{DEFAULT_RULES.last_year}01"
+    old = WarehouseBuild(RawData(raw.legacy.where(is_old), raw.current.where(is_old)), location)
+    old.rebuild(table)
+    old.publish()
+    return refresh.refresh_warehouse(RawData(raw.legacy.where(~is_old), raw.current.where(~is_old)), location)

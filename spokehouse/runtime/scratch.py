@@ -12,6 +12,9 @@ from spokehouse.runtime.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Nobody learns a written folder's name before the write has ended, so it needs no marker file.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -49,5 +52,5 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.parquet(path)
+    frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.spokehouse.broadcastBytes"
 ROWS_PER_TASK = "spark.spokehouse.rowsPerTask"
+SMALL_TABLE_BYTES = "spark.spokehouse.smallTableBytes"
 
 # Results never depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
@@ -34,3 +35,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task takes before the key is split."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+
+
+def small_table_bytes(spark: SparkSession) -> int:
+    """The stored size up to which a merge rewrites a table whole instead of searching its files."""
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(16 * 1024 * 1024)))

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.errors import ConcurrentCommitError
-from spokehouse.operators.joins import join_null_safe
+from spokehouse.operators.joins import join_null_safe, planned_bytes
 from spokehouse.runtime.filesystem import Location
-from spokehouse.runtime.scratch import materialize
+from spokehouse.runtime.scratch import NO_SUCCESS_MARKER, materialize
+from spokehouse.runtime.session import small_table_bytes
 
 # CSV that spreadsheets read: a header, doubled quotes, nulls as empty fields, blanks kept.
 CSV_OPTIONS = {
@@ -39,7 +40,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "enforceSchema": "false",
 }
-_FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+# An empty field always reads as null. Naming another spelling of null keeps a quoted "" from doing so.
+_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "mode": "FAILFAST", "nullValue": "\0"}}
 _WRITE_PREFIX = "write=w"
 
 
@@ -92,18 +95,20 @@ class TableStore:
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as stored."""
-        entry = _Entry(file_format, rows.schema.jsonValue(), list(partition_by), [])
-        self._write(name, entry, rows, keep=[])
-        return self.table(name)
-
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return them as stored."""
-        if name not in self:
-            return self.replace(name, rows, partition_by)
-        entry = self._entries[name]
-        return self._read(name, [self._write(name, entry, rows, keep=entry.paths)])
+    ) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(name, _Entry(file_format, rows.schema.jsonValue(), list(partition_by), []), rows, keep=[])
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add ``rows`` to the table, creating it if need be."""
+        if name in self:
+            self._write(name, self._entries[name], rows, keep=self._entries[name].paths)
+        else:
+            self.replace(name, rows, partition_by)
+
+    def last_write(self, name: str) -> DataFrame:
+        """The rows that the table's latest write stored."""
+        return self._read(name, self._entries[name].paths[-1:])
 
     def merge(
         self,
@@ -114,26 +119,35 @@ class TableStore:
     ) -> None:
         """Upsert ``changes``; null keys match each other.
 
-        Without ``combine`` they replace the stored rows of their keys. With it, those stored rows
-        and the changes are stacked and ``combine`` reduces them to the rows to keep. Only the key
-        columns of the table are scanned, and only files that hold a changed key are rewritten.
+        Without ``combine`` they replace the stored rows of their keys. With it, a key's stored and
+        new rows are stacked and ``combine`` reduces them; it must leave a key's only row as it is.
+
+        Of a large table only the key columns are scanned, and only the files that hold a changed
+        key are rewritten.
         """
         if name not in self:
             self.replace(name, changes)
             return
+        entry = self._entries[name]
+        is_small = planned_bytes(self.table(name)) <= small_table_bytes(self.spark)
+        if is_small and combine is not None:
+            self._write(name, entry, combine(self.table(name).unionByName(changes)), keep=[])
+            return
+
         changes = materialize(changes, self.spark)
-        keys = changes.select(*key)
-        affected, untouched = self._files_holding(name, keys)
+        if is_small:
+            matched, affected, untouched = changes.select(*key), self.table(name), []
+        else:
+            matched, affected, untouched = self._locate(name, changes.select(*key))
         if combine is not None:
-            changes = combine(join_null_safe(affected, keys, key, "left_semi").unionByName(changes))
-        unchanged = join_null_safe(affected, keys, key, "left_anti")
-        self._write(name, self._entries[name], unchanged.unionByName(changes), keep=untouched)
+            affected = affected.unionByName(changes)
+            changes = combine(join_null_safe(affected, matched, key, "left_semi"))
+        self._write(name, entry, join_null_safe(affected, matched, key, "left_anti").unionByName(changes), untouched)
 
     def retract(self, name: str, keys: DataFrame) -> None:
         """Leave out of the table the rows that equal a row of ``keys`` in its columns."""
-        affected, untouched = self._files_holding(name, keys)
-        remaining = join_null_safe(affected, keys, keys.columns, "left_anti")
-        self._write(name, self._entries[name], remaining, keep=untouched)
+        matched, affected, untouched = self._locate(name, keys)
+        self._write(name, self._entries[name], join_null_safe(affected, matched, keys.columns, "left_anti"), untouched)
 
     def commit(self, **notes: object) -> None:
         """Publish every write made through this object in one step, along with ``notes``."""
@@ -163,7 +177,8 @@ class TableStore:
             f"{self.location}/{name}/{folder}",
             format=entry.file_format,
             partitionBy=entry.partition_by or None,
-            **_FORMAT_OPTIONS[entry.file_format],
+            **_WRITE_OPTIONS[entry.file_format],
+            **NO_SUCCESS_MARKER,
         )
         self._entries[name] = _Entry(entry.file_format, entry.schema, entry.partition_by, [*keep, folder])
         self._opened.pop(name, None)
@@ -173,21 +188,21 @@ class TableStore:
         entry = self._entries[name]
         schema = StructType.fromJson(entry.schema)
         folder = f"{self.location}/{name}"
-        reader = self.spark.read.options(basePath=folder, mode="FAILFAST", **_FORMAT_OPTIONS[entry.file_format])
+        reader = self.spark.read.options(basePath=folder, **_READ_OPTIONS[entry.file_format])
         stored = reader.load([f"{folder}/{path}" for path in paths], entry.file_format, schema)
         return stored.select(*schema.names)
 
-    def _files_holding(self, name: str, keys: DataFrame) -> tuple[DataFrame, list[str]]:
-        """All rows of the files in which any of ``keys`` occurs, and the paths of the table's rest."""
+    def _locate(self, name: str, keys: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Those of ``keys`` that are stored, all rows of the files they are in, and the paths of the rest."""
         stored = self.table(name)
         located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        hits = join_null_safe(located, keys, keys.columns, "left_semi").select("_file").distinct()
-        affected = {_below_table(row[0]) for row in hits.collect()}
+        hits = materialize(join_null_safe(located, keys, keys.columns, "left_semi").distinct())
+        affected = {_below_table(row[0]) for row in hits.select("_file").distinct().collect()}
         broken_up = {path.split("/")[0] for path in affected}
         intact = [path for path in self._entries[name].paths if path.split("/")[0] not in broken_up]
         others = set(map(_below_table, stored.inputFiles())) - affected
         leftovers = sorted(path for path in others if path.split("/")[0] in broken_up)
-        return self._read(name, sorted(affected)), intact + leftovers
+        return hits.drop("_file"), self._read(name, sorted(affected)), intact + leftovers
 
 
 def _below_table(file_url: str) -> str:

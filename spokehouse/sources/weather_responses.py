@@ -10,18 +10,19 @@ from spokehouse.sources.schemas import WEATHER_MEASURES
 
 # Series are declared as variants so that their JSON types can be checked before any coercion.
 _DAILY = ", ".join(f"{name}: variant" for name in ("time", *WEATHER_MEASURES))
-_ANSWER_AND_MARKER = f"array<struct<daily: struct<{_DAILY}>, end_of_body: boolean>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FRAMED_ANSWER = f"items array<struct<daily: struct<{_DAILY}>, end_of_body: boolean>>, corrupt string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _NUMBERS_OR_NULLS = r"\AARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>\z"
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Replace each ``body`` by its typed arrays and a ``problem``, which is null if it is usable."""
     # The JSON parser stops after one value. Reaching a marker behind the body proves it was whole.
-    framed = F.concat(F.lit("["), "body", F.lit(',{"end_of_body":true}]'))
-    parsed = responses.withColumn("_parsed", F.from_json(framed, _ANSWER_AND_MARKER, _STRICT_JSON))
-    is_whole = (F.array_size("_parsed") == 2) & F.get("_parsed", 1).end_of_body
-    daily = F.get("_parsed", 0).daily
+    framed = F.concat(F.lit('{"items":['), "body", F.lit(',{"end_of_body":true}]}'))
+    parsed = responses.withColumn("_parsed", F.from_json(framed, _FRAMED_ANSWER, _STRICT_JSON))
+    items = F.col("_parsed.items")
+    is_whole = F.col("_parsed.corrupt").isNull() & (F.array_size(items) == 2) & F.get(items, 1).end_of_body
+    daily = F.get(items, 0).daily
     typed = parsed.withColumns(
         {
             "time": daily["time"].try_cast("array<string>"),

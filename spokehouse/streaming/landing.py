@@ -37,7 +37,8 @@ def month_receipts(landing: TableStore) -> DataFrame:
 def _land_batch(store: TableStore, archives: DataFrame) -> None:
     inspections = inspect_archives(archives)
     earlier = store.table(INSPECTIONS) if INSPECTIONS in store else inspections.limit(0)
-    arrived = store.append(INSPECTIONS, inspections.join(earlier.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_anti"))
+    store.append(INSPECTIONS, inspections.join(earlier.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_anti"))
+    arrived = store.last_write(INSPECTIONS)
 
     held = _chosen(earlier.join(arrived, MONTH_KEY, "left_semi")).select(
         *MONTH_KEY, F.col("object_key").alias("held_key"), F.col("status").alias("held_status")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.functions.numbers import percent
 from spokehouse.functions.times import date_of
 from spokehouse.models import facts, staging
-from spokehouse.plans.incremental import upsert_rides
+from spokehouse.operators.ordered import first_per_key
 from spokehouse.plans.warehouse import QUARANTINED_TRIPS
 from spokehouse.rules import DEFAULT_RULES, Rules
 from spokehouse.runtime.threads import concurrently
@@ -17,6 +19,7 @@ from spokehouse.sources.schemas import CURRENT_LAYOUT
 from spokehouse.sources.store import TableStore
 from spokehouse.streaming.feeds import maintain
 
+RIDES = "rides"
 KEYED_RIDES = "keyed_rides"
 FEED_HEALTH = "feed_health"
 
@@ -27,11 +30,20 @@ def typed_rides(raw: DataFrame) -> DataFrame:
 
 
 def stage_rides(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep the best copy of each ride, however late it comes, and quarantine malformed rows."""
+    """Keep the best copy of each ride, however late it comes, and quarantine malformed rows.
+
+    One file's rows may come in several batches, so a ride is stored with its copy's whole
+    ``precedence`` for later copies to be ranked against.
+    """
+    keep_best = partial(first_per_key, key=["trip_id"], order=["precedence"])
 
     def apply(store: TableStore, rows: DataFrame) -> None:
-        malformed = staging.malformed_rows(rows, CURRENT_LAYOUT)
-        writes = [lambda: upsert_rides(store, rows), lambda: store.append(QUARANTINED_TRIPS, malformed)]
+        batch = staging.triage(rows)
+        rides = staging.type_current(batch.kept_copies(), staging.copy_precedence().alias("precedence"))
+        writes = [
+            partial(store.merge, RIDES, rides, ["trip_id"], keep_best),
+            partial(store.append, QUARANTINED_TRIPS, staging.malformed_rows(batch.doubtful, CURRENT_LAYOUT)),
+        ]
         concurrently(store.spark, writes)
 
     return maintain(raw, location, apply, every)

@@ -46,7 +46,8 @@ def track_hourly_flow(raw: DataFrame, location: str, every: str | None = None) -
             fresh = join_null_safe(fresh, counted, fresh.columns, "left_anti")
         departs = F.col("is_start").cast("long")
         changes = {"departures": departs, "arrivals": 1 - departs, "net_flow": 1 - 2 * departs}
-        added = store.append(COUNTED_EVENTS, fresh, partition_by=["year"]).withColumns(changes)
+        store.append(COUNTED_EVENTS, fresh, partition_by=["year"])
+        added = store.last_write(COUNTED_EVENTS).withColumns(changes)
         store.merge(HOURLY_FLOW, add_up(added), hour, add_up)
 
     return maintain(events, location, apply, every)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from itertools import zip_longest
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -53,9 +54,8 @@ class Expected:
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal in any order, with doubles allowed to differ in their last few digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip_longest(actual, expected, fillvalue=()):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _sort_key(row: tuple) -> tuple:
