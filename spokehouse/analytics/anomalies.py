@@ -38,13 +38,13 @@ def station_demand_anomalies(trips: DataFrame, days: int = 28, sigmas: int = 3,
 
     before = by_day.rangeBetween(-days, -1)
     exact = F.col("departures").cast("decimal(12,0)")
-    judged = series.withColumns(
-        {
-            "history": F.col("day") - F.first("day").over(by_day),
-            "sum": F.sum("departures").over(before).cast("decimal(15,0)"),
-            "squares": F.sum(exact * exact).over(before),
-        }
-    ).where(F.col("history") >= days)
+    earlier_squares = F.sum(exact * exact).over(by_day) - exact * exact
+    recent = {
+        "history": F.col("day") - F.first("day").over(by_day),
+        "sum": F.sum("departures").over(before).cast("decimal(15,0)"),
+        "squares": F.col("earlier_squares") - F.nth_value("earlier_squares", 1).over(before),
+    }
+    judged = series.withColumn("earlier_squares", earlier_squares).withColumns(recent).where(F.col("history") >= days)
 
     past, squares = F.coalesce("sum", F.lit(0)), F.coalesce("squares", F.lit(0))
     excess, spread = days * exact - past, days * squares - past * past

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.flows import count_days, peak_trips, station_flows
-from spokehouse.functions.geo import Position, curve_index, distance_km, position
+from spokehouse.functions.geo import Position, curve_index, distance_km, midpoint, position
 from spokehouse.models.identity import latest_versions
+from spokehouse.operators.blocks import solve_blocks, with_blocks
 from spokehouse.operators.joins import lookup
-from spokehouse.operators.ordered import with_position
 from spokehouse.operators.transport import arc_matrix, plan_shipments
 from spokehouse.rules import DEFAULT_RULES, Rules
+from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,11 +46,10 @@ def rebalancing_truck_routes(
         .withColumn("carried", F.explode(F.sequence(F.lit(0), F.col("amount") - 1, "capacity")))
         .withColumn("amount", F.least("capacity", F.col("amount") - F.col("carried")))
     )
-    midpoint = Position(*[(a + b) / 2 for a, b in zip(position("from_"), position("to_"))])
-    numbered = with_position(loads, "load_no", [curve_index(midpoint), "from_site", "to_site", "carried"])
-    tours = numbered.withColumn("tour_id", F.ceil(F.col("load_no") / loads_per_tour)).groupBy("tour_id")
-    labels = latest_versions(stations).select("station_key", "station_name", "lat", "lng")
-    stops = lookup(tours.applyInPandas(_drive, _STOP_SCHEMA), labels, ["station_key"])
+    place = curve_index(midpoint(position("from_"), position("to_")))
+    tours = with_blocks(materialize(loads), [place, "from_site", "to_site", "carried"], loads_per_tour)
+    driven = materialize(solve_blocks(tours, _drive, _STOP_SCHEMA, tours.count() // loads_per_tour + 1))
+    stops = lookup(driven, latest_versions(stations).select("station_key", "station_name", "lat", "lng"), ["station_key"])
 
     along_tour = Window.partitionBy("tour_id").orderBy("stop_no")
     previous_stop = Position(*[F.lag(axis).over(along_tour) for axis in position()])
@@ -73,7 +73,7 @@ def _shipments(peak: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _drive(tour: pd.DataFrame) -> pd.DataFrame:
     """Order one tour's stops: always go to the nearest load that fits, or the nearest drop of one aboard."""
-    loads = tour.sort_values("load_no")
+    loads = tour.sort_values("number")
     sites = np.concatenate([loads["from_site"], loads["to_site"]])
     changes = np.concatenate([loads["amount"], -loads["amount"]])
     spots = np.concatenate([loads[["from_lat", "from_lng"]], loads[["to_lat", "to_lng"]]])
@@ -89,4 +89,4 @@ def _drive(tour: pd.DataFrame) -> pd.DataFrame:
         if not stops or stops[-1]["station_key"] != sites[here]:
             stops.append({"stop_no": len(stops) + 1, "station_key": sites[here], "loaded": 0})
         stops[-1]["loaded"] += changes[here]
-    return pd.DataFrame(stops).assign(tour_id=loads["tour_id"].iloc[0], mornings=loads["mornings"].iloc[0])
+    return pd.DataFrame(stops).assign(tour_id=loads["block"].iloc[0], mornings=loads["mornings"].iloc[0])

@@ -29,6 +29,11 @@ def position(prefix: str = "") -> Position:
     return Position(F.col(f"{prefix}lat"), F.col(f"{prefix}lng"))
 
 
+def midpoint(a: Position, b: Position) -> Position:
+    """Halfway in degrees, which is close enough for grouping nearby stretches."""
+    return Position((a.lat + b.lat) / 2, (a.lng + b.lng) / 2)
+
+
 def distance_m(a: Position, b: Position) -> Column:
     """Great-circle metres between two positions; null if a coordinate is."""
     lat_term = F.sin(F.radians(b.lat - a.lat) / 2) ** 2

@@ -8,6 +8,7 @@ are cut and stop when they no longer help.
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 import numpy as np
@@ -15,16 +16,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import Position, curve_index, distance_km, position
+from spokehouse.functions.geo import curve_index, distance_km, midpoint, position
 from spokehouse.functions.numbers import total
+from spokehouse.operators.blocks import solve_blocks, with_blocks
 from spokehouse.operators.joins import prefixed
-from spokehouse.operators.ordered import with_position, with_running_totals
+from spokehouse.operators.ordered import with_running_totals
 from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_SHIPMENTS = 500
+BLOCK_SHIPMENTS = 300
+
+# About 1.5 km, and no multiple of the curve's cells, so that every pass has new borders.
+_CURVE_SHIFT_DEGREES = 0.0137
 
 _SITE = ("site", "lat", "lng")
 _SHIPMENT = [*(f"{end}_{name}" for end in ("from", "to") for name in _SITE), "amount"]
@@ -34,22 +39,29 @@ def plan_shipments(sites: DataFrame, block_shipments: int = BLOCK_SHIPMENTS, min
     """Shipments that clear every ``site``'s whole ``net``, which must add up to zero over all sites.
 
     Returns ``site``, ``lat`` and ``lng`` prefixed ``from_`` and ``to_``, ``amount`` and
-    ``distance_km``. A site without a full position is at distance zero from all others. Improvement
-    ends when one pass of every kind together saves less than the share ``min_gain``.
+    ``distance_km``. A site without a full position is at distance zero from all others. The plan
+    is optimal if it fits one block. Otherwise it is improved until regrouping the shipments by
+    length and place saves less than the share ``min_gain``.
     """
     plan = materialize(_along_curve(materialize(sites.where(F.col("net") != 0))))
-    shipments, cost = _size_and_cost(plan)
-    if shipments <= block_shipments:
-        # A plan of one block is optimal after one pass.
-        plan = _replan(plan.withColumn("block", F.lit(0)))
-    else:
-        for cycle in count():
-            for order in _arrangements(cycle):
-                numbered = with_position(plan, "number", [*order, "from_site", "to_site", "amount"])
-                plan = materialize(_replan(numbered.withColumn("block", F.ceil(F.col("number") / block_shipments))))
-            previous_cost, (_, cost) = cost, _size_and_cost(plan)
-            if cost >= (1 - min_gain) * previous_cost:
-                break
+    blocks = math.ceil(plan.count() / block_shipments)
+
+    def replanned(current: DataFrame, *order: Column) -> DataFrame:
+        ranking = [*order, "from_site", "to_site", "amount"]
+        blocked = with_blocks(current, ranking, block_shipments) if blocks > 1 else current.withColumn("block", F.lit(1))
+        return materialize(solve_blocks(blocked, _replan_block, current.schema, blocks))
+
+    # Blocks drawn from all over the map settle the long hauls first.
+    plan = replanned(plan, F.xxhash64("from_site", "to_site"))
+    for cycle in count(1) if blocks > 1 else ():
+        cost, shift = _haulage(plan), _CURVE_SHIFT_DEGREES * cycle
+        length_class = F.floor((F.log2(_length_km() + 0.001) + cycle) / 2)
+        plan = replanned(plan, length_class, curve_index(midpoint(position("from_"), position("to_")), shift))
+        if cycle > 1 and _haulage(plan) >= (1 - min_gain) * cost:
+            break
+        plan = replanned(plan, curve_index(position("from_"), 2 * shift))
+        plan = replanned(plan, curve_index(position("to_"), 3 * shift))
+
     merged = plan.groupBy(*_SHIPMENT[:-1]).agg(F.sum("amount").alias("amount"))
     return merged.withColumn("distance_km", _length_km())
 
@@ -58,8 +70,8 @@ def _length_km() -> Column:
     return F.coalesce(distance_km(position("from_"), position("to_")), F.lit(0.0))
 
 
-def _size_and_cost(plan: DataFrame) -> tuple[int, float]:
-    return plan.agg(F.count("*"), total(F.col("amount") * _length_km())).first()
+def _haulage(plan: DataFrame) -> float:
+    return plan.agg(total(F.col("amount") * _length_km())).first()[0]
 
 
 def _along_curve(sites: DataFrame) -> DataFrame:
@@ -81,24 +93,6 @@ def _along_curve(sites: DataFrame) -> DataFrame:
     return pairs.where((F.col("amount") > 0) & (F.floor(shared_from / width) == F.col("stretch"))).select(_SHIPMENT)
 
 
-def _arrangements(cycle: int) -> list[list[Column]]:
-    """Orders that bring together shipments which may gain from trading destinations."""
-    shift = 0.0137 * (cycle + 1)
-    midpoint = Position(*[(a + b) / 2 for a, b in zip(position("from_"), position("to_"))])
-    length_class = F.floor(F.log2(_length_km() + 0.001) / 2 + cycle / 2)
-    return [
-        [F.xxhash64("from_site", "to_site", F.lit(cycle))],
-        [length_class, curve_index(midpoint, shift)],
-        [curve_index(position("from_"), 2 * shift)],
-        [curve_index(position("to_"), 3 * shift)],
-    ]
-
-
-def _replan(blocked: DataFrame) -> DataFrame:
-    blocks = blocked.select("block", *_SHIPMENT).groupBy("block")
-    return blocks.applyInPandas(_replan_block, blocked.select(_SHIPMENT).schema)
-
-
 def _replan_block(shipments: pd.DataFrame) -> pd.DataFrame:
     senders, receivers = (
         shipments.groupby([f"{end}_{name}" for name in _SITE], dropna=False, as_index=False)["amount"].sum()
@@ -120,45 +114,76 @@ def arc_matrix(origins: np.ndarray, destinations: np.ndarray) -> np.ndarray:
 
 
 def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """The optimal whole amounts from each sender to each receiver, by successive shortest paths."""
-    slack, flow, wanted = cost.astype(float), np.zeros(cost.shape, np.int64), demand.copy()
+    """The optimal whole amounts from each sender to each receiver, by the transportation simplex.
+
+    A plan is a tree over the sites, senders numbered first. Sites are priced so that every edge of
+    the tree costs its difference in price; a route that costs less than that enters the tree.
+    """
+    senders = len(supply)
+    # A sliver added to every supply keeps amounts from tying, which could make the search circle.
+    scale = 2 * senders + 1
+    tree = _greedy_tree(cost, supply * scale + 1, np.append(demand[:-1] * scale, demand[-1] * scale + senders))
+    parent, price = [-1] * len(tree), np.zeros(len(tree))
+    for site in _hang(tree, parent, 0, -1)[1:]:
+        above = parent[site]
+        price[site] = price[above] + (cost[above, site - senders] if site > above else -cost[site, above - senders])
+
+    noise = 1e-9 * cost.max()
+    while len(tempted := np.flatnonzero((price[senders:] - cost).max(axis=1) - price[:senders] > noise)):
+        for sender in tempted.tolist():
+            savings = price[senders:] - cost[sender] - price[sender]
+            receiver = int(savings.argmax())
+            if savings[receiver] > noise:
+                cut_off, other = _exchange(tree, parent, sender, senders + receiver)
+                price[_hang(tree, parent, cut_off, other)] += savings[receiver] * (1 if cut_off == sender else -1)
+
+    flow = np.zeros(cost.shape, np.int64)
+    for sender in range(senders):
+        for site, amount in tree[sender].items():
+            flow[sender, site - senders] = (amount + senders) // scale
+    return flow
+
+
+def _greedy_tree(cost: np.ndarray, supply: np.ndarray, wanted: np.ndarray) -> list[dict[int, int]]:
+    """A first plan in which each sender serves its nearest unfilled receivers: amounts by site and partner."""
+    tree: list[dict[int, int]] = [{} for _ in range(sum(cost.shape))]
     for sender, left in enumerate(supply):
         while left:
-            gaining, losing = _cheapest_rerouting(slack, flow, wanted, sender)
-            receiver = gaining[0][1]
-            amount = min(left, wanted[receiver], *(flow[pair] for pair in losing))
-            for pairs, change in ((gaining, amount), (losing, -amount)):
-                for pair in pairs:
-                    flow[pair] += change
-            wanted[receiver] -= amount
-            left -= amount
-    return flow
+            receiver = int(np.where(wanted > 0, cost[sender], np.inf).argmin())
+            amount = int(min(left, wanted[receiver]))
+            tree[sender][len(supply) + receiver] = tree[len(supply) + receiver][sender] = amount
+            left, wanted[receiver] = left - amount, wanted[receiver] - amount
+    return tree
 
 
-def _cheapest_rerouting(slack: np.ndarray, flow: np.ndarray, wanted: np.ndarray, sender: int) -> tuple[list, list]:
-    """Dijkstra from ``sender`` to an unfilled receiver, where a filled one can turn a sender away.
+def _exchange(tree: list[dict[int, int]], parent: list[int], sender: int, receiver: int) -> tuple[int, int]:
+    """Open a route and shift amounts around the cycle it closes until another route empties.
 
-    Returns the pairs that gain flow, that receiver's first, and those that lose it. ``slack`` is
-    the cost less the sites' prices; it is updated to stay non-negative, and zero wherever flow runs.
+    Returns the new route's ends, first the one that the emptied route has cut off from the root.
     """
-    to_sender, to_receiver = np.full(len(slack), np.inf), slack[sender].copy()
-    to_sender[sender] = 0
-    served_by, turned_away_by = np.full(len(wanted), sender), np.zeros(len(slack), int)
-    is_open = np.ones(len(wanted), bool)
-    while not wanted[receiver := np.where(is_open, to_receiver, np.inf).argmin()]:
-        is_open[receiver] = False
-        for freed in np.flatnonzero((flow[:, receiver] > 0) & np.isinf(to_sender)):
-            to_sender[freed], turned_away_by[freed] = to_receiver[receiver], receiver
-            onward = to_sender[freed] + slack[freed]
-            is_shorter = is_open & (onward < to_receiver)
-            to_receiver[is_shorter], served_by[is_shorter] = onward[is_shorter], freed
-
-    length = to_receiver[receiver]
-    slack[to_sender < length] -= (length - to_sender[to_sender < length])[:, None]
-    slack[:, ~is_open] += length - to_receiver[~is_open]
-
-    gaining, losing = [(served_by[receiver], receiver)], []
-    while (last := gaining[-1][0]) != sender:
-        losing.append((last, turned_away_by[last]))
-        gaining.append((served_by[turned_away_by[last]], turned_away_by[last]))
-    return gaining, losing
+    paths = [[sender], [receiver]]
+    for path in paths:
+        while path[-1] >= 0:
+            path.append(parent[path[-1]])
+    shared = set(paths[0]).intersection(paths[1])
+    paths = [path[: -len(shared)] for path in paths]
+
+    shift, emptied = min((tree[site][parent[site]], site) for path in paths for site in path[::2])
+    for path in paths:
+        for steps, site in enumerate(path):
+            amount = tree[site][parent[site]] + (shift if steps % 2 else -shift)
+            tree[site][parent[site]] = tree[parent[site]][site] = amount
+    del tree[emptied][parent[emptied]], tree[parent[emptied]][emptied]
+    tree[sender][receiver] = tree[receiver][sender] = shift
+    return (sender, receiver) if emptied in paths[0] else (receiver, sender)
+
+
+def _hang(tree: list[dict[int, int]], parent: list[int], top: int, above: int) -> list[int]:
+    """Make ``top`` a child of ``above``; returns it and all sites below it, parents first."""
+    parent[top], branch = above, [top]
+    for site in branch:
+        for partner in tree[site]:
+            if partner != parent[site]:
+                parent[partner] = site
+                branch.append(partner)
+    return branch

@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 from spokehouse.models.facts import ENDS
 from spokehouse.operators.joins import join_null_safe, lookup
 from spokehouse.plans.incremental import stage_delivery
-from spokehouse.plans.warehouse import RAGGED_RECORDS, RawData, Warehouse, WarehouseBuild
+from spokehouse.plans.warehouse import RAGGED_RECORDS, RESTATED_TRIPS, STATION_KEY_MAP, RawData, Warehouse, WarehouseBuild
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.raw_files import FILE_LABELS
 
-STATION_KEY_MAP = "station_key_map"
-RESTATED_TRIPS = "restated_trips"
-
 # Attributes whose change marks a version as updated.
 _TRACKED = ("station_name", "lat", "lng", "first_seen", "last_seen", "endpoint_events", "valid_to")
 
@@ -38,6 +35,9 @@ def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Ware
     if stage_delivery(new.store, raw.legacy, raw.current, strict):
         new.adopt("stg_trips")
         _record_changes(old, new)
+    elif STATION_KEY_MAP not in old.store:
+        new.adopt("dim_station", "fct_trips")
+        _record_changes(old, new)
     if raw.ragged is not None:
         new.store.merge(RAGGED_RECORDS, raw.ragged, FILE_LABELS)
     if raw.weather is not None:

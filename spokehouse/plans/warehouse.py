@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ QUARANTINED_TRIPS = "quarantined_trips"
 QUARANTINED_WEATHER = "quarantined_weather"
 RAGGED_RECORDS = "ragged_records"
 
+# What the latest refresh changed. A full build is no refresh, and has neither.
+STATION_KEY_MAP = "station_key_map"
+RESTATED_TRIPS = "restated_trips"
+
 
 @dataclass(frozen=True)
 class RawData:
@@ -149,10 +154,13 @@ class WarehouseBuild(Warehouse):
         self._raw = raw
         self._strict = strict
         self._finished: set[str] = set()
+        self._in_progress = {name: Lock() for name in TABLES}
 
     def table(self, name: str) -> DataFrame:
-        if name in TABLES and name not in self._finished:
-            self.rebuild(name)
+        if name in TABLES:
+            with self._in_progress[name]:
+                if name not in self._finished:
+                    self.rebuild(name)
         return super().table(name)
 
     def rebuild(self, name: str) -> None:
@@ -175,6 +183,7 @@ class WarehouseBuild(Warehouse):
     def run(self) -> Warehouse:
         """Write every table that is still missing, trips and weather side by side, and publish."""
         concurrently(self.spark, [lambda: self.fct_trips, lambda: self.dim_date])
+        self.store.unlist(STATION_KEY_MAP, RESTATED_TRIPS)
         return self.publish()
 
     def publish(self) -> Warehouse:

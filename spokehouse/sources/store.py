@@ -149,6 +149,11 @@ class TableStore:
         matched, affected, untouched = self._locate(name, keys)
         self._write(name, self._entries[name], join_null_safe(affected, matched, keys.columns, "left_anti"), untouched)
 
+    def unlist(self, *names: str) -> None:
+        """Leave these tables, if there are any, out of the next commit."""
+        for name in names:
+            self._entries.pop(name, None)
+
     def commit(self, **notes: object) -> None:
         """Publish every write made through this object in one step, along with ``notes``."""
         manifest = {
@@ -165,13 +170,13 @@ class TableStore:
     def superseded(self) -> list[str]:
         """Folders of earlier or unfinished writes, of which this version uses no file."""
         folders = []
-        for name, entry in sorted(self._entries.items()):
-            in_use = {path.split("/")[0] for path in entry.paths}
+        for name in self._root.names():
+            in_use = {path.split("/")[0] for path in self._entries[name].paths} if name in self else set()
             written = [child for child in (self._root / name).names() if child.startswith(_WRITE_PREFIX)]
             folders += [f"{self.location}/{name}/{child}" for child in written if child not in in_use]
         return folders
 
-    def _write(self, name: str, entry: _Entry, rows: DataFrame, keep: list[str]) -> str:
+    def _write(self, name: str, entry: _Entry, rows: DataFrame, keep: list[str]) -> None:
         folder = _WRITE_PREFIX + uuid4().hex
         rows.select(*StructType.fromJson(entry.schema).names).write.save(
             f"{self.location}/{name}/{folder}",
@@ -182,7 +187,6 @@ class TableStore:
         )
         self._entries[name] = _Entry(entry.file_format, entry.schema, entry.partition_by, [*keep, folder])
         self._opened.pop(name, None)
-        return folder
 
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         entry = self._entries[name]
