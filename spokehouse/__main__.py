@@ -16,12 +16,13 @@ from spokehouse.rules import DEFAULT_RULES, Rules
 from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.session import open_session
 from spokehouse.sources.schemas import read_input
+from spokehouse.sources.weather_responses import read_response_files
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 _FOLDERS = {
-    "data_dir": "folder with the raw tables as Parquet",
-    "raw": "folder of raw CSV files, or of the raw Parquet tables with --tables",
+    "source": "folder or bucket of zipped monthly files and weather answers in JSON",
+    "raw": "folder of raw CSV files",
     "landing": "where landed trips and weather are kept",
     "warehouse": "where the warehouse is kept",
     "output": "where the CSV files go",
@@ -30,9 +31,9 @@ _FOLDERS = {
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the listed trip archives and the weather answers."""
-    buckets = ingest.Buckets.read(spark, args.data_dir)
+    buckets, responses = _published(spark, args)
     receipts = ingest.land_archives(buckets, f"{args.landing}/trips", _rules(args).years, args.strict)
-    ingest.land_weather(read_input(spark, args.data_dir, "weather_responses"), f"{args.landing}/weather_responses")
+    ingest.land_weather(responses, f"{args.landing}/weather_responses")
     _show(receipts.groupBy("status").count().orderBy("status"))
 
 
@@ -43,8 +44,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land what is new, build the warehouse from everything landed, and reconcile it."""
-    buckets = ingest.Buckets.read(spark, args.data_dir)
-    responses = read_input(spark, args.data_dir, "weather_responses")
+    buckets, responses = _published(spark, args)
     _show(ingest.archives_to_warehouse(buckets, responses, args.landing, args.warehouse, _rules(args), args.strict))
 
 
@@ -89,6 +89,12 @@ def _rules(args: argparse.Namespace) -> Rules:
     return Rules(first_year=args.years[0], last_year=args.years[1])
 
 
+def _published(spark: SparkSession, args: argparse.Namespace) -> tuple[ingest.Buckets, DataFrame]:
+    if args.tables:
+        return ingest.Buckets.from_tables(spark, args.source), read_input(spark, args.source, "weather_responses")
+    return ingest.Buckets.from_folder(spark, args.source), read_response_files(spark, args.source)
+
+
 def _raw(spark: SparkSession, args: argparse.Namespace) -> RawData:
     return (RawData.from_tables if args.tables else RawData.from_folder)(spark, args.raw)
 
@@ -108,15 +114,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(folder, help=_FOLDERS[folder])
         return command
 
-    landing = [add(_ingest, "data_dir", "landing"), add(_load, "data_dir", "landing", "warehouse")]
+    landing = [add(_ingest, "source", "landing"), add(_load, "source", "landing", "warehouse")]
     build, update = add(_build, "raw", "warehouse"), add(_refresh, "raw", "warehouse")
     period = [DEFAULT_RULES.first_year, DEFAULT_RULES.last_year]
     for command in (*landing, build):
         command.add_argument("--years", nargs=2, type=int, default=period, metavar=("FIRST", "LAST"))
     for command in (*landing, build, update):
         command.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
-    for command in (build, update):
-        command.add_argument("--tables", action="store_true", help="read raw Parquet tables instead of CSV files")
+        command.add_argument("--tables", action="store_true", help="the input folder holds raw Parquet tables")
 
     add(_analyse, "warehouse", "output").add_argument("--only", nargs="+", choices=reports.ANALYSES)
     add(_export, "warehouse", "output")

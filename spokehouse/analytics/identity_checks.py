@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import position
 from spokehouse.functions.times import day_buckets, span_buckets
-from spokehouse.models.identity import best_links, placeable, succession_candidates
+from spokehouse.models.identity import best_links, is_short_move, placeable, succession_candidates
 from spokehouse.operators.farthest import farthest_pairs
 from spokehouse.operators.joins import lookup, prefixed
 from spokehouse.operators.spatial import proximity_clusters, within_distance
@@ -77,8 +77,7 @@ def link_threshold_sensitivity(
 
 def shared_station_names(stations: DataFrame) -> DataFrame:
     """Names that several physical stations bear, and how far apart the most distant two are."""
-    name_key = F.regexp_replace(F.trim(F.lower("station_name")), " +", " ").alias("name_key")
-    named = stations.where(F.col("station_name").isNotNull()).select(name_key, "station_key", "source_id", "lat", "lng")
+    named = stations.where(F.col("station_name").isNotNull()).withColumn("name_key", _name_key())
     bearers = named.groupBy("name_key").agg(
         F.count_distinct("station_key").alias("stations"),
         F.count("*").alias("versions"),
@@ -99,3 +98,34 @@ def dock_sites(sources: DataFrame, stations: DataFrame, rules: Rules = DEFAULT_R
         F.count("*").alias("site_ids"), F.count_distinct("station_key").alias("site_stations")
     )
     return lookup(ids, sites, ["site_id"]).select("source_id", *sites.columns)
+
+
+def missed_links(stations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Likely successions that linking left apart, each with the rule that stood in its way.
+
+    One station's last id and a later station's first id qualify if they share a name and lie
+    within walking distance. It is a list for a person to review; nothing is linked by name.
+    """
+    named = stations.withColumns({"name_key": _name_key(), "id": F.col("source_id")})
+    attributes = ("id", "name_key", "lat", "lng", "first_seen", "last_seen")
+    ends, beginnings = (
+        prefixed(named.where(role), prefix, *attributes).withColumnRenamed(f"{prefix}name_key", "name_key")
+        for prefix, role in {"pred_": F.col("is_latest_version"), "succ_": F.col("version_no") == 1}.items()
+    )
+    pairs = within_distance(beginnings, position("succ_"), ends, position("pred_"), rules.walking_m, ["name_key"])
+
+    appeared, vanished = F.col("succ_first_seen"), F.col("pred_last_seen")
+    obstacle = (
+        F.when(appeared <= vanished, "overlap")
+        .when(appeared > vanished + F.make_dt_interval(F.lit(rules.max_link_days)), "long_gap")
+        .when(~is_short_move(rules), "too_far")
+        .otherwise("lost_to_rival")
+    )
+    gap_days = F.datediff(appeared, vanished).cast("long").alias("gap_days")
+    in_order = pairs.where(appeared > F.col("pred_first_seen"))
+    return in_order.select("pred_id", "succ_id", "name_key", "distance_m", gap_days, obstacle.alias("obstacle"))
+
+
+def _name_key() -> Column:
+    """A station's name without regard to case or to the number of spaces."""
+    return F.regexp_replace(F.trim(F.lower("station_name")), " +", " ")

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_m, position
 from spokehouse.functions.numbers import total
-from spokehouse.functions.raw_values import empty_as_null, file_month
-from spokehouse.functions.times import date_of, day_buckets, month_digits, span_buckets
+from spokehouse.functions.raw_values import empty_as_null, file_month, is_decimal
+from spokehouse.functions.times import date_of, day_buckets, month_digits, span_buckets, whole_seconds
 from spokehouse.models.facts import is_valid
 from spokehouse.models.sightings import sightings
+from spokehouse.models.staging import well_formed
 from spokehouse.operators.joins import join_null_safe, lookup, prefixed
 from spokehouse.operators.quantiles import exact_quantiles, value_counts
 from spokehouse.operators.spatial import within_distance
 from spokehouse.rules import DEFAULT_RULES, Rules
+from spokehouse.sources.schemas import LEGACY_LAYOUT
 
 
 def file_quality_profile(loaded_files: DataFrame, quarantined: DataFrame, facts: DataFrame) -> DataFrame:
@@ -35,6 +37,35 @@ def file_quality_profile(loaded_files: DataFrame, quarantined: DataFrame, facts:
     return accounted.select(*file, "raw_rows", "malformed_rows", dropped, *staged.drop(*file).columns)
 
 
+def repeated_trips(staged: DataFrame) -> DataFrame:
+    """Staged trips that agree in both times, both station ids and the bike, yet count as several.
+
+    Legacy rows have no id to be de-duplicated on, and a ride can come again under a new one.
+    """
+    journey = ["started_at", "ended_at", "start_station_source_id", "end_station_source_id"]
+    groups = staged.dropna(subset=journey).groupBy("system", *journey, "bikeid").agg(F.count("*").alias("trips"))
+    return groups.where(F.col("trips") > 1)
+
+
+def legacy_duration_mismatches(legacy: DataFrame, tolerance_s: int = 1) -> DataFrame:
+    """Per legacy file, how often the stated seconds disagree with the two times.
+
+    The warehouse measures rides by the clock, so one that spans a clock change is an hour off.
+    Those are counted apart from the ``other_mismatches``, where one of the three values is wrong.
+    """
+    started, ended = (F.col(name).try_cast("timestamp_ntz") for name in LEGACY_LAYOUT.times)
+    stated = F.when(is_decimal("tripduration"), F.col("tripduration").try_cast("double"))
+    error = F.abs(stated - (whole_seconds(ended) - whole_seconds(started)))
+    compared = well_formed(legacy, LEGACY_LAYOUT).select("source_file", error.alias("error"))
+    is_an_hour_off = F.abs(F.col("error") - 3600) <= tolerance_s
+    return compared.groupBy("source_file").agg(
+        F.count("error").alias("compared"),
+        F.count_if(is_an_hour_off).alias("an_hour_off"),
+        F.count_if((F.col("error") > tolerance_s) & ~is_an_hour_off).alias("other_mismatches"),
+        F.max("error").alias("max_error_s"),
+    )
+
+
 def unresolved_trip_ends(
     staged: DataFrame, sources: DataFrame, stations: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

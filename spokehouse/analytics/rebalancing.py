@@ -49,7 +49,8 @@ def rebalancing_truck_routes(
     place = curve_index(midpoint(position("from_"), position("to_")))
     tours = with_blocks(materialize(loads), [place, "from_site", "to_site", "carried"], loads_per_tour)
     driven = materialize(solve_blocks(tours, _drive, _STOP_SCHEMA, tours.count() // loads_per_tour + 1))
-    stops = lookup(driven, latest_versions(stations).select("station_key", "station_name", "lat", "lng"), ["station_key"])
+    labels = latest_versions(stations).select("station_key", "station_name", "lat", "lng")
+    stops = lookup(driven, labels, ["station_key"])
 
     along_tour = Window.partitionBy("tour_id").orderBy("stop_no")
     previous_stop = Position(*[F.lag(axis).over(along_tour) for axis in position()])

@@ -11,10 +11,12 @@ from spokehouse.analytics.outages import daily_departures
 from spokehouse.functions.numbers import total
 from spokehouse.functions.times import date_of, month_start
 from spokehouse.models.identity import latest_versions, with_previous_version
+from spokehouse.models.sightings import sightings
 from spokehouse.models.weather import calendar
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.timelines import days_within
 from spokehouse.rules import AREAS, DEFAULT_RULES, HOME_AREAS, Rules
+from spokehouse.runtime.scratch import materialize
 
 
 def station_history(stations: DataFrame) -> DataFrame:
@@ -59,6 +61,21 @@ def station_lineage(stations: DataFrame, source_id: str | None = None, name: str
     return lookup(ids, lineages, ["station_key"]).select(*ids.columns, *lineages.drop("station_key").columns)
 
 
+def station_name_history(staged: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every name of each id that had several. The dimension keeps only the one marked ``is_current``."""
+    names = (
+        sightings(staged)
+        .where(F.col("station_name").isNotNull())
+        .groupBy("source_id", "station_name")
+        .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"), F.count("*").alias("sightings"))
+    )
+    names = materialize(names)
+    renamed = names.groupBy("source_id").count().where(F.col("count") > 1)
+    current = sources.join(renamed, "source_id", "left_semi").select("source_id", F.col("station_name").alias("kept"))
+    is_current = F.col("station_name").eqNullSafe(F.col("kept")).alias("is_current")
+    return lookup(names, current, ["source_id"], "inner").select(*names.columns, is_current)
+
+
 def network_snapshots(stations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each month and area: the physical stations it had, and how many opened, closed or changed id."""
     first_month, last_month = F.lit(rules.first_day), F.lit(date(rules.last_year, 12, 1))

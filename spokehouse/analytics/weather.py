@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.numbers import round_half_away
+from spokehouse.functions.numbers import percent, round_half_away, total
 from spokehouse.models.weather import DRIZZLE, DRY, WET
 from spokehouse.operators.regression import fixed_effects_slopes
 from spokehouse.rules import DEFAULT_RULES, Rules
@@ -76,6 +76,20 @@ def _temperature_effects(daily: DataFrame) -> DataFrame:
     return bands.withColumn("comparison", F.format_string("dry day, max temp %s C, vs its month", degrees))
 
 
+def rain_adjusted_growth(trips: DataFrame, dates: DataFrame) -> DataFrame:
+    """Yearly trips as counted and as if no day had been wet, so that a rainy year is not read as decline."""
+    daily = materialize(daily_trips(trips, dates))
+    is_wet = F.col("precip_class") == WET
+    yearly = daily.groupBy("year").agg(
+        F.sum("trips").alias("trips"), F.count_if(is_wet).alias("wet_days"), total("trips", is_wet).alias("in_rain")
+    )
+    lost_per_wet_trip = F.coalesce(matched_cells(daily).agg(F.expm1(-_rain_effect())).scalar(), F.lit(0.0))
+    adjusted = yearly.withColumn("dry_trips", F.col("trips") + F.col("in_rain") * lost_per_wet_trip).drop("in_rain")
+    by_year = Window.orderBy("year")
+    indices = {f"{name}_index": percent(name, F.first(name).over(by_year)) for name in ("trips", "dry_trips")}
+    return adjusted.withColumns(indices)
+
+
 def rain_effect_by_segment(trips: DataFrame, dates: DataFrame) -> DataFrame:
     """The wet-to-dry ratio of trips for each rider type, bike type, area and station on its own."""
     as_text = trips.withColumns({name: F.col(name).cast("string") for name in SEGMENT_DIMENSIONS})

@@ -40,6 +40,11 @@ def file_month(file_name: ColumnOrName) -> Column:
     return F.regexp_extract(file_name, FILE_PREFIX + r"(\d{6})", 1)
 
 
+def percent_decoded(text: ColumnOrName) -> Column:
+    """A path with its ``%XX`` escapes undone. Unlike in a web form, a plus sign stays one."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _is_spelt(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A{pattern}\z")
 

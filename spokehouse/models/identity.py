@@ -57,13 +57,19 @@ def succession_candidates(sources: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
     appeared, vanished = F.col("succ_first_seen"), F.col("pred_last_seen")
     deadline = vanished + F.make_dt_interval(F.lit(rules.max_link_days))
-    pairs = pairs.where((appeared > vanished) & (appeared <= deadline))
-    for old, new, limit in zip(position("pred_"), position("succ_"), rules.max_link_degrees or ()):
-        pairs = pairs.where(F.abs(new - old) < limit)
+    pairs = pairs.where((appeared > vanished) & (appeared <= deadline) & is_short_move(rules))
     pairs = pairs.withColumn("gap_days", F.datediff(appeared, vanished).cast("long"))
     return pairs.select(*LINK_COLUMNS, "pred_name", "succ_name", "pred_last_seen", "succ_first_seen")
 
 
+def is_short_move(rules: Rules) -> Column:
+    """Whether a pair's ``pred_`` and ``succ_`` positions, ``distance_m`` apart, may be one dock's."""
+    is_short = F.col("distance_m") <= rules.max_link_m
+    for old, new, limit in zip(position("pred_"), position("succ_"), rules.max_link_degrees or ()):
+        is_short &= F.abs(new - old) < limit
+    return is_short
+
+
 def best_links(candidates: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The candidates that are the nearest, then the soonest, choice of both their ids."""
     return mutual_best(candidates, "pred_id", "succ_id", ["distance_m", "gap_days"], within)

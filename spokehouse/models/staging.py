@@ -81,7 +81,8 @@ def stage_trips(legacy: DataFrame, current: DataFrame) -> Staged:
 def source_files(legacy: DataFrame, current: DataFrame) -> DataFrame:
     """The number of ``raw_rows`` per ``system`` and ``source_file``."""
     rows = union_all(
-        raw.select(F.lit(system).alias("system"), "source_file") for system, raw in {LEGACY: legacy, CURRENT: current}.items()
+        raw.select(F.lit(system).alias("system"), "source_file")
+        for system, raw in {LEGACY: legacy, CURRENT: current}.items()
     )
     return rows.groupBy("system", "source_file").agg(F.count("*").alias("raw_rows"))
 

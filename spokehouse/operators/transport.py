@@ -47,8 +47,10 @@ def plan_shipments(sites: DataFrame, block_shipments: int = BLOCK_SHIPMENTS, min
     blocks = math.ceil(plan.count() / block_shipments)
 
     def replanned(current: DataFrame, *order: Column) -> DataFrame:
-        ranking = [*order, "from_site", "to_site", "amount"]
-        blocked = with_blocks(current, ranking, block_shipments) if blocks > 1 else current.withColumn("block", F.lit(1))
+        if blocks > 1:
+            blocked = with_blocks(current, [*order, "from_site", "to_site", "amount"], block_shipments)
+        else:
+            blocked = current.withColumn("block", F.lit(1))
         return materialize(solve_blocks(blocked, _replan_block, current.schema, blocks))
 
     # Blocks drawn from all over the map settle the long hauls first.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.audits import reconciliation
 from spokehouse.errors import DataQualityError
+from spokehouse.functions.raw_values import percent_decoded
 from spokehouse.operators.joins import lookup
 from spokehouse.plans.incremental import upsert_weather
 from spokehouse.plans.warehouse import RAGGED_RECORDS, RawData, WarehouseBuild
@@ -20,7 +21,7 @@ from spokehouse.runtime.threads import concurrently
 from spokehouse.sources import csv_files, raw_files
 from spokehouse.sources.archives import OK, inspect_archives, unpack_archives
 from spokehouse.sources.listings import ARCHIVE_KEY, MONTH_KEY, landed_months, pending_archives
-from spokehouse.sources.schemas import TRIP_LAYOUTS, WEATHER_MEASURES, TripLayout, read_input
+from spokehouse.sources.schemas import INPUT_SCHEMAS, TRIP_LAYOUTS, WEATHER_MEASURES, TripLayout, read_input
 from spokehouse.sources.store import TableStore
 from spokehouse.sources.weather_responses import check_responses, response_days
 
@@ -33,6 +34,8 @@ RECEIPT_COLUMNS = ("bucket_id", "month", "object_key", "status", "system", "data
 WEATHER_DAYS = "days"
 UNUSABLE_RESPONSES = "unusable_responses"
 
+_MAX_FILTER_KEYS = 1000
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -43,8 +46,21 @@ class Buckets:
     landed_files: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Buckets:
-        return cls(*[read_input(spark, data_dir, name) for name in ("bucket_listings", "trip_archives", "landed_files")])
+    def from_tables(cls, spark: SparkSession, data_dir: str) -> Buckets:
+        """The three raw Parquet tables in ``data_dir``."""
+        names = ("bucket_listings", "trip_archives", "landed_files")
+        return cls(*[read_input(spark, data_dir, name) for name in names])
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, bucket_id: int = 0) -> Buckets:
+        """One bucket that Spark can list by itself, or a folder of archives downloaded from one."""
+        archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip").select(
+            F.lit(bucket_id).cast("long").alias("bucket_id"),
+            percent_decoded("_metadata.file_name").alias("object_key"),
+            F.col("content").alias("payload"),
+        )
+        listings = archives.select("bucket_id", F.format_string("<Key>%s</Key>", "object_key").alias("body"))
+        return cls(listings, archives, spark.createDataFrame([], INPUT_SCHEMAS["landed_files"]))
 
 
 def land_archives(buckets: Buckets, landing: str, years: Iterable[int], strict: bool = False) -> DataFrame:
@@ -59,18 +75,25 @@ def land_archives(buckets: Buckets, landing: str, years: Iterable[int], strict:
         landed = landed.unionByName(store.table(RECEIPTS).where(F.col("status") == OK).select(*MONTH_KEY))
     pending = materialize(pending_archives(buckets.listings, landed, years))
 
-    inspected = inspect_archives(lookup(buckets.archives, pending.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_semi"))
+    archives = _narrowed_to_keys(buckets.archives, pending)
+    inspected = inspect_archives(lookup(archives, pending.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_semi"))
     outcomes = pending.join(inspected, ARCHIVE_KEY, "left").fillna({"status": "missing"})
     receipts = materialize(outcomes.select(*RECEIPT_COLUMNS))
     if strict and (failed := receipts.where(F.col("status") != OK).orderBy(*MONTH_KEY).first()):
         raise DataQualityError(f"archive {failed.object_key} of bucket {failed.bucket_id}: {failed.status}")
 
-    store_records(store, buckets.archives, receipts)
+    store_records(store, archives, receipts)
     store.merge(RECEIPTS, receipts, MONTH_KEY)
     store.commit()
     return receipts
 
 
+def _narrowed_to_keys(archives: DataFrame, pending: DataFrame) -> DataFrame:
+    """A monthly run needs few keys. As a filter they reach the scan, and old archives are not read."""
+    keys = [row[0] for row in pending.select("object_key").distinct().take(_MAX_FILTER_KEYS + 1)]
+    return archives if len(keys) > _MAX_FILTER_KEYS else archives.where(F.col("object_key").isin(keys))
+
+
 def store_records(store: TableStore, archives: DataFrame, receipts: DataFrame) -> None:
     """Append the lines of the archives that have an ok receipt, filed by system, month and bucket.
 
@@ -100,7 +123,7 @@ def landed_records(landing: TableStore, layout: TripLayout) -> DataFrame:
 
 def load_trip_files(spark: SparkSession, raw_folder: str, layout: TripLayout, report_to: str) -> DataFrame:
     """The sound records of one schema's CSV files. Ragged ones are stored, with their file, at ``report_to``."""
-    records = raw_files.read_trip_files(spark, raw_folder, layout)
+    records = raw_files.read_trip_files(csv_files.CsvFolder(spark, raw_folder), layout)
     store = TableStore(spark, report_to)
     store.replace(RAGGED_RECORDS, csv_files.ragged_records(records, *raw_files.FILE_LABELS))
     store.commit()

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from spokehouse.models.facts import ENDS
 from spokehouse.operators.joins import join_null_safe, lookup
 from spokehouse.plans.incremental import stage_delivery
-from spokehouse.plans.warehouse import RAGGED_RECORDS, RESTATED_TRIPS, STATION_KEY_MAP, RawData, Warehouse, WarehouseBuild
+from spokehouse.plans.warehouse import (
+    RAGGED_RECORDS,
+    RESTATED_TRIPS,
+    STATION_KEY_MAP,
+    RawData,
+    Warehouse,
+    WarehouseBuild,
+)
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.raw_files import FILE_LABELS
 

@@ -16,7 +16,7 @@ from spokehouse.rules import DEFAULT_RULES, Rules
 from spokehouse.runtime.filesystem import Location
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources import raw_files
-from spokehouse.sources.csv_files import ragged_records, sound_records
+from spokehouse.sources.csv_files import CsvFolder, ragged_records, sound_records
 from spokehouse.sources.schemas import TRIP_LAYOUTS, input_path, read_input
 from spokehouse.sources.store import TableStore
 
@@ -67,8 +67,10 @@ class RawData:
     @classmethod
     def from_folder(cls, spark: SparkSession, raw_folder: str) -> RawData:
         """The CSV files of a raw folder, laid out as :mod:`spokehouse.sources.raw_files` describes."""
-        readers = [partial(raw_files.read_trip_files, spark, raw_folder, layout) for layout in TRIP_LAYOUTS]
-        readers.append(partial(raw_files.read_weather_file, spark, raw_folder))
+        folder = CsvFolder(spark, raw_folder)
+        readers = [partial(raw_files.read_trip_files, folder, layout) for layout in TRIP_LAYOUTS]
+        if (Location(spark, raw_folder) / "weather.csv").exists():
+            readers.append(partial(raw_files.read_weather_file, folder))
         return cls.from_records(*concurrently(spark, readers))
 
     @classmethod
@@ -168,9 +170,9 @@ class WarehouseBuild(Warehouse):
         steps = {
             "stg_trips": self._stage_trips,
             "stg_weather": self._stage_weather,
-            "station_sources": lambda: self.store.replace(name, sightings.station_sources(self.stg_trips)),
-            "dim_station": lambda: self.store.replace(name, identity.station_dimension(self.station_sources, self.rules)),
-            "dim_date": lambda: self.store.replace(name, weather.date_dimension(self.table("stg_weather"), self.rules)),
+            "station_sources": self._profile_ids,
+            "dim_station": self._link_stations,
+            "dim_date": self._lay_out_calendar,
             "fct_trips": self._key_trips,
         }
         steps[name]()
@@ -182,6 +184,8 @@ class WarehouseBuild(Warehouse):
 
     def run(self) -> Warehouse:
         """Write every table that is still missing, trips and weather side by side, and publish."""
+        if self._raw.weather is None and "stg_weather" not in self._finished:
+            raise FileNotFoundError("a full build needs the daily weather")
         concurrently(self.spark, [lambda: self.fct_trips, lambda: self.dim_date])
         self.store.unlist(STATION_KEY_MAP, RESTATED_TRIPS)
         return self.publish()
@@ -207,13 +211,22 @@ class WarehouseBuild(Warehouse):
 
     def _stage_weather(self) -> None:
         if self._raw.weather is None:
-            raise ValueError("this build was given no weather")
+            raise FileNotFoundError("the raw data holds no daily weather")
         malformed = weather.malformed_weather(self._raw.weather)
         if self._strict:
             weather.require_well_formed_weather(malformed)
         self.store.replace(QUARANTINED_WEATHER, malformed)
         self.store.replace("stg_weather", weather.stage_weather(self._raw.weather))
 
+    def _profile_ids(self) -> None:
+        self.store.replace("station_sources", sightings.station_sources(self.stg_trips))
+
+    def _link_stations(self) -> None:
+        self.store.replace("dim_station", identity.station_dimension(self.station_sources, self.rules))
+
+    def _lay_out_calendar(self) -> None:
+        self.store.replace("dim_date", weather.date_dimension(self.table("stg_weather"), self.rules))
+
     def _key_trips(self) -> None:
         keyed = facts.trip_facts(self.stg_trips, self.dim_station, self.rules)
         self.store.replace("fct_trips", keyed, partition_by=["year"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.analytics import audits, growth, identity_checks, quality, riders, weather
 from spokehouse.plans.warehouse import LOADED_FILES, QUARANTINED_TRIPS
 from spokehouse.queries.shared import warehouse_of
+from spokehouse.sources.schemas import read_input
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,18 @@ def dock_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids gathered into sites by distance alone."""
     warehouse = warehouse_of(spark, data_dir)
     return identity_checks.dock_sites(warehouse.station_sources, warehouse.dim_station)
+
+
+def missed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-named neighbours that were not linked, and why not."""
+    return identity_checks.missed_links(warehouse_of(spark, data_dir).dim_station)
+
+
+def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys that are staged more than once under different trip ids."""
+    return quality.repeated_trips(warehouse_of(spark, data_dir).stg_trips)
+
+
+def legacy_duration_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each legacy file's stated durations disagree with its times."""
+    return quality.legacy_duration_mismatches(read_input(spark, data_dir, "trips_legacy"))

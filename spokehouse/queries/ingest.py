@@ -13,7 +13,7 @@ from spokehouse.sources.schemas import read_input
 
 def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed months that still have to be landed."""
-    buckets = ingest.Buckets.read(spark, data_dir)
+    buckets = ingest.Buckets.from_tables(spark, data_dir)
     landed = listings.landed_months(buckets.landed_files)
     return listings.pending_archives(buckets.listings, landed, DEFAULT_RULES.years)
 
@@ -30,7 +30,7 @@ def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pending archives; returns a receipt for each."""
-    buckets = ingest.Buckets.read(spark, data_dir)
+    buckets = ingest.Buckets.from_tables(spark, data_dir)
     return ingest.land_archives(buckets, scratch_path(spark, "landing"), DEFAULT_RULES.years)
 
 
@@ -42,7 +42,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land everything and build a warehouse from it; returns its reconciliation."""
     return ingest.archives_to_warehouse(
-        ingest.Buckets.read(spark, data_dir),
+        ingest.Buckets.from_tables(spark, data_dir),
         read_input(spark, data_dir, "weather_responses"),
         scratch_path(spark, "landing"),
         scratch_path(spark, "warehouse"),

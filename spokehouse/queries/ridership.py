@@ -69,3 +69,9 @@ def trip_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's greatest number of bikes out at once."""
     return flows.peak_bikes_in_use(warehouse_of(spark, data_dir).valid_trips)
+
+
+def rain_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly growth with the trips lost to rain put back."""
+    warehouse = warehouse_of(spark, data_dir)
+    return weather.rain_adjusted_growth(warehouse.valid_trips, warehouse.dim_date)

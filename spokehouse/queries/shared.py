@@ -17,10 +17,15 @@ _RAW_TABLES = ("trips_legacy", "trips_current", "weather_daily")
 def warehouse_of(spark: SparkSession, data_dir: str) -> WarehouseBuild:
     """This session's warehouse over ``data_dir``.
 
-    A table is built when a query first needs it. If the raw files change, a new warehouse is begun.
+    A table is built when a query first needs it. A new warehouse is begun if the raw files have
+    changed, or if the shared folder has been swept.
     """
     inputs = [Location(spark, input_path(data_dir, name)) for name in _RAW_TABLES]
-    return _warehouse(spark, str(data_dir), tuple(path.fingerprint() for path in inputs if path.exists()))
+    identity = (spark, str(data_dir), tuple(path.fingerprint() for path in inputs if path.exists()))
+    store = _warehouse(*identity).store
+    if store.names and not Location(spark, store.location).exists():
+        _warehouse.cache_clear()
+    return _warehouse(*identity)
 
 
 @lru_cache(maxsize=8)

@@ -5,6 +5,10 @@ Table data never passes through here, only manifests and file names.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +37,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_match(self, pattern: str) -> Location | None:
+        """The entry with the greatest name that matches a glob ``pattern``, if any does."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+
     def fingerprint(self) -> tuple[int, int, int]:
         """Modification time, file count and total size, which change when the content does."""
         content = self._fs.getContentSummary(self._path)
@@ -58,9 +67,22 @@ class Location:
         """Give this file the name ``target`` unless that name is taken."""
         return not target.exists() and self._fs.rename(self._path, target._path)
 
-    def create_for_this_run(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def new_folder_until_exit(self, label: str) -> Location:
+        """Create a uniquely named folder inside this one, to be removed when the application ends."""
+        folder = self._new_folder(label)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[Location]:
+        """Create a uniquely named folder inside this one, and remove it after the block."""
+        folder = self._new_folder(label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
+    def _new_folder(self, label: str) -> Location:
+        folder = self / f"{label}-{uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        return folder

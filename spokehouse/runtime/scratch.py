@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -15,6 +18,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Nobody learns a written folder's name before the write has ended, so it needs no marker file.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_application_folders: dict[tuple[str, str], Location] = {}
+_block_folder: ContextVar[Location | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -31,17 +37,27 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="spokehouse-")
 
 
-_application_folders: dict[tuple[str, str], str] = {}
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    owner = (spark.sparkContext.applicationId, shared_folder(spark))
-    if owner not in _application_folders:
-        folder = Location(spark, owner[1]) / f"spokehouse-{uuid4().hex}"
-        folder.create_for_this_run()
-        _application_folders[owner] = str(folder)
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results only until it ends, as an endless stream must."""
+    with _application_folder(spark).temporary_folder("block") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> Location:
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, shared) not in _application_folders:
+        _application_folders[application, shared] = Location(spark, shared).new_folder_until_exit("spokehouse")
+    return _application_folders[application, shared]
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions import csv_text
-from spokehouse.functions.raw_values import empty_as_null
+from spokehouse.functions.raw_values import empty_as_null, percent_decoded
 from spokehouse.operators.joins import lookup
 from spokehouse.runtime.filesystem import Location
 from spokehouse.runtime.scratch import materialize
@@ -46,27 +46,27 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return _aligned(lookup(lines, layouts, ["header"]).drop("header"), columns)
 
 
-def read_folder(
-    spark: SparkSession,
-    folder: str,
-    path_pattern: str,
-    columns: Mapping[str, str],
-    labels: Callable[[Column], dict[str, Column]],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The records of the files whose path below ``folder`` matches ``path_pattern``, parsed once.
-
-    ``labels`` turns that path into columns that every record of the file carries.
-    """
-    root = str(Location(spark, folder))
-    url = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    path = F.substr(F.url_decode(url), F.lit(len(root.rstrip("/")) + 2))
-    is_wanted, is_small = path.rlike(path_pattern), F.col("_metadata.file_size") <= whole_file_bytes
-
-    bodies = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_wanted & is_small)
-    small = materialize(parse_bodies(bodies.withColumns(labels(path)).withColumnRenamed("value", "body"), columns))
-    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(is_wanted & ~is_small)
-    return small if lines.isEmpty() else small.unionByName(_parse_split_files(lines, columns, labels(path)))
+class CsvFolder:
+    """A folder of CSV files, listed once for any number of reads."""
+
+    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+        root = str(Location(spark, folder))
+        is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        self._path = F.substr(percent_decoded("_metadata.file_path"), F.lit(len(root.rstrip("/")) + 2))
+        self._small_files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_small)
+        self._large_file_lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+
+    def read(
+        self, pattern: str, columns: Mapping[str, str], labels: Callable[[Column], dict[str, Column]]
+    ) -> DataFrame:
+        """The records of the files whose path below the folder matches ``pattern``, parsed once.
+
+        ``labels`` turns that path into columns that every record of the file carries.
+        """
+        is_wanted, file_labels = self._path.rlike(pattern), labels(self._path)
+        bodies = self._small_files.where(is_wanted).withColumns(file_labels).withColumnRenamed("value", "body")
+        records, lines = materialize(parse_bodies(bodies, columns)), self._large_file_lines.where(is_wanted)
+        return records if lines.isEmpty() else records.unionByName(_parse_split_files(lines, columns, file_labels))
 
 
 def _parse_split_files(lines: DataFrame, columns: Mapping[str, str], labels: dict[str, Column]) -> DataFrame:

@@ -7,10 +7,11 @@ Spark writes it, under its own name or as ``source_file=<name>``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import csv_text
+from spokehouse.functions.raw_values import percent_decoded
 from spokehouse.rules import CURRENT, LEGACY
 from spokehouse.sources import csv_files
 from spokehouse.sources.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, WEATHER_MEASURES, TripLayout
@@ -25,22 +26,19 @@ def header_of(layout: TripLayout) -> dict[str, str]:
     return dict(zip(layout.columns, layout.header))
 
 
-def read_trip_files(
-    spark: SparkSession, folder: str, layout: TripLayout, whole_file_bytes: int = csv_files.WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_trip_files(folder: csv_files.CsvFolder, layout: TripLayout) -> DataFrame:
     """Every record of one schema's files, with ``bucket_id``, ``file_path`` and ``source_file``."""
-    pattern = rf"{_BUCKET_FOLDER}trips/{layout.system}/.*\.csv\z"
-    return csv_files.read_folder(spark, folder, pattern, header_of(layout), _file_labels, whole_file_bytes)
+    return folder.read(rf"{_BUCKET_FOLDER}trips/{layout.system}/.*\.csv\z", header_of(layout), _file_labels)
 
 
-def read_weather_file(spark: SparkSession, folder: str) -> DataFrame:
+def read_weather_file(folder: csv_files.CsvFolder) -> DataFrame:
     """Every record of the weather file, with its ``time`` column as ``obs_date``."""
-    return csv_files.read_folder(spark, folder, r"\Aweather\.csv(/.*\.csv)?\z", WEATHER_HEADER, _file_labels)
+    return folder.read(r"\Aweather\.csv(/.*\.csv)?\z", WEATHER_HEADER, _file_labels)
 
 
 def _file_labels(path: Column) -> dict[str, Column]:
     name = F.regexp_extract(path, r"trips/[^/]+/([^/]+)", 1)
-    partition_value = F.try_url_decode(F.replace(F.substring_index(name, "=", -1), F.lit("+"), F.lit("%2B")))
+    partition_value = percent_decoded(F.substring_index(name, "=", -1))
     return {
         "bucket_id": F.regexp_extract(path, _BUCKET_FOLDER, 1).try_cast("long"),
         "file_path": F.regexp_replace(path, _BUCKET_FOLDER, ""),

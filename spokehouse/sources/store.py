@@ -63,8 +63,8 @@ class TableStore:
         self.spark = spark
         self._root = Location(spark, location)
         self.location = str(self._root)
-        commits = [name for name in (self._root / "_commits").names() if name.endswith(".json")]
-        manifest = json.loads((self._root / f"_commits/{commits[-1]}").read_text()) if commits else {}
+        newest = (self._root / "_commits").last_match("*.json")
+        manifest = json.loads(newest.read_text()) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
         self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.raw_values import is_date
+from spokehouse.functions.times import local_time
 from spokehouse.sources.schemas import WEATHER_MEASURES
 
 # Series are declared as variants so that their JSON types can be checked before any coercion.
@@ -15,6 +16,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _NUMBERS_OR_NULLS = r"\AARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>\z"
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.json`` files in ``folder`` as responses, each fetched when it was last modified (in UTC)."""
+    modified = F.col("_metadata.file_modification_time")
+    since_epoch = F.make_dt_interval(secs=F.unix_millis(modified).cast("decimal(18,0)") / 1000)
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+        F.xxhash64("_metadata.file_name", modified).alias("response_id"),
+        (local_time("1970-01-01") + since_epoch).alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def check_responses(responses: DataFrame) -> DataFrame:
     """Replace each ``body`` by its typed arrays and a ``problem``, which is null if it is usable."""
     # The JSON parser stops after one value. Reaching a marker behind the body proves it was whole.

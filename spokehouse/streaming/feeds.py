@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.runtime.scratch import short_lived_scratch
 from spokehouse.sources.schemas import INPUT_SCHEMAS
 from spokehouse.sources.store import TableStore
 
@@ -33,7 +34,8 @@ def maintain(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, location)
         if batch_id > store.notes.get("batch_id", -1):
-            apply(store, batch)
+            with short_lived_scratch(spark):
+                apply(store, batch)
             store.commit(batch_id=batch_id)
         else:
             # Spark's own state only advances for a batch that is read to its end.

@@ -60,7 +60,8 @@ def exact_pagerank(edges: list[tuple[int, int, int]]) -> dict[int, float]:
     nodes, weights = _as_matrix(edges)
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    return dict(zip(nodes, scores))
 
 
 def modularity(edges: list[tuple[int, int, int]], zone_of: dict[int, int]) -> float:
@@ -88,7 +89,8 @@ def greedy_modularity(edges: list[tuple[int, int, int]]) -> float:
 def least_haulage(sites: list[tuple[int, int, float, float | None]]) -> float:
     """Bike-kilometres of the optimal plan for (site, net, lat, lng), solved in one piece."""
     senders, receivers = [site for site in sites if site[1] > 0], [site for site in sites if site[1] < 0]
-    km = np.array([[0 if None in (*a, *b) else metres_between(*a[2:], *b[2:]) / 1000 for b in receivers] for a in senders])
+    metres = [[0 if None in (*a, *b) else metres_between(*a[2:], *b[2:]) for b in receivers] for a in senders]
+    km = np.array(metres) / 1000
     return (km * cheapest_flow(km, np.array([a[1] for a in senders]), np.array([-b[1] for b in receivers]))).sum()
 
 

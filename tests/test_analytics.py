@@ -12,7 +12,7 @@ from tests.builders import frame, keyed, raw_table
 
 def trips_of(spark, *trips):
     """Valid facts from (start, minutes, start station, end station)."""
-    rows = [("id", at, at + timedelta(minutes=minutes), at.date(), at.year, a, b, "Hoboken") for at, minutes, a, b in trips]
+    rows = [("id", at, at + timedelta(minutes=n), at.date(), at.year, a, b, "Hoboken") for at, n, a, b in trips]
     columns = (
         "trip_id string, started_at timestamp_ntz, ended_at timestamp_ntz, date_key date, year bigint, "
         "start_station_key bigint, end_station_key bigint, start_area string"
@@ -80,7 +80,8 @@ def test_an_index_without_a_base_is_null(spark):
 
 def test_the_audit_finds_planted_faults(spark, data_dir):
     warehouse = warehouse_of(spark, data_dir)
-    sound = keyed(audits.audit_warehouse(warehouse.stg_trips, warehouse.fct_trips, warehouse.dim_station), "check_name", "violations")
+    as_built = audits.audit_warehouse(warehouse.stg_trips, warehouse.fct_trips, warehouse.dim_station)
+    sound = keyed(as_built, "check_name", "violations")
 
     unflagged_copy = warehouse.valid_trips.limit(1).withColumn("start_station_sk", F.lit(None).cast("long"))
     repeated_version = warehouse.dim_station.where("station_sk = 1")

@@ -27,7 +27,7 @@ def test_columns_are_matched_by_name_and_ragged_records_set_aside(spark, tmp_pat
     folder = write_files(tmp_path / "raw files", DRIFTING)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "25")
     try:
-        records = raw_files.read_trip_files(spark, folder, CURRENT_LAYOUT, whole_file_bytes)
+        records = raw_files.read_trip_files(csv_files.CsvFolder(spark, folder, whole_file_bytes), CURRENT_LAYOUT)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 

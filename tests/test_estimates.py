@@ -1,10 +1,12 @@
 """Queries without one right answer: each is held to its error bound, its optimum or its baseline."""
 
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.analytics import rebalancing
 from spokehouse.queries import estimates, network, ridership
@@ -132,7 +134,8 @@ def test_transfers_clear_every_station_at_nearly_the_least_haulage(spark, data_d
 
 def test_truck_tours_do_the_transfers_within_capacity(spark, data_dir, peak_nets):
     warehouse = warehouse_of(spark, data_dir)
-    one_morning = warehouse.valid_trips.where("weekday(date_key) < 5").drop("date_key").selectExpr("*", "DATE '2024-06-03' date_key")
+    # Two years of peaks on a single morning give loads that overflow a truck.
+    one_morning = warehouse.valid_trips.where("weekday(date_key) < 5").withColumn("date_key", F.lit(date(2024, 6, 3)))
     stops = rebalancing.rebalancing_truck_routes(one_morning, warehouse.dim_station, truck_bikes=7).toPandas()
     stops = stops.sort_values(["tour_id", "stop_no"])
     stops["loaded"] = stops.bikes.where(stops.action == "collect", -stops.bikes)
@@ -167,7 +170,8 @@ def test_predicted_rider_types_beat_the_overall_share(spark, data_dir, valid_tri
     labelled = valid_trips[valid_trips.rider_type.isin(["member", "casual"])]
     training = labelled[labelled.year < 2024]
     rows = estimates.rider_type_model(spark, data_dir).toPandas()
-    assert Counter(rows.role) == Counter(test=len(labelled) - len(training), unlabelled=len(valid_trips) - len(labelled))
+    roles = Counter(test=len(labelled) - len(training), unlabelled=len(valid_trips) - len(labelled))
+    assert Counter(rows.role) == roles
     assert rows.p_casual.between(0, 1, inclusive="neither").all()
 
     test = rows[rows.role == "test"]

@@ -95,7 +95,8 @@ def test_fields_are_split_at_commas_outside_quotes(spark):
 
 def test_distances(spark):
     pairs = [(40.7, -74.0, 40.71, -74.02), (0.0, 179.9, 0.0, -179.9), (10.0, 20.0, -10.0, -160.0)]
-    rows = frame(spark, "a_lat double, a_lng double, b_lat double, b_lng double", [*pairs, (1, 2, 1, 2), (1, None, 1, 2)])
+    columns = "a_lat double, a_lng double, b_lat double, b_lng double"
+    rows = frame(spark, columns, [*pairs, (1, 2, 1, 2), (1, None, 1, 2)])
     measured = [row[0] for row in rows.select(geo.distance_m(geo.position("a_"), geo.position("b_"))).collect()]
     assert measured == [*(pytest.approx(metres_between(*pair)) for pair in pairs), 0.0, None]
 

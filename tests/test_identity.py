@@ -47,7 +47,8 @@ def warehouse(spark, tmp_path_factory):
 
 
 def test_a_dock_keeps_its_key_through_a_renumbering_and_a_move(warehouse):
-    versions = keyed(warehouse.dim_station, "source_id", "station_key", "moved_m_from_previous", "valid_from", "valid_to")
+    history = ("station_key", "moved_m_from_previous", "valid_from", "valid_to")
+    versions = keyed(warehouse.dim_station, "source_id", *history)
     renumbered, moved = datetime(2021, 2, 1, 8), datetime(2021, 3, 1, 0, 5)
     assert [versions[dock.source_id] for dock in FERRY] == [
         (1, None, datetime(1900, 1, 1), renumbered),

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from spokehouse.__main__ import main
 from spokehouse.errors import DataQualityError
 from spokehouse.plans import incremental, ingest
 from spokehouse.queries import ingest as queries
@@ -11,7 +12,7 @@ from spokehouse.sources import archives
 from spokehouse.sources.schemas import TRIP_LAYOUTS
 from spokehouse.sources.store import TableStore
 from tests import by_hand
-from tests.builders import column, keyed, raw_table, write_tables, zipped
+from tests.builders import column, keyed, raw_table, write_files, write_tables, zipped
 from tests.expected import Expected, assert_same_rows
 
 # Made-up archives, several of them damaged on purpose.
@@ -76,10 +77,8 @@ def test_a_large_archive_is_unpacked_in_blocks_without_losing_a_line(spark):
 
 
 def test_archive_inspection_equals_opening_each_by_hand(spark, data_dir):
-    wanted = [
-        (row["bucket_id"], row["object_key"], *map(by_hand.open_archive(row["payload"]).get, archives.INSPECTION_COLUMNS))
-        for row in by_hand.input_rows(data_dir, "trip_archives")
-    ]
+    opened = [row | by_hand.open_archive(row["payload"]) for row in by_hand.input_rows(data_dir, "trip_archives")]
+    wanted = [[row[name] for name in ("bucket_id", "object_key", *archives.INSPECTION_COLUMNS)] for row in opened]
     assert_same_rows(queries.archive_inspection(spark, data_dir).collect(), wanted)
 
 
@@ -107,6 +106,17 @@ def test_from_listings_to_reconciliation(spark, data_dir, expected, tmp_path):
     Expected(write_tables(tmp_path, **trips)).check("reconciliation", queries.archives_to_warehouse(spark, data_dir))
 
 
+def test_ingesting_a_folder_of_downloads_on_the_command_line(spark, tmp_path):
+    source, landing = write_files(tmp_path / "bucket", {"weather.json": answer()}), str(tmp_path / "landing")
+    for key, payload in ARCHIVES.items():
+        Path(source, key).write_bytes(payload)
+    assert main(["ingest", source, landing, "--years", "2018", "2019"]) == 0
+
+    landed = column(TableStore(spark, f"{landing}/trips").table(ingest.RECORDS), "object_key")
+    assert set(landed) == {"JC-201812.zip", "JC-201901-rdies.zip", "JC-201902 .zip", "JC-201908.zip"}
+    assert TableStore(spark, f"{landing}/weather_responses").table(ingest.WEATHER_DAYS).count() == 2
+
+
 def answer(**daily) -> str:
     return json.dumps({"daily": {"time": ["2020-01-01", "2020-01-02"], **daily}})
 
@@ -123,7 +133,10 @@ def test_unusable_weather_answers_are_reported_and_the_rest_landed(spark, tmp_pa
     ingest.land_weather(raw_table(spark, "weather_responses", [(99, datetime(2025, 1, 1), answer())]), str(tmp_path))
     days = ingest.land_weather(raw_table(spark, "weather_responses", rows), str(tmp_path))
 
-    wanted = [(0, 1, date(2020, 1, 1), None, None, 1e-05, None, None), (0, 2, date(2020, 1, 2), None, None, -0.5, 2.0, None)]
+    wanted = [
+        (0, 1, date(2020, 1, 1), None, None, 1e-05, None, None),
+        (0, 2, date(2020, 1, 2), None, None, -0.5, 2.0, None),
+    ]
     assert_same_rows(days.collect(), wanted)
     store = TableStore(spark, str(tmp_path))
     assert sorted(column(store.table(ingest.UNUSABLE_RESPONSES), "response_id")) == list(range(2, len(rows)))

@@ -20,7 +20,8 @@ from tests.expected import assert_same_rows
 def skewed(spark):
     draw = random.Random(1)
     keys = [draw.choice(["hot"] * 6 + [None, None, "a", "b", "c", f"rare{n}"]) for n in range(400)]
-    return frame(spark, "key string, n int, value double", [(key, n, draw.randrange(90) / 4) for n, key in enumerate(keys)])
+    rows = [(key, n, draw.randrange(90) / 4) for n, key in enumerate(keys)]
+    return frame(spark, "key string, n int, value double", rows)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -92,7 +93,8 @@ def test_daily_balances_equal_a_replay_of_the_events(spark):
         low_at, high_at = min(levels, key=levels.get), max(levels, key=levels.get)
         wanted.append((key, day, levels[low_at], low_at, levels[high_at], high_at))
 
-    found = timelines.daily_balances(frame(spark, "key string, at timestamp_ntz, added int, removed int", events), ["key"])
+    rows = frame(spark, "key string, at timestamp_ntz, added int, removed int", events)
+    found = timelines.daily_balances(rows, ["key"])
     assert_same_rows(found.drop("added", "removed").collect(), wanted)
 
 

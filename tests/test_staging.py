@@ -68,9 +68,10 @@ def test_legacy_ids_follow_raw_text_and_count_malformed_rows(spark):
 
 
 def test_both_schemas_are_typed_alike(spark):
-    legacy = [legacy_trip(MAY, usertype=kind, bikeid=str(n)) for n, kind in enumerate(["Subscriber", "Customer", "customer"])]
+    usertypes, no_dock = ["Subscriber", "Customer", "customer"], Dock("", "", None, None)
+    legacy = [legacy_trip(MAY, usertype=kind, bikeid=str(n)) for n, kind in enumerate(usertypes)]
     current = [
-        ride("electric", MAY + ".75", b=Dock("", "", None, None), rideable_type="electric_bike", member_casual="Casual"),
+        ride("electric", MAY + ".75", b=no_dock, rideable_type="electric_bike", member_casual="Casual"),
         ride("docked", MAY, a=Dock("JC1 "), rideable_type="docked_bike"),
         ride("unknown", MAY, rideable_type="", ended_at=None),
     ]
@@ -89,7 +90,7 @@ def test_both_schemas_are_typed_alike(spark):
 
 def test_weather_classes_on_the_calendar(spark):
     amounts = ["0.49", "0.5", "4.99", "5", "", "trace"]
-    days = [{"obs_date": f"2020-01-0{n}", "precipitation_sum": mm, "snowfall_sum": "1"} for n, mm in enumerate(amounts, 1)]
+    days = [(f"2020-01-0{n}", None, None, mm, "1", None) for n, mm in enumerate(amounts, 1)]
     raw = raw_table(spark, "weather_daily", [*days, {"obs_date": "2020-02-30"}, {"obs_date": "2019-12-31"}])
     dates = weather.date_dimension(weather.stage_weather(raw), Rules(2020, 2020)).orderBy("date_key").collect()
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.errors import ConcurrentCommitError
 from spokehouse.runtime import scratch
+from spokehouse.runtime.filesystem import Location
+from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.store import TableStore
 from tests.builders import frame, keyed
 from tests.expected import assert_same_rows
@@ -99,6 +101,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_short_lived_results_end_with_their_block_and_others_stay(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        (passing,) = concurrently(spark, [lambda: scratch.materialize(spark.range(3))])
+    exists = [Location(spark, stored.inputFiles()[0]).exists() for stored in (lasting, passing)]
+    assert exists == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

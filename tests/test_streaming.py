@@ -60,7 +60,8 @@ def test_every_copy_is_keyed_to_the_version_live_at_its_start(spark, follow):
         "station_sk bigint, station_key bigint, source_id string, area string, lat double, lng double, "
         "valid_from timestamp_ntz, valid_to timestamp_ntz"
     )
-    versions = frame(spark, columns, [(5, 2, "JC1", "Hoboken", 40.8, -74.1, datetime(2024, 1, 1), datetime(2024, 4, 1))])
+    first_quarter = datetime(2024, 1, 1), datetime(2024, 4, 1)
+    versions = frame(spark, columns, [(5, 2, "JC1", "Hoboken", 40.8, -74.1, *first_quarter)])
     second = [ride("a", MORNING), ride("too late", "2024-04-01 00:00:00")]
     store = follow(lambda raw, location: rides.key_rides(raw, versions, location), [ride("a", MORNING)], second)
     facts = store.table(rides.KEYED_RIDES).select("trip_id", "start_station_sk").collect()
