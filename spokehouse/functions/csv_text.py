@@ -29,15 +29,14 @@ def without_carriage_return(line: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields, still quoted; null if a quote stays open."""
+    """The text of a line's fields; null if a quote stays open."""
     line = as_column(line)
     closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:{_FIELD})*+\z"), F.regexp_extract_all(closed, F.lit(_FIELD), 1)
-    )
+    with_quotes = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD), 1), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"\A(?:{_FIELD})*+\z"), with_quotes)
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """A field's text, without enclosing quotes and with doubled quotes made single."""
     inside = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
@@ -46,5 +45,5 @@ def unquote(field: Column) -> Column:
 
 def header_names(header: ColumnOrName) -> Column:
     """The column names in a header line; none if the line is empty or broken."""
-    names = F.when(as_column(header) != "", F.transform(split_fields(header), unquote))
+    names = F.when(as_column(header) != "", split_fields(header))
     return F.coalesce(names, F.array().cast("array<string>"))

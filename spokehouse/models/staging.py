@@ -163,8 +163,8 @@ def file_precedence() -> list[Column]:
     return [copy_class, F.col("source_file")]
 
 
-def copy_precedence() -> Column:
-    """:func:`file_precedence` and then the raw text, nulls last, as one value that can be stored and compared."""
+def _copy_precedence() -> Column:
+    """:func:`file_precedence` and then the raw text, nulls last, as one value to take the minimum of."""
     copy_class, source_file = file_precedence()
     tie_breakers = []
     for name in CURRENT_LAYOUT.columns[1:]:
@@ -177,7 +177,7 @@ def ride_copies(current: DataFrame) -> DataFrame:
     plain, doubtful = triage(current)
     once = F.lit(1).cast("long")
     repeated = well_formed(doubtful, CURRENT_LAYOUT).groupBy("ride_id").agg(
-        F.min(copy_precedence()).alias("kept"),
+        F.min(_copy_precedence()).alias("kept"),
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("files"),
     )

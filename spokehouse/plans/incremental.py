@@ -62,7 +62,7 @@ def stage_delivery(store: TableStore, legacy: DataFrame, current: DataFrame, str
     trip = ["system", "trip_id"]
     keep_best = partial(first_per_key, key=trip, order=staging.file_precedence())
     writes = [
-        partial(store.merge, "stg_trips", staged.trips, trip, keep_best),
+        partial(store.merge, "stg_trips", staged.trips, trip, keep_best, cheap_to_repeat=True),
         partial(store.append, QUARANTINED_TRIPS, staged.quarantined),
         partial(store.append, LOADED_FILES, files),
     ]

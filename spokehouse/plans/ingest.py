@@ -83,7 +83,7 @@ def land_archives(buckets: Buckets, landing: str, years: Iterable[int], strict:
         raise DataQualityError(f"archive {failed.object_key} of bucket {failed.bucket_id}: {failed.status}")
 
     store_records(store, archives, receipts)
-    store.merge(RECEIPTS, receipts, MONTH_KEY)
+    store.merge(RECEIPTS, receipts, MONTH_KEY, cheap_to_repeat=True)
     store.commit()
     return receipts
 

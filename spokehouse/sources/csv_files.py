@@ -54,7 +54,7 @@ class CsvFolder:
         is_small = F.col("_metadata.file_size") <= whole_file_bytes
         self._path = F.substr(percent_decoded("_metadata.file_path"), F.lit(len(root.rstrip("/")) + 2))
         self._small_files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_small)
-        self._large_file_lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+        self._large_files = spark.read.load(root, "binaryFile", recursiveFileLookup=True).where(~is_small)
 
     def read(
         self, pattern: str, columns: Mapping[str, str], labels: Callable[[Column], dict[str, Column]]
@@ -65,8 +65,11 @@ class CsvFolder:
         """
         is_wanted, file_labels = self._path.rlike(pattern), labels(self._path)
         bodies = self._small_files.where(is_wanted).withColumns(file_labels).withColumnRenamed("value", "body")
-        records, lines = materialize(parse_bodies(bodies, columns)), self._large_file_lines.where(is_wanted)
-        return records if lines.isEmpty() else records.unionByName(_parse_split_files(lines, columns, file_labels))
+        records = materialize(parse_bodies(bodies, columns))
+        if large := [file.path for file in self._large_files.where(is_wanted).select("path").collect()]:
+            lines = records.sparkSession.read.text(large, lineSep="\n")
+            return records.unionByName(_parse_split_files(lines, columns, file_labels))
+        return records
 
 
 def _parse_split_files(lines: DataFrame, columns: Mapping[str, str], labels: dict[str, Column]) -> DataFrame:
@@ -107,6 +110,5 @@ def _aligned(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         .withColumns({name: F.get("_fields", F.col("_places")[i] - 1) for i, name in enumerate(columns)})
         .withColumn("ragged_line", F.when(is_ragged, F.col("line")))
         .drop("line", "_fields", "_places", "_width")
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
         .withColumns({name: empty_as_null(name) for name in columns})
     )

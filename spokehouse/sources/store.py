@@ -116,38 +116,46 @@ class TableStore:
         changes: DataFrame,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        cheap_to_repeat: bool = False,
     ) -> None:
         """Upsert ``changes``; null keys match each other.
 
-        Without ``combine`` they replace the stored rows of their keys. With it, a key's stored and
-        new rows are stacked and ``combine`` reduces them; it must leave a key's only row as it is.
+        Of a large table only the key columns are scanned whole, and only the files in which a row
+        really changes are rewritten.
 
-        Of a large table only the key columns are scanned, and only the files that hold a changed
-        key are rewritten.
+        Args:
+            combine: Reduces stacked stored and new rows to one per key, leaving a key's only row as
+                it is. Without it, the changes replace the stored rows of their keys.
+            cheap_to_repeat: Whether ``changes`` may be computed several times instead of stored.
         """
         if name not in self:
             self.replace(name, changes)
             return
-        entry = self._entries[name]
-        is_small = planned_bytes(self.table(name)) <= small_table_bytes(self.spark)
+        stored = self.table(name)
+        is_small = planned_bytes(stored) <= small_table_bytes(self.spark)
         if is_small and combine is not None:
-            self._write(name, entry, combine(self.table(name).unionByName(changes)), keep=[])
+            self._write(name, self._entries[name], combine(stored.unionByName(changes)), keep=[])
             return
 
-        changes = materialize(changes, self.spark)
+        changes = changes if cheap_to_repeat else materialize(changes, self.spark)
         if is_small:
-            matched, affected, untouched = changes.select(*key), self.table(name), []
-        else:
-            matched, affected, untouched = self._locate(name, changes.select(*key))
+            kept = join_null_safe(stored, changes, key, "left_anti")
+            self._write(name, self._entries[name], kept.unionByName(changes), keep=[])
+            return
+
+        outdated = self._locate(name, changes.select(*key))
         if combine is not None:
-            affected = affected.unionByName(changes)
-            changes = combine(join_null_safe(affected, matched, key, "left_semi"))
-        self._write(name, entry, join_null_safe(affected, matched, key, "left_anti").unionByName(changes), untouched)
+            old = materialize(join_null_safe(self._read(name, _files_of(outdated)), outdated, key, "left_semi"))
+            merged = combine(old.unionByName(join_null_safe(changes, outdated, key, "left_semi")))
+            updated = materialize(merged.subtract(old))
+            changes = join_null_safe(changes, outdated, key, "left_anti").unionByName(updated)
+            outdated = join_null_safe(outdated, updated, key, "left_semi")
+        self._rewrite(name, outdated, changes)
 
     def retract(self, name: str, keys: DataFrame) -> None:
         """Leave out of the table the rows that equal a row of ``keys`` in its columns."""
-        matched, affected, untouched = self._locate(name, keys)
-        self._write(name, self._entries[name], join_null_safe(affected, matched, keys.columns, "left_anti"), untouched)
+        self._rewrite(name, self._locate(name, keys), self.table(name).limit(0))
 
     def unlist(self, *names: str) -> None:
         """Leave these tables, if there are any, out of the next commit."""
@@ -196,17 +204,24 @@ class TableStore:
         stored = reader.load([f"{folder}/{path}" for path in paths], entry.file_format, schema)
         return stored.select(*schema.names)
 
-    def _locate(self, name: str, keys: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Those of ``keys`` that are stored, all rows of the files they are in, and the paths of the rest."""
-        stored = self.table(name)
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        hits = materialize(join_null_safe(located, keys, keys.columns, "left_semi").distinct())
-        affected = {_below_table(row[0]) for row in hits.select("_file").distinct().collect()}
+    def _locate(self, name: str, keys: DataFrame) -> DataFrame:
+        """Those of ``keys`` that are stored, each with the ``_file`` or files that hold it."""
+        located = self.table(name).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        return materialize(join_null_safe(located, keys, keys.columns, "left_semi").distinct())
+
+    def _rewrite(self, name: str, outdated: DataFrame, added: DataFrame) -> None:
+        """Write the files of the located keys again without those keys, together with ``added``."""
+        entry, affected = self._entries[name], _files_of(outdated)
         broken_up = {path.split("/")[0] for path in affected}
-        intact = [path for path in self._entries[name].paths if path.split("/")[0] not in broken_up]
-        others = set(map(_below_table, stored.inputFiles())) - affected
+        intact = [path for path in entry.paths if path.split("/")[0] not in broken_up]
+        others = set(map(_below_table, self.table(name).inputFiles())).difference(affected)
         leftovers = sorted(path for path in others if path.split("/")[0] in broken_up)
-        return hits.drop("_file"), self._read(name, sorted(affected)), intact + leftovers
+        kept = join_null_safe(self._read(name, affected), outdated, outdated.drop("_file").columns, "left_anti")
+        self._write(name, entry, kept.unionByName(added), keep=intact + leftovers)
+
+
+def _files_of(located: DataFrame) -> list[str]:
+    return sorted(_below_table(row[0]) for row in located.select("_file").distinct().collect())
 
 
 def _below_table(file_url: str) -> str:

@@ -23,6 +23,16 @@ RIDES = "rides"
 KEYED_RIDES = "keyed_rides"
 FEED_HEALTH = "feed_health"
 
+# The raw columns that reach the staged table unchanged, and their names there.
+_KEPT_AS_TEXT = {
+    "ride_id": "trip_id",
+    "start_station_name": "start_station_name",
+    "start_station_id": "start_station_source_id",
+    "end_station_name": "end_station_name",
+    "end_station_id": "end_station_source_id",
+    "member_casual": "rider_type",
+}
+
 
 def typed_rides(raw: DataFrame) -> DataFrame:
     """Every well-formed raw row in the staged shape, republished copies included."""
@@ -32,16 +42,18 @@ def typed_rides(raw: DataFrame) -> DataFrame:
 def stage_rides(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the best copy of each ride, however late it comes, and quarantine malformed rows.
 
-    One file's rows may come in several batches, so a ride is stored with its copy's whole
-    ``precedence`` for later copies to be ranked against.
+    One file's rows may come in several batches, and copies from the same file rank by their raw
+    text. So each ride is stored with the ``raw_text`` of the columns that typing has changed.
     """
-    keep_best = partial(first_per_key, key=["trip_id"], order=["precedence"])
+    retyped = [name for name in CURRENT_LAYOUT.columns if name not in _KEPT_AS_TEXT]
+    as_published = [F.asc_nulls_last(_KEPT_AS_TEXT.get(name, f"raw_text.{name}")) for name in CURRENT_LAYOUT.columns]
+    keep_best = partial(first_per_key, key=["trip_id"], order=[*staging.file_precedence(), *as_published])
 
     def apply(store: TableStore, rows: DataFrame) -> None:
         batch = staging.triage(rows)
-        rides = staging.type_current(batch.kept_copies(), staging.copy_precedence().alias("precedence"))
+        rides = staging.type_current(batch.kept_copies(), F.struct(*retyped).alias("raw_text"))
         writes = [
-            partial(store.merge, RIDES, rides, ["trip_id"], keep_best),
+            partial(store.merge, RIDES, rides, ["trip_id"], keep_best, cheap_to_repeat=True),
             partial(store.append, QUARANTINED_TRIPS, staging.malformed_rows(batch.doubtful, CURRENT_LAYOUT)),
         ]
         concurrently(store.spark, writes)

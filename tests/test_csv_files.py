@@ -10,9 +10,10 @@ from tests import by_hand
 from tests.builders import keyed, raw_table, write_files
 from tests.expected import assert_same_rows
 
-# Made-up files, damaged on purpose.
+# Made-up files, damaged on purpose. The long field pushes the next record into another split.
+LONG = "x" * 5000
 DRIFTING = {
-    "trips/current/JC-202301.csv": 'start_lat,extra,ride_id,ride_id\r\n 40.1,x,a,second\r\n\r\n"",x,"b,""c""",y\r\n',
+    "trips/current/JC-202301.csv": f'start_lat,extra,ride_id,ride_id\r\n 40.1,{LONG},a,z\r\n\r\n"",x,"b,""c""",y\r\n',
     "trips/current/JC-202302 +%.csv": 'ride_id,member_casual\nd,\nd,\nride_id,member_casual\ne\n \nf,x,y\ng,"open',
     "trips/current/source_file=JC-202303%3A.csv/part-0.csv": "ride_id\nh",
     "trips/current/JC-202304.csv": "ride_id,start_lat",
@@ -25,7 +26,7 @@ DRIFTING = {
 @pytest.mark.parametrize("whole_file_bytes", [csv_files.WHOLE_FILE_BYTES, 10], ids=["whole", "split"])
 def test_columns_are_matched_by_name_and_ragged_records_set_aside(spark, tmp_path, whole_file_bytes):
     folder = write_files(tmp_path / "raw files", DRIFTING)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "25")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
         records = raw_files.read_trip_files(csv_files.CsvFolder(spark, folder, whole_file_bytes), CURRENT_LAYOUT)
     finally:

@@ -89,8 +89,7 @@ def test_fields_are_split_at_commas_outside_quotes(spark):
         'a,"ends in a doubled quote""': None,
         f'"{long_name}"': [long_name.replace('""', '"')],
     }
-    fields = evaluate(spark, lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote), "string", cases)
-    assert fields == cases
+    assert evaluate(spark, csv_text.split_fields, "string", cases) == cases
 
 
 def test_distances(spark):

@@ -69,6 +69,11 @@ def test_a_large_table_keeps_the_files_that_a_merge_does_not_touch(spark, locati
     assert len(before & set(store.files("t"))) == 1
     assert keyed(store.table("t"), "key", "n") == {"a": 2, "b": 1}
 
+    before = set(store.files("t"))
+    store.merge("t", counts(spark, ("a", 0), ("b", 0), ("c", 3)), ["key"], add_up)
+    assert before < set(store.files("t"))
+    assert sorted(store.table("t").collect()) == [("a", 2), ("b", 1), ("c", 3)]
+
 
 def test_retracting_from_partitions_with_odd_names(spark, location):
     store = TableStore(spark, location)
