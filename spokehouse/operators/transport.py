@@ -116,7 +116,15 @@ def arc_matrix(origins: np.ndarray, destinations: np.ndarray) -> np.ndarray:
 
 
 def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """The optimal whole amounts from each sender to each receiver, by the transportation simplex.
+    """The optimal whole amounts from each sender to each receiver."""
+    flow, wanting = np.zeros(cost.shape, np.int64), demand > 0
+    if wanting.any():
+        flow[:, wanting] = _simplex(cost[:, wanting], supply, demand[wanting])
+    return flow
+
+
+def _simplex(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """The transportation simplex, for receivers that all want something.
 
     A plan is a tree over the sites, senders numbered first. Sites are priced so that every edge of
     the tree costs its difference in price; a route that costs less than that enters the tree.

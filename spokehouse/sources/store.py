@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -68,7 +69,8 @@ class TableStore:
         self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
         self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
+        self._committing = Lock()
 
     def __contains__(self, name: str) -> bool:
         return name in self._entries
@@ -80,9 +82,10 @@ class TableStore:
     def table(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name!r} at {self.location}; it has {self.names}")
-        if name not in self._opened:
-            self._opened[name] = self._read(name, self._entries[name].paths)
-        return self._opened[name]
+        paths = tuple(self._entries[name].paths)
+        if paths not in self._opened:
+            self._opened[paths] = self._read(name, paths)
+        return self._opened[paths]
 
     def files(self, name: str) -> list[str]:
         """The table's data files. For a table written in order, they are in that order."""
@@ -164,16 +167,17 @@ class TableStore:
 
     def commit(self, **notes: object) -> None:
         """Publish every write made through this object in one step, along with ``notes``."""
-        manifest = {
-            "version": self.version + 1,
-            "notes": {**self.notes, **notes},
-            "tables": {name: asdict(self._entries[name]) for name in self.names},
-        }
-        draft = self._root / f"_commits/{uuid4().hex}.draft"
-        draft.write_text(json.dumps(manifest, indent=1))
-        if not draft.rename_if_free(self._root / f"_commits/{manifest['version']:08d}.json"):
-            raise ConcurrentCommitError(f"{self.location} has moved past version {self.version}")
-        self.version, self.notes = manifest["version"], manifest["notes"]
+        with self._committing:
+            manifest = {
+                "version": self.version + 1,
+                "notes": {**self.notes, **notes},
+                "tables": {name: asdict(self._entries[name]) for name in self.names},
+            }
+            draft = self._root / f"_commits/{uuid4().hex}.draft"
+            draft.write_text(json.dumps(manifest, indent=1))
+            if not draft.rename_if_free(self._root / f"_commits/{manifest['version']:08d}.json"):
+                raise ConcurrentCommitError(f"{self.location} has moved past version {self.version}")
+            self.version, self.notes = manifest["version"], manifest["notes"]
 
     def superseded(self) -> list[str]:
         """Folders of earlier or unfinished writes, of which this version uses no file."""
@@ -194,7 +198,6 @@ class TableStore:
             **NO_SUCCESS_MARKER,
         )
         self._entries[name] = _Entry(entry.file_format, entry.schema, entry.partition_by, [*keep, folder])
-        self._opened.pop(name, None)
 
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         entry = self._entries[name]

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.analytics import rebalancing
+from spokehouse.analytics import rebalancing, sketches
 from spokehouse.queries import estimates, network, ridership
 from spokehouse.queries.shared import warehouse_of
 from tests import by_hand
@@ -78,6 +78,14 @@ def test_every_dominant_route_is_reported(spark, data_dir, valid_trips):
         assert abs(row.estimated_trips - exact[route]) <= 0.001 * row.year_trips
 
 
+def test_dominant_routes_survive_among_far_more_routes_than_are_tracked(spark):
+    number = F.col("id")
+    origin = F.when(number % 200 == 0, -1).when(number % 260 == 1, -2).otherwise(number)
+    trips = spark.range(260_000).select(F.lit(2024), origin, F.lit(7)).toDF("year", *ROUTE)
+    (row,) = sketches.approx_busiest_routes(trips).collect()
+    assert row[:3] == (2024, -1, 7) and row.estimated_trips == pytest.approx(1300, abs=260)
+
+
 def test_the_rain_interval_is_close_to_a_far_larger_bootstrap(spark, data_dir, expected):
     cells = expected.table("rain_matched_cells").df()
     effects, weights = (cells.wet_log - cells.dry_log).to_numpy(), cells.weight.to_numpy()
