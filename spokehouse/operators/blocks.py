@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse.functions import ColumnOrName, as_column
 from spokehouse.operators.ordered import with_position
+from spokehouse.runtime.session import task_slots
 
 
 def with_blocks(frame: DataFrame, order: Sequence[ColumnOrName], size: int, shift: int = 0) -> DataFrame:
@@ -31,7 +32,5 @@ def solve_blocks(
 
     Blocks are few bytes but much work; left to itself, Spark would pack them into a few tasks.
     """
-    spark = blocked.sparkSession
-    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = blocked.repartitionById(max(1, min(blocks, slots)), F.col("block"))
+    dealt = blocked.repartitionById(max(1, min(blocks, task_slots(blocked.sparkSession))), F.col("block"))
     return dealt.groupBy("block").applyInPandas(lambda block: solve(block), schema)

@@ -13,8 +13,8 @@ from spokehouse.functions.numbers import total
 from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.session import broadcast_bytes, rows_per_task
 
-# Bounds the list of salted keys. A key beyond it holds under 0.001% of the rows and joins unsalted.
-MAX_HOT_KEYS = 100_000
+# A shard holds at least one part in this many of all rows, so no more keys than that can be hot.
+_FINEST_SPLIT = 100_000
 
 # An estimate is trusted only this far below the limit: 1 MB by default, a tenth of Spark's own rule.
 _ESTIMATE_MARGIN = 64
@@ -70,9 +70,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` onto ``rows``, in which a single key, or null, may be very frequent.
 
-    A table that fits the broadcast limit is broadcast, and ``rows`` is not shuffled. Otherwise
-    each hot key is spread over as many tasks as its row count needs, and only the table rows of
-    those keys are replicated.
+    A table that fits the broadcast limit is broadcast, and ``rows`` is not shuffled. A larger one
+    goes through :func:`salted_join`.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -80,16 +79,39 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how, keys=keys)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled :func:`lookup`, for a table that grows with ``rows``.
 
-    hot = F.broadcast(_hot_keys(rows if keys is None else keys, on))
-    shards = F.coalesce("_shards", F.lit(1))
+    Each hot key is spread over as many tasks as its row count needs, and only the table rows of
+    those keys are replicated.
+    """
+    hot = hot_keys(rows if keys is None else keys, on)
+    if hot.isEmpty():
+        return rows.join(table, list(on), how)
+    hot, shards = F.broadcast(hot), F.coalesce("_shards", F.lit(1))
     # The salt comes from the input partition, so a retried task sends each row where it went before.
     salted = join_null_safe(rows, hot, on, "left").withColumn("_salt", F.spark_partition_id() % shards)
     copies = table.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
     return salted.drop("_shards").join(copies.drop("_shards"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    shards = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
-    counted = rows.groupBy(*on).agg(shards.alias("_shards"))
-    return materialize(counted.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS))
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every key with more rows than one task should take, and the ``_shards`` to split it into.
+
+    A shard grows with the table, which keeps the list small enough to broadcast without cutting it.
+    """
+    all_rows = rows.agg(F.count("*")).scalar()
+    shard_rows = F.greatest(F.lit(rows_per_task(rows.sparkSession)), all_rows / _FINEST_SPLIT)
+    counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    sharded = counted.select(*on, F.ceil(F.col("_rows") / shard_rows).cast("int").alias("_shards"))
+    return materialize(sharded.where(F.col("_shards") > 1))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import union_all
-from spokehouse.runtime.scratch import materialize
+from spokehouse.operators.joins import fits_broadcast, lookup, salted_join, union_all
+from spokehouse.runtime.scratch import LoopState, keeping_only_result, materialize
 
-# Pointers followed in one Spark job; each job multiplies a pointer's reach by one more than this.
+# Broadcast pointers followed in one Spark job; each job multiplies a pointer's reach by one more than this.
 _JUMPS_PER_PASS = 5
 
 
@@ -34,7 +34,9 @@ def walk_to_roots(links: DataFrame, parent: str, child: str) -> DataFrame:
     """Each child of an acyclic set of links as ``node``, with its ``root`` and its ``depth`` below it.
 
     Nodes jump along each other's pointers, so the number of jobs grows with the logarithm of the
-    longest chain, and only nodes that have not reached their root are written again.
+    longest chain, and only nodes that have not reached their root are written again. All nodes of
+    a large tree end up asking for one root, so the pointers are broadcast or that root is salted.
+    ``links`` is read several times and should be stored.
     """
     moving = links.select(
         F.col(child).alias("node"),
@@ -51,8 +53,11 @@ def walk_to_roots(links: DataFrame, parent: str, child: str) -> DataFrame:
     settled: list[DataFrame] = []
     while True:
         pointers = union_all([*settled, moving]).toDF("root", "next_root", "next_depth", "next_arrived")
-        for _ in range(_JUMPS_PER_PASS):
-            moving = moving.join(pointers, "root", "left").select(jump)
+        if fits_broadcast(pointers):
+            for _ in range(_JUMPS_PER_PASS):
+                moving = moving.join(F.broadcast(pointers), "root", "left").select(jump)
+        else:
+            moving = salted_join(moving, pointers, ["root"]).select(jump)
         jumped = materialize(moving)
         settled.append(jumped.where("arrived"))
         moving = jumped.where(~F.col("arrived"))
@@ -66,21 +71,26 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     In each pass every node hooks onto its lowest neighbour and the resulting trees are contracted,
     which at least halves the remaining nodes every second pass.
     """
+    return keeping_only_result(edges.sparkSession, lambda: _contract(edges.select(a, b)))
 
+
+def _contract(edges: DataFrame) -> DataFrame:
     def undirected(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.least(*pairs.columns).alias("low"), F.greatest(*pairs.columns).alias("high"))
-        return materialize(ends.where(F.col("low") != F.col("high")).distinct())
+        return ends.where(F.col("low") != F.col("high")).distinct()
 
-    remaining = undirected(edges.select(a, b))
     contractions = []
-    while not contractions or not remaining.isEmpty():
-        hooks = remaining.groupBy("high").agg(F.min("low").alias("low"))
-        roots = walk_to_roots(hooks, parent="low", child="high").select("node", "root")
-        contractions.append(roots)
-        for end in ("low", "high"):
-            joined = remaining.join(roots.withColumnRenamed("node", end), end, "left")
-            remaining = joined.withColumn(end, F.coalesce("root", end)).drop("root")
-        remaining = undirected(remaining)
+    with LoopState() as state:
+        remaining = state.replace(undirected(edges))
+        while not contractions or not remaining.isEmpty():
+            hooks = materialize(remaining.groupBy("high").agg(F.min("low").alias("low")))
+            roots = walk_to_roots(hooks, parent="low", child="high").select("node", "root")
+            contractions.append(roots)
+            renamed = remaining
+            for end in ("low", "high"):
+                joined = lookup(renamed, roots.withColumnRenamed("node", end), [end], keys=remaining)
+                renamed = joined.withColumn(end, F.coalesce("root", end)).drop("root")
+            remaining = state.replace(undirected(renamed))
 
     merged = union_all(contractions)
     if len(contractions) > 1:

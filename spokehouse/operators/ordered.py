@@ -57,7 +57,7 @@ def with_running_totals(
         .dropna("all", subset=[f"_{name}" for name in amounts])
     )
     so_far = _within_slice(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return join_null_safe(rows, F.broadcast(carried), [*within, "_slice"], "left").select(
+    return join_null_safe(_slice_per_task(rows), F.broadcast(carried), [*within, "_slice"], "left").select(
         *frame.columns,
         *[(F.sum(name).over(so_far) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in amounts],
     )
@@ -75,7 +75,8 @@ def with_previous(
         .where(F.col("_carried").isNotNull())
     )
     previous = F.coalesce(F.lag(name).over(_within_slice(within)), F.col("_carried"))
-    return rows.join(F.broadcast(carried), "_row", "left").select(*frame.columns, previous.alias(name))
+    joined = _slice_per_task(rows).join(F.broadcast(carried), "_row", "left")
+    return joined.select(*frame.columns, previous.alias(name))
 
 
 def _sorted_slices(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -89,5 +90,10 @@ def _sorted_slices(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     return materialize(ordered.drop("_origin").withColumns(labels))
 
 
+def _slice_per_task(rows: DataFrame) -> DataFrame:
+    """Deal the slices out in turn; hashing their few numbers would give some tasks several and others none."""
+    return rows.repartitionById(max(1, len(rows.inputFiles())), F.col("_slice"))
+
+
 def _within_slice(within: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*within, "_slice").orderBy("_row")

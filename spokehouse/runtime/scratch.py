@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
@@ -67,6 +67,36 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     and a measured size to plan joins with.
     """
     spark = spark or frame.sparkSession
-    path = scratch_path(spark, "step")
+    return _write_and_read(frame, scratch_path(spark, "step"), spark)
+
+
+def keeping_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove every scratch table that it made on the way."""
+    path = scratch_path(spark, "result")
+    with short_lived_scratch(spark):
+        return _write_and_read(compute(), path, spark)
+
+
+class LoopState:
+    """Stores the successive versions of a loop's table, and removes each once the next is written."""
+
+    def __init__(self) -> None:
+        self._current = ExitStack()
+
+    def __enter__(self) -> LoopState:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._current.close()
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame``, which may read the previous version. That version is unreadable afterwards."""
+        spark, previous, self._current = frame.sparkSession, self._current, ExitStack()
+        with previous:
+            folder = self._current.enter_context(_application_folder(spark).temporary_folder("loop"))
+            return _write_and_read(frame, f"{folder}/table", spark)
+
+
+def _write_and_read(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

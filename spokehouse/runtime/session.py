@@ -37,6 +37,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to deal work out to when it is few bytes but much computing."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def small_table_bytes(spark: SparkSession) -> int:
     """The stored size up to which a merge rewrites a table whole instead of searching its files."""
     return int(spark.conf.get(SMALL_TABLE_BYTES, str(16 * 1024 * 1024)))
