@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.runtime.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Nobody learns a written folder's name before the write has ended, so it needs no marker file.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -53,6 +54,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, for a block whose steps all store their results."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _application_folder(spark: SparkSession) -> Location:
     application, shared = spark.sparkContext.applicationId, shared_folder(spark)
     if (application, shared) not in _application_folders:
