@@ -51,3 +51,16 @@ def changes(values: np.ndarray) -> np.ndarray:
     changed = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=changed[1:])
     return changed
+
+
+def words_at_every_byte(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position, and from the end, as a little-endian number padded with zeros."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
+def gather_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The given ranges of bytes, which may overlap, as an Arrow array."""
+    view = memoryview(data)
+    joined = b"".join(view[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist()))
+    return cut_bytes(np.frombuffer(joined, np.uint8), bounds_of(lengths))

@@ -8,10 +8,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import mixing, packing, personal_data, quality_rules, sharding, simhash
+from spokehouse.llm import (
+    mixing,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    token_counts,
+)
 from spokehouse.llm.columns import hex_64, words
+from spokehouse.operators.joins import salted_join
 from spokehouse.runtime.scratch import materialize
 
+MIN_REPEAT_BYTES = 200
+MIN_QUALITY_SCORE = 0.3
+HELD_OUT_PARTS = 5
 SHARDS = 24
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
@@ -43,6 +57,37 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses when all repeated 200-byte strings are cut out, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), MIN_REPEAT_BYTES)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more tokens than a sequence."""
+    counted = token_counts.count_tokens(read_documents(spark, data_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. A fifth is held out: neither its labels nor its texts are learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_PARTS == 0, F.lit(False))
+    features = quality_classifier.text_features().alias("features")
+    measured = materialize(read_documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), features))
+    trusted = read_good_ids(spark, data_dir).withColumn("trusted", F.lit(True))
+    examples = salted_join(measured.where(~F.col("held_out")), trusted, ["doc_id"])
+    model = quality_classifier.fit_quality_model(materialize(examples.select("features", "trusted")))
+    scored = measured.select("doc_id", "held_out", model.score("features").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards of near-equal bytes, with equal texts kept together."""
     return sharding.assign_shards(read_documents(spark, data_dir), SHARDS).select(
