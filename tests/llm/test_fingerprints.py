@@ -103,13 +103,13 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
 
 
 def test_containment_holds_between_very_unequal_texts_and_sketches_merge(spark):
-    book, other = prose(1, 40_000), prose(2, 2_000)
-    page = " ".join(book.split()[7_000:9_000])
+    book, other = prose(1, 160_000), prose(2, 8_000)
+    page = " ".join(book.split()[7_000:15_000])
     book, other, page, mixed, blank = (sketches.sketch(F.lit(t)) for t in (book, other, page, f"{page}\n{other}", ""))
     pairs = [(page, book), (book, page), (other, book), (mixed, book), (mixed, sketches.merge(book, other))]
     pairs += [(blank, blank), (blank, page)]
-    shares = spark.range(1).select(*[sketches.containment(*pair).alias(f"c{n}") for n, pair in enumerate(pairs)]).first()
-    assert list(shares) == pytest.approx([1, 0.05, 0, 0.5, 1, 1, 0], abs=0.04)
+    (shares,) = spark.range(1).select(F.array(*[sketches.containment(*pair) for pair in pairs]).alias("all")).first()
+    assert shares == pytest.approx([1, 0.05, 0, 0.5, 1, 1, 0], abs=0.04)
 
 
 def test_documents_are_looked_up_in_the_merged_sketch_of_a_corpus(spark):

@@ -36,12 +36,12 @@ def test_the_excess_of_full_sources_is_shared_again_until_none_is_over(spark, at
     rows = [(1000 * k + n, source, 10, 1.0) for k, source in enumerate(counts) for n in range(counts[source])]
     weights = weights_of(spark, tiny=3, small=2, large=2, middle=1)
     plan = mixing.plan_mix(sized(spark, rows), weights, "n", "quality").collect()
-    # 3,750 is too much for tiny; that lifts small from 2,500 to 3,880; the other two share the last 4,300.
-    targets = {"tiny": 300, "small": 2700, "large": 4300 * 2 / 3, "middle": 4300 / 3}
+    # 3,750 is too much for tiny; that lifts small from 2,500 to 3,880; the other two share the last 7,000.
+    targets = {"tiny": 300, "small": 2700, "large": 7000 * 2 / 3, "middle": 7000 / 3}
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
-    assert taken_by_source(plan) == {"tiny": 300, "small": 2700, "large": 2870, "middle": 1430}
+    assert taken_by_source(plan) == {"tiny": 300, "small": 2700, "large": 4670, "middle": 2330}
     copies = {source: {row.copies for row in plan if row.source == source} for source in counts}
-    assert copies == {"tiny": {3}, "small": {3}, "large": {0, 1}, "middle": {1, 2}}
+    assert copies == {"tiny": {3}, "small": {3}, "large": {0, 1}, "middle": {2, 3}}
 
 
 def test_quality_raises_the_chance_in_proportion_and_reruns_agree(spark):
