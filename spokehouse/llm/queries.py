@@ -5,6 +5,8 @@ The results hold counts and checksums instead of texts and tokens, so that runs
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from spokehouse.llm.columns import hex_64, words
 from spokehouse.operators.joins import salted_join
 from spokehouse.runtime.scratch import materialize
 
+# DuckDB definitions of the results that SQL can state, which the tests compare with.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 MIN_REPEAT_BYTES = 200
 MIN_QUALITY_SCORE = 0.3
 HELD_OUT_PARTS = 5
