@@ -2,6 +2,9 @@
 
 Spark's CSV reader matches columns by position and silently closes an open quote. Trip files
 reorder their columns and get cut off mid-record, so they are split here and matched by name.
+
+A line ends with LF, CRLF or the file's end; a carriage return anywhere else is text. A byte-order
+mark at the start of a file is no part of its header.
 """
 
 from __future__ import annotations
@@ -20,7 +23,12 @@ def split_lines(body: ColumnOrName) -> Column:
 
 
 def first_line(body: ColumnOrName) -> Column:
-    return without_carriage_return(F.substring_index(body, "\n", 1))
+    line = without_byte_order_mark(F.substring_index(body, "\n", 1))
+    return F.when(as_column(body).contains("\n"), without_carriage_return(line)).otherwise(line)
+
+
+def without_byte_order_mark(header: ColumnOrName) -> Column:
+    return F.regexp_replace(header, r"\A\uFEFF", "")
 
 
 def without_carriage_return(line: ColumnOrName) -> Column:

@@ -160,7 +160,7 @@ def archives_to_warehouse(
 
     def parse(store: TableStore, layout: TripLayout) -> DataFrame:
         earlier = raw_files.parse_landed_files(buckets.landed_files, layout)
-        return materialize(earlier.unionByName(landed_records(store, layout)))
+        return earlier.unionByName(landed_records(store, layout))
 
     raw, days, _ = concurrently(
         spark,

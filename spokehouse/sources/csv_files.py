@@ -20,9 +20,11 @@ from spokehouse.operators.joins import lookup
 from spokehouse.runtime.filesystem import Location
 from spokehouse.runtime.scratch import materialize
 
-# Files up to this size are read in one piece; larger ones are split among tasks.
+# Files up to this size are read in one piece; larger ones are split among tasks. The rows are the same.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_FILE_EDGES = ("_file", "_first", "_unended")
+
 
 def sound_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("ragged_line").isNull()).drop("ragged_line")
@@ -34,15 +36,16 @@ def ragged_records(records: DataFrame, *labels: str) -> DataFrame:
 
 def parse_bodies(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The records of whole files held in a ``body`` column, beside the file's other columns."""
-    laid_out = _with_layout(files.withColumn("header", csv_text.first_line("body")), columns)
+    laid_out = _with_layout(files, columns, csv_text.first_line("body"))
     lines = laid_out.select("*", F.posexplode(csv_text.split_lines("body")).alias("_index", "line"))
     records = lines.where((F.col("_index") > 0) & (F.col("line") != ""))
-    return _aligned(records.drop("body", "_index", "header"), columns)
+    return _aligned(records.drop("body", "_index"), columns)
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The records of a table in which each ``line`` comes with its file's ``header``."""
-    layouts = _with_layout(lines.select("header").distinct(), columns)
+    unmarked = csv_text.without_byte_order_mark("header")
+    layouts = materialize(_with_layout(lines.select("header").distinct(), columns, unmarked))
     return _aligned(lookup(lines, layouts, ["header"]).drop("header"), columns)
 
 
@@ -54,50 +57,59 @@ class CsvFolder:
         is_small = F.col("_metadata.file_size") <= whole_file_bytes
         self._path = F.substr(percent_decoded("_metadata.file_path"), F.lit(len(root.rstrip("/")) + 2))
         self._small_files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_small)
-        self._large_files = spark.read.load(root, "binaryFile", recursiveFileLookup=True).where(~is_small)
+        self._large_files = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(~is_small)
 
     def read(
         self, pattern: str, columns: Mapping[str, str], labels: Callable[[Column], dict[str, Column]]
     ) -> DataFrame:
-        """The records of the files whose path below the folder matches ``pattern``, parsed once.
+        """The records of the files whose path below the folder matches ``pattern``.
 
-        ``labels`` turns that path into columns that every record of the file carries.
+        ``labels`` turns that path into columns that every record of the file carries. No text is
+        stored, so each use of the result parses the files.
         """
         is_wanted, file_labels = self._path.rlike(pattern), labels(self._path)
         bodies = self._small_files.where(is_wanted).withColumns(file_labels).withColumnRenamed("value", "body")
-        records = materialize(parse_bodies(bodies, columns))
-        if large := [file.path for file in self._large_files.where(is_wanted).select("path").collect()]:
-            lines = records.sparkSession.read.text(large, lineSep="\n")
-            return records.unionByName(_parse_split_files(lines, columns, file_labels))
-        return records
+        records, lines = parse_bodies(bodies, columns), self._large_files.where(is_wanted)
+        return records if lines.isEmpty() else records.unionByName(_parse_split_files(lines, columns, file_labels))
 
 
 def _parse_split_files(lines: DataFrame, columns: Mapping[str, str], labels: dict[str, Column]) -> DataFrame:
-    """Only the task that reads a file's first split sees its header, so headers are joined on."""
-    text = csv_text.without_carriage_return("value")
-    file = F.col("_metadata.file_path").alias("_file")
-    headers = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata", text.alias("header"), F.monotonically_increasing_id().alias("_order"))
-        .groupBy("_metadata")
-        .agg(F.min_by("header", "_order").alias("header"))
-        .select(file, "header", *[value.alias(name) for name, value in labels.items()])
+    """A task cannot tell whether a line opens or closes its file, so a first scan finds those two lines.
+
+    The few lines that read like either are then set right by count: one of them is the header, and
+    one keeps its carriage return if the file ends without a line feed.
+    """
+    file, text = F.col("_metadata.file_path").alias("_file"), F.col("value")
+    place = F.struct("_metadata.file_block_start", "_order")
+    stored_bytes = F.sum(F.octet_length(text) + 1)
+    # The line reader drops a byte-order mark, so the lines may fall three bytes short of the file.
+    lacks_last_feed = F.pmod(stored_bytes - F.max("_metadata.file_size"), 3) == 1
+    last = F.max_by(text, place)
+    files = (
+        lines.select("_metadata", text, F.monotonically_increasing_id().alias("_order"))
+        .groupBy(file)
+        .agg(
+            F.min_by(text, place).alias("_first"),
+            F.when(lacks_last_feed & last.endswith("\r"), last).alias("_unended"),
+            F.first("_metadata").alias("_metadata"),
+        )
+        .withColumns(labels)
+        .drop("_metadata")
     )
-    layouts = materialize(_with_layout(headers, columns))
-    labelled = lookup(lines.select(file, text.alias("line")).where(F.col("line") != ""), layouts, ["_file"])
-    header_of = F.when(F.col("line") == F.col("header"), F.col("_file"))
-    parsed = materialize(_aligned(labelled.withColumn("_header_of", header_of).drop("_file", "header"), columns))
+    layouts = materialize(_with_layout(files, columns, csv_text.without_carriage_return("_first")))
+    labelled = lookup(lines.select(file, text), layouts, ["_file"]).select(*layouts.columns, text)
 
-    # A file's first line is its header. A later line with the same text is a record like any other.
-    like_header = parsed.where(F.col("_header_of").isNotNull())
-    repeats = like_header.exceptAll(like_header.distinct())
-    records = parsed.where(F.col("_header_of").isNull())
-    return (records if repeats.isEmpty() else records.unionByName(repeats)).drop("_header_of")
+    is_edge = (text == F.col("_first")) | text.eqNullSafe(F.col("_unended"))
+    headers, unended = (layouts.withColumn("value", F.col(edge)) for edge in ("_first", "_unended"))
+    edges = materialize(labelled.where(is_edge).exceptAll(headers))
+    ended = labelled.where(~is_edge).unionByName(edges.exceptAll(unended))
+    records = ended.withColumn("value", csv_text.without_carriage_return(text)).union(edges.intersectAll(unended))
+    return _aligned(records.where(text != "").withColumnRenamed("value", "line"), columns).drop(*_FILE_EDGES)
 
 
-def _with_layout(headed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def _with_layout(headed: DataFrame, columns: Mapping[str, str], header: Column) -> DataFrame:
     """Add each ``header``'s field count and the wanted columns' places in it, 0 where it lacks one."""
-    named = headed.withColumn("_names", csv_text.header_names("header"))
+    named = headed.withColumn("_names", csv_text.header_names(header))
     places = F.array(*[F.array_position("_names", name).cast("int") for name in columns.values()])
     return named.withColumns({"_width": F.size("_names"), "_places": places}).drop("_names")
 

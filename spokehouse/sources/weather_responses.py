@@ -11,7 +11,7 @@ from spokehouse.sources.schemas import WEATHER_MEASURES
 
 # Series are declared as variants so that their JSON types can be checked before any coercion.
 _DAILY = ", ".join(f"{name}: variant" for name in ("time", *WEATHER_MEASURES))
-_FRAMED_ANSWER = f"items array<struct<daily: struct<{_DAILY}>, end_of_body: boolean>>, corrupt string"
+_FRAMED_ANSWER = f"items array<struct<daily: struct<{_DAILY}>>>, corrupt string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _NUMBERS_OR_NULLS = r"\AARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>\z"
 
@@ -29,12 +29,16 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Replace each ``body`` by its typed arrays and a ``problem``, which is null if it is usable."""
-    # The JSON parser stops after one value. Reaching a marker behind the body proves it was whole.
-    framed = F.concat(F.lit('{"items":['), "body", F.lit(',{"end_of_body":true}]}'))
+    # The JSON parser stops after one value. Finding the body alone between two markers proves that it
+    # was whole, and no body can imitate a marker that holds its own digest.
+    digest = F.sha2("body", 256)
+    marker = F.concat(F.lit('{"daily":{"time":"'), digest, F.lit('"}}'))
+    framed = F.concat(F.lit('{"items":['), marker, F.lit(","), "body", F.lit(","), marker, F.lit("]}"))
     parsed = responses.withColumn("_parsed", F.from_json(framed, _FRAMED_ANSWER, _STRICT_JSON))
     items = F.col("_parsed.items")
-    is_whole = F.col("_parsed.corrupt").isNull() & (F.array_size(items) == 2) & F.get(items, 1).end_of_body
-    daily = F.get(items, 0).daily
+    opened, closed = (F.get(items, at).daily["time"].try_cast("string") == digest for at in (0, 2))
+    is_whole = F.col("_parsed.corrupt").isNull() & (F.array_size(items) == 3) & opened & closed
+    daily = F.get(items, 1).daily
     typed = parsed.withColumns(
         {
             "time": daily["time"].try_cast("array<string>"),

@@ -1,5 +1,6 @@
 import pytest
 
+from spokehouse.models.staging import stage_trips
 from spokehouse.plans.ingest import load_trip_files
 from spokehouse.plans.warehouse import RAGGED_RECORDS
 from spokehouse.queries.ingest import landed_schema_drift
@@ -7,7 +8,7 @@ from spokehouse.sources import csv_files, raw_files
 from spokehouse.sources.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, TRIP_LAYOUTS
 from spokehouse.sources.store import TableStore
 from tests import by_hand
-from tests.builders import keyed, raw_table, write_files
+from tests.builders import column, csv_body, keyed, raw_table, ride, write_files
 from tests.expected import assert_same_rows
 
 # Made-up files, damaged on purpose. The long field pushes the next record into another split.
@@ -23,15 +24,37 @@ DRIFTING = {
 }
 
 
-@pytest.mark.parametrize("whole_file_bytes", [csv_files.WHOLE_FILE_BYTES, 10], ids=["whole", "split"])
-def test_columns_are_matched_by_name_and_ragged_records_set_aside(spark, tmp_path, whole_file_bytes):
-    folder = write_files(tmp_path / "raw files", DRIFTING)
+@pytest.fixture(params=[csv_files.WHOLE_FILE_BYTES, 10], ids=["whole", "split"])
+def folder_of(spark, tmp_path, request):
+    """Lays files out in a folder that reads them either in one piece or in splits of 2,000 bytes."""
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        records = raw_files.read_trip_files(csv_files.CsvFolder(spark, folder, whole_file_bytes), CURRENT_LAYOUT)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    yield lambda files: csv_files.CsvFolder(spark, write_files(tmp_path / "raw files", files), request.param)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
+
+def test_marks_carriage_returns_and_repeated_headers_read_alike_at_every_size(folder_of):
+    bodies = [
+        f"\ufeffride_id,x\r\nmarked,{LONG}\r\nride_id,x\r\n",
+        f'x,ride_id\r\n1,"2"\r\n{LONG},far\r\n1,"2"\r',
+        "\ufeffx,ride_id\r\nx,ride_id\r",
+        "start_lat,ride_id\r",
+    ]
+    files = {f"trips/current/JC-20230{number}.csv": body for number, body in enumerate(bodies, 1)}
+    folder = folder_of({**files, "weather.csv": "\ufefftime,snowfall_sum\n2021-01-01,1\r\n2021-01-02,2\r"})
+    ids = column(raw_files.read_trip_files(folder, CURRENT_LAYOUT), "ride_id")
+    assert sorted(ids) == ['"2"\r', "2", "far", "marked", "ride_id", "ride_id\r"]
+    days = keyed(raw_files.read_weather_file(folder), "obs_date", "snowfall_sum")
+    assert days == {"2021-01-01": "1", "2021-01-02": "2\r"}
+
+
+def test_a_file_with_a_byte_order_mark_keeps_all_its_trips(spark, folder_of):
+    body = csv_body(CURRENT_LAYOUT, [ride(f"r{n}", "2023-06-01 08:00:00") for n in range(40)])
+    rides = raw_files.read_trip_files(folder_of({"trips/current/JC-202306.csv": "\ufeff" + body}), CURRENT_LAYOUT)
+    assert stage_trips(raw_table(spark, "trips_legacy"), csv_files.sound_records(rides)).trips.count() == 40
+
+
+def test_columns_are_matched_by_name_and_ragged_records_set_aside(folder_of):
+    records = raw_files.read_trip_files(folder_of(DRIFTING), CURRENT_LAYOUT)
     sound = csv_files.sound_records(records).select("source_file", "ride_id", "start_lat", "member_casual")
     wanted = [
         ("JC-202301.csv", "a", " 40.1", None),

@@ -127,8 +127,10 @@ def test_unusable_weather_answers_are_reported_and_the_rest_landed(spark, tmp_pa
         *(answer()[:-3], answer() + " x", f"{answer()},{answer()}", f"[{answer()}]", answer().replace('"', "'")),
         *('{"error": true}', '{"daily": 3}', "", answer(time=["2020-02-30"]), answer(time=["2020-01-01", None])),
         *(answer(snowfall_sum=series) for series in ([1], [1, "2"], [1, True], [1, 2, [3]], [1, float("nan")], 3)),
+        *(answer() + ',{"end_of_body":true}]}', answer() + ',{"daily":{"time":""}}]}', '{}],"items":[{},' + answer()),
     ]
     sound = answer(snowfall_sum=[None, 2, 3], precipitation_sum=[1e-05, -0.5], other="ignored").replace(" ", "\n ")
+    sound = sound.replace("{", '{"end_of_body": "text", "items": 1, "corrupt": "no", ', 1)
     rows = [(number, datetime(2025, 1, 1), body) for number, body in enumerate([sound, answer(time=[]), *broken])]
     ingest.land_weather(raw_table(spark, "weather_responses", [(99, datetime(2025, 1, 1), answer())]), str(tmp_path))
     days = ingest.land_weather(raw_table(spark, "weather_responses", rows), str(tmp_path))
