@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import position
 from spokehouse.functions.times import day_buckets, span_buckets
-from spokehouse.models.identity import best_links, is_short_move, placeable, succession_candidates
+from spokehouse.models.identity import best_links, best_matches, is_short_move, placeable
 from spokehouse.operators.farthest import farthest_pairs
 from spokehouse.operators.joins import lookup, prefixed
+from spokehouse.operators.ordered import first_per_key
 from spokehouse.operators.spatial import proximity_clusters, within_distance
 from spokehouse.rules import DEFAULT_RULES, Rules
 from spokehouse.runtime.scratch import materialize
@@ -59,14 +60,13 @@ def link_threshold_sensitivity(
     each_setting = F.inline(F.array(*grid)).alias(*limits)
 
     widest = replace(rules, max_link_days=max(day_limits), max_link_m=max(metre_limits), max_link_degrees=None)
-    is_soon = F.col("succ_first_seen") <= F.col("pred_last_seen") + F.make_dt_interval("max_days")
-    candidates = (
-        materialize(succession_candidates(sources, widest))
-        .select("*", each_setting)
-        .where(is_soon & (F.col("distance_m") <= F.col("max_m")))
-    )
-    found = candidates.groupBy(*limits).agg(F.count("*").alias("candidates"))
-    linked = best_links(candidates, within=limits).groupBy(*limits).agg(
+    matches = best_matches(sources, widest, day_limits).withColumn("max_m", F.explode(F.lit(list(metre_limits))))
+    matches = matches.where(F.col("distance_m") <= F.col("max_m"))
+    found = matches.where("chosen_by_succ").groupBy(*limits).agg(F.sum("candidates").alias("candidates"))
+    links = best_links(matches, within=limits)
+    for role in ("pred", "succ"):
+        links = links.join(sources.select("source_id", "station_name").toDF(f"{role}_id", f"{role}_name"), f"{role}_id")
+    linked = links.groupBy(*limits).agg(
         F.count("*").alias("links"), F.count_if(F.col("pred_name") == F.col("succ_name")).alias("same_name_links")
     )
     settings = placeable(sources, rules).agg(F.count("*").alias("ids")).select(each_setting, "ids")
@@ -83,9 +83,10 @@ def shared_station_names(stations: DataFrame) -> DataFrame:
         F.count("*").alias("versions"),
         F.array_join(F.sort_array(F.collect_list("source_id")), ",").alias("source_ids"),
     )
-    spread = farthest_pairs(named, "name_key", position(), differing="station_key")
-    shared = bearers.where(F.col("stations") > 1).join(spread, "name_key", "left")
-    return shared.withColumnRenamed("distance_m", "max_distance_m")
+    shared = materialize(bearers.where(F.col("stations") > 1))
+    namesakes = materialize(lookup(named, shared.select("name_key"), ["name_key"], "left_semi"))
+    spread = farthest_pairs(namesakes, "name_key", position(), differing="station_key")
+    return shared.join(spread, "name_key", "left").withColumnRenamed("distance_m", "max_distance_m")
 
 
 def dock_sites(sources: DataFrame, stations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -104,7 +105,8 @@ def missed_links(stations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     """Likely successions that linking left apart, each with the rule that stood in its way.
 
     One station's last id and a later station's first id qualify if they share a name and lie
-    within walking distance. It is a list for a person to review; nothing is linked by name.
+    within walking distance. Each last id gets only its likeliest successor: the nearest, then the
+    closest in time, then the lowest. It is a list for a person to review; nothing is linked by name.
     """
     named = stations.withColumns({"name_key": _name_key(), "id": F.col("source_id")})
     attributes = ("id", "name_key", "lat", "lng", "first_seen", "last_seen")
@@ -118,12 +120,13 @@ def missed_links(stations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     obstacle = (
         F.when(appeared <= vanished, "overlap")
         .when(appeared > vanished + F.make_dt_interval(F.lit(rules.max_link_days)), "long_gap")
-        .when(~is_short_move(rules), "too_far")
+        .when(~is_short_move(rules, position("pred_"), position("succ_")), "too_far")
         .otherwise("lost_to_rival")
     )
     gap_days = F.datediff(appeared, vanished).cast("long").alias("gap_days")
     in_order = pairs.where(appeared > F.col("pred_first_seen"))
-    return in_order.select("pred_id", "succ_id", "name_key", "distance_m", gap_days, obstacle.alias("obstacle"))
+    listed = in_order.select("pred_id", "succ_id", "name_key", "distance_m", gap_days, obstacle.alias("obstacle"))
+    return first_per_key(listed, ["pred_id"], ["distance_m", F.abs("gap_days"), "succ_id"])
 
 
 def _name_key() -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.flows import count_days, peak_trips, station_flows
 from spokehouse.functions.geo import Position, curve_index, distance_km, midpoint, position
 from spokehouse.models.identity import latest_versions
-from spokehouse.operators.blocks import solve_blocks, with_blocks
+from spokehouse.operators.blocks import solve_blocks
 from spokehouse.operators.joins import lookup
+from spokehouse.operators.ordered import with_position, with_running_totals
 from spokehouse.operators.transport import arc_matrix, plan_shipments
 from spokehouse.rules import DEFAULT_RULES, Rules
 from spokehouse.runtime.scratch import materialize
@@ -19,75 +20,98 @@ from spokehouse.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_STOP_SCHEMA = "tour_id bigint, stop_no int, station_key bigint, loaded bigint, mornings bigint"
+_STOP_SCHEMA = "tour_id bigint, stop_no int, station_key bigint, loaded bigint"
 
 
 def rebalancing_transfers(trips: DataFrame, stations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Moves of bikes, with little haulage, that cancel each station's net gain over all morning peaks."""
-    shipments = _shipments(peak_trips(trips, rules), stations).select("from_site", "to_site", "amount", "distance_km")
+    sites = _sites(peak_trips(trips, rules), stations).drop("station_name")
+    shipments = plan_shipments(sites).select("from_site", "to_site", "amount", "distance_km")
     return shipments.toDF("from_station_key", "to_station_key", "bikes", "distance_km")
 
 
 def rebalancing_truck_routes(
-    trips: DataFrame, stations: DataFrame, rules: Rules = DEFAULT_RULES, truck_bikes: int = 20, loads_per_tour: int = 8
+    trips: DataFrame, stations: DataFrame, rules: Rules = DEFAULT_RULES, truck_bikes: int = 20
 ) -> DataFrame:
-    """Standing tours that carry out :func:`rebalancing_transfers` when driven once every weekday.
+    """Standing tours that undo an average weekday morning in whole bikes, and what they leave undone.
 
-    Transfers are cut into loads that fit a truck on an average morning, and neighbouring loads are
-    given to one tour. One row per stop: whether the truck ``collect``s or ``deliver``s, the
-    ``bikes`` over all mornings and on an average one, the average load afterwards, and the distance
-    from the stop before. Every tour starts and ends empty and never exceeds ``truck_bikes``.
+    Neighbouring transfers fill one truck after another, so every tour but the last moves exactly
+    ``truck_bikes``; all start and end empty. One row per stop: whether the truck must ``collect`` or
+    ``deliver``, how many ``bikes``, its load afterwards, and the distance from the stop before.
+
+    ``net_per_morning`` is the station's average gain and ``remainder_per_morning`` what is left of it
+    after all tours, always under one bike. A station that is out of balance by too little for a daily
+    stop has one row without a tour, with the action ``skip``, so that occasional visits can be planned.
     """
     peak = peak_trips(trips, rules)
-    loads = (
-        _shipments(peak, stations)
-        .withColumn("mornings", count_days(peak))
-        .withColumn("capacity", F.col("mornings") * truck_bikes)
-        .withColumn("carried", F.explode(F.sequence(F.lit(0), F.col("amount") - 1, "capacity")))
-        .withColumn("amount", F.least("capacity", F.col("amount") - F.col("carried")))
-    )
-    place = curve_index(midpoint(position("from_"), position("to_")))
-    tours = with_blocks(materialize(loads), [place, "from_site", "to_site", "carried"], loads_per_tour)
-    driven = materialize(solve_blocks(tours, _drive, _STOP_SCHEMA, tours.count() // loads_per_tour + 1))
-    labels = latest_versions(stations).select("station_key", "station_name", "lat", "lng")
-    stops = lookup(driven, labels, ["station_key"])
+    sites = _in_whole_bikes(materialize(_sites(peak, stations).withColumn("mornings", count_days(peak))))
+    loads = materialize(_truck_loads(plan_shipments(sites.select("site", "net", "lat", "lng")), truck_bikes))
+    tours = loads.agg(F.max("block")).first()[0] or 1
+    labels = sites.withColumnRenamed("site", "station_key")
+    stops = lookup(materialize(solve_blocks(loads, _drive, _STOP_SCHEMA, tours)), labels, ["station_key"])
 
-    along_tour = Window.partitionBy("tour_id").orderBy("stop_no")
+    along_tour, loaded = Window.partitionBy("tour_id").orderBy("stop_no"), F.col("loaded")
     previous_stop = Position(*[F.lag(axis).over(along_tour) for axis in position()])
-    return stops.select(
+    leg_km = F.coalesce(distance_km(previous_stop, position()), F.lit(0.0))
+    driven = stops.withColumns({"truck_load": F.sum(loaded).over(along_tour), "leg_km": leg_km})
+    return driven.unionByName(labels.where(F.col("net") == 0), allowMissingColumns=True).select(
         "tour_id",
         "stop_no",
         "station_key",
         "station_name",
-        F.when(F.col("loaded") > 0, "collect").otherwise("deliver").alias("action"),
-        F.abs("loaded").alias("bikes"),
-        (F.abs("loaded") / F.col("mornings")).alias("bikes_per_morning"),
-        (F.sum("loaded").over(along_tour) / F.col("mornings")).alias("truck_load"),
-        F.coalesce(distance_km(previous_stop, position()), F.lit(0.0)).alias("leg_km"),
+        F.when(loaded > 0, "collect").when(loaded < 0, "deliver").otherwise("skip").alias("action"),
+        F.coalesce(F.abs(loaded), F.lit(0)).alias("bikes"),
+        "truck_load",
+        "leg_km",
+        "net_per_morning",
+        (F.col("net_per_morning") - F.col("net")).alias("remainder_per_morning"),
     )
 
 
-def _shipments(peak: DataFrame, stations: DataFrame) -> DataFrame:
-    placed = station_flows(peak).join(latest_versions(stations), "station_key")
-    return plan_shipments(placed.select(F.col("station_key").alias("site"), "net", "lat", "lng"))
+def _sites(peak: DataFrame, stations: DataFrame) -> DataFrame:
+    placed = station_flows(peak).where(F.col("net") != 0).join(latest_versions(stations), "station_key")
+    return placed.select(F.col("station_key").alias("site"), "station_name", "net", "lat", "lng")
+
+
+def _in_whole_bikes(sites: DataFrame) -> DataFrame:
+    """Make ``net`` whole bikes per morning, by largest remainders on either side so that both stay equal."""
+    bikes, mornings = F.abs("net"), F.col("mornings")
+    sided = sites.withColumns({"side": F.signum("net").cast("int"), "rest": bikes % mornings})
+    spare = F.round(F.sum(bikes) / F.max(mornings)) - F.sum(F.floor(bikes / mornings))
+    # One row per side.
+    spares = F.broadcast(sided.groupBy("side").agg(spare.alias("spare")))
+    ranked = with_position(sided, "claim", [F.desc("rest"), "site"], restart_on=["side"]).join(spares, "side")
+    whole = F.col("side") * (F.floor(bikes / mornings) + (F.col("claim") <= F.col("spare")).cast("int"))
+    average = (F.col("net") / mornings).alias("net_per_morning")
+    return materialize(ranked.select("site", "station_name", "lat", "lng", average, whole.alias("net")))
+
+
+def _truck_loads(shipments: DataFrame, truck_bikes: int) -> DataFrame:
+    """Line the shipments' bikes up along the map, and cut that line into a ``block`` per truck."""
+    placed = shipments.withColumn("place", curve_index(midpoint(position("from_"), position("to_"))))
+    lined_up = with_running_totals(placed, [], ["place", "from_site", "to_site"], end=F.col("amount"))
+    start, end, block = F.col("end") - F.col("amount"), F.col("end"), F.col("block")
+    trucks = F.sequence(F.floor(start / truck_bikes) + 1, F.ceil(end / truck_bikes)).cast("array<int>")
+    aboard = F.least(end, block * truck_bikes) - F.greatest(start, (block - 1) * truck_bikes)
+    return lined_up.withColumn("block", F.explode(trucks)).withColumn("amount", aboard)
 
 
 def _drive(tour: pd.DataFrame) -> pd.DataFrame:
-    """Order one tour's stops: always go to the nearest load that fits, or the nearest drop of one aboard."""
-    loads = tour.sort_values("number")
+    """Order one tour's stops: always go to the nearest waiting load, or the nearest drop of one aboard."""
+    loads = tour.sort_values("end")
     sites = np.concatenate([loads["from_site"], loads["to_site"]])
     changes = np.concatenate([loads["amount"], -loads["amount"]])
     spots = np.concatenate([loads[["from_lat", "from_lng"]], loads[["to_lat", "to_lng"]]])
     distances = arc_matrix(spots, spots)
 
-    is_due, room, stops = changes > 0, loads["capacity"].iloc[0], []
+    is_due, stops = changes > 0, []
     here = distances[: len(loads)].sum(axis=1).argmax()
     while is_due.any():
-        here = np.where(is_due & (changes <= room), distances[here], np.inf).argmin()
-        is_due[here], room = False, room - changes[here]
+        here = np.where(is_due, distances[here], np.inf).argmin()
+        is_due[here] = False
         if here < len(loads):
             is_due[here + len(loads)] = True
         if not stops or stops[-1]["station_key"] != sites[here]:
             stops.append({"stop_no": len(stops) + 1, "station_key": sites[here], "loaded": 0})
         stops[-1]["loaded"] += changes[here]
-    return pd.DataFrame(stops).assign(tour_id=loads["block"].iloc[0], mornings=loads["mornings"].iloc[0])
+    return pd.DataFrame(stops).assign(tour_id=loads["block"].iloc[0])

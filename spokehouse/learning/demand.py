@@ -5,6 +5,7 @@ Most stations see too few trips a day to show the season or the weather. The net
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,9 @@ from spokehouse.runtime.scratch import materialize
 # A day this long before the forecast counts half in a station's share.
 _SHARE_HALF_LIFE_DAYS = 240
 
+# Enough to keep effects that a short history cannot tell apart from growing against each other.
+_PENALTY = 0.01
+
 
 def forecast_station_demand(trips: DataFrame, dates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each day of ``rules.last_year`` for every station with a departure in the December before.
@@ -68,7 +72,12 @@ def _station_shares(history: DataFrame, network: DataFrame, year: int) -> DataFr
 
 
 def _network_outlook(network: DataFrame, dates: DataFrame, rules: Rules) -> DataFrame:
-    """``expected_trips`` per day from a Poisson model of calendar and weather, at last year's level."""
+    """``expected_trips`` per day from a Poisson model of calendar and weather, at last year's level.
+
+    The model learns from the network's first day on. Every month has a penalised effect of its own,
+    so one that history lacks gets the average. No day is expected to beat the busiest one seen.
+    """
+    first_day, busiest = network.agg(F.min("date_key"), F.max("network_trips")).first()
     usual_for_month = {
         name: clamp(F.coalesce(name, F.avg(name).over(Window.partitionBy("month")), F.lit(0.0)), low, high)
         for name, (low, high) in {"temp_max_c": (-20, 45), "snowfall_cm": (0, 20), "wind_max_kmh": (0, 100)}.items()
@@ -76,14 +85,16 @@ def _network_outlook(network: DataFrame, dates: DataFrame, rules: Rules) -> Data
     days = dates.withColumns(usual_for_month)
     features = [
         *indicators(F.col("year"), range(rules.first_year, rules.last_year - 1)),
-        *indicators(F.col("month"), range(2, 13)),
+        *indicators(F.col("month"), range(1, 13)),
         *indicators(F.col("iso_dow"), (6, 7)),
         *indicators(F.col("precip_class"), (WET, DRIZZLE)),
         *bends(F.col("temp_max_c") / 10, (0.5, 2.5)),
         F.log1p("snowfall_cm"),
         F.col("wind_max_kmh") / 10,
     ]
-    observed = days.where(F.col("year") < rules.last_year).join(network, "date_key", "left")
+    in_service = (F.col("date_key") >= F.lit(first_day).cast("date")) & (F.col("year") < rules.last_year)
+    observed = days.where(in_service).join(network, "date_key", "left")
     cells = observed.withColumns({"label": F.coalesce("network_trips", F.lit(0)), "weight": F.lit(1)})
-    expected = F.exp(F.coalesce(fit(cells, features, "poisson"), F.lit(0.0)))
+    log_trips = F.coalesce(fit(cells, features, "poisson", _PENALTY), F.lit(0.0))
+    expected = F.exp(F.least(log_trips, F.lit(math.log(busiest or 1))))
     return days.where(F.col("year") == rules.last_year).select("date_key", expected.alias("expected_trips"))

@@ -7,14 +7,16 @@ seen, and the two are each other's best match.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import position
+from spokehouse.functions.geo import Position, position
 from spokehouse.functions.numbers import round_half_away
-from spokehouse.functions.times import day_number, local_time
+from spokehouse.functions.times import day_number, local_time, midnight
 from spokehouse.operators.joins import lookup, prefixed
-from spokehouse.operators.linking import mutual_best, walk_to_roots
+from spokehouse.operators.linking import walk_to_roots
 from spokehouse.operators.ordered import with_running_totals
 from spokehouse.operators.spatial import within_distance
 from spokehouse.rules import DEFAULT_RULES, Rules
@@ -26,6 +28,8 @@ END_OF_TIME = "9999-12-31"
 
 LINK_COLUMNS = ("pred_id", "succ_id", "distance_m", "gap_days")
 
+_CROWD = ("is_succ", "lat", "lng", "day")
+
 
 def placeable(sources: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ids that were seen often enough, and with a latitude, to count as a dock."""
@@ -35,16 +39,16 @@ def placeable(sources: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def succession_candidates(sources: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pairs of placeable ids of which the second appears nearby soon after the first disappears.
 
-    Returns :data:`LINK_COLUMNS`, both names and the gap's two times. Ids meet only if they share a
-    grid cell and a period, so even a spot that has had very many ids is not compared all with all.
+    Returns :data:`LINK_COLUMNS`. Ids meet only if they share a grid cell and a period. This lists
+    every pair, for review; linking needs only the :func:`best_matches`.
     """
 
     def period(time: str) -> Column:
         return F.floor(day_number(time) / rules.max_link_days)
 
-    ids = placeable(sources, rules).withColumnsRenamed({"source_id": "id", "station_name": "name"})
-    appearing = prefixed(ids, "succ_", "id", "name", "lat", "lng", "first_seen")
-    vanishing = prefixed(ids, "pred_", "id", "name", "lat", "lng", "last_seen")
+    ids = placeable(sources, rules).withColumnRenamed("source_id", "id")
+    appearing = prefixed(ids, "succ_", "id", "lat", "lng", "first_seen")
+    vanishing = prefixed(ids, "pred_", "id", "lat", "lng", "last_seen")
     this_period_or_next = F.array(period("pred_last_seen"), period("pred_last_seen") + 1)
     pairs = within_distance(
         appearing.withColumn("period", period("succ_first_seen")),
@@ -57,22 +61,107 @@ def succession_candidates(sources: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
     appeared, vanished = F.col("succ_first_seen"), F.col("pred_last_seen")
     deadline = vanished + F.make_dt_interval(F.lit(rules.max_link_days))
-    pairs = pairs.where((appeared > vanished) & (appeared <= deadline) & is_short_move(rules))
+    is_short = is_short_move(rules, position("pred_"), position("succ_"))
+    pairs = pairs.where((appeared > vanished) & (appeared <= deadline) & is_short)
     pairs = pairs.withColumn("gap_days", F.datediff(appeared, vanished).cast("long"))
-    return pairs.select(*LINK_COLUMNS, "pred_name", "succ_name", "pred_last_seen", "succ_first_seen")
+    return pairs.select(*LINK_COLUMNS)
 
 
-def is_short_move(rules: Rules) -> Column:
-    """Whether a pair's ``pred_`` and ``succ_`` positions, ``distance_m`` apart, may be one dock's."""
+def is_short_move(rules: Rules, a: Position, b: Position) -> Column:
+    """Whether two positions, ``distance_m`` apart, may be one dock's."""
     is_short = F.col("distance_m") <= rules.max_link_m
-    for old, new, limit in zip(position("pred_"), position("succ_"), rules.max_link_degrees or ()):
+    for old, new, limit in zip(a, b, rules.max_link_degrees or ()):
         is_short &= F.abs(new - old) < limit
     return is_short
 
 
-def best_links(candidates: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    """The candidates that are the nearest, then the soonest, choice of both their ids."""
-    return mutual_best(candidates, "pred_id", "succ_id", ["distance_m", "gap_days"], within)
+def best_matches(sources: DataFrame, rules: Rules = DEFAULT_RULES, day_limits: Sequence[int] = ()) -> DataFrame:
+    """Those :func:`succession_candidates` that can be the best of an id, without going through the others.
+
+    Ids that appear, or vanish, on the very same spot and day form a *crowd*. To another id they are
+    equally near and equally soon, so only the lowest can win, and the id is paired with the crowd as
+    a whole. Thousands of ids on one spot thus cost a row per id and day instead of one per pair.
+
+    Returns :data:`LINK_COLUMNS`, ``chosen_by_succ`` (whose match the row is), the ``candidates`` it
+    stands for, and ``max_days``: each of ``day_limits``, none above the rules' own, which is the default.
+    """
+    is_succ, at = F.col("is_succ"), F.col("at")
+    sided = placeable(sources, rules).withColumn("is_succ", F.explode(F.lit([False, True])))
+    time = F.when(is_succ, F.col("first_seen")).otherwise(F.col("last_seen"))
+    ends = sided.select("source_id", "is_succ", "lat", "lng", time.alias("at"), day_number(time).alias("day"))
+    span = [F.min(at).alias("first"), F.max(at).alias("last")]
+    crowds = ends.groupBy(*_CROWD).agg(F.min("source_id").alias("match"), F.count("*").alias("candidates"), *span)
+    crowds = crowds.select(
+        F.struct(*_CROWD).alias("crowd"),
+        (~is_succ).alias("is_succ"),
+        F.floor(F.col("day") / rules.max_link_days).alias("period"),
+        *crowds.drop(*_CROWD).columns,
+    )
+
+    wait, instant = F.make_dt_interval("max_days"), F.expr("INTERVAL 1 MICROSECOND")
+    earliest, latest = F.col("earliest"), F.col("latest")
+    periods = F.sequence(*[F.floor(day_number(bound) / rules.max_link_days) for bound in (earliest, latest)])
+    seekers = (
+        ends.withColumn("max_days", F.explode(F.lit(list(day_limits or [rules.max_link_days]))))
+        .withColumn("earliest", F.when(is_succ, at - wait).otherwise(at + instant))
+        .withColumn("latest", F.when(is_succ, at - instant).otherwise(at + wait))
+        .withColumn("period", F.explode(periods))
+    )
+    pairs = within_distance(seekers, position(), crowds, position("crowd."), rules.max_link_m, ["is_succ", "period"])
+    in_time = (F.col("last") >= earliest) & (F.col("first") <= latest)
+    matches = materialize(pairs.where(in_time & is_short_move(rules, position(), position("crowd."))))
+    is_cut = (F.col("first") < earliest) | (F.col("last") > latest)
+    if not matches.where(is_cut).isEmpty():
+        matches = matches.where(~is_cut).unionByName(_match_parts_of_crowds(matches.where(is_cut), ends))
+
+    return matches.select(
+        F.when(is_succ, F.col("match")).otherwise(F.col("source_id")).alias("pred_id"),
+        F.when(is_succ, F.col("source_id")).otherwise(F.col("match")).alias("succ_id"),
+        "distance_m",
+        F.abs(F.col("day") - F.col("crowd.day")).cast("long").alias("gap_days"),
+        is_succ.alias("chosen_by_succ"),
+        F.when(is_succ, at).alias("succ_first_seen"),
+        "candidates",
+        "max_days",
+    )
+
+
+def _match_parts_of_crowds(matches: DataFrame, ends: DataFrame) -> DataFrame:
+    """Where an id's time limit falls inside a crowd's day, count only the members on the right side of it.
+
+    Members and limits are sorted together, from that side of the day, and each limit reads off the
+    lowest id and the number of members so far.
+    """
+    sweep = ["crowd", "direction"]
+    from_evening = F.col("first") < F.col("earliest")
+    limit = F.when(from_evening, F.col("earliest")).otherwise(F.col("latest"))
+    limits = matches.withColumns({"direction": F.when(from_evening, -1).otherwise(1), "time": limit})
+    members = ends.select(F.struct(*_CROWD), "source_id", "at").toDF("crowd", "member", "time")
+    members = lookup(members, limits.select(*sweep).distinct(), ["crowd"], "inner")
+    events = limits.drop("match", "candidates").unionByName(members, allowMissingColumns=True)
+    swept = with_running_totals(
+        events.withColumn("turn", (F.col("time") - midnight("time")) * F.col("direction")),
+        sweep,
+        ["turn", F.asc_nulls_last("member")],
+        minima=["match"],
+        match=F.col("member"),
+        candidates=F.col("member").isNotNull().cast("int"),
+    )
+    return swept.where(F.col("member").isNull()).select(*matches.columns)
+
+
+def best_links(matches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The :func:`best_matches` that are the nearest, then the soonest, choice of both their ids.
+
+    Ties go to the lowest id. Each id casts one vote, so a loser gets no second choice. Returns
+    ``within``, :data:`LINK_COLUMNS` and ``succ_first_seen``.
+    """
+    chooser = F.when(F.col("chosen_by_succ"), F.col("succ_id")).otherwise(F.col("pred_id"))
+    choice = F.min(F.struct("distance_m", "gap_days", "pred_id", "succ_id", "succ_first_seen")).alias("choice")
+    votes = matches.groupBy(*within, "chosen_by_succ", chooser).agg(choice).select(*within, "choice.*")
+    details = [F.max(name).alias(name) for name in ("distance_m", "gap_days", "succ_first_seen")]
+    counted = votes.groupBy(*within, "pred_id", "succ_id").agg(*details, F.count("*").alias("votes"))
+    return counted.where(F.col("votes") == 2).drop("votes")
 
 
 def station_chains(sources: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -119,7 +208,7 @@ def station_dimension(sources: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def _versions(sources: DataFrame, rules: Rules) -> DataFrame:
     """Placeable ids with ``root_id``, ``version_no``, ``moved_m`` and when they were ``replaced_at``."""
-    links = materialize(best_links(succession_candidates(sources, rules).select(*LINK_COLUMNS, "succ_first_seen")))
+    links = materialize(best_links(best_matches(sources, rules)))
     ancestry = walk_to_roots(links, parent="pred_id", child="succ_id").withColumnRenamed("node", "source_id")
     incoming = links.select(F.col("succ_id").alias("source_id"), F.col("distance_m").alias("moved_m"))
     outgoing = links.select(F.col("pred_id").alias("source_id"), F.col("succ_first_seen").alias("replaced_at"))

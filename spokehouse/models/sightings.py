@@ -78,7 +78,8 @@ def station_sources(trips: DataFrame) -> DataFrame:
 def _positions(trips: DataFrame, variants: DataFrame) -> DataFrame:
     """Per id and axis, the median of what docks reported, or of GPS fixes where no dock did.
 
-    GPS fixes are nearly all distinct, so only those of the few ids that need them are counted.
+    GPS fixes are nearly all distinct, so only those of the few ids that need them are counted. If no
+    id does, Spark finds that side of the join empty and does not scan the trips again.
     """
     undocked = (
         variants.groupBy("source_id")

@@ -1,19 +1,22 @@
 """PageRank and shortest paths as joins over an edge table with ``src``, ``dst`` and ``weight``.
 
 Several steps run in one Spark job. Every node gets an extra edge to itself that carries its state
-along, so a step reads the previous one only once and plans grow linearly.
+along, so a step reads the previous one only once and plans grow linearly. The state is broadcast
+if its size allows, and otherwise the edges of hubs are salted, so no hub's edges meet in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import total
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, repeated_lookup
 from spokehouse.operators.regression import cross_products
-from spokehouse.runtime.scratch import materialize
+from spokehouse.runtime.scratch import LoopState, keeping_only_result, materialize
 
 _RANK_STEPS_PER_PASS = 8
 _PATH_STEPS_PER_PASS = 4
@@ -26,29 +29,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     The normalised totals are the PageRank in which nodes without edges spread their score evenly.
     What is still ``pending`` bounds the error, and so decides when to stop.
     """
+    return keeping_only_result(edges.sparkSession, lambda: _pagerank(edges, damping, tolerance))
+
+
+def _pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = lookup(edges, outflow, ["src"]).withColumn("weight", damping * F.col("weight") / F.col("outflow"))
     links = _with_carriers(shares)
+    along_links = _joiner(links, state_columns=_RANK_STEPS_PER_PASS + 1)
     state = links.where("is_carrier").select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias("pending"))
 
-    while True:
-        waves = materialize(_spread(state, links))
-        options = [_settle(np.ones(_RANK_STEPS_PER_PASS)), _settle(_extrapolation(waves))]
-        outcomes = waves.agg(*[F.struct(total(F.abs(left)), total(score)) for score, left in options]).first()
-        best = int(np.argmin([outcome[0] for outcome in outcomes]))
-        state = waves.select("node", *options[best]).toDF("node", "score", "pending")
-        still_pending, settled = outcomes[best]
-        if 2 * still_pending <= tolerance * (1 - damping) * settled:
-            return state.select("node", F.try_divide("score", F.lit(settled)).alias("score"))
+    with LoopState() as stored:
+        while True:
+            waves = stored.replace(_spread(state, along_links))
+            options = [_settle(np.ones(_RANK_STEPS_PER_PASS)), _settle(_extrapolation(waves))]
+            outcomes = waves.agg(*[F.struct(total(F.abs(left)), total(score)) for score, left in options]).first()
+            best = int(np.argmin([outcome[0] for outcome in outcomes]))
+            state = waves.select("node", *options[best]).toDF("node", "score", "pending")
+            still_pending, settled = outcomes[best]
+            if 2 * still_pending <= tolerance * (1 - damping) * settled:
+                return materialize(state.select("node", F.try_divide("score", F.lit(settled)).alias("score")))
 
 
-def _spread(state: DataFrame, links: DataFrame) -> DataFrame:
+def _spread(state: DataFrame, along_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Pass what is pending on several times; ``wave<k>`` is what arrives after ``k`` steps."""
     waves = state.withColumnRenamed("pending", "wave0")
     for step in range(_RANK_STEPS_PER_PASS):
         carried = [F.max(F.when(F.col("is_carrier"), F.col(name))).alias(name) for name in waves.columns[1:]]
         arriving = F.sum(F.col(f"wave{step}") * F.col("weight")).alias(f"wave{step + 1}")
-        waves = waves.join(links, "node").groupBy(F.col("dst").alias("node")).agg(*carried, arriving)
+        waves = along_links(waves).groupBy(F.col("dst").alias("node")).agg(*carried, arriving)
     return waves
 
 
@@ -78,25 +87,36 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     Weights must not be negative. Each pass only moves on from the nodes that the last one improved.
     """
-    links = _with_carriers(edges)
-    known = origins.toDF("node").withColumns({"cost": F.lit(0.0), "hops": F.lit(0), "improved": F.lit(True)})
-    known = materialize(known)
-    while not (reached := known.where("improved")).isEmpty():
-        for _ in range(_PATH_STEPS_PER_PASS):
-            onward = reached.join(links, "node").groupBy(F.col("dst").alias("node"))
-            reached = onward.agg(
-                F.min(F.col("cost") + F.col("weight")).alias("cost"),
-                F.min(F.col("hops") + (~F.col("is_carrier")).cast("int")).alias("hops"),
+    return keeping_only_result(edges.sparkSession, lambda: _shortest_paths(edges, origins))
+
+
+def _shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    along_links = _joiner(_with_carriers(edges), state_columns=2)
+    start = {"cost": F.lit(0.0), "hops": F.lit(0), "improved": F.lit(True)}
+    with LoopState() as stored:
+        known = stored.replace(origins.toDF("node").withColumns(start))
+        while not (reached := known.where("improved")).isEmpty():
+            for _ in range(_PATH_STEPS_PER_PASS):
+                onward = along_links(reached).groupBy(F.col("dst").alias("node"))
+                reached = onward.agg(
+                    F.min(F.col("cost") + F.col("weight")).alias("cost"),
+                    F.min(F.col("hops") + (~F.col("is_carrier")).cast("int")).alias("hops"),
+                )
+            is_better = (F.col("new_cost") < F.col("cost")) | (F.col("new_hops") < F.col("hops"))
+            merged = known.join(reached.toDF("node", "new_cost", "new_hops"), "node", "full").select(
+                "node",
+                F.least("cost", "new_cost").alias("cost"),
+                F.least("hops", "new_hops").alias("hops"),
+                (F.col("cost").isNull() | is_better).alias("improved"),
             )
-        is_better = (F.col("new_cost") < F.col("cost")) | (F.col("new_hops") < F.col("hops"))
-        merged = known.join(reached.toDF("node", "new_cost", "new_hops"), "node", "full").select(
-            "node",
-            F.least("cost", "new_cost").alias("cost"),
-            F.least("hops", "new_hops").alias("hops"),
-            (F.col("cost").isNull() | is_better).alias("improved"),
-        )
-        known = materialize(merged)
-    return known.drop("improved")
+            known = stored.replace(merged)
+        return materialize(known.drop("improved"))
+
+
+def _joiner(links: DataFrame, state_columns: int) -> Callable[[DataFrame], DataFrame]:
+    """Joins the links to tables with that many numbers per node."""
+    numbers = [F.lit(0.0).alias(f"number{index}") for index in range(state_columns)]
+    return repeated_lookup(links, ["node"], like=links.where("is_carrier").select("node", *numbers))
 
 
 def _with_carriers(edges: DataFrame) -> DataFrame:

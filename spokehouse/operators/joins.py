@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -95,14 +95,31 @@ def salted_join(
     Each hot key is spread over as many tasks as its row count needs, and only the table rows of
     those keys are replicated.
     """
-    hot = hot_keys(rows if keys is None else keys, on)
+    return _salter(rows, hot_keys(rows if keys is None else keys, on), on, how)(table)
+
+
+def repeated_lookup(rows: DataFrame, on: Sequence[str], like: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """An inner :func:`lookup` for a loop that joins the same ``rows`` to ever new tables ``like`` this one.
+
+    The size is checked, and hot keys are counted, only once.
+    """
+    if fits_broadcast(like):
+        return lambda table: rows.join(F.broadcast(table), list(on))
+    return _salter(rows, hot_keys(rows, on), on, "inner")
+
+
+def _salter(rows: DataFrame, hot: DataFrame, on: Sequence[str], how: str) -> Callable[[DataFrame], DataFrame]:
     if hot.isEmpty():
-        return rows.join(table, list(on), how)
+        return lambda table: rows.join(table, list(on), how)
     hot, shards = F.broadcast(hot), F.coalesce("_shards", F.lit(1))
     # The salt comes from the input partition, so a retried task sends each row where it went before.
     salted = join_null_safe(rows, hot, on, "left").withColumn("_salt", F.spark_partition_id() % shards)
-    copies = table.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.drop("_shards").join(copies.drop("_shards"), [*on, "_salt"], how).drop("_salt")
+
+    def join(table: DataFrame) -> DataFrame:
+        copies = table.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+        return salted.drop("_shards").join(copies.drop("_shards"), [*on, "_salt"], how).drop("_salt")
+
+    return join
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -110,8 +127,8 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
     A shard grows with the table, which keeps the list small enough to broadcast without cutting it.
     """
-    all_rows = rows.agg(F.count("*")).scalar()
-    shard_rows = F.greatest(F.lit(rows_per_task(rows.sparkSession)), all_rows / _FINEST_SPLIT)
     counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    all_rows = counted.agg(F.sum("_rows")).scalar()
+    shard_rows = F.greatest(F.lit(rows_per_task(rows.sparkSession)), all_rows / _FINEST_SPLIT)
     sharded = counted.select(*on, F.ceil(F.col("_rows") / shard_rows).cast("int").alias("_shards"))
     return materialize(sharded.where(F.col("_shards") > 1))

@@ -2,7 +2,7 @@
 
 A single start often settles on a poor division, and MLlib scans the data anew for every start.
 Here one scan advances all starts by a step: tasks sum their rows per start and cluster, Spark adds
-up those sums, and only the new centres are collected.
+up those sums, and only the new centres are collected. Seeds are drawn from all rows in the same way.
 """
 
 from __future__ import annotations
@@ -19,32 +19,34 @@ from spokehouse.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_NOISE = 1e-9
+
 
 def best_centres(
-    points: DataFrame, vector: str, clusters: int, starts: int = 100, min_gain: float = 0.002, max_steps: int = 30
+    points: DataFrame, vector: str, clusters: int, starts: int = 100, min_gain: float = 0.001
 ) -> list[list[float]]:
     """Centres whose nearest points form the tightest division found; each is nearest to some point.
 
-    There are fewer than ``clusters`` only if there are fewer distinct vectors. Steps end once they
-    lower the average start's squared error by less than the share ``min_gain``.
+    There are fewer than ``clusters`` only if there are fewer distinct vectors. The best start goes on
+    until it has converged, and any other until a step saves less than the share ``min_gain`` of its error.
     """
     vectors = points.select(vector)
-    seeds = np.array([row[0] for row in vectors.distinct().orderBy(F.xxhash64(vector)).take(starts * clusters)])
-    if len(seeds) <= clusters:
-        return seeds.tolist()
-
-    centres = np.array([_spread_out(seeds, clusters, np.random.default_rng(start)) for start in range(starts)])
-    best, least_error, mean_error = centres[0], np.inf, np.inf
-    for _ in range(max_steps):
-        counts, squares, sums = _cluster_totals(vectors, centres)
+    centres = _seeds(vectors, clusters, starts)
+    if centres.shape[1] < clusters:
+        return centres[0].tolist()
+
+    errors, active = np.full(starts, np.inf), np.arange(starts)
+    best, least_error = centres[0].copy(), np.inf
+    while len(active):
+        counts, squares, sums = _cluster_totals(vectors, centres[active])
         means = sums / np.maximum(counts, 1)[..., None]
-        errors = (squares - (sums * means).sum(axis=2)).sum(axis=1)
-        eligible = np.where(counts.all(axis=1), errors, np.inf)
-        if eligible.min() < least_error:
-            best, least_error = centres[eligible.argmin()], eligible.min()
-        if errors.mean() >= (1 - min_gain) * mean_error:
-            break
-        centres, mean_error = np.where(counts[..., None] > 0, means, centres), errors.mean()
+        reached = np.where(counts.all(axis=1), (squares - (sums * means).sum(axis=2)).sum(axis=1), np.inf)
+        if reached.min() < least_error:
+            best, least_error = centres[active[reached.argmin()]].copy(), reached.min()
+        wanted_gain = np.where(reached <= least_error, _NOISE, min_gain)
+        goes_on = np.maximum(reached, 0) < (1 - wanted_gain) * errors[active]
+        centres[active], errors[active] = means, reached
+        active = active[goes_on]
     return best.tolist()
 
 
@@ -58,13 +60,34 @@ def nearest_centre(vector: Column, centres: list[list[float]]) -> Column:
     return F.array_position(distances, F.array_min(distances))
 
 
-def _spread_out(seeds: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Draw seeds, favouring those far from the ones drawn before (k-means++)."""
-    chosen = [random.choice(seeds)]
-    while len(chosen) < count:
-        gaps = ((seeds[:, None] - np.array(chosen)) ** 2).sum(axis=2).min(axis=1)
-        chosen.append(random.choice(seeds, p=gaps / gaps.sum()))
-    return np.array(chosen)
+def _seeds(vectors: DataFrame, clusters: int, starts: int) -> np.ndarray:
+    """K-means++ (Arthur and Vassilvitskii 2007) for all starts, with one scan per seed.
+
+    Each row draws an exponential key per start, divided by its squared distance from that start's
+    seeds. The row with the lowest key is then a draw in proportion to that distance.
+    """
+    seeds: list[np.ndarray] = []
+    while len(seeds) < clusters:
+        lots = vectors.select("*", F.xxhash64(vectors[0], F.lit(len(seeds))))
+        drawn = lots.mapInArrow(partial(_draw_partition, seeds, starts), "start long, key double, point array<double>")
+        winners = drawn.groupBy("start").agg(F.min_by("point", "key")).collect()
+        if not winners:
+            break
+        seeds.append(np.array([point for _, point in sorted(winners)]))
+    return np.stack(seeds, axis=1) if seeds else np.empty((starts, 0, 0))
+
+
+def _draw_partition(seeds: list[np.ndarray], starts: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        points = batch[0].flatten().to_numpy().reshape(batch.num_rows, -1)
+        lots = batch[1].to_numpy().view(np.uint64)
+        keys = np.array([np.random.default_rng(lot).exponential(size=starts) for lot in lots])
+        for start in range(starts):
+            gaps = np.min([((points - seed[start]) ** 2).sum(axis=1) for seed in seeds] or [np.ones(len(points))], 0)
+            keys[:, start] = np.divide(keys[:, start], gaps, out=np.full(len(gaps), np.inf), where=gaps > 0)
+        lowest = keys.min(axis=0)
+        best = {"start": np.arange(starts), "key": lowest, "point": list(points[keys.argmin(axis=0)])}
+        yield pa.record_batch(best).filter(np.isfinite(lowest))
 
 
 def _cluster_totals(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

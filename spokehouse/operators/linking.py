@@ -1,9 +1,7 @@
-"""Choose one-to-one links among candidate pairs, and gather linked rows into chains or components."""
+"""Gather linked rows into chains or components."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +12,6 @@ from spokehouse.runtime.scratch import LoopState, keeping_only_result, materiali
 _JUMPS_PER_PASS = 5
 
 
-def mutual_best(
-    candidates: DataFrame, left: str, right: str, rank_by: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """The candidate pairs that rank first both for their ``left`` and for their ``right`` id.
-
-    Lower ``rank_by`` values are better and ties go to the lowest id on the other side. Each side
-    casts one vote over all its candidates, so a loser gets no second choice. Votes are partial
-    aggregates, which keeps an id with very many candidates from filling one task.
-    """
-    leading = [*rank_by, left, right]
-    pair = F.struct(*leading, *[name for name in candidates.columns if name not in leading])
-    ballots = candidates.select(*within, pair.alias("pair"), F.posexplode(F.array(left, right)).alias("side", "id"))
-    votes = ballots.groupBy(*within, "side", "id").agg(F.min("pair").alias("pair")).select("pair.*")
-    return votes.groupBy(*candidates.columns).count().where(F.col("count") == 2).drop("count")
-
-
 def walk_to_roots(links: DataFrame, parent: str, child: str) -> DataFrame:
     """Each child of an acyclic set of links as ``node``, with its ``root`` and its ``depth`` below it.
 

@@ -45,22 +45,34 @@ def with_position(
 
 
 def with_running_totals(
-    frame: DataFrame, within: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column
+    frame: DataFrame,
+    within: Sequence[str],
+    order: Sequence[ColumnOrName],
+    minima: Sequence[str] = (),
+    **amounts: Column,
 ) -> DataFrame:
-    """Add, for each named amount, its sum over the group's rows up to and including this one."""
+    """Add, for each named amount, its sum over the group's rows up to and including this one.
+
+    The amounts named in ``minima`` get their lowest value so far instead.
+    """
+
+    def gathered(name: str) -> Column:
+        return F.min(name) if name in minima else F.sum(name)
+
+    def so_far(name: str) -> Column:
+        here = gathered(name).over(_within_slice(within).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return F.least(here, f"_{name}") if name in minima else here + F.coalesce(f"_{name}", F.lit(0))
+
     rows = _sorted_slices(frame.withColumns(amounts), [*within, *order])
     earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*within, "_slice")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(*within, "_slice", *[F.sum(name).over(earlier_slices).alias(f"_{name}") for name in amounts])
+        .agg(*[gathered(name).alias(name) for name in amounts])
+        .select(*within, "_slice", *[gathered(name).over(earlier_slices).alias(f"_{name}") for name in amounts])
         .dropna("all", subset=[f"_{name}" for name in amounts])
     )
-    so_far = _within_slice(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return join_null_safe(_slice_per_task(rows), F.broadcast(carried), [*within, "_slice"], "left").select(
-        *frame.columns,
-        *[(F.sum(name).over(so_far) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in amounts],
-    )
+    joined = join_null_safe(_slice_per_task(rows), F.broadcast(carried), [*within, "_slice"], "left")
+    return joined.select(*frame.columns, *[so_far(name).alias(name) for name in amounts])
 
 
 def with_previous(

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, planned_bytes
 from spokehouse.operators.ordered import with_running_totals
 from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.session import rows_per_task
@@ -32,7 +32,8 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[s
         .agg(F.count("*").alias("distinct_values"), F.sum("count").alias("group_size"))
         .where(F.col("distinct_values") > rows_per_task(counts.sparkSession))
     )
-    if crowded.isEmpty():
+    # Stored values take about a byte each at the least, so a small table needs no job to tell.
+    if planned_bytes(counts) <= rows_per_task(counts.sparkSession) or crowded.isEmpty():
         return _in_one_task(counts, keys, quantiles)
 
     marked = lookup(counts, materialize(crowded), keys)

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import Position, cartesian_m, distance_m, position
-from spokehouse.operators.joins import lookup, prefixed
+from spokehouse.operators.joins import lookup, prefixed, union_all
 from spokehouse.operators.linking import connected_components
-from spokehouse.runtime.scratch import materialize
+from spokehouse.runtime.scratch import keeping_only_result, materialize
 
 _CELL = ("_cell_x", "_cell_y", "_cell_z")
 
+# A cube is opened into this many parts along each axis, and one this small counts as a point.
+_SPLIT = 4
+_POINT_M = 1e-6
+
 
 def within_distance(
     points: DataFrame,
@@ -50,35 +54,59 @@ def proximity_clusters(points: DataFrame, key: str, at: Position, radius_m: floa
 
     All points in a small enough cube are within reach of each other, so a cube becomes one node
     and a crowd is never compared with itself. Two cubes are linked if their leaders, the points
-    with the lowest key, are within reach. Other members are compared only if that fails while the
-    cubes' extents leave it possible. A point without a position is its own cluster.
+    with the lowest key, are within reach. If that fails while the cubes' extents leave it possible,
+    ever smaller parts of them are compared in the same way, until the first hit. A point without a
+    position is its own cluster.
     """
-    cube = F.struct(*[F.floor(axis / (0.57 * radius_m)).alias(name) for name, axis in zip(_CELL, cartesian_m(at))])
-    located = points.where(at.is_known()).select(key, at.lat.alias("lat"), at.lng.alias("lng"), cube.alias("cube"))
-    leaders = located.groupBy("cube").agg(F.min(F.struct(key, "lat", "lng")).alias("leader"))
-    leaders = leaders.select("cube", "leader.*").toDF("cube", "leader", "leader_lat", "leader_lng")
-    members = materialize(lookup(located, leaders, ["cube"], "inner").drop("cube"))
+    side = 0.57 * radius_m
+    located = points.where(at.is_known()).select(F.col(key).alias("id"), at.lat.alias("lat"), at.lng.alias("lng"))
+    members = _with_leaders(located, side)
 
-    components = connected_components(_linked_cubes(members, radius_m), "a_leader", "b_leader")
-    clusters = lookup(members, components.withColumnRenamed("node", "leader"), ["leader"])
+    links = keeping_only_result(points.sparkSession, lambda: _linked_cubes(members, side, radius_m))
+    components = connected_components(links, "a_cube", "b_cube")
+    clusters = lookup(members, components.withColumnRenamed("node", "leader"), ["leader"]).withColumnRenamed("id", key)
     labelled = points.select(key).join(clusters, key, "left")
     return labelled.select(key, F.coalesce("component", "leader", key).alias("cluster"))
 
 
-def _linked_cubes(members: DataFrame, radius_m: float) -> DataFrame:
-    """The pairs of leaders whose cubes hold two points within ``radius_m`` of each other."""
-    pair = ["a_leader", "b_leader"]
-    from_leader = distance_m(position("leader_"), position())
-    cubes = members.groupBy("leader", "leader_lat", "leader_lng").agg(F.max(from_leader).alias("extent"))
-    a, b = (prefixed(cubes, side, *cubes.columns) for side in ("a_", "b_"))
-    could_touch = F.col("distance_m") <= radius_m + F.col("a_extent") + F.col("b_extent") + 0.001
-    neighbours = within_distance(a, position("a_leader_"), b, position("b_leader_"), 3 * radius_m)
-    neighbours = materialize(neighbours.where((F.col("a_leader") < F.col("b_leader")) & could_touch))
-    linked = neighbours.where(F.col("distance_m") <= radius_m).select(*pair)
-
-    spots = members.select("leader", "lat", "lng").distinct()
-    undecided = neighbours.where(F.col("distance_m") > radius_m)
-    could_reach = distance_m(position("a_"), position("b_leader_")) <= radius_m + F.col("b_extent") + 0.001
-    fringe = prefixed(spots, "a_", *spots.columns).join(undecided, "a_leader").where(could_reach)
-    compared = fringe.join(prefixed(spots, "b_", *spots.columns), "b_leader")
-    return linked.unionByName(compared.where(distance_m(position("a_"), position("b_")) <= radius_m).select(*pair))
+def _with_leaders(located: DataFrame, side: float, *within: str) -> DataFrame:
+    """Add the id and position of the ``leader`` of each point's cube. A crowded cube is a salted key."""
+    cube = F.struct(*within, *[F.floor(axis / side).alias(name) for name, axis in zip(_CELL, cartesian_m(position()))])
+    filed = located.withColumn("cube", cube)
+    leaders = filed.groupBy("cube").agg(F.min(F.struct("id", "lat", "lng")).alias("leader"))
+    leaders = leaders.select("cube", "leader.*").toDF("cube", "leader", "leader_lat", "leader_lng")
+    return materialize(lookup(filed, materialize(leaders), ["cube"], "inner").drop("cube"))
+
+
+def _linked_cubes(members: DataFrame, side: float, radius_m: float) -> DataFrame:
+    """The pairs of leaders, ``a_cube`` and ``b_cube``, whose cubes hold two points within ``radius_m``."""
+
+    def both_sides(of: DataFrame, *more: str) -> list[DataFrame]:
+        extent = F.max(distance_m(position("leader_"), position())).alias("extent")
+        cubes = materialize(of.groupBy("leader", "leader_lat", "leader_lng", *more).agg(extent))
+        return [prefixed(cubes, prefix, *cubes.columns) for prefix in ("a_", "b_")]
+
+    pair, slack = ["a_cube", "b_cube"], F.col("a_extent") + F.col("b_extent")
+    is_hit, could_touch = (F.col("distance_m") <= reach for reach in (radius_m, radius_m + slack + _POINT_M))
+    a, b = both_sides(members)
+    compared = (
+        within_distance(a, position("a_leader_"), b, position("b_leader_"), 3 * radius_m)
+        .where(F.col("a_leader") < F.col("b_leader"))
+        .withColumns({"a_cube": F.col("a_leader"), "b_cube": F.col("b_leader")})
+    )
+    linked = []
+    while True:
+        compared = materialize(compared.where(could_touch))
+        linked.append(compared.where(is_hit).select(*pair).distinct())
+        still_open = lookup(compared.where(slack > _POINT_M), linked[-1], pair, "left_anti")
+        undecided = materialize(still_open.select(*pair, "a_leader", "b_leader").toDF(*pair, "a_parent", "b_parent"))
+        if undecided.isEmpty():
+            return union_all(linked)
+
+        parents = undecided.select(F.explode(F.array("a_parent", "b_parent")).alias("parent")).distinct()
+        inside = members.select("id", "lat", "lng", F.col("leader").alias("parent"))
+        side /= _SPLIT
+        members = _with_leaders(lookup(inside, parents, ["parent"], "left_semi"), side, "parent")
+        a, b = both_sides(members, "parent")
+        parts = lookup(lookup(undecided, a, ["a_parent"], "inner"), b, ["b_parent"], "inner", keys=undecided)
+        compared = parts.withColumn("distance_m", distance_m(position("a_leader_"), position("b_leader_")))

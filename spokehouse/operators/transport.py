@@ -3,12 +3,13 @@
 A first plan pairs supply and demand in their order along a space-filling curve. It is then improved
 in passes: the shipments are cut into small blocks, and each block is planned again optimally for
 the amounts it holds. That keeps every total exact and never adds cost. Passes vary how the blocks
-are cut and stop when they no longer help.
+are cut. They stop against a lower bound on the least haulage, computed from prices for all sites.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from itertools import count
 
 import numpy as np
@@ -16,17 +17,30 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import curve_index, distance_km, midpoint, position
+from spokehouse.functions.geo import EARTH_RADIUS_M, curve_index, distance_km, midpoint, position
 from spokehouse.functions.numbers import total
 from spokehouse.operators.blocks import solve_blocks, with_blocks
 from spokehouse.operators.joins import prefixed
-from spokehouse.operators.ordered import with_running_totals
-from spokehouse.runtime.scratch import materialize
+from spokehouse.operators.ordered import with_previous, with_running_totals
+from spokehouse.operators.spatial import within_distance
+from spokehouse.runtime.scratch import LoopState, keeping_only_result, materialize, short_lived_scratch
 from spokehouse.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_SHIPMENTS = 300
+BLOCK_SHIPMENTS = 64
+
+# A plan should provably cost at most this many times the least; so close to the least, it is not improved further.
+PROMISED_RATIO, CLOSE_ENOUGH_RATIO = 1.25, 1.03
+
+# The cells that sites are netted into for pricing. Only these reach the driver.
+_PRICED_CELLS = 600
+_SITES_PRICED_AT_ONCE = 1000
+
+# Senders are searched within this many usual gaps between sites. Any values give a true bound.
+_REACH_IN_GAPS, _FLATTENING = 12, 0.07
+
+_KM_PER_RADIAN = EARTH_RADIUS_M / 1000
 
 # About 1.5 km, and no multiple of the curve's cells, so that every pass has new borders.
 _CURVE_SHIFT_DEGREES = 0.0137
@@ -35,37 +49,108 @@ _SITE = ("site", "lat", "lng")
 _SHIPMENT = [*(f"{end}_{name}" for end in ("from", "to") for name in _SITE), "amount"]
 
 
-def plan_shipments(sites: DataFrame, block_shipments: int = BLOCK_SHIPMENTS, min_gain: float = 0.01) -> DataFrame:
+def plan_shipments(sites: DataFrame, block_shipments: int = BLOCK_SHIPMENTS, min_gain: float = 0.02) -> DataFrame:
     """Shipments that clear every ``site``'s whole ``net``, which must add up to zero over all sites.
 
     Returns ``site``, ``lat`` and ``lng`` prefixed ``from_`` and ``to_``, ``amount`` and
-    ``distance_km``. A site without a full position is at distance zero from all others. The plan
-    is optimal if it fits one block. Otherwise it is improved until regrouping the shipments by
-    length and place saves less than the share ``min_gain``.
+    ``distance_km``. A site without a full position is at distance zero from all others. Improving
+    ends when a cycle of passes saves less than the share ``min_gain`` and the plan is provably within
+    ``PROMISED_RATIO`` of the least haulage. If passes stop helping before that is proved, it warns.
     """
-    plan = materialize(_along_curve(materialize(sites.where(F.col("net") != 0))))
-    blocks = math.ceil(plan.count() / block_shipments)
-
-    def replanned(current: DataFrame, *order: Column) -> DataFrame:
-        if blocks > 1:
-            blocked = with_blocks(current, [*order, "from_site", "to_site", "amount"], block_shipments)
-        else:
-            blocked = current.withColumn("block", F.lit(1))
-        return materialize(solve_blocks(blocked, _replan_block, current.schema, blocks))
-
-    # Blocks drawn from all over the map settle the long hauls first.
-    plan = replanned(plan, F.xxhash64("from_site", "to_site"))
-    for cycle in count(1) if blocks > 1 else ():
-        cost, shift = _haulage(plan), _CURVE_SHIFT_DEGREES * cycle
-        length_class = F.floor((F.log2(_length_km() + 0.001) + cycle) / 2)
-        plan = replanned(plan, length_class, curve_index(midpoint(position("from_"), position("to_")), shift))
-        if cycle > 1 and _haulage(plan) >= (1 - min_gain) * cost:
-            break
-        plan = replanned(plan, curve_index(position("from_"), 2 * shift))
-        plan = replanned(plan, curve_index(position("to_"), 3 * shift))
-
-    merged = plan.groupBy(*_SHIPMENT[:-1]).agg(F.sum("amount").alias("amount"))
-    return merged.withColumn("distance_km", _length_km())
+    return keeping_only_result(sites.sparkSession, lambda: _plan(sites, block_shipments, min_gain))
+
+
+def haulage_lower_bound(sites: DataFrame) -> float:
+    """Bike-kilometres that no plan can go below.
+
+    If no receiver's price exceeds a sender's by more than their distance, every shipment costs at
+    least its rise in price, so any plan costs at least all rises together. Prices that are right for
+    the long hauls come from a coarse map. Flattening them a little leaves room to raise each
+    receiver's price as far as the senders around it allow, which accounts for the short hauls.
+    """
+    lined_up = materialize(sites.where(F.col("net") != 0).withColumn("place", curve_index(position())))
+    price, highest = _coarse_prices(lined_up)
+    priced = materialize(lined_up.withColumn("price", (1 - _FLATTENING) * price))
+
+    spots = priced.where(position().is_known()).select("place", "lat", "lng").distinct()
+    gap = distance_km(position(), position("previous."))
+    gaps = with_previous(spots, [], spots.columns, "previous", F.struct("lat", "lng"))
+    reach_km = _REACH_IN_GAPS * (gaps.agg(F.percentile_approx(gap, 0.5)).first()[0] or 0.001)
+
+    senders = prefixed(priced.where(F.col("net") > 0), "from_", "lat", "lng", "price").distinct()
+    nearby = within_distance(priced.where(F.col("net") < 0), position(), senders, position("from_"), 1000 * reach_km)
+    offers = nearby.groupBy("site").agg(F.min(F.col("from_price") + F.col("distance_m") / 1000).alias("offer"))
+    raised = F.least("offer", F.col("price") + _FLATTENING * reach_km, F.lit((1 - _FLATTENING) * highest))
+    final = F.when((F.col("net") < 0) & position().is_known(), raised).otherwise(F.col("price"))
+    return priced.join(offers, "site", "left").agg(total(-F.col("net") * final)).first()[0]
+
+
+def _coarse_prices(sites: DataFrame) -> tuple[Column, float]:
+    """Each site's price in kilometres, and a limit on all prices, from the optimal plan for netted cells."""
+    net, is_placed = F.col("net"), position().is_known()
+    cell_sites = max(2, math.ceil(sites.count() / _PRICED_CELLS))
+    region = F.when(is_placed, F.struct("block", F.floor(F.col("lat") % 360 / 20), F.floor(F.col("lng") % 360 / 20)))
+    centre = [F.sum(F.abs(net) * F.when(is_placed, axis)) / F.sum(F.abs(net)) for axis in position()]
+    grouped = with_blocks(sites, ["place", "site"], cell_sites).groupBy(region, ~is_placed & (net > 0))
+    cells = np.array([row[2:] for row in grouped.agg(*centre, F.sum(net)).collect() if row[-1]], float)
+    if not len(cells):
+        return F.lit(0.0), math.inf
+
+    cells = cells[np.lexsort(cells.T)][::-1]
+    spots, nets = cells[:, :2], cells[:, 2].astype(np.int64)
+    _, prices = _simplex(_KM_PER_RADIAN * arc_matrix(spots[nets > 0], spots[nets < 0]), nets[nets > 0], -nets[nets < 0])
+    # Sites without a position reach all others for nothing, so they hold the highest or the lowest price.
+    nowhere = np.isnan(spots[:, 0])
+    highest = float(min(prices[nowhere & (nets > 0)], default=np.inf))
+    lowest = float(max(prices[nowhere & (nets < 0)], default=-np.inf))
+    between = F.pandas_udf(lambda lat, lng: _prices_at(spots[~nowhere], prices[~nowhere], lat, lng), "double")
+    placed_price = F.greatest(F.least(between("lat", "lng"), F.lit(highest)), F.lit(lowest))
+    return F.when(is_placed, placed_price).when(net > 0, highest).otherwise(lowest), highest
+
+
+def _prices_at(spots: np.ndarray, prices: np.ndarray, lat: pd.Series, lng: pd.Series) -> pd.Series:
+    """The middle of the range that the priced spots allow each site."""
+    sites, found = np.column_stack([lat, lng]), np.zeros(len(lat))
+    for first in range(0, len(sites) if len(spots) else 0, _SITES_PRICED_AT_ONCE):
+        km = _KM_PER_RADIAN * arc_matrix(sites[first : first + _SITES_PRICED_AT_ONCE], spots)
+        found[first : first + len(km)] = ((prices + km).min(axis=1) + (prices - km).max(axis=1)) / 2
+    return pd.Series(found)
+
+
+def _plan(sites: DataFrame, block_shipments: int, min_gain: float) -> DataFrame:
+    sites = materialize(sites.where(F.col("net") != 0))
+    bound, blocks = haulage_lower_bound(sites), sites.count() // block_shipments + 1
+    with LoopState() as stored:
+        plan = stored.replace(_along_curve(sites))
+        cost = _haulage(plan)
+        for cycle in count():
+            cost_before = cost
+            for order in _block_orders(cycle):
+                if cost > CLOSE_ENOUGH_RATIO * bound:
+                    with short_lived_scratch(sites.sparkSession):
+                        blocked = with_blocks(plan, [*order, "from_site", "to_site", "amount"], block_shipments)
+                        plan = stored.replace(solve_blocks(blocked, _replan_block, plan.schema, blocks))
+                    cost = _haulage(plan)
+            is_proved = cost <= PROMISED_RATIO * bound + 1e-9
+            if cost >= (1 - (min_gain if is_proved else min_gain / 10)) * cost_before:
+                break
+        if not is_proved:
+            message = f"the plan hauls {cost:.6g} bike-km; the least is only known to exceed {bound:.6g}"
+            warnings.warn(message, stacklevel=2)
+        merged = plan.groupBy(*_SHIPMENT[:-1]).agg(F.sum("amount").alias("amount"))
+        return materialize(merged.withColumn("distance_km", _length_km()))
+
+
+def _block_orders(cycle: int) -> list[list[Column]]:
+    """Ways to line up shipments: at random, which settles long hauls; by length and place; by either end."""
+    shift = _CURVE_SHIFT_DEGREES * (cycle + 1)
+    length_class = F.floor((F.log2(_length_km() + 0.001) + cycle) / 2)
+    return [
+        [F.xxhash64("from_site", "to_site", F.lit(cycle))],
+        [length_class, curve_index(midpoint(position("from_"), position("to_")), shift)],
+        [curve_index(position("from_"), 2 * shift)],
+        [curve_index(position("to_"), 3 * shift)],
+    ]
 
 
 def _length_km() -> Column:
@@ -119,12 +204,12 @@ def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> n
     """The optimal whole amounts from each sender to each receiver."""
     flow, wanting = np.zeros(cost.shape, np.int64), demand > 0
     if wanting.any():
-        flow[:, wanting] = _simplex(cost[:, wanting], supply, demand[wanting])
+        flow[:, wanting] = _simplex(cost[:, wanting], supply, demand[wanting])[0]
     return flow
 
 
-def _simplex(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """The transportation simplex, for receivers that all want something.
+def _simplex(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Optimal amounts and prices by the transportation simplex, for receivers that all want something.
 
     A plan is a tree over the sites, senders numbered first. Sites are priced so that every edge of
     the tree costs its difference in price; a route that costs less than that enters the tree.
@@ -151,7 +236,7 @@ def _simplex(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.nda
     for sender in range(senders):
         for site, amount in tree[sender].items():
             flow[sender, site - senders] = (amount + senders) // scale
-    return flow
+    return flow, price
 
 
 def _greedy_tree(cost: np.ndarray, supply: np.ndarray, wanted: np.ndarray) -> list[dict[int, int]]:

@@ -10,3 +10,4 @@ SELECT a.source_id AS pred_id, b.source_id AS succ_id, name_key,
         ELSE 'lost_to_rival' END AS obstacle
 FROM named a JOIN named b USING (name_key)
 WHERE a.is_latest_version AND b.version_no = 1 AND a.first_seen < b.first_seen AND distance_m <= 500
+QUALIFY row_number() OVER (PARTITION BY pred_id ORDER BY distance_m, abs(gap_days), succ_id) = 1

@@ -72,13 +72,13 @@ def dedupe_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def succession_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids of which one appears nearby soon after the other disappears."""
-    sources = warehouse_of(spark, data_dir).station_sources
-    return identity.succession_candidates(sources).select(*identity.LINK_COLUMNS)
+    return identity.succession_candidates(warehouse_of(spark, data_dir).station_sources)
 
 
 def station_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates in which each id is the other's best match."""
-    return identity.best_links(succession_candidates(spark, data_dir))
+    matches = identity.best_matches(warehouse_of(spark, data_dir).station_sources)
+    return identity.best_links(matches).select(*identity.LINK_COLUMNS)
 
 
 def station_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.analytics import rebalancing, sketches
+from spokehouse.learning import demand, rides
 from spokehouse.queries import estimates, network, ridership
 from spokehouse.queries.shared import warehouse_of
 from tests import by_hand
@@ -140,18 +141,32 @@ def test_transfers_clear_every_station_at_nearly_the_least_haulage(spark, data_d
     assert sum(row.bikes * row.distance_km for row in rows) <= 1.05 * by_hand.least_haulage(peak_nets)
 
 
-def test_truck_tours_do_the_transfers_within_capacity(spark, data_dir, peak_nets):
-    warehouse = warehouse_of(spark, data_dir)
-    # Two years of peaks on a single morning give loads that overflow a truck.
-    one_morning = warehouse.valid_trips.where("weekday(date_key) < 5").withColumn("date_key", F.lit(date(2024, 6, 3)))
-    stops = rebalancing.rebalancing_truck_routes(one_morning, warehouse.dim_station, truck_bikes=7).toPandas()
-    stops = stops.sort_values(["tour_id", "stop_no"])
-    stops["loaded"] = stops.bikes.where(stops.action == "collect", -stops.bikes)
+def check_tours(rows, peak_nets, mornings, truck_bikes):
+    rows = rows.toPandas().sort_values(["tour_id", "stop_no"])
+    rows["loaded"] = rows.bikes.where(rows.action == "collect", -rows.bikes)
+    stations = rows.groupby("station_key")
+    assert (stations.remainder_per_morning.first().abs() < 1).all()
+    accounted = stations.loaded.sum() + stations.remainder_per_morning.first()
+    assert accounted.to_dict() == pytest.approx({key: net / mornings for key, net, *_ in peak_nets})
 
-    assert stops.groupby("station_key").loaded.sum().to_dict() == {key: net for key, net, *_ in peak_nets}
+    stops, bikes = rows[rows.action != "skip"], round(sum(max(net, 0) for _, net, *_ in peak_nets) / mornings)
     tours = stops.groupby("tour_id")
+    assert stops.bikes.min() >= 1 and stops.bikes.sum() == 2 * bikes and len(tours) == -(-bikes // truck_bikes)
     assert (tours.cumcount() + 1 == stops.stop_no).all() and (tours.loaded.cumsum() == stops.truck_load).all()
-    assert stops.truck_load.between(0, 7).all() and (tours.truck_load.last() == 0).all()
+    assert stops.truck_load.between(0, truck_bikes).all() and (tours.truck_load.last() == 0).all()
+
+
+def test_truck_tours_move_whole_bikes_and_report_the_rest(spark, data_dir, peak_nets, valid_trips):
+    mornings = valid_trips.query("year in (2023, 2024) and day_type == 'Weekday' and 7 <= hour <= 9").date_key.nunique()
+    check_tours(network.rebalancing_truck_routes(spark, data_dir), peak_nets, mornings, 20)
+
+
+def test_the_number_of_tours_follows_load_and_capacity(spark, data_dir, peak_nets):
+    warehouse = warehouse_of(spark, data_dir)
+    # Two years of peaks on a single morning give loads that overflow a truck.
+    one_morning = warehouse.valid_trips.where("weekday(date_key) < 5").withColumn("date_key", F.lit(date(2024, 6, 3)))
+    stops = rebalancing.rebalancing_truck_routes(one_morning, warehouse.dim_station, truck_bikes=7)
+    check_tours(stops, peak_nets, 1, 7)
 
 
 def test_the_demand_forecast_beats_last_years_mean(spark, data_dir, valid_trips):
@@ -166,6 +181,39 @@ def test_the_demand_forecast_beats_last_years_mean(spark, data_dir, valid_trips)
     assert errors.predicted_trips < errors.baseline_trips
 
 
+@pytest.mark.parametrize("first_month", [1, 7, 10])
+def test_a_short_history_gives_a_plausible_forecast(spark, data_dir, first_month):
+    warehouse = warehouse_of(spark, data_dir)
+    trips = warehouse.valid_trips.where(F.col("date_key") >= date(2023, first_month, 1))
+    rows = demand.forecast_station_demand(trips, warehouse.dim_date).toPandas()
+    assert 0.5 < rows.predicted_trips.sum() / rows.actual_trips.sum() < 2
+    errors = rows[["predicted_trips", "baseline_trips"]].sub(rows.actual_trips, axis=0).pow(2).sum()
+    assert errors.predicted_trips < errors.baseline_trips
+
+
+@pytest.mark.parametrize(
+    ("label", "other_value", "predicted"),
+    [
+        ("date_key", date(2024, 1, 1), slice(-1, None)),
+        ("duration_min", 999.0, slice(-1, None)),
+        ("rider_type", "casual", slice(-1, None)),
+        ("end_station_key", 1, slice(-3, None)),
+    ],
+)
+def test_no_model_learns_from_the_labels_of_the_year_it_predicts(spark, data_dir, label, other_value, predicted):
+    warehouse = warehouse_of(spark, data_dir)
+    model = {
+        "date_key": lambda trips: demand.forecast_station_demand(trips, warehouse.dim_date),
+        "duration_min": rides.predict_durations,
+        "rider_type": rides.predict_rider_types,
+        "end_station_key": rides.predict_destinations,
+    }[label]
+    real = warehouse.valid_trips
+    altered = real.withColumn(label, F.when(F.col("year") >= 2024, other_value).otherwise(F.col(label)))
+    before, after = (np.array(sorted(row[predicted] for row in model(trips).collect())) for trips in (real, altered))
+    np.testing.assert_allclose(before, after, rtol=1e-9)
+
+
 def test_predicted_durations_beat_the_median(spark, data_dir, valid_trips):
     rides = valid_trips[~valid_trips.is_round_trip & valid_trips.dock_distance_km.notna()]
     rows = estimates.trip_duration_model(spark, data_dir).toPandas()

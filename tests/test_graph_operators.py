@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import graphs, linking, transport
 from spokehouse.operators.communities import communities
+from spokehouse.operators.joins import repeated_lookup
+from spokehouse.operators.kmeans import best_centres
 from spokehouse.operators.regression import fixed_effects_slopes
 from tests.builders import column, frame, keyed
 from tests.by_hand import exact_pagerank, least_haulage, modularity
@@ -17,13 +19,7 @@ from tests.by_hand import exact_pagerank, least_haulage, modularity
 EDGES = "src bigint, dst bigint, weight bigint"
 
 
-def test_a_loser_gets_no_second_choice(spark):
-    pairs = [("A", "X", 10), ("B", "X", 20), ("B", "Y", 30), ("D", "Z", 5), ("C", "Z", 5)]
-    links = linking.mutual_best(frame(spark, "old string, new string, metres int", pairs), "old", "new", ["metres"])
-    assert keyed(links, "old", "new") == {"A": "X", "C": "Z"}
-
-
-def test_chains_of_any_length_lead_to_their_root(spark):
+def test_chains_of_any_length_lead_to_their_root(spark, at_both_scales):
     chain = random.Random(6).sample(range(1000), 260)
     walked = linking.walk_to_roots(frame(spark, "a int, b int", [*pairwise(chain), (-1, -2)]), "a", "b")
     wanted = {node: (chain[0], depth) for depth, node in enumerate(chain) if depth}
@@ -49,17 +45,39 @@ def test_the_quickest_path_need_not_have_the_fewest_hops(spark):
     assert keyed(paths, "node", "cost", "hops") == {**{n: (n, n) for n in range(9)}, 9: (9, 1), 10: (10, 2)}
 
 
-def test_communities_are_found_across_block_borders(spark):
+def test_a_chain_of_cliques_is_divided_into_its_cliques(spark):
     cliques = [range(start, start + 7) for start in range(0, 42, 7)]
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]
     edges += [(b[0], a[-1], 1) for a, b in pairwise(cliques)]
-    places = spark.range(42).select(F.col("id").alias("node"), F.col("id").alias("place"))
-    found = communities(frame(spark, EDGES, edges), places, block_nodes=10).collect()
+    found = communities(frame(spark, EDGES, edges)).collect()
     planted = {node: clique[0] for clique in cliques for node in clique}
     assert {row.node: row.community for row in found} == planted
     assert found[0].modularity == pytest.approx(modularity(edges, planted))
 
 
+def test_zones_are_found_among_thousands_of_nodes_whatever_their_numbers(spark):
+    draw = random.Random(1)
+    planted = {node: draw.randrange(10) for node in range(3000)}
+    zones = [[node for node in planted if planted[node] == zone] for zone in range(10)]
+    partners = [
+        (node, draw.choice(zones[zone]) if draw.random() < 0.8 else draw.randrange(3000))
+        for node, zone in planted.items()
+        for _ in range(12)
+    ]
+    edges = [(a, b, 1) for a, b in partners if a != b]
+    found = communities(frame(spark, EDGES, edges)).collect()
+    assert found[0].modularity == pytest.approx(modularity(edges, {row.node: row.community for row in found}))
+    assert found[0].modularity >= 0.95 * modularity(edges, planted)
+
+
+def test_the_edges_of_a_hub_are_spread_over_tasks(spark, as_if_huge):
+    spokes = spark.range(0, 400, numPartitions=8).select(F.lit(0).alias("node"), F.col("id").alias("dst"))
+    state = frame(spark, "node int, score double", [(0, 1.0)])
+    joined = repeated_lookup(spokes, ["node"], like=state)(state)
+    per_task = Counter(column(joined.select(F.spark_partition_id().alias("task")), "task"))
+    assert per_task.total() == 400 and max(per_task.values()) <= 200
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)), min_size=1, max_size=6), st.randoms())
 def test_cheapest_flow_beats_every_other_assignment(units, draw):
@@ -84,6 +102,28 @@ def test_shipments_planned_in_blocks_clear_every_site_at_nearly_the_least_cost(s
         sent.update({shipment.from_site: shipment.amount, shipment.to_site: -shipment.amount})
     assert sent == {site: net for site, net, _, _ in sites if net}
     assert sum(shipment.amount * shipment.distance_km for shipment in plan) <= 1.1 * least_haulage(sites)
+    assert 0.85 <= transport.haulage_lower_bound(rows) / least_haulage(sites) <= 1 + 1e-9
+
+
+def test_a_plan_for_1500_sites_is_proved_close_to_the_least(spark):
+    draw = random.Random(9)
+    nets = [sign * draw.randint(1, 30) for sign in (1, -1) * 750][1:]
+    sites = [(n, net, draw.uniform(40.6, 40.9), draw.uniform(-74.3, -74)) for n, net in enumerate([*nets, -sum(nets)])]
+    rows = frame(spark, "site bigint, net bigint, lat double, lng double", sites)
+    haulage = sum(shipment.amount * shipment.distance_km for shipment in transport.plan_shipments(rows).collect())
+    assert 1 <= haulage / transport.haulage_lower_bound(rows) <= 1.25
+
+
+def test_k_means_finds_a_type_that_only_three_of_3600_points_have(spark):
+    kinds = np.array([0, 1] * 1798 + [0, 2, 2, 2])
+    points = np.eye(48)[[8, 17, 38]][kinds] * 0.1
+    points[kinds == 2] *= 10
+    points += np.random.default_rng(0).normal(0, 0.002, points.shape)
+    rows = frame(spark, "profile array<double>", [(point,) for point in points.tolist()])
+    nearest = np.linalg.norm(points[:, None] - np.array(best_centres(rows, "profile", 3)), axis=2).argmin(axis=1)
+    assert sorted(Counter(zip(kinds, nearest)).values()) == [3, 1798, 1799]
+    assert sorted(best_centres(frame(spark, "x array<double>", [([1.0],), ([2.0],)] * 2), "x", 3)) == [[1.0], [2.0]]
+    assert best_centres(rows.limit(0), "profile", 3) == []
 
 
 @pytest.mark.parametrize("second_term", ["2 * x + 1", "cell / 10 + 0.1", "0"])

@@ -1,5 +1,6 @@
 """Station identity on a small made-up network in which each dock has one thing happen to it."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,6 +15,11 @@ FERRY = [Dock("77", "Ferry"), Dock("JC010", "Ferry"), Dock("JC110", "Ferry North
 OLD_PARK, NEW_PARK = Dock("8", "Park", 40.82, -74.02), Dock("HB020", "Park", 40.83, -74.02)
 DEPOT = Dock("JC030", "East DEPOT", 40.84)
 
+SOURCES = (
+    "source_id string, station_name string, endpoint_events bigint, lat double, lng double, "
+    "first_seen timestamp_ntz, last_seen timestamp_ntz"
+)
+
 
 def daily(make, dock: Dock, month: str, days: int = 10, **other) -> list[dict]:
     starts = [f"{month}-{day:02d} 08:00:00" for day in range(1, days + 1)]
@@ -115,9 +121,39 @@ def test_the_limits_of_a_succession(spark):
     for number, (name, (gap, metres)) in enumerate(cases.items()):
         ids.append((name, None, 10, 40.0 + number, -74.0, vanished, vanished))
         ids.append((f"after {name}", None, 10, 40.0 + number + metres * METRE, -74.0, vanished + gap, vanished + gap))
-    columns = (
-        "source_id string, station_name string, endpoint_events bigint, lat double, lng double, "
-        "first_seen timestamp_ntz, last_seen timestamp_ntz"
-    )
-    candidates = identity.succession_candidates(frame(spark, columns, ids))
+    candidates = identity.succession_candidates(frame(spark, SOURCES, ids))
     assert keyed(candidates, "pred_id", "gap_days") == {"sixty days": 60, "149 m": 0}
+
+
+def seen(source_id: str, metres: float, first: datetime, last: datetime | None = None) -> tuple:
+    return source_id, None, 10, 40.0 + metres * METRE, -74.0, first, last or first
+
+
+def links_of(spark, ids) -> dict:
+    return keyed(identity.best_links(identity.best_matches(frame(spark, SOURCES, ids))), "pred_id", "succ_id")
+
+
+def test_a_loser_gets_no_second_choice(spark):
+    old = [seen(name, metres, datetime(2021, 1, 1)) for name, metres in dict(A=0, B=30, C=900, D=900).items()]
+    new = [seen(name, metres, datetime(2021, 2, 1)) for name, metres in dict(X=10, Y=60, Z=905).items()]
+    assert links_of(spark, old + new) == {"A": "X", "C": "Z"}
+
+
+def test_crowds_give_the_links_and_counts_of_all_pairs(spark, at_both_scales):
+    draw, start = random.Random(2), datetime(2021, 1, 1)
+    times = [start + timedelta(days=draw.choice([0, 60, 120, 121]), hours=draw.randrange(12)) for _ in range(150)]
+    ids = [seen(f"{draw.random():.6f}", 1000 * (n % 5) + draw.choice([0, 40]), time) for n, time in enumerate(times)]
+    pairs = sorted(row[2:] + row[:2] for row in identity.succession_candidates(frame(spark, SOURCES, ids)).collect())
+    best_succ = {pred: succ for *_, pred, succ in reversed(pairs)}
+    best_pred = {succ: pred for *_, pred, succ in reversed(pairs)}
+    assert links_of(spark, ids) == {pred: succ for pred, succ in best_succ.items() if best_pred[succ] == pred}
+    assert sum(column(identity.best_matches(frame(spark, SOURCES, ids)), "candidates")) == 2 * len(pairs)
+
+
+def test_thousands_of_ids_on_one_spot_cost_a_few_rows_each(spark):
+    opened, migration, closed = datetime(2019, 1, 1), datetime(2021, 2, 1), datetime(2024, 1, 1)
+    old = [seen(f"old {n:04d}", 0, opened, migration + timedelta(seconds=2 * n)) for n in range(2000)]
+    new = [seen(f"new {n:04d}", 0, migration + timedelta(seconds=2 * n + 1), closed) for n in range(2000)]
+    matches = identity.best_matches(frame(spark, SOURCES, old + new))
+    assert matches.count() == 4000
+    assert keyed(identity.best_links(matches), "pred_id", "succ_id") == {"old 0000": "new 0000"}
