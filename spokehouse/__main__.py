@@ -58,7 +58,7 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     names = args.only or reports.ANALYSES
     folder = reports.run_analyses(spark, args.warehouse, args.output, names)
     for name in names:
-        print(name, *folder.files(name))
+        print(name, folder.file(name))
         _show(folder.preview(name))
 
 
@@ -66,7 +66,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's CSV files."""
     folder = reports.export_dashboard(spark, args.warehouse, args.output)
     for name in reports.DASHBOARD_FILES:
-        print(name, *folder.files(name))
+        print(name, folder.file(name))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:

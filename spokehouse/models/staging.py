@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from spokehouse.errors import DataQualityError
 from spokehouse.functions.raw_values import empty_as_null, file_month, is_decimal, is_time
 from spokehouse.functions.times import minutes_between, month_digits
-from spokehouse.operators.joins import fits_broadcast, union_all
+from spokehouse.operators.joins import union_all
 from spokehouse.operators.ordered import first_per_key, with_position
+from spokehouse.operators.repeated_keys import with_repeat_flag
 from spokehouse.rules import CURRENT, LEGACY
 from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, TripLayout
+from spokehouse.sources.store import HELD
 
 # Kept beside each staged trip and fact, to trace it to its file and, in legacy files, its bike.
 LINEAGE_COLUMNS = ("source_file", "bikeid")
@@ -29,53 +32,77 @@ ELECTRIC_BIKE = "electric_bike"
 _EXAMPLES_IN_ERROR = 5
 
 
-class Triage(NamedTuple):
-    """Raw current-schema rows, parted by how much work they need.
+class Staged(NamedTuple):
+    """Typed trips in two parts, and an account of the rows that they came from.
 
     Attributes:
-        plain: Rows known to be well-formed and their ride's only copy, with empty text as null.
-        doubtful: All other rows, unchanged. Every malformed or repeated row is among them.
+        plain: The rides that the single pass over the raw rows has finished.
+        settled: The legacy trips, and the best copies of the rides that the pass held back.
+        quarantined: The :func:`malformed_rows` that were left out.
+        files: The :func:`source_files`.
     """
 
     plain: DataFrame
-    doubtful: DataFrame
+    settled: DataFrame
+    quarantined: DataFrame
+    files: DataFrame
+
+    @property
+    def trips(self) -> DataFrame:
+        return self.plain.unionByName(self.settled)
 
-    def kept_copies(self) -> DataFrame:
-        """The best well-formed copy of every ride; rows without an id count as one ride."""
-        remaining_text = [F.asc_nulls_last(name) for name in CURRENT_LAYOUT.columns[1:]]
-        copies = well_formed(self.doubtful, CURRENT_LAYOUT)
-        return self.plain.unionByName(first_per_key(copies, ["ride_id"], [*file_precedence(), *remaining_text]))
 
+Store = Callable[[DataFrame], DataFrame]
 
-def triage(current: DataFrame) -> Triage:
-    """Set the few rides that are malformed or published twice apart from all the rest.
 
-    Finding them shuffles only a hash per row. The rest is then typed straight from the scan,
-    without a shuffle or a second check. If they are too many to broadcast, every row is doubtful.
+def stage_trips(
+    legacy: DataFrame, current: DataFrame, store_legacy: Store = materialize, store_sifted: Store = materialize
+) -> Staged:
+    """Type every well-formed legacy row, and the best copy of every well-formed current ride.
+
+    Raw rows are decoded once, after a scan of the ride ids alone. Everything else is worked out from
+    what that pass stored, so a caller that stores it in its final place never copies the plain rides.
+
+    Args:
+        store_legacy, store_sifted: Write the raw legacy rows, and :func:`sift_rides`, and read them back.
     """
-    hashed = current.withColumn("_ride", F.xxhash64(empty_as_null("ride_id")))
-    # A malformed row weighs as much as two copies, so that one sum finds both kinds.
-    weighed = hashed.groupBy("_ride").agg(F.sum(1 + is_malformed(CURRENT_LAYOUT).cast("int")).alias("weight"))
-    suspects = materialize(weighed.where(F.col("weight") > 1).select("_ride"))
-    if not fits_broadcast(suspects):
-        return Triage(current.limit(0), current)
-    plain, doubtful = (
-        hashed.join(F.broadcast(suspects), "_ride", how).drop("_ride") for how in ("left_anti", "left_semi")
+
+    def number_legacy() -> tuple[DataFrame, DataFrame]:
+        rows = store_legacy(legacy.select(*LEGACY_LAYOUT.columns, "source_file"))
+        return rows, stage_legacy(rows)
+
+    steps = [number_legacy, lambda: store_sifted(sift_rides(current))]
+    (legacy_rows, legacy_trips), sifted = concurrently(legacy.sparkSession, steps)
+    held = held_rows(sifted)
+    remaining_text = [F.asc_nulls_last(name) for name in CURRENT_LAYOUT.columns[1:]]
+    best = first_per_key(well_formed(held, CURRENT_LAYOUT), ["ride_id"], [*file_precedence(), *remaining_text])
+    return Staged(
+        sifted.where(F.col(HELD).isNull()).drop(HELD, "_raw"),
+        legacy_trips.unionByName(type_current(best)),
+        quarantine(legacy_rows, held),
+        source_files(legacy_rows, sifted),
     )
-    return Triage(_empties_as_null(plain, CURRENT_LAYOUT), materialize(doubtful))
 
 
-class Staged(NamedTuple):
-    """Typed ``trips``, and the :func:`malformed_rows` that were left out of them."""
+def sift_rides(current: DataFrame) -> DataFrame:
+    """Every raw current-schema row in the staged shape, without a shuffle.
 
-    trips: DataFrame
-    quarantined: DataFrame
+    The few rows that are malformed, or whose ride may have been published twice, are held back.
+    Rows without an id count as one ride.
+    """
+    return type_or_hold(with_repeat_flag(current, [empty_as_null("ride_id")], "repeats"), F.col("repeats"))
+
+
+def type_or_hold(current: DataFrame, also_hold: Column, *extra: Column) -> DataFrame:
+    """:func:`type_current` of every row. Those that are malformed or ``also_hold`` are marked and keep their text."""
+    marked = current.withColumn(HELD, F.when(also_hold | is_malformed(CURRENT_LAYOUT), True))
+    kept = marked.withColumn("_raw", F.when(F.col(HELD), F.struct(*CURRENT_LAYOUT.columns)))
+    return type_current(_empties_as_null(kept, CURRENT_LAYOUT), *extra, F.col(HELD), F.col("_raw"))
 
 
-def stage_trips(legacy: DataFrame, current: DataFrame) -> Staged:
-    """Type every well-formed legacy row, and the best copy of every well-formed current ride."""
-    legacy_trips, rides = concurrently(legacy.sparkSession, [lambda: stage_legacy(legacy), lambda: triage(current)])
-    return Staged(legacy_trips.unionByName(type_current(rides.kept_copies())), quarantine(legacy, rides.doubtful))
+def held_rows(typed: DataFrame) -> DataFrame:
+    """The raw rows that :func:`type_or_hold` marked."""
+    return typed.where(HELD).select("_raw.*", "source_file")
 
 
 def source_files(legacy: DataFrame, current: DataFrame) -> DataFrame:
@@ -174,9 +201,10 @@ def _copy_precedence() -> Column:
 
 def ride_copies(current: DataFrame) -> DataFrame:
     """Per ride: the file and raw times of the copy that is kept, and how often it was published."""
-    plain, doubtful = triage(current)
+    flagged = well_formed(with_repeat_flag(current, [empty_as_null("ride_id")], "repeats"), CURRENT_LAYOUT)
+    plain, doubtful = flagged.where(~F.col("repeats")), flagged.where("repeats")
     once = F.lit(1).cast("long")
-    repeated = well_formed(doubtful, CURRENT_LAYOUT).groupBy("ride_id").agg(
+    repeated = doubtful.groupBy("ride_id").agg(
         F.min(_copy_precedence()).alias("kept"),
         F.count("*").alias("copies"),
         F.count_distinct("source_file").alias("files"),

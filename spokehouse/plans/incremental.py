@@ -1,7 +1,8 @@
 """Keep staged trips, daily weather and route sketches current as deliveries arrive, without rebuilding them.
 
 Each merge keeps the best row per key under a fixed ranking, so neither the order of deliveries
-nor a replay can change the outcome.
+nor a replay can change the outcome. Trips are too many to search for every delivery's ids: a
+delivery's best copies are appended, and worse copies drop out on reading and in compaction.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.sketches import monthly_route_sketches
-from spokehouse.errors import DataQualityError
 from spokehouse.functions.raw_values import file_month
 from spokehouse.models import staging
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import first_per_key
-from spokehouse.plans.warehouse import LOADED_FILES, QUARANTINED_TRIPS
+from spokehouse.operators.repeated_keys import without_worse_copies
+from spokehouse.plans.warehouse import LEGACY_ROWS, LOADED_FILES, QUARANTINED_TRIPS
 from spokehouse.rules import CURRENT, LEGACY
 from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.threads import concurrently
@@ -25,6 +26,9 @@ from spokehouse.sources.schemas import WEATHER_MEASURES
 from spokehouse.sources.store import TableStore
 from spokehouse.sources.weather_responses import check_responses, response_days
 
+TRIP_KEY = ("system", "trip_id")
+DELIVERED_TRIPS = "delivered_trips"
+
 DAILY_WEATHER = "daily_weather"
 MERGED_RESPONSES = "merged_responses"
 
@@ -32,53 +36,60 @@ ROUTE_SKETCHES = "route_sketches"
 
 
 def merge_delivery(legacy: DataFrame, current: DataFrame, location: str, strict: bool = False) -> DataFrame:
-    """Merge the raw rows of whole monthly files into the store, and return all its staged trips."""
+    """Merge the raw rows of whole monthly files into the store, and return its :func:`merged_trips`."""
     store = TableStore(legacy.sparkSession, location)
-    if stage_delivery(store, legacy, current, strict):
+    if (trips := stage_delivery(store, DELIVERED_TRIPS, legacy, current, strict)) is not None:
+        store.append(DELIVERED_TRIPS, trips, combine=_best_copies)
         store.commit()
-    return store.table("stg_trips")
+    return merged_trips(store)
+
+
+def merged_trips(store: TableStore) -> DataFrame:
+    """The staged trips of all deliveries so far, equal to those of a full build."""
+    return _best_copies(store.table(DELIVERED_TRIPS))
 
 
-def stage_delivery(store: TableStore, legacy: DataFrame, current: DataFrame, strict: bool = False) -> bool:
-    """Bring the staged trips to what a full build would give, uncommitted; false if no file is new.
+def _best_copies(trips: DataFrame) -> DataFrame:
+    return without_worse_copies(trips, TRIP_KEY, staging.file_precedence())
 
-    Files that are already loaded are skipped, and no earlier raw row is read: copies of a ride in
-    different files are ranked by what the staged table keeps.
+
+def stage_delivery(
+    store: TableStore, table: str, legacy: DataFrame, current: DataFrame, strict: bool = False
+) -> DataFrame | None:
+    """Record the files that are not loaded yet, uncommitted, and return the trips to merge into ``table``.
+
+    Returns None if no file is new. Copies of a ride in different files are ranked by what a staged
+    trip keeps, so no earlier ride is read. Only if a file adds to a legacy month is that month taken
+    out of ``table``, and returned with its new numbering.
     """
-    files = materialize(staging.source_files(legacy, current))
+    reopened = None
     if LOADED_FILES in store:
         loaded = store.table(LOADED_FILES)
-        files = files.join(loaded, ["system", "source_file"], "left_anti")
-        if not _has_new_files(files, loaded):
-            return False
+        new = materialize(staging.source_files(legacy, current).join(loaded, ["system", "source_file"], "left_anti"))
+        if new.isEmpty():
+            return None
+        month = F.when(F.col("system") == LEGACY, file_month("source_file")).alias("month")
+        reopened = loaded.select("system", "source_file", month).join(new.select(month), "month", "left_semi")
         legacy, current = (
             lookup(rows, loaded.where(F.col("system") == system), ["source_file"], "left_anti")
             for system, rows in {LEGACY: legacy, CURRENT: current}.items()
         )
 
-    staged = staging.stage_trips(legacy, current)
+    def store_legacy(rows: DataFrame) -> DataFrame:
+        store.append(LEGACY_ROWS, rows)
+        if reopened is None or reopened.isEmpty():
+            return store.last_write(LEGACY_ROWS)
+        for name in (table, QUARANTINED_TRIPS, LOADED_FILES):
+            store.retract(name, reopened.drop("month"))
+        earlier = lookup(store.table(LEGACY_ROWS), reopened, ["source_file"], "left_semi")
+        return store.last_write(LEGACY_ROWS).unionByName(earlier)
+
+    staged = staging.stage_trips(legacy, current, store_legacy)
     if strict:
         staging.require_well_formed(staged.quarantined)
-    trip = ["system", "trip_id"]
-    keep_best = partial(first_per_key, key=trip, order=staging.file_precedence())
-    writes = [
-        partial(store.merge, "stg_trips", staged.trips, trip, keep_best, cheap_to_repeat=True),
-        partial(store.append, QUARANTINED_TRIPS, staged.quarantined),
-        partial(store.append, LOADED_FILES, files),
-    ]
-    concurrently(store.spark, writes)
-    return True
-
-
-def _has_new_files(new: DataFrame, loaded: DataFrame) -> bool:
-    """Legacy trips are numbered by their rank in the month, so a month cannot be added to later."""
-    month = F.when(F.col("system") == LEGACY, file_month("source_file")).alias("month")
-    earlier = loaded.select(month, F.col("source_file").alias("earlier_file"))
-    compared = new.select(month).join(earlier, "month", "left")
-    files, earlier_file = compared.agg(F.count("*"), F.min("earlier_file")).first()
-    if earlier_file is not None:
-        raise DataQualityError(f"the delivery adds to the legacy month of {earlier_file}; rebuild instead")
-    return files > 0
+    accounts = {QUARANTINED_TRIPS: staged.quarantined, LOADED_FILES: staged.files}
+    concurrently(store.spark, [partial(store.append, name, rows) for name, rows in accounts.items()])
+    return staged.trips
 
 
 def upsert_weather(responses: DataFrame, location: str) -> DataFrame:

@@ -7,12 +7,16 @@ in one commit with a map from old keys to new ones and the list of trips that ch
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.models.facts import ENDS
-from spokehouse.operators.joins import join_null_safe, lookup
-from spokehouse.plans.incremental import stage_delivery
+from spokehouse.models.facts import ENDS, with_live_versions
+from spokehouse.models.staging import file_precedence
+from spokehouse.operators.joins import lookup
+from spokehouse.operators.ordered import first_per_key
+from spokehouse.plans.incremental import TRIP_KEY, stage_delivery
 from spokehouse.plans.warehouse import (
     RAGGED_RECORDS,
     RESTATED_TRIPS,
@@ -21,6 +25,7 @@ from spokehouse.plans.warehouse import (
     Warehouse,
     WarehouseBuild,
 )
+from spokehouse.runtime.scratch import materialize
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.raw_files import FILE_LABELS
 
@@ -39,12 +44,14 @@ def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Ware
     new = WarehouseBuild(raw, location, old.rules, strict)
     if strict:
         raw.require_sound_records()
-    if stage_delivery(new.store, raw.legacy, raw.current, strict):
+    if (delivered := stage_delivery(new.store, "stg_trips", raw.legacy, raw.current, strict)) is not None:
+        keep_best = partial(first_per_key, key=TRIP_KEY, order=file_precedence())
+        new.store.merge("stg_trips", delivered, TRIP_KEY, keep_best, cheap_to_repeat=True)
         new.adopt("stg_trips")
-        _record_changes(old, new)
+        _record_changes(old, new, delivered)
     elif STATION_KEY_MAP not in old.store:
-        new.adopt("dim_station", "fct_trips")
-        _record_changes(old, new)
+        new.adopt("stg_trips", "dim_station", "fct_trips")
+        _record_changes(old, new, old.stg_trips.limit(0))
     if raw.ragged is not None:
         new.store.merge(RAGGED_RECORDS, raw.ragged, FILE_LABELS)
     if raw.weather is not None:
@@ -52,15 +59,18 @@ def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Ware
     return new.publish()
 
 
-def _record_changes(old: Warehouse, new: WarehouseBuild) -> None:
-    old_versions, new_versions = with_root_ids(old.dim_station), with_root_ids(new.dim_station)
+def _record_changes(old: Warehouse, new: WarehouseBuild, delivered: DataFrame) -> None:
+    versions = [partial(materialize, with_root_ids(build.dim_station)) for build in (old, new)]
+    old_versions, new_versions = concurrently(old.spark, versions)
 
     def restate() -> None:
-        if "fct_trips" in old.store:
-            new.store.replace(RESTATED_TRIPS, restated_trips(old.fct_trips, old_versions, new.fct_trips, new_versions))
+        restated = restated_trips(old.stg_trips, old_versions, new.stg_trips, new_versions, delivered)
+        new.store.replace(RESTATED_TRIPS, restated)
 
-    key_map = station_key_map(old_versions, new_versions)
-    concurrently(old.spark, [restate, lambda: new.store.replace(STATION_KEY_MAP, key_map)])
+    steps = [lambda: new.store.replace(STATION_KEY_MAP, station_key_map(old_versions, new_versions))]
+    if "fct_trips" in old.store:
+        steps += [lambda: new.fct_trips, restate]
+    concurrently(old.spark, steps)
 
 
 def with_root_ids(stations: DataFrame) -> DataFrame:
@@ -96,20 +106,37 @@ def station_key_map(old_versions: DataFrame, new_versions: DataFrame) -> DataFra
 
 
 def restated_trips(
-    old_facts: DataFrame, old_versions: DataFrame, new_facts: DataFrame, new_versions: DataFrame
+    old_trips: DataFrame, old_versions: DataFrame, new_trips: DataFrame, new_versions: DataFrame, delivered: DataFrame
 ) -> DataFrame:
-    """The trips of both builds for which either end belongs to another station, or to none."""
-    old = _with_roots(old_facts, old_versions, "old").drop("started_at")
-    both = join_null_safe(_with_roots(new_facts, new_versions, "new"), old, ["system", "trip_id"])
+    """The staged trips of both builds for which either end belongs to another station, or to none.
+
+    That can happen only if one of a trip's ids has another root or validity now, or if the trip was
+    ``delivered`` again. The first kind is resolved against both dimensions as it stands, and only
+    the second is looked up in the new build, so the two builds' trips are never joined whole.
+    """
+    ids = [f"{end}_station_source_id" for end in ENDS]
+    trip = F.struct(*TRIP_KEY).alias("trip")
+    old, new = (each.select(trip, F.struct("started_at", *ids).alias("old")) for each in (old_trips, new_trips))
+
+    changed = _ids_that_resolve_differently(old_versions, new_versions)
+    marked = lookup(old, delivered.select(trip, F.lit(True).alias("came_again")), ["trip"])
+    for end, source_id in zip(ENDS, ids):
+        flags = changed.select(F.col("source_id").alias(source_id), F.lit(True).alias(f"{end}_changed"))
+        marked = lookup(marked.withColumn(source_id, F.col("old")[source_id]), flags, [source_id], keys=old_trips)
+    marked = marked.where("came_again OR start_changed OR end_changed")
+    suspects = materialize(marked.select("trip", "old", "came_again"))
+
+    same = suspects.where("came_again IS NULL").withColumn("new", F.col("old"))
+    again = lookup(new.toDF("trip", "new"), suspects.where("came_again"), ["trip"], "inner")
+    both = materialize(same.unionByName(again))
+    for build, versions in {"old": old_versions, "new": new_versions}.items():
+        resolved = with_live_versions(both.select("*", f"{build}.*"), versions, "root_id").drop("started_at", *ids)
+        both = resolved.withColumnsRenamed({f"{end}_version_root_id": f"{build}_{end}_root" for end in ENDS})
     same_start, same_end = (F.col(f"old_{end}_root").eqNullSafe(F.col(f"new_{end}_root")) for end in ENDS)
     roots = [f"{build}_{end}_root" for end in ENDS for build in ("old", "new")]
-    return both.where(~(same_start & same_end)).select("system", "trip_id", "started_at", *roots)
+    return both.where(~(same_start & same_end)).select("trip.*", "new.started_at", *roots)
 
 
-def _with_roots(facts: DataFrame, versions: DataFrame, build: str) -> DataFrame:
-    trips = facts.select("system", "trip_id", "started_at", "start_station_sk", "end_station_sk")
-    for end in ENDS:
-        key = f"{end}_station_sk"
-        roots = versions.select(F.col("station_sk").alias(key), F.col("root_id").alias(f"{build}_{end}_root"))
-        trips = lookup(trips, roots, [key], keys=facts).drop(key)
-    return trips
+def _ids_that_resolve_differently(old_versions: DataFrame, new_versions: DataFrame) -> DataFrame:
+    readings = old_versions.unionByName(new_versions).groupBy("source_id", "root_id", "valid_from", "valid_to").count()
+    return materialize(readings.where(F.col("count") == 1).select("source_id").distinct())

@@ -14,8 +14,7 @@ from spokehouse.analytics import audits, dashboard, flows, growth, outages, ride
 from spokehouse.functions.numbers import total
 from spokehouse.operators.joins import union_all
 from spokehouse.plans.warehouse import Warehouse
-from spokehouse.runtime.threads import concurrently
-from spokehouse.sources.store import TableStore
+from spokehouse.sources.exports import Export
 
 PREVIEW_ROWS = 15
 
@@ -104,27 +103,8 @@ DASHBOARD_FILES = (
 )
 
 
-class ReportFolder:
-    """The reports last published to a folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._store = TableStore(spark, folder)
-
-    @property
-    def names(self) -> list[str]:
-        return [name for name in REPORTS if name in self._store]
-
-    def files(self, name: str) -> list[str]:
-        """The report's CSV files in order, each with a header. Only a large report has several."""
-        return self._store.files(name)
-
-    def read(self, name: str) -> DataFrame:
-        """The report's rows under their declared types, in the order in which they were written."""
-        rows = self._store.table(name)
-        if len(self.files(name)) == 1:
-            return rows
-        placed = rows.withColumns({"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()})
-        return placed.orderBy("_file", "_line").drop("_file", "_line")
+class ReportFolder(Export):
+    """The reports last published to a folder, each as ``<number>/<name>.csv``."""
 
     def preview(self, name: str) -> DataFrame:
         return self.read(name).limit(PREVIEW_ROWS)
@@ -134,7 +114,7 @@ class ReportFolder:
         return union_all(self._measure(name) for name in self.names)
 
     def _measure(self, name: str) -> DataFrame:
-        rows, trips = self._store.table(name), REPORTS[name].trips_column
+        rows, trips = self.read(name), REPORTS[name].trips_column
         return rows.agg(
             F.lit(name).alias("report"),
             F.lit(",".join(rows.columns)).alias("header"),
@@ -149,16 +129,14 @@ def publish_reports(warehouse: Warehouse, folder: str, names: Sequence[str]) ->
     """Write the named reports side by side, then replace their earlier versions in one step."""
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"unknown reports {unknown}; choose from {list(REPORTS)}")
-    store = TableStore(warehouse.spark, folder)
 
-    def write(name: str) -> None:
-        report = REPORTS[name]
+    def compute(report: Report) -> DataFrame:
         schema = StructType.fromDDL(report.columns.format(last_year=warehouse.rules.last_year))
-        store.replace(name, report.compute(warehouse).to(schema), file_format="csv")
+        return report.compute(warehouse).to(schema)
 
-    concurrently(warehouse.spark, [partial(write, name) for name in names])
-    store.commit()
-    return ReportFolder(warehouse.spark, folder)
+    published = ReportFolder(warehouse.spark, folder)
+    published.publish({name: partial(compute, REPORTS[name]) for name in names})
+    return published
 
 
 def run_analyses(spark: SparkSession, location: str, folder: str, names: Sequence[str] = ANALYSES) -> ReportFolder:

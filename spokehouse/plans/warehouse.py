@@ -33,6 +33,9 @@ TABLES = {
 # The monthly files that the staged trips come from, with their numbers of raw rows.
 LOADED_FILES = "loaded_files"
 
+# Legacy rows as text. Their ids are ranks by that text, so a month is numbered again if a file adds to it.
+LEGACY_ROWS = "legacy_rows"
+
 # Where a lenient build keeps what it could not load.
 QUARANTINED_TRIPS = "quarantined_trips"
 QUARANTINED_WEATHER = "quarantined_weather"
@@ -197,17 +200,18 @@ class WarehouseBuild(Warehouse):
 
     def _stage_trips(self) -> None:
         raw = self._raw
-        staged = staging.stage_trips(raw.legacy, raw.current)
         if self._strict:
             raw.require_sound_records()
-            staging.require_well_formed(staged.quarantined)
-        tables = {
-            "stg_trips": staged.trips,
-            QUARANTINED_TRIPS: staged.quarantined,
-            LOADED_FILES: staging.source_files(raw.legacy, raw.current),
-            **({} if raw.ragged is None else {RAGGED_RECORDS: raw.ragged}),
-        }
-        concurrently(self.spark, [partial(self.store.replace, name, rows) for name, rows in tables.items()])
+            staging.require_well_formed(staging.quarantine(raw.legacy, raw.current))
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            self.store.replace(name, rows)
+            return self.store.last_write(name)
+
+        staged = staging.stage_trips(raw.legacy, raw.current, partial(store, LEGACY_ROWS), partial(store, "stg_trips"))
+        accounts = {QUARANTINED_TRIPS: staged.quarantined, LOADED_FILES: staged.files, RAGGED_RECORDS: raw.ragged}
+        writes = [partial(self.store.replace, name, rows) for name, rows in accounts.items() if rows is not None]
+        concurrently(self.spark, [partial(self.store.append, "stg_trips", staged.settled), *writes])
 
     def _stage_weather(self) -> None:
         if self._raw.weather is None:

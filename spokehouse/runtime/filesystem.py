@@ -1,6 +1,6 @@
 """Small metadata files and folder listings on any filesystem that Spark is set up to reach.
 
-Table data never passes through here, only manifests and file names.
+Table data never passes through here, only manifests, file names and finished reports.
 """
 
 from __future__ import annotations
@@ -63,26 +63,33 @@ class Location:
         finally:
             stream.close()
 
+    def copy_to(self, target: Location) -> None:
+        """Copy this file; fails if the target exists."""
+        settings = self._spark._jsc.hadoopConfiguration()
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._fs, self._path, target._fs, target._path, False, False, settings)
+
     def rename_if_free(self, target: Location) -> bool:
-        """Give this file the name ``target`` unless that name is taken."""
+        """Give this file or folder the name ``target`` unless that name is taken."""
         return not target.exists() and self._fs.rename(self._path, target._path)
 
     def new_folder_until_exit(self, label: str) -> Location:
         """Create a uniquely named folder inside this one, to be removed when the application ends."""
-        folder = self._new_folder(label)
+        folder = self.new_folder(label)
         self._fs.deleteOnExit(folder._path)
         return folder
 
     @contextmanager
     def temporary_folder(self, label: str) -> Iterator[Location]:
         """Create a uniquely named folder inside this one, and remove it after the block."""
-        folder = self._new_folder(label)
+        folder = self.new_folder(label)
         try:
             yield folder
         finally:
             self._fs.delete(folder._path, True)
 
-    def _new_folder(self, label: str) -> Location:
+    def new_folder(self, label: str) -> Location:
+        """Create a uniquely named folder inside this one."""
         folder = self / f"{label}-{uuid4().hex}"
         self._fs.mkdirs(folder._path)
         return folder

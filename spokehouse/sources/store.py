@@ -1,7 +1,7 @@
 """A folder of Parquet or CSV tables that change together or not at all.
 
-Spark writes every change to a new folder, and a numbered manifest then names the files that make
-up each table::
+Spark writes every change to a new folder, and a numbered manifest then names the folders that make
+up each table, and the files in them that a merge has replaced::
 
     <location>/_commits/00000003.json
     <location>/<table>/write=<id>/part-....parquet
@@ -10,18 +10,21 @@ Readers follow the newest manifest, so they never see half a table or tables of
 job that stops before its commit has changed nothing and can simply run again. Nothing is ever
 deleted, so a reader keeps its version for as long as it runs; :meth:`TableStore.superseded` lists
 what a retention job may expire. One job writes to a store at a time.
+
+A writer can store rows that need more work in the same pass as the finished ones, by marking them in
+the column ``_held``. Readers see neither those rows nor any column that starts with an underscore.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,18 +46,31 @@ CSV_OPTIONS = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 # An empty field always reads as null. Naming another spelling of null keeps a quoted "" from doing so.
-_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "mode": "FAILFAST", "nullValue": "\0"}}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "nullValue": "\0"}
+_READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS}
 _WRITE_PREFIX = "write=w"
 
+HELD = "_held"
+
+# So many folders of one generation are rewritten as one of the next. After n writes a table has at most
+# 8 log8(n) folders, and no row has been rewritten more than log8(n) times.
+FOLDERS_PER_COMPACTION = 8
+
+# A table with more replaced files than this is rewritten whole, so that no longer list is ever held.
+MAX_REPLACED_FILES = 10_000
+
+Combine = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Entry:
-    """What a manifest records about a table. Paths are files or folders below the table's folder."""
+    """What a manifest records about a table. Its folders, oldest first, each have a generation."""
 
     file_format: str
     schema: dict
     partition_by: list[str]
-    paths: list[str]
+    folders: dict[str, int] = field(default_factory=dict)
+    replaced_files: list[str] = field(default_factory=list)
 
 
 class TableStore:
@@ -82,14 +98,16 @@ class TableStore:
     def table(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name!r} at {self.location}; it has {self.names}")
-        paths = tuple(self._entries[name].paths)
-        if paths not in self._opened:
-            self._opened[paths] = self._read(name, paths)
-        return self._opened[paths]
+        folders = tuple(self._entries[name].folders)
+        if folders not in self._opened:
+            self._opened[folders] = _visible(self._read(name, folders))
+        return self._opened[folders]
 
     def files(self, name: str) -> list[str]:
-        """The table's data files. For a table written in order, they are in that order."""
-        return sorted(unquote(url) for url in self.table(name).inputFiles())
+        """The table's data files."""
+        replaced = set(map(unquote, self._entries[name].replaced_files))
+        listed = map(unquote, self.table(name).inputFiles())
+        return sorted(path for path in listed if path.rpartition(_WRITE_PREFIX)[2] not in replaced)
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -100,32 +118,40 @@ class TableStore:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> None:
         """Make ``rows`` the whole table."""
-        self._write(name, _Entry(file_format, rows.schema.jsonValue(), list(partition_by), []), rows, keep=[])
+        self._write(name, _Entry(file_format, rows.schema.jsonValue(), list(partition_by)), rows)
+
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), combine: Combine | None = None
+    ) -> None:
+        """Add ``rows`` to the table, creating it if need be. No stored row is read, except to compact.
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
-        if name in self:
-            self._write(name, self._entries[name], rows, keep=self._entries[name].paths)
-        else:
+        Args:
+            combine: Shrinks or arranges the rows of several writes when they are compacted into one.
+        """
+        if name not in self:
             self.replace(name, rows, partition_by)
+            return
+        self._compact(name, combine)
+        self._write(name, self._entries[name], rows)
 
     def last_write(self, name: str) -> DataFrame:
-        """The rows that the table's latest write stored."""
-        return self._read(name, self._entries[name].paths[-1:])
+        """All that the table's latest write stored, held rows included."""
+        return self._read(name, list(self._entries[name].folders)[-1:])
 
     def merge(
         self,
         name: str,
         changes: DataFrame,
         key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Combine | None = None,
         *,
         cheap_to_repeat: bool = False,
     ) -> None:
         """Upsert ``changes``; null keys match each other.
 
         Of a large table only the key columns are scanned whole, and only the files in which a row
-        really changes are rewritten.
+        really changes are rewritten. A table that grows with the trips and changes often should be
+        appended to instead, and combined when it is read.
 
         Args:
             combine: Reduces stacked stored and new rows to one per key, leaving a key's only row as
@@ -138,18 +164,18 @@ class TableStore:
         stored = self.table(name)
         is_small = planned_bytes(stored) <= small_table_bytes(self.spark)
         if is_small and combine is not None:
-            self._write(name, self._entries[name], combine(stored.unionByName(changes)), keep=[])
+            self._write_whole(name, combine(stored.unionByName(changes)))
             return
 
         changes = changes if cheap_to_repeat else materialize(changes, self.spark)
         if is_small:
             kept = join_null_safe(stored, changes, key, "left_anti")
-            self._write(name, self._entries[name], kept.unionByName(changes), keep=[])
+            self._write_whole(name, kept.unionByName(changes))
             return
 
         outdated = self._locate(name, changes.select(*key))
         if combine is not None:
-            old = materialize(join_null_safe(self._read(name, _files_of(outdated)), outdated, key, "left_semi"))
+            old = materialize(join_null_safe(self._files_holding(name, outdated)[0], outdated, key, "left_semi"))
             merged = combine(old.unionByName(join_null_safe(changes, outdated, key, "left_semi")))
             updated = materialize(merged.subtract(old))
             changes = join_null_safe(changes, outdated, key, "left_anti").unionByName(updated)
@@ -183,49 +209,77 @@ class TableStore:
         """Folders of earlier or unfinished writes, of which this version uses no file."""
         folders = []
         for name in self._root.names():
-            in_use = {path.split("/")[0] for path in self._entries[name].paths} if name in self else set()
+            in_use = self._entries[name].folders if name in self else {}
             written = [child for child in (self._root / name).names() if child.startswith(_WRITE_PREFIX)]
             folders += [f"{self.location}/{name}/{child}" for child in written if child not in in_use]
         return folders
 
-    def _write(self, name: str, entry: _Entry, rows: DataFrame, keep: list[str]) -> None:
+    def _write(self, name: str, entry: _Entry, rows: DataFrame, generation: int = 0) -> None:
+        """Make the table what ``entry`` lists plus ``rows``."""
         folder = _WRITE_PREFIX + uuid4().hex
-        rows.select(*StructType.fromJson(entry.schema).names).write.save(
+        declared = StructType.fromJson(entry.schema).names
+        rows.select(*[column for column in declared if column in rows.columns or not _is_private(column)]).write.save(
             f"{self.location}/{name}/{folder}",
             format=entry.file_format,
             partitionBy=entry.partition_by or None,
             **_WRITE_OPTIONS[entry.file_format],
             **NO_SUCCESS_MARKER,
         )
-        self._entries[name] = _Entry(entry.file_format, entry.schema, entry.partition_by, [*keep, folder])
-
-    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
+        replaced = [path for path in entry.replaced_files if _WRITE_PREFIX + path.split("/")[0] in entry.folders]
+        self._entries[name] = replace(entry, folders={**entry.folders, folder: generation}, replaced_files=replaced)
+
+    def _write_whole(self, name: str, rows: DataFrame) -> None:
+        self._write(name, replace(self._entries[name], folders={}), rows)
+
+    def _compact(self, name: str, combine: Combine | None = None) -> None:
+        while True:
+            folders = list(self._entries[name].folders.items())
+            older, newest = dict(folders[:-FOLDERS_PER_COMPACTION]), dict(folders[-FOLDERS_PER_COMPACTION:])
+            if len(newest) < FOLDERS_PER_COMPACTION or len(set(newest.values())) > 1:
+                return
+            rows, rest = _visible(self._read(name, list(newest))), replace(self._entries[name], folders=older)
+            self._write(name, rest, combine(rows) if combine else rows, max(newest.values()) + 1)
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         entry = self._entries[name]
         schema = StructType.fromJson(entry.schema)
-        folder = f"{self.location}/{name}"
-        reader = self.spark.read.options(basePath=folder, **_READ_OPTIONS[entry.file_format])
-        stored = reader.load([f"{folder}/{path}" for path in paths], entry.file_format, schema)
+        base = f"{self.location}/{name}"
+        reader = self.spark.read.options(basePath=base, **_READ_OPTIONS[entry.file_format])
+        stored = reader.load([f"{base}/{folder}" for folder in folders], entry.file_format, schema)
+        if entry.replaced_files:
+            stored = stored.where(~_file().isin(entry.replaced_files))
         return stored.select(*schema.names)
 
     def _locate(self, name: str, keys: DataFrame) -> DataFrame:
         """Those of ``keys`` that are stored, each with the ``_file`` or files that hold it."""
-        located = self.table(name).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        self._compact(name)
+        located = self.table(name).select(*keys.columns, _file().alias("_file"))
         return materialize(join_null_safe(located, keys, keys.columns, "left_semi").distinct())
 
+    def _files_holding(self, name: str, located: DataFrame) -> tuple[DataFrame, _Entry]:
+        """The rows of the files to rewrite for the located keys, and the table without those files."""
+        entry, room = self._entries[name], MAX_REPLACED_FILES - len(self._entries[name].replaced_files)
+        files = [row[0] for row in located.select("_file").distinct().take(room + 1)]
+        if len(files) > room:
+            return self.table(name), replace(entry, folders={})
+        return self.table(name).where(_file().isin(files)), replace(entry, replaced_files=entry.replaced_files + files)
+
     def _rewrite(self, name: str, outdated: DataFrame, added: DataFrame) -> None:
         """Write the files of the located keys again without those keys, together with ``added``."""
-        entry, affected = self._entries[name], _files_of(outdated)
-        broken_up = {path.split("/")[0] for path in affected}
-        intact = [path for path in entry.paths if path.split("/")[0] not in broken_up]
-        others = set(map(_below_table, self.table(name).inputFiles())).difference(affected)
-        leftovers = sorted(path for path in others if path.split("/")[0] in broken_up)
-        kept = join_null_safe(self._read(name, affected), outdated, outdated.drop("_file").columns, "left_anti")
-        self._write(name, entry, kept.unionByName(added), keep=intact + leftovers)
+        affected, rest = self._files_holding(name, outdated)
+        kept = join_null_safe(affected, outdated, outdated.drop("_file").columns, "left_anti")
+        self._write(name, rest, kept.unionByName(added))
+
+
+def _file() -> Column:
+    """A row's file, from the id of its write on. Spark skips the files that a filter on it rules out."""
+    return F.substring_index("_metadata.file_path", _WRITE_PREFIX, -1)
 
 
-def _files_of(located: DataFrame) -> list[str]:
-    return sorted(_below_table(row[0]) for row in located.select("_file").distinct().collect())
+def _is_private(column: str) -> bool:
+    return column.startswith("_")
 
 
-def _below_table(file_url: str) -> str:
-    return unquote(file_url[file_url.rindex(f"/{_WRITE_PREFIX}") + 1 :])
+def _visible(stored: DataFrame) -> DataFrame:
+    finished = stored.where(F.col(HELD).isNull()) if HELD in stored.columns else stored
+    return finished.drop(*filter(_is_private, stored.columns))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.functions.numbers import percent
 from spokehouse.functions.times import date_of
 from spokehouse.models import facts, staging
-from spokehouse.operators.ordered import first_per_key
+from spokehouse.operators.repeated_keys import without_worse_copies
 from spokehouse.plans.warehouse import QUARANTINED_TRIPS
 from spokehouse.rules import DEFAULT_RULES, Rules
-from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.schemas import CURRENT_LAYOUT
 from spokehouse.sources.store import TableStore
 from spokehouse.streaming.feeds import maintain
 
-RIDES = "rides"
+RIDE_COPIES = "ride_copies"
 KEYED_RIDES = "keyed_rides"
 FEED_HEALTH = "feed_health"
 
@@ -42,25 +39,32 @@ def typed_rides(raw: DataFrame) -> DataFrame:
 def stage_rides(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the best copy of each ride, however late it comes, and quarantine malformed rows.
 
+    A batch is typed and appended in one pass, so it costs the same however many rides are stored.
+    Worse copies drop out as batches are compacted, and in :func:`staged_rides`.
+
     One file's rows may come in several batches, and copies from the same file rank by their raw
     text. So each ride is stored with the ``raw_text`` of the columns that typing has changed.
     """
-    retyped = [name for name in CURRENT_LAYOUT.columns if name not in _KEPT_AS_TEXT]
-    as_published = [F.asc_nulls_last(_KEPT_AS_TEXT.get(name, f"raw_text.{name}")) for name in CURRENT_LAYOUT.columns]
-    keep_best = partial(first_per_key, key=["trip_id"], order=[*staging.file_precedence(), *as_published])
+    retyped = F.struct(*[name for name in CURRENT_LAYOUT.columns if name not in _KEPT_AS_TEXT]).alias("raw_text")
 
     def apply(store: TableStore, rows: DataFrame) -> None:
-        batch = staging.triage(rows)
-        rides = staging.type_current(batch.kept_copies(), F.struct(*retyped).alias("raw_text"))
-        writes = [
-            partial(store.merge, RIDES, rides, ["trip_id"], keep_best, cheap_to_repeat=True),
-            partial(store.append, QUARANTINED_TRIPS, staging.malformed_rows(batch.doubtful, CURRENT_LAYOUT)),
-        ]
-        concurrently(store.spark, writes)
+        store.append(RIDE_COPIES, staging.type_or_hold(rows, F.lit(False), retyped), combine=_best_copies)
+        malformed = staging.held_rows(store.last_write(RIDE_COPIES))
+        store.append(QUARANTINED_TRIPS, staging.malformed_rows(malformed, CURRENT_LAYOUT))
 
     return maintain(raw, location, apply, every)
 
 
+def staged_rides(store: TableStore) -> DataFrame:
+    """The best copy of every ride that :func:`stage_rides` has seen."""
+    return _best_copies(store.table(RIDE_COPIES))
+
+
+def _best_copies(rides: DataFrame) -> DataFrame:
+    as_published = [F.asc_nulls_last(_KEPT_AS_TEXT.get(name, f"raw_text.{name}")) for name in CURRENT_LAYOUT.columns]
+    return without_worse_copies(rides, ["trip_id"], [*staging.file_precedence(), *as_published])
+
+
 def key_rides(
     raw: DataFrame, stations: DataFrame, location: str, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:

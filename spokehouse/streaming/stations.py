@@ -6,6 +6,9 @@ gather in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +23,7 @@ from spokehouse.sources.store import TableStore
 from spokehouse.streaming.feeds import maintain
 from spokehouse.streaming.rides import typed_rides
 
-HOURLY_FLOW = "hourly_flow"
+FLOW_CHANGES = "flow_changes"
 COUNTED_EVENTS = "counted_events"
 STATION_WATCH = "station_watch"
 SERVICE_SPELLS = "service_spells"
@@ -29,30 +32,46 @@ SERVICE_SPELLS = "service_spells"
 def track_hourly_flow(raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep departures, arrivals and net flow per id and clock hour, counting a republished ride once.
 
-    The events already counted are stored by year, and a batch consults only the years it touches.
+    A batch appends what it adds to each hour and rewrites nothing; :func:`hourly_flow` gives the sums.
+    The events already counted are stored by year and sorted by day, so a batch reads only the parts
+    that hold its own days.
     """
-    hour = ["source_id", "hour_start"]
     events = _timed_sightings(raw).select("source_id", hour_start("seen_at").alias("hour_start"), "is_start", "trip_id")
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*hour).agg(*[F.sum(name).alias(name) for name in ("departures", "arrivals", "net_flow")])
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.orderBy("year", "day", "trip_id")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        fresh = batch.withColumn("year", year_of("hour_start")).distinct()
+        fresh = batch.withColumns({"day": date_of("hour_start"), "year": year_of("hour_start")})
+        fresh = materialize(fresh.distinct(), store.spark)
         if COUNTED_EVENTS in store:
-            fresh = materialize(fresh, store.spark)
-            years = fresh.agg(F.collect_set("year")).first()[0]
-            counted = store.table(COUNTED_EVENTS).where(F.col("year").isin(years))
+            years, days = fresh.agg(F.collect_set("year"), F.collect_set("day")).first()
+            counted = store.table(COUNTED_EVENTS).where(F.col("year").isin(years) & _is_one_of("day", days))
             fresh = join_null_safe(fresh, counted, fresh.columns, "left_anti")
         departs = F.col("is_start").cast("long")
         changes = {"departures": departs, "arrivals": 1 - departs, "net_flow": 1 - 2 * departs}
-        store.append(COUNTED_EVENTS, fresh, partition_by=["year"])
-        added = store.last_write(COUNTED_EVENTS).withColumns(changes)
-        store.merge(HOURLY_FLOW, add_up(added), hour, add_up)
+        store.append(COUNTED_EVENTS, by_day(fresh), ["year"], by_day)
+        store.append(FLOW_CHANGES, _add_up(store.last_write(COUNTED_EVENTS).withColumns(changes)), combine=_add_up)
 
     return maintain(events, location, apply, every)
 
 
+def hourly_flow(store: TableStore) -> DataFrame:
+    """The departures, arrivals and net flow per id and hour that :func:`track_hourly_flow` has counted."""
+    return _add_up(store.table(FLOW_CHANGES))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("departures", "arrivals", "net_flow")]
+    return counts.groupBy("source_id", "hour_start").agg(*sums)
+
+
+def _is_one_of(column: str, days: Sequence[date]) -> Column:
+    """Written as text, since ``isin`` would call the JVM several times for each of a replay's many days."""
+    listed = ", ".join(f"DATE'{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed or 'NULL'})")
+
+
 def watch_stations(
     raw: DataFrame, location: str, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:

@@ -1,8 +1,10 @@
 """The batch jobs end to end: building from CSV, reporting, merging deliveries and refreshing."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from spokehouse.queries.shared import warehouse_of
 from spokehouse.rules import Rules
 from spokehouse.sources.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT
 from spokehouse.sources.store import TableStore
-from tests.builders import Dock, column, csv_body, keyed, legacy_trip, raw_table, ride, write_files
+from tests.builders import MILL, Dock, column, csv_body, keyed, legacy_trip, raw_table, ride, write_files
 from tests.expected import Expected, assert_same_rows
 
 NAME = ' Café "Nord", Pier 🚲'
@@ -65,8 +67,7 @@ def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, capsys):
 
 
 def csv_rows(folder: reports.ReportFolder, name: str) -> list[list[str]]:
-    (file,) = folder.files(name)
-    with Path(file.removeprefix("file:")).open(newline="", encoding="utf-8") as text:
+    with Path(folder.file(name).removeprefix("file:")).open(newline="", encoding="utf-8") as text:
         return list(csv.reader(text))
 
 
@@ -107,7 +108,9 @@ def test_reports_are_written_in_order_and_replaced_by_a_rerun(spark, data_dir, t
     request.getfixturevalue("as_if_huge")
     again = reports.publish_reports(warehouse, folder, ["station_outages"])
     outages = again.read("station_outages").collect()
-    assert len(again.files("station_outages")) > 1
+    newest = max(tmp_path.iterdir())
+    assert sorted(file.stem for file in newest.glob("*.csv")) == ["commuter_flows", "station_outages", "weather_effect"]
+    assert pd.read_csv(newest / "station_outages.csv").days_dark.tolist() == [row.days_dark for row in outages]
     assert outages == first.read("station_outages").collect() == sorted(outages, key=lambda row: -row.days_dark)
     assert again.preview("station_outages").collect() == outages[:15]
     with pytest.raises(ValueError, match="unknown reports"):
@@ -132,12 +135,26 @@ def test_deliveries_in_any_order_equal_a_full_build(spark, data_dir, expected, t
     assert store.table(builds.QUARANTINED_TRIPS).count() == sum(file["malformed_rows"] for file in files)
 
 
-def test_a_legacy_month_cannot_be_added_to(spark, tmp_path):
-    no_rides, location = raw_table(spark, "trips_current"), str(tmp_path)
-    incremental.merge_delivery(raw_table(spark, "trips_legacy", JANUARY), no_rides, location)
-    more = raw_table(spark, "trips_legacy", [{**JANUARY[0], "source_file": "JC-202101-more.csv"}])
-    with pytest.raises(DataQualityError, match="JC-202101.csv"):
-        incremental.merge_delivery(more, no_rides, location)
+def test_a_late_file_of_a_legacy_month_gives_what_a_full_build_does(spark, tmp_path, at_both_scales):
+    def raw(legacy, current):
+        return RawData(raw_table(spark, "trips_legacy", legacy), raw_table(spark, "trips_current", current))
+
+    first = [*JANUARY, legacy_trip("2021-01-30 08:00:00", stoptime="soon"), legacy_trip("2020-12-01 08:00:00")]
+    strayed = [*FEBRUARY[1:], {**FEBRUARY[0], "source_file": "JC-202103.csv"}]
+    late = [legacy_trip("2021-01-21 09:00:00", MILL, source_file="redo-JC-202101.csv")]
+    corrected = [ride("r11", "2021-02-11 08:00:00", NEW_DOCK, NEW_DOCK, source_file="redo-JC-202102.csv")]
+
+    build = WarehouseBuild(raw(first, strayed), str(tmp_path / "refreshed"))
+    build.rebuild("fct_trips")
+    refreshed = refresh.refresh_warehouse(raw(late, corrected), build.publish().store.location)
+    full = WarehouseBuild(raw(first + late, strayed + corrected), str(tmp_path / "full"))
+    for name in ("stg_trips", builds.LOADED_FILES, builds.QUARANTINED_TRIPS):
+        assert_same_rows(refreshed.table(name).collect(), full.table(name).collect())
+    # The late trip takes over the twelfth number, and the better copy of a ride ends elsewhere.
+    assert sorted(refreshed.table(refresh.RESTATED_TRIPS).collect()) == [
+        ("current", "r11", datetime(2021, 2, 11, 8), "77", "77", "JC2", "77"),
+        ("legacy", "L-202101-000012", datetime(2021, 1, 21, 9), "77", "JC2", "JC2", "JC2"),
+    ]
 
 
 def test_a_late_sighting_undoes_a_link_and_a_retry_keeps_the_map(spark, tmp_path):

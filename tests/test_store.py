@@ -8,7 +8,7 @@ from spokehouse.errors import ConcurrentCommitError
 from spokehouse.runtime import scratch
 from spokehouse.runtime.filesystem import Location
 from spokehouse.runtime.threads import concurrently
-from spokehouse.sources.store import TableStore
+from spokehouse.sources.store import HELD, TableStore
 from tests.builders import frame, keyed
 from tests.expected import assert_same_rows
 
@@ -75,6 +75,43 @@ def test_a_large_table_keeps_the_files_that_a_merge_does_not_touch(spark, locati
     assert sorted(store.table("t").collect()) == [("a", 2), ("b", 1), ("c", 3)]
 
 
+def test_many_appends_are_compacted_into_few_folders(spark, location, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.store.FOLDERS_PER_COMPACTION", 3)
+    store = TableStore(spark, location)
+    for number in range(13):
+        store.append("t", counts(spark, ("all", 1), (f"only {number}", 1)), combine=add_up)
+    assert len({file.split("/")[-2] for file in store.files("t")}) == 3
+    assert sorted(row.n for row in store.table("t").where("key = 'all'").collect()) == [1, 3, 9]
+    assert add_up(store.table("t")).count() == 14
+
+
+def test_the_list_of_replaced_files_is_bounded(spark, location, as_if_huge, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.store.MAX_REPLACED_FILES", 1)
+    store = TableStore(spark, location)
+    store.replace("t", counts(spark, ("a", 1), ("b", 1), ("c", 1)).repartitionByRange(3, "key"))
+    for key in "ab":
+        store.merge("t", counts(spark, (key, 2)), ["key"], add_up)
+    assert len({file.split("/")[-2] for file in store.files("t")}) == 1
+    assert sorted(store.table("t").collect()) == [("a", 3), ("b", 3), ("c", 1)]
+
+
+def test_held_rows_are_seen_only_by_their_writer(spark, location):
+    store = TableStore(spark, location)
+    store.replace("t", counts(spark, ("done", 1), ("open", 2)).withColumn(HELD, F.when(F.col("n") == 2, True)))
+    assert store.last_write("t").where(HELD).collect() == [("open", 2, True)]
+    store.append("t", counts(spark, ("settled", 3)))
+    assert sorted(store.table("t").collect()) == [("done", 1), ("settled", 3)]
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with scratch.LoopState() as state:
+        first = state.replace(spark.range(3))
+        second = state.replace(first.where("id > 0"))
+        files = [Location(spark, stored.inputFiles()[0]) for stored in (first, second)]
+        assert [file.exists() for file in files] == [False, True] and second.count() == 2
+    assert not files[1].exists()
+
+
 def test_retracting_from_partitions_with_odd_names(spark, location):
     store = TableStore(spark, location)
     store.append("t", counts(spark, ("2019 r", 1), ("01/%*", 2), ("007", 3)), partition_by=["key"])

@@ -19,7 +19,7 @@ MORNING = "2024-03-11 08:55:00"
 
 
 @pytest.fixture
-def follow(spark, tmp_path: Path, monkeypatch, stopped_before_commit):
+def follow(spark, tmp_path: Path, monkeypatch, stopped_before_commit, at_both_scales):
     """Feed a job two files. It dies once before its first commit, and once just after its second."""
     inbox, location, commit = tmp_path / "inbox", str(tmp_path / "store"), TableStore.commit
     inbox.mkdir()
@@ -50,7 +50,7 @@ def test_a_better_copy_replaces_the_stored_one(follow):
     first = [ride("a", MORNING, source_file="JC-202404.csv"), ride("b", MORNING), ride(None, MORNING, seconds=900)]
     second = [ride("a", MORNING), ride("b", MORNING, seconds=900), ride("", MORNING), ride("c", MORNING, end_lat="?")]
     store = follow(rides.stage_rides, first, second)
-    kept = store.table(rides.RIDES).select("trip_id", "source_file", "duration_min").collect()
+    kept = rides.staged_rides(store).select("trip_id", "source_file", "duration_min").collect()
     assert_same_rows(kept, [(trip_id, "JC-202403.csv", 10.0) for trip_id in ("a", "b", None)])
     assert column(store.table(QUARANTINED_TRIPS), "bad_values") == [{"end_lat": "?"}]
 
@@ -71,11 +71,26 @@ def test_every_copy_is_keyed_to_the_version_live_at_its_start(spark, follow):
 def test_a_republished_ride_counts_once_in_its_hour(follow):
     first = [ride("a", MORNING), ride(None, MORNING)]
     second = [*first, ride("late", "2024-03-11 08:00:00", MILL, QUAY)]
-    flow = follow(stations.track_hourly_flow, first, second).table(stations.HOURLY_FLOW)
+    flow = stations.hourly_flow(follow(stations.track_hourly_flow, first, second))
     eight, nine = datetime(2024, 3, 11, 8), datetime(2024, 3, 11, 9)
     assert_same_rows(flow.collect(), [("JC1", eight, 2, 1, -1), ("JC2", eight, 1, 0, -1), ("JC2", nine, 0, 2, 2)])
 
 
+@pytest.mark.parametrize("job", [rides.stage_rides, stations.track_hourly_flow], ids=lambda job: job.__name__)
+def test_a_small_batch_rewrites_nothing_and_writes_only_its_own_rows(spark, tmp_path, job):
+    history = [ride(f"r{n}", f"2024-{1 + n % 12:02d}-{1 + n % 28:02d} 08:00:00") for n in range(300)]
+    (inbox := tmp_path / "inbox").mkdir()
+    stores = []
+    for number, rows in enumerate([history, [history[0], ride("new", MORNING)]]):
+        pq.write_table(arrow_table(INPUT_SCHEMAS["trips_current"], rows), inbox / f"{number}.parquet")
+        job(read_feed(spark, str(inbox), "trips_current"), str(tmp_path / "store")).awaitTermination()
+        stores.append(TableStore(spark, str(tmp_path / "store")))
+    before, after = stores
+    for name in before.names:
+        assert set(before.files(name)) <= set(after.files(name))
+        assert after.last_write(name).count() <= 2
+
+
 def test_a_late_sighting_moves_the_moment_an_id_can_be_placed(follow):
     first = [ride("a", f"2024-03-{day} 08:00:00", b=Dock(None)) for day in range(11, 21)]
     second = [ride("b", "2023-01-01 08:00:00", QUAY._replace(name="Old Quay"), MILL._replace(name=None))]
