@@ -42,7 +42,7 @@ class DisclosurePolicy:
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     context_terms: int = 10
     stem_chars: int = 2
 
