@@ -88,10 +88,12 @@ def _single_windows(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
     lone = materialize(_runs_by_key(_merged(anchors, ["anchor"], ["start", "end"]).where("copies = 1")))
     found = [lone.select("key", F.inline("runs"))]
 
+    def with_bytes(run: Column) -> Column:
+        content = F.substring("content", run["start"] + 1, run["end"] - run["start"] + window - 1)
+        return record(start=run["start"], copies=F.lit(1).cast("long"), content=content)
+
     doubtful = _gaps(F.col("runs"), F.octet_length("content") - window + 1)
-    stretches = texts.join(lone, "key", "left").select("key", "content", F.inline(doubtful))
-    stretch = F.substring("content", F.col("start") + 1, F.col("end") - F.col("start") + window - 1)
-    pending = stretches.select("key", "start", F.lit(1).cast("long").alias("copies"), stretch.alias("content"))
+    pending = texts.join(lone, "key", "left").select("key", F.inline(F.transform(doubtful, with_bytes)))
     while pending is not None:
         segments, pending = distinct_segments(pending, anchor_bytes), None
         sizes = segments.groupBy("anchor").agg(total(F.octet_length("content")).alias("bytes"))
