@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import total
 from spokehouse.models.facts import is_valid
 from spokehouse.models.identity import with_previous_version
+from spokehouse.operators.ordered import few_in_order
 from spokehouse.operators.timelines import count_overlaps
 from spokehouse.rules import CURRENT, DEFAULT_RULES, LEGACY
 
@@ -21,7 +22,7 @@ def reconciliation(staged: DataFrame, facts: DataFrame) -> DataFrame:
         F.count_if(is_valid()).alias("valid"),
     )
     both = counted.join(staged.groupBy("system").agg(F.count("*").alias("staged")), "system", "left").fillna(0)
-    return both.select("system", "staged", "in_fact", *flags, "valid").orderBy(F.desc("system"))
+    return few_in_order(both.select("system", "staged", "in_fact", *flags, "valid"), F.desc("system"))
 
 
 def audit_warehouse(staged: DataFrame, facts: DataFrame, stations: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import percent, round_half_away, total
 from spokehouse.functions.times import day_type, month_start
 from spokehouse.models.identity import latest_versions
+from spokehouse.operators.ordered import few_in_order
 from spokehouse.rules import DEFAULT_RULES, JERSEY_CITY, Rules
 
 
@@ -24,13 +25,14 @@ def monthly_trips(trips: DataFrame, dates: DataFrame) -> DataFrame:
 
     # The calendar has one row per day of the reporting period, whatever the size of the data.
     months = days.join(F.broadcast(dates), "date_key").groupBy(month_start("date_key").alias("month_start"))
-    return months.agg(
+    summary = months.agg(
         F.sum("trips").alias("all_trips"),
         F.sum("jersey_city").alias("jersey_city_trips"),
         round_half_away(percent(F.sum("casual"), F.sum("trips")), 1).alias("pct_casual"),
         round_half_away(mean_over_trips("temp_max_c"), 1).alias("avg_temp_max_c"),
         round_half_away(mean_over_trips("precip_mm"), 2).alias("avg_precip_mm"),
-    ).orderBy("month_start")
+    )
+    return few_in_order(summary, "month_start")
 
 
 def hourly_profile(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,7 +42,7 @@ def hourly_profile(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     profile = day_hours.groupBy("year", day_type("date_key").alias("day_type"), "hour").agg(
         F.sum("count").alias("trips"), round_half_away(F.avg("count"), 1).alias("trips_per_day")
     )
-    return profile.orderBy("year", "day_type", "hour")
+    return few_in_order(profile, "year", "day_type", "hour")
 
 
 def hourly_profile_of_year(profile: DataFrame, year: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import median_of_counts, percent, round_half_away, total
 from spokehouse.functions.times import month_start
 from spokehouse.operators.joins import join_null_safe
+from spokehouse.operators.ordered import few_in_order
 
 BIKE_TYPES = ("classic", "electric")
 CUBE_DIMENSIONS = ("year", "start_area", "rider_type", "bike_type")
@@ -47,7 +48,7 @@ def rider_mix(trips: DataFrame) -> DataFrame:
         *[median("minutes", bike_type, 1).alias(f"median_min_{bike_type}") for bike_type in BIKE_TYPES],
         *[median("km", bike_type, 2).alias(f"median_km_{bike_type}") for bike_type in BIKE_TYPES],
     )
-    return yearly.orderBy("year")
+    return few_in_order(yearly, "year")
 
 
 def ebike_label_shift(trips: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def few_in_order(summary: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort a summary whose rows the calendar bounds. One task does that without sampling or shuffling it."""
+    return summary.coalesce(1).orderBy(*order)
+
+
 def with_position(
     frame: DataFrame, name: str, order: Sequence[ColumnOrName], restart_on: Sequence[str] = ()
 ) -> DataFrame:
@@ -104,7 +109,7 @@ def _sorted_slices(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
 
 def _slice_per_task(rows: DataFrame) -> DataFrame:
     """Deal the slices out in turn; hashing their few numbers would give some tasks several and others none."""
-    return rows.repartitionById(max(1, len(rows.inputFiles())), F.col("_slice"))
+    return rows.repartitionById(max(1, len(rows._jdf.inputFiles())), F.col("_slice"))
 
 
 def _within_slice(within: Sequence[str]) -> WindowSpec:

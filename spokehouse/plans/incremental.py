@@ -20,7 +20,7 @@ from spokehouse.operators.ordered import first_per_key
 from spokehouse.operators.repeated_keys import without_worse_copies
 from spokehouse.plans.warehouse import LEGACY_ROWS, LOADED_FILES, QUARANTINED_TRIPS
 from spokehouse.rules import CURRENT, LEGACY
-from spokehouse.runtime.scratch import materialize
+from spokehouse.runtime.scratch import materialize, short_lived_scratch
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.schemas import WEATHER_MEASURES
 from spokehouse.sources.store import TableStore
@@ -38,9 +38,10 @@ ROUTE_SKETCHES = "route_sketches"
 def merge_delivery(legacy: DataFrame, current: DataFrame, location: str, strict: bool = False) -> DataFrame:
     """Merge the raw rows of whole monthly files into the store, and return its :func:`merged_trips`."""
     store = TableStore(legacy.sparkSession, location)
-    if (trips := stage_delivery(store, DELIVERED_TRIPS, legacy, current, strict)) is not None:
-        store.append(DELIVERED_TRIPS, trips, combine=_best_copies)
-        store.commit()
+    with short_lived_scratch(store.spark):
+        if (trips := stage_delivery(store, DELIVERED_TRIPS, legacy, current, strict)) is not None:
+            store.append(DELIVERED_TRIPS, trips, combine=_best_copies)
+            store.commit()
     return merged_trips(store)
 
 

@@ -25,7 +25,7 @@ from spokehouse.plans.warehouse import (
     Warehouse,
     WarehouseBuild,
 )
-from spokehouse.runtime.scratch import materialize
+from spokehouse.runtime.scratch import materialize, short_lived_scratch
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.raw_files import FILE_LABELS
 
@@ -44,6 +44,12 @@ def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Ware
     new = WarehouseBuild(raw, location, old.rules, strict)
     if strict:
         raw.require_sound_records()
+    with short_lived_scratch(old.spark):
+        _update_tables(old, new, raw, strict)
+    return new.publish()
+
+
+def _update_tables(old: Warehouse, new: WarehouseBuild, raw: RawData, strict: bool) -> None:
     if (delivered := stage_delivery(new.store, "stg_trips", raw.legacy, raw.current, strict)) is not None:
         keep_best = partial(first_per_key, key=TRIP_KEY, order=file_precedence())
         new.store.merge("stg_trips", delivered, TRIP_KEY, keep_best, cheap_to_repeat=True)
@@ -56,7 +62,6 @@ def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Ware
         new.store.merge(RAGGED_RECORDS, raw.ragged, FILE_LABELS)
     if raw.weather is not None:
         new.rebuild("dim_date")
-    return new.publish()
 
 
 def _record_changes(old: Warehouse, new: WarehouseBuild, delivered: DataFrame) -> None:

@@ -14,6 +14,7 @@ from spokehouse.models import facts, identity, sightings, staging, weather
 from spokehouse.operators.joins import union_all
 from spokehouse.rules import DEFAULT_RULES, Rules
 from spokehouse.runtime.filesystem import Location
+from spokehouse.runtime.scratch import short_lived_scratch
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources import raw_files
 from spokehouse.sources.csv_files import CsvFolder, ragged_records, sound_records
@@ -169,7 +170,7 @@ class WarehouseBuild(Warehouse):
         return super().table(name)
 
     def rebuild(self, name: str) -> None:
-        """Compute one table from the tables before it and replace the stored one."""
+        """Compute one table from the tables before it and replace the stored one. No scratch table is left."""
         steps = {
             "stg_trips": self._stage_trips,
             "stg_weather": self._stage_weather,
@@ -178,7 +179,8 @@ class WarehouseBuild(Warehouse):
             "dim_date": self._lay_out_calendar,
             "fct_trips": self._key_trips,
         }
-        steps[name]()
+        with short_lived_scratch(self.spark):
+            steps[name]()
         self.adopt(name)
 
     def adopt(self, *names: str) -> None:

@@ -63,6 +63,12 @@ def test_only_sound_listed_archives_land_and_only_once(spark, buckets, tmp_path,
     assert store.table(ingest.RECEIPTS).count() == 8
 
 
+def test_too_many_keys_for_a_filter_land_the_same(spark, buckets, tmp_path, monkeypatch):
+    filtered = ingest.land_archives(buckets, str(tmp_path / "few"), [2019]).collect()
+    monkeypatch.setattr(ingest, "_MAX_FILTER_KEYS", 2)
+    assert_same_rows(ingest.land_archives(buckets, str(tmp_path / "many"), [2019]).collect(), filtered)
+
+
 def test_a_strict_ingest_lands_nothing_if_an_archive_fails(spark, buckets, tmp_path):
     with pytest.raises(DataQualityError, match="JC-201903-a.zip.*unreadable"):
         ingest.land_archives(buckets, str(tmp_path), [2019], strict=True)
