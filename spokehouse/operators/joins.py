@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -43,11 +44,20 @@ def planned_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's broadcast limit; measured unless its files are tiny."""
-    limit = broadcast_bytes(table.sparkSession)
-    if planned_bytes(table) * _ESTIMATE_MARGIN <= limit:
+    if _is_tiny(table):
         return True
     row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(8))
-    return table.agg(total(row_bytes)).collect()[0][0] <= limit
+    return table.agg(total(row_bytes)).collect()[0][0] <= broadcast_bytes(table.sparkSession)
+
+
+def _is_tiny(table: DataFrame) -> bool:
+    return planned_bytes(table) * _ESTIMATE_MARGIN <= broadcast_bytes(table.sparkSession)
+
+
+def _stored_if_dear(table: DataFrame) -> DataFrame:
+    """Store a table that takes a shuffle to compute, so that measuring and joining it do not both pay for that."""
+    plan = table._jdf.queryExecution().optimizedPlan().treeString()
+    return materialize(table) if re.search(r"(?m)^[ :+-]*(Aggregate|Join|Window) ", plan) else table
 
 
 def _value_bytes(field: StructField) -> Column:
@@ -77,7 +87,7 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys: A frame with the same keys as ``rows`` that is cheaper to scan for hot keys.
     """
-    if fits_broadcast(table):
+    if _is_tiny(table) or fits_broadcast(table := _stored_if_dear(table)):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how, keys=keys)
 
