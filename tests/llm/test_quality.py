@@ -50,7 +50,8 @@ def test_the_log_ratio_of_a_tiny_corpus_by_hand(spark):
     ratios = quality_rules.fit_log_ratios(documents(spark, ["a"]), documents(spark, ["a", "b"]), smoothing=1.0)
     # Each text has two n-grams, and the corpus is scaled to the trusted size: a half for each.
     assert Counter(ratios) == {round(math.log(2 / 1.5), 4): 2, round(math.log(1 / 1.5), 4): 2, 0.0: len(ratios) - 4}
-    scores = [row.log_ratio for row in quality_rules.judge_documents(documents(spark, ["a", "b", ""]), ratios).collect()]
+    judged = quality_rules.judge_documents(documents(spark, ["a", "b", ""]), ratios)
+    scores = [row.log_ratio for row in judged.collect()]
     assert scores == pytest.approx([2 * max(ratios) / 22, 2 * min(ratios) / 22, 0])
 
 
