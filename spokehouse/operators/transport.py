@@ -33,7 +33,7 @@ BLOCK_SHIPMENTS = 64
 # A plan should provably cost at most this many times the least; so close to the least, it is not improved further.
 PROMISED_RATIO, CLOSE_ENOUGH_RATIO = 1.25, 1.03
 
-# The cells that sites are netted into for pricing. Only these reach the driver.
+# The cells that sites are netted into for pricing. Only these are collected.
 _PRICED_CELLS = 600
 _SITES_PRICED_AT_ONCE = 1000
 
