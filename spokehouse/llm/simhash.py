@@ -80,7 +80,8 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each of the :func:`near_duplicate_groups`, one with its smallest id."""
     _, leaders = _fingerprints_and_leaders(docs, shingle_words, max_distance)
     staying = leaders.where(F.col("fingerprint") == F.col("component")).select(F.col("leader").alias("key"))
-    single = first_per_key(boxed(docs, key=row_key()), ["key"], ["key"])
+    # With keys of exactly one type, the join reuses the shuffle that finds repeated rows.
+    single = first_per_key(boxed(docs, key=row_key().cast(staying.schema["key"].dataType)), ["key"], ["key"])
     return unboxed(single.join(staying, "key", "left_semi"))
 
 
