@@ -38,12 +38,14 @@ class Staged(NamedTuple):
     Attributes:
         plain: The rides that the single pass over the raw rows has finished.
         settled: The legacy trips, and the best copies of the rides that the pass held back.
+        spares: Each file's best copy of those rides, to fall back on if the winning file is withdrawn.
         quarantined: The :func:`malformed_rows` that were left out.
         files: The :func:`source_files`.
     """
 
     plain: DataFrame
     settled: DataFrame
+    spares: DataFrame
     quarantined: DataFrame
     files: DataFrame
 
@@ -75,10 +77,15 @@ def stage_trips(
     (legacy_rows, legacy_trips), sifted = concurrently(legacy.sparkSession, steps)
     held = held_rows(sifted)
     remaining_text = [F.asc_nulls_last(name) for name in CURRENT_LAYOUT.columns[1:]]
-    best = first_per_key(well_formed(held, CURRENT_LAYOUT), ["ride_id"], [*file_precedence(), *remaining_text])
+    copies = well_formed(held, CURRENT_LAYOUT)
+    best, best_of_file = (
+        type_current(first_per_key(copies, key, [*file_precedence(), *remaining_text]))
+        for key in (["ride_id"], ["ride_id", "source_file"])
+    )
     return Staged(
         sifted.where(F.col(HELD).isNull()).drop(HELD, "_raw"),
-        legacy_trips.unionByName(type_current(best)),
+        legacy_trips.unionByName(best),
+        best_of_file,
         quarantine(legacy_rows, held),
         source_files(legacy_rows, sifted),
     )
@@ -116,9 +123,14 @@ def source_files(legacy: DataFrame, current: DataFrame) -> DataFrame:
 
 def stage_legacy(raw: DataFrame) -> DataFrame:
     """Typed legacy trips. Malformed rows are numbered too, so quarantining one renumbers no others."""
+    return type_legacy(with_legacy_ids(raw), "trip_id")
+
+
+def type_legacy(raw: DataFrame, *leading: str) -> DataFrame:
+    """The well-formed legacy rows in the staged shape, after any ``leading`` columns. Without ids it needs no sort."""
     rider_types = [F.when(F.col("usertype") == old, new) for old, new in RIDER_TYPE_OF_USERTYPE.items()]
-    return well_formed(with_legacy_ids(raw), LEGACY_LAYOUT).select(
-        "trip_id",
+    return well_formed(raw, LEGACY_LAYOUT).select(
+        *leading,
         F.lit(LEGACY).alias("system"),
         *_typed_times_and_ends(LEGACY_LAYOUT),
         F.coalesce(*rider_types).alias("rider_type"),

@@ -2,7 +2,8 @@
 
 Each merge keeps the best row per key under a fixed ranking, so neither the order of deliveries
 nor a replay can change the outcome. Trips are too many to search for every delivery's ids: a
-delivery's best copies are appended, and worse copies drop out on reading and in compaction.
+delivery's best copies are appended, and worse copies drop out on reading. They stay stored, as they
+are needed again if the better copy's file is withdrawn.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from spokehouse.models import staging
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import first_per_key
 from spokehouse.operators.repeated_keys import without_worse_copies
-from spokehouse.plans.warehouse import LEGACY_ROWS, LOADED_FILES, QUARANTINED_TRIPS
+from spokehouse.plans.warehouse import LEGACY_ROWS, LOADED_FILES, QUARANTINED_TRIPS, side_tables
 from spokehouse.rules import CURRENT, LEGACY
 from spokehouse.runtime.scratch import materialize, short_lived_scratch
 from spokehouse.runtime.threads import concurrently
@@ -40,18 +41,14 @@ def merge_delivery(legacy: DataFrame, current: DataFrame, location: str, strict:
     store = TableStore(legacy.sparkSession, location)
     with short_lived_scratch(store.spark):
         if (trips := stage_delivery(store, DELIVERED_TRIPS, legacy, current, strict)) is not None:
-            store.append(DELIVERED_TRIPS, trips, combine=_best_copies)
+            store.append(DELIVERED_TRIPS, trips)
             store.commit()
     return merged_trips(store)
 
 
 def merged_trips(store: TableStore) -> DataFrame:
     """The staged trips of all deliveries so far, equal to those of a full build."""
-    return _best_copies(store.table(DELIVERED_TRIPS))
-
-
-def _best_copies(trips: DataFrame) -> DataFrame:
-    return without_worse_copies(trips, TRIP_KEY, staging.file_precedence())
+    return without_worse_copies(store.table(DELIVERED_TRIPS), TRIP_KEY, staging.file_precedence())
 
 
 def stage_delivery(
@@ -88,8 +85,7 @@ def stage_delivery(
     staged = staging.stage_trips(legacy, current, store_legacy)
     if strict:
         staging.require_well_formed(staged.quarantined)
-    accounts = {QUARANTINED_TRIPS: staged.quarantined, LOADED_FILES: staged.files}
-    concurrently(store.spark, [partial(store.append, name, rows) for name, rows in accounts.items()])
+    concurrently(store.spark, [partial(store.append, name, rows) for name, rows in side_tables(staged).items()])
     return staged.trips
 
 

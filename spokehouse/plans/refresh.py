@@ -20,11 +20,13 @@ from spokehouse.plans.incremental import TRIP_KEY, stage_delivery
 from spokehouse.plans.warehouse import (
     RAGGED_RECORDS,
     RESTATED_TRIPS,
+    SPARE_COPIES,
     STATION_KEY_MAP,
     RawData,
     Warehouse,
     WarehouseBuild,
 )
+from spokehouse.rules import CURRENT
 from spokehouse.runtime.scratch import materialize, short_lived_scratch
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.raw_files import FILE_LABELS
@@ -52,19 +54,36 @@ def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Ware
 def _update_tables(old: Warehouse, new: WarehouseBuild, raw: RawData, strict: bool) -> None:
     if (delivered := stage_delivery(new.store, "stg_trips", raw.legacy, raw.current, strict)) is not None:
         keep_best = partial(first_per_key, key=TRIP_KEY, order=file_precedence())
-        new.store.merge("stg_trips", delivered, TRIP_KEY, keep_best, cheap_to_repeat=True)
+        steps = [
+            lambda: new.store.merge("stg_trips", delivered, TRIP_KEY, keep_best, cheap_to_repeat=True),
+            lambda: new.store.append(SPARE_COPIES, _rival_copies(old.stg_trips, delivered)),
+        ]
+        concurrently(old.spark, steps)
         new.adopt("stg_trips")
-        _record_changes(old, new, delivered)
+        record_changes(old, new, delivered)
     elif STATION_KEY_MAP not in old.store:
         new.adopt("stg_trips", "dim_station", "fct_trips")
-        _record_changes(old, new, old.stg_trips.limit(0))
+        record_changes(old, new, old.stg_trips.limit(0))
     if raw.ragged is not None:
         new.store.merge(RAGGED_RECORDS, raw.ragged, FILE_LABELS)
     if raw.weather is not None:
         new.rebuild("dim_date")
 
 
-def _record_changes(old: Warehouse, new: WarehouseBuild, delivered: DataFrame) -> None:
+def _rival_copies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Both copies of each stored ride that is delivered again. The merge keeps only one."""
+    stored, delivered = (
+        trips.where(F.col("system") == CURRENT).withColumn("trip", F.struct(*TRIP_KEY)) for trips in (stored, delivered)
+    )
+    again = materialize(lookup(stored, delivered.select("trip"), ["trip"], "left_semi"))
+    return again.unionByName(lookup(delivered, again.select("trip"), ["trip"], "left_semi")).drop("trip")
+
+
+def record_changes(old: Warehouse, new: WarehouseBuild, delivered: DataFrame) -> None:
+    """Rebuild what follows the staged trips, with the key map and the restated trips, all uncommitted.
+
+    ``delivered`` has the keys of the trips whose staged row may differ between the builds.
+    """
     versions = [partial(materialize, with_root_ids(build.dim_station)) for build in (old, new)]
     old_versions, new_versions = concurrently(old.spark, versions)
 

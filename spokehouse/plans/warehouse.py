@@ -18,7 +18,7 @@ from spokehouse.runtime.scratch import short_lived_scratch
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources import raw_files
 from spokehouse.sources.csv_files import CsvFolder, ragged_records, sound_records
-from spokehouse.sources.schemas import TRIP_LAYOUTS, input_path, read_input
+from spokehouse.sources.schemas import INPUT_SCHEMAS, TRIP_LAYOUTS, input_path, read_input
 from spokehouse.sources.store import TableStore
 
 # The tables of the star schema, each with the key and the time that summarise it.
@@ -37,6 +37,9 @@ LOADED_FILES = "loaded_files"
 # Legacy rows as text. Their ids are ranks by that text, so a month is numbered again if a file adds to it.
 LEGACY_ROWS = "legacy_rows"
 
+# Each file's copy of the rides that may be in several files, for when the winning file is withdrawn.
+SPARE_COPIES = "spare_copies"
+
 # Where a lenient build keeps what it could not load.
 QUARANTINED_TRIPS = "quarantined_trips"
 QUARANTINED_WEATHER = "quarantined_weather"
@@ -84,6 +87,11 @@ class RawData:
         has_weather = Location(spark, input_path(data_dir, "weather_daily")).exists()
         return cls(legacy, current, read_input(spark, data_dir, "weather_daily") if has_weather else None)
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> RawData:
+        """No rows, for a job that only works on what is stored."""
+        return cls(*[spark.createDataFrame([], INPUT_SCHEMAS[f"trips_{layout.system}"]) for layout in TRIP_LAYOUTS])
+
     def require_sound_records(self) -> None:
         """Raise :class:`DataQualityError`, naming a file, if any record is ragged."""
         if self.ragged is not None and (example := self.ragged.first()) is not None:
@@ -211,7 +219,7 @@ class WarehouseBuild(Warehouse):
             return self.store.last_write(name)
 
         staged = staging.stage_trips(raw.legacy, raw.current, partial(store, LEGACY_ROWS), partial(store, "stg_trips"))
-        accounts = {QUARANTINED_TRIPS: staged.quarantined, LOADED_FILES: staged.files, RAGGED_RECORDS: raw.ragged}
+        accounts = {**side_tables(staged), RAGGED_RECORDS: raw.ragged}
         writes = [partial(self.store.replace, name, rows) for name, rows in accounts.items() if rows is not None]
         concurrently(self.spark, [partial(self.store.append, "stg_trips", staged.settled), *writes])
 
@@ -238,6 +246,11 @@ class WarehouseBuild(Warehouse):
         self.store.replace("fct_trips", keyed, partition_by=["year"])
 
 
+def side_tables(staged: staging.Staged) -> dict[str, DataFrame]:
+    """What a store keeps beside the staged trips, by table."""
+    return {SPARE_COPIES: staged.spares, QUARANTINED_TRIPS: staged.quarantined, LOADED_FILES: staged.files}
+
+
 def build_warehouse(
     spark: SparkSession, raw_folder: str, location: str, rules: Rules = DEFAULT_RULES, strict: bool = False
 ) -> Warehouse:

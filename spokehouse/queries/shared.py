@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.plans.warehouse import RawData, WarehouseBuild
+from spokehouse.rules import DEFAULT_RULES, FILE_PREFIX
 from spokehouse.runtime.filesystem import Location
 from spokehouse.runtime.scratch import scratch_path
 from spokehouse.sources.schemas import input_path
@@ -28,6 +30,14 @@ def warehouse_of(spark: SparkSession, data_dir: str) -> WarehouseBuild:
     return _warehouse(*identity)
 
 
+def split_at_last_year(spark: SparkSession, data_dir: str) -> tuple[RawData, RawData]:
+    """The trip files from before the period's last year, with all weather; and the other trip files."""
+    raw = RawData.from_tables(spark, data_dir)
+    is_old = F.col("source_file") < f"{FILE_PREFIX}{DEFAULT_RULES.last_year}01"
+    earlier = RawData(raw.legacy.where(is_old), raw.current.where(is_old), raw.weather)
+    return earlier, RawData(raw.legacy.where(~is_old), raw.current.where(~is_old))
+
+
 @lru_cache(maxsize=8)
 def _warehouse(spark: SparkSession, data_dir: str, fingerprints: tuple) -> WarehouseBuild:
     return WarehouseBuild(RawData.from_tables(spark, data_dir), scratch_path(spark, "warehouse"))

@@ -6,16 +6,15 @@ Asking for a table by its own query always computes and stores it again, from th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokehouse.functions.times import as_text_with_micros
 from spokehouse.models import identity, staging
-from spokehouse.plans import refresh
+from spokehouse.plans import refresh, withdrawal
 from spokehouse.plans.warehouse import RawData, Warehouse, WarehouseBuild
-from spokehouse.queries.shared import warehouse_of
-from spokehouse.rules import DEFAULT_RULES, FILE_PREFIX
+from spokehouse.queries.shared import split_at_last_year, warehouse_of
 from spokehouse.runtime.scratch import scratch_path
 from spokehouse.sources.schemas import read_input
+from spokehouse.sources.store import TableStore
 
 
 def stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +95,16 @@ def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed_by_last_year(spark, data_dir, "fct_trips").table(refresh.RESTATED_TRIPS)
 
 
+def withdraw_trip_files(spark: SparkSession, data_dir: str, month_of_year: int = 5) -> DataFrame:
+    """What becomes of each staged trip when every year's files of one month, by default May, are withdrawn."""
+    before = _stored(RawData.from_tables(spark, data_dir), "stg_trips")
+    months = [month for month in withdrawal.loaded_months(before) if int(month[4:]) == month_of_year]
+    after = withdrawal.withdraw_files(spark, before.location, months)
+    values = ("started_at", "ended_at", "start_station_source_id", "end_station_source_id")
+    outcomes = withdrawal.trip_outcomes(after.table("stg_trips"), withdrawal.withdrawal_log(after))
+    return outcomes.select("system", "trip_id", "change", "old_source_file", "new_source_file", *values)
+
+
 def _rebuilt(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     build = warehouse_of(spark, data_dir)
     build.rebuild(table)
@@ -104,9 +113,12 @@ def _rebuilt(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def _refreshed_by_last_year(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
     """Store the warehouse, up to ``table``, as it stood before the last year's files; then add those."""
-    raw, location = RawData.from_tables(spark, data_dir), scratch_path(spark, "warehouse")
-    is_old = F.col("source_file") < f"{FILE_PREFIX}{DEFAULT_RULES.last_year}01"
-    old = WarehouseBuild(RawData(raw.legacy.where(is_old), raw.current.where(is_old)), location)
-    old.rebuild(table)
-    old.publish()
-    return refresh.refresh_warehouse(RawData(raw.legacy.where(~is_old), raw.current.where(~is_old)), location)
+    earlier, later = split_at_last_year(spark, data_dir)
+    return refresh.refresh_warehouse(later, _stored(earlier, table).location)
+
+
+def _stored(raw: RawData, table: str) -> TableStore:
+    """A warehouse of its own, published up to ``table``."""
+    build = WarehouseBuild(raw, scratch_path(raw.legacy.sparkSession, "warehouse"))
+    build.rebuild(table)
+    return build.publish().store
