@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import audits, stations
 from spokehouse.errors import DataQualityError
-from spokehouse.plans import ingest, refresh, reports
+from spokehouse.plans import ingest, refresh, releases, reports, withdrawal
 from spokehouse.plans.warehouse import RawData, Warehouse, WarehouseBuild
 from spokehouse.rules import DEFAULT_RULES, Rules
 from spokehouse.runtime.scratch import materialize
@@ -53,6 +53,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(refresh.refresh_warehouse(_raw(spark, args), args.warehouse, args.strict).summary())
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the files of some months back out of a warehouse, restoring the copies that they displaced."""
+    log = withdrawal.withdrawal_log(withdrawal.withdraw_files(spark, args.warehouse, args.months))
+    _show(log.groupBy("version", "change").count().orderBy("version", "change", ascending=False))
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the analyses as CSV and preview them."""
     names = args.only or reports.ANALYSES
@@ -69,6 +75,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         print(name, folder.file(name))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish all ten reports as the next numbered release."""
+    print(releases.publish_release(spark, args.warehouse, args.output))
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the warehouse's invariants, and fail if one is violated."""
     warehouse = Warehouse.open(spark, args.warehouse)
@@ -125,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_analyse, "warehouse", "output").add_argument("--only", nargs="+", choices=reports.ANALYSES)
     add(_export, "warehouse", "output")
+    add(_publish, "warehouse", "output")
+    add(_withdraw, "warehouse").add_argument("months", nargs="+", metavar="yyyyMM", help="the file months")
     add(_audit, "warehouse")
     wanted = add(_station, "warehouse").add_mutually_exclusive_group(required=True)
     wanted.add_argument("--id", help="any of the station's ids")

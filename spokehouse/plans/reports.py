@@ -27,6 +27,11 @@ class Report:
     columns: str
     trips_column: str | None = None
 
+    def rows(self, warehouse: Warehouse) -> DataFrame:
+        """The report of this warehouse, under its declared columns."""
+        schema = StructType.fromDDL(self.columns.format(last_year=warehouse.rules.last_year))
+        return self.compute(warehouse).to(schema)
+
 
 REPORTS = {
     "reconciliation": Report(
@@ -111,31 +116,30 @@ class ReportFolder(Export):
 
     def summary(self) -> DataFrame:
         """Per report, as read back: its header, records, empty fields, preview size and trips."""
-        return union_all(self._measure(name) for name in self.names)
-
-    def _measure(self, name: str) -> DataFrame:
-        rows, trips = self.read(name), REPORTS[name].trips_column
-        return rows.agg(
-            F.lit(name).alias("report"),
-            F.lit(",".join(rows.columns)).alias("header"),
-            F.count("*").alias("row_count"),
-            total(sum(F.col(column).isNull().cast("int") for column in rows.columns)).alias("empty_fields"),
-            F.least(F.count("*"), F.lit(PREVIEW_ROWS)).alias("preview_rows"),
-            (total(trips) if trips else F.lit(None).cast("long")).alias("total_trips"),
+        return union_all(
+            measure(self.read(name), REPORTS[name].trips_column).select(F.lit(name).alias("report"), "*")
+            for name in self.names
         )
 
 
+def measure(rows: DataFrame, trips_column: str | None) -> DataFrame:
+    """One line on a report as it was read back, typed or as text."""
+    trips = total(F.col(trips_column).cast("long")) if trips_column else F.lit(None).cast("long")
+    return rows.agg(
+        F.lit(",".join(rows.columns)).alias("header"),
+        F.count("*").alias("row_count"),
+        total(sum(F.col(column).isNull().cast("int") for column in rows.columns)).alias("empty_fields"),
+        F.least(F.count("*"), F.lit(PREVIEW_ROWS)).alias("preview_rows"),
+        trips.alias("total_trips"),
+    )
+
+
 def publish_reports(warehouse: Warehouse, folder: str, names: Sequence[str]) -> ReportFolder:
     """Write the named reports side by side, then replace their earlier versions in one step."""
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"unknown reports {unknown}; choose from {list(REPORTS)}")
-
-    def compute(report: Report) -> DataFrame:
-        schema = StructType.fromDDL(report.columns.format(last_year=warehouse.rules.last_year))
-        return report.compute(warehouse).to(schema)
-
     published = ReportFolder(warehouse.spark, folder)
-    published.publish({name: partial(compute, REPORTS[name]) for name in names})
+    published.publish({name: partial(REPORTS[name].rows, warehouse) for name in names})
     return published
 
 

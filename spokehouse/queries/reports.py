@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import dashboard
-from spokehouse.plans import reports
-from spokehouse.queries.shared import warehouse_of
+from spokehouse.plans import refresh, releases, reports
+from spokehouse.plans.warehouse import WarehouseBuild
+from spokehouse.queries.shared import split_at_last_year, warehouse_of
 from spokehouse.runtime.scratch import scratch_path
 
 
@@ -73,6 +74,17 @@ def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(files.report.alias("extract_name"), "header", "row_count", "total_trips")
 
 
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release all reports before and after the last year's files arrive; returns a line on each published file."""
+    earlier, later = split_at_last_year(spark, data_dir)
+    location, folder = scratch_path(spark, "warehouse"), scratch_path(spark, "releases")
+    WarehouseBuild(earlier, location).run()
+    releases.publish_release(spark, location, folder)
+    refresh.refresh_warehouse(later, location)
+    releases.publish_release(spark, location, folder)
+    return releases.describe_releases(spark, folder)
+
+
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, computed from its exported files."""
     names = ("like_for_like_growth", "monthly_trips", "station_totals")

@@ -73,6 +73,12 @@ class Location:
         """Give this file or folder the name ``target`` unless that name is taken."""
         return not target.exists() and self._fs.rename(self._path, target._path)
 
+    def move_without_checksum(self, target: Location) -> None:
+        """Rename this file, leaving behind the hidden checksum file that a local filesystem keeps beside it."""
+        filesystem = self._fs.getRawFileSystem() if self._text.startswith("file:") else self._fs
+        if not filesystem.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def new_folder_until_exit(self, label: str) -> Location:
         """Create a uniquely named folder inside this one, to be removed when the application ends."""
         folder = self.new_folder(label)

@@ -10,6 +10,7 @@ renamed in one step. Earlier exports stay as they are, so a reader is never cut
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -26,48 +27,67 @@ _COLUMN_TYPES = "_columns.json"
 _DIGITS = 8
 
 
-class Export:
-    """The current export in a folder; it has no files if nothing was ever published there."""
+class NumberedFolders:
+    """The publications in a folder, by their ``numbers``. Each holds just the files that it was given."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._root = spark, Location(spark, folder)
-        self._current = self._root.last_match("[0-9]" * _DIGITS)
-        self._schemas = json.loads((self._current / _COLUMN_TYPES).read_text()) if self._current else {}
+        self.numbers = [int(name) for name in self._root.names() if re.fullmatch("[0-9]" * _DIGITS, name)]
 
     @property
-    def names(self) -> list[str]:
-        return list(self._schemas)
+    def current(self) -> int:
+        """The highest number, or 0 if nothing was ever published."""
+        return max(self.numbers, default=0)
 
-    def file(self, name: str) -> str:
-        if name not in self._schemas:
-            raise KeyError(f"no {name!r} in {self._root}; it has {self.names}")
-        return f"{self._current}/{name}.csv"
-
-    def read(self, name: str) -> DataFrame:
-        """A file's rows under their declared types, in the order in which they were written."""
-        schema = StructType.fromJson(self._schemas[name])
-        return self._spark.read.options(**CSV_READ_OPTIONS).csv(self.file(name), schema)
+    def folder(self, number: int) -> Location:
+        return self._root / f"{number:0{_DIGITS}d}"
 
     def publish(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Compute ``tables`` side by side into the next export, which takes over this one's other files.
+        """Compute ``tables`` side by side into the next numbered folder.
 
         Each becomes a single file in its own order, so they should be summaries and not trips.
         """
-        number = int(str(self._current)[-_DIGITS:]) + 1 if self._current else 1
         with self._root.temporary_folder("_draft") as draft:
 
             def write(name: str) -> dict:
                 rows = tables[name]()
                 rows.coalesce(1).write.options(**CSV_OPTIONS, **NO_SUCCESS_MARKER).csv(f"{draft}/parts/{name}")
-                (draft / f"parts/{name}").last_match("*.csv").rename_if_free(files / f"{name}.csv")
+                (draft / f"parts/{name}").last_match("*.csv").move_without_checksum(files / f"{name}.csv")
                 return rows.schema.jsonValue()
 
             files = draft.new_folder("files")
             written = concurrently(self._spark, [partial(write, name) for name in tables])
-            for name in self._schemas.keys() - tables.keys():
-                (self._current / f"{name}.csv").copy_to(files / f"{name}.csv")
-            schemas = self._schemas | dict(zip(tables, written))
-            (files / _COLUMN_TYPES).write_text(json.dumps(schemas))
-            if not files.rename_if_free(target := self._root / f"{number:0{_DIGITS}d}"):
+            self._complete(files, dict(zip(tables, written)))
+            if not files.rename_if_free(target := self.folder(self.current + 1)):
                 raise ConcurrentCommitError(f"another job has published {target}")
-        self._current, self._schemas = target, schemas
+        self.numbers.append(self.current + 1)
+
+    def _complete(self, files: Location, schemas: dict[str, dict]) -> None:
+        """Add whatever else belongs beside the written ``files`` before they are published."""
+
+
+class Export(NumberedFolders):
+    """Publications that record their column types, and each take over the other files of the one before."""
+
+    @property
+    def names(self) -> list[str]:
+        return list(self._schemas())
+
+    def file(self, name: str) -> str:
+        if name not in self.names:
+            raise KeyError(f"no {name!r} in {self._root}; it has {self.names}")
+        return f"{self.folder(self.current)}/{name}.csv"
+
+    def read(self, name: str) -> DataFrame:
+        """A file's rows under their declared types, in the order in which they were written."""
+        path = self.file(name)
+        return self._spark.read.options(**CSV_READ_OPTIONS).csv(path, StructType.fromJson(self._schemas()[name]))
+
+    def _schemas(self) -> dict[str, dict]:
+        return json.loads((self.folder(self.current) / _COLUMN_TYPES).read_text()) if self.current else {}
+
+    def _complete(self, files: Location, schemas: dict[str, dict]) -> None:
+        earlier = self._schemas()
+        for name in earlier.keys() - schemas.keys():
+            (self.folder(self.current) / f"{name}.csv").copy_to(files / f"{name}.csv")
+        (files / _COLUMN_TYPES).write_text(json.dumps(earlier | schemas))
