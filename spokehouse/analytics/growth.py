@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import percent, round_half_away, total
-from spokehouse.functions.times import local_time
+from spokehouse.functions.times import local_time, month_start
 from spokehouse.rules import DEFAULT_RULES, HOBOKEN, JERSEY_CITY, NEW_YORK, Rules
+from spokehouse.runtime.scratch import materialize
 
 SEGMENT_OF_AREA = {JERSEY_CITY: "other_jersey_city", HOBOKEN: "hoboken", NEW_YORK: "new_york"}
 
+# The first and last month after its opening that show a station's settled ridership.
+SETTLED_MONTHS = (13, 24)
+
 
 def same_station_cohort(stations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The Jersey City stations seen by the period's first month and still in its last, under any ids."""
@@ -87,6 +91,50 @@ def growth_decomposition(trips: DataFrame, stations: DataFrame, rules: Rules = D
     )
 
 
+def station_ramp_up(
+    trips: DataFrame, stations: DataFrame, rules: Rules = DEFAULT_RULES, settled_pct: int = 90
+) -> DataFrame:
+    """How many months each station that opened after the period's first month took to settle.
+
+    A level is a station's departures over those of the cohort, which takes the seasons out. The
+    ``settled_level`` is that of its second year, unknown if the station or the period ends sooner. It
+    settles in the first month after its opening that reaches ``settled_pct`` of a level above zero.
+    """
+    lives = stations.groupBy("station_key").agg(
+        month_start(F.min("first_seen")).alias("opened_month"),
+        F.least(month_start(F.max("last_seen")), F.lit(rules.last_day)).alias("observed_until"),
+    )
+    ages = (
+        lives.where(F.col("opened_month") > rules.first_day)
+        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(SETTLED_MONTHS[1]))))
+        .withColumn("month", F.add_months("opened_month", F.col("age")))
+    )
+    start = [F.col("start_station_key").alias("station_key"), month_start("date_key").alias("month")]
+    monthly = materialize(trips.groupBy(*start).agg(F.count("*").alias("own")))
+    in_cohort = monthly.join(same_station_cohort(stations, rules), "station_key", "left_semi")
+    seasons = in_cohort.groupBy("month").agg(F.sum("own").alias("cohort"))
+    counted = ages.join(monthly, ["station_key", "month"], "left").join(F.broadcast(seasons), "month", "left")
+
+    def in_second_year(count: str) -> Column:
+        is_observed = F.add_months("opened_month", SETTLED_MONTHS[1]) <= F.col("observed_until")
+        counts = F.when(is_observed & (F.col("age") >= SETTLED_MONTHS[0]), F.coalesce(count, F.lit(0)))
+        return F.sum(counts).over(Window.partitionBy("station_key")).alias(f"settled_{count}")
+
+    def exact_product(own: str, cohort: str) -> Column:
+        return F.col(own).cast("decimal(17)") * F.col(cohort).cast("decimal(17)")
+
+    reached = exact_product("own", "settled_cohort") * 100 >= exact_product("settled_own", "cohort") * settled_pct
+    return (
+        counted.select("*", in_second_year("own"), in_second_year("cohort"))
+        .groupBy("station_key", "opened_month")
+        .agg(
+            F.max(F.try_divide("settled_own", "settled_cohort")).alias("settled_level"),
+            F.min(F.when(reached & (F.col("settled_own") > 0), F.col("age"))).alias("months_to_settle"),
+        )
+        .withColumn("settled_month", F.add_months("opened_month", F.col("months_to_settle")))
+    )
+
+
 def _departures(trips: DataFrame, cohort: DataFrame) -> DataFrame:
     """Trips per year, start station and area, marked ``in_cohort``."""
     start = F.col("start_station_key").alias("station_key")

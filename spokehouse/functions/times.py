@@ -46,6 +46,11 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(date_of(time), "month")
 
 
+def month_number(time: ColumnOrName) -> Column:
+    """A count of months that runs on through the years."""
+    return F.year(date_of(time)) * 12 + F.month(date_of(time))
+
+
 def month_digits(time: ColumnOrName) -> Column:
     """The ``yyyyMM`` of a time, a date, or text that starts with an ISO date."""
     text = as_column(time).cast("string")

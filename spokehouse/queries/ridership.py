@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.analytics import dashboard, flows, growth, riders, weather
+from spokehouse.analytics import dashboard, fleet, flows, growth, riders, weather
+from spokehouse.models.staging import type_legacy
 from spokehouse.queries.shared import warehouse_of
 from spokehouse.rules import DEFAULT_RULES
+from spokehouse.sources.schemas import read_input
 
 
 def same_station_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +77,14 @@ def rain_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly growth with the trips lost to rain put back."""
     warehouse = warehouse_of(spark, data_dir)
     return weather.rain_adjusted_growth(warehouse.valid_trips, warehouse.dim_date)
+
+
+def station_ramp_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that each new station takes to reach its settled ridership."""
+    warehouse = warehouse_of(spark, data_dir)
+    return growth.station_ramp_up(warehouse.valid_trips, warehouse.dim_station)
+
+
+def fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each legacy bike's use per month, and the bikes that drop out of service."""
+    return fleet.fleet_utilisation(type_legacy(read_input(spark, data_dir, "trips_legacy")))

@@ -8,6 +8,7 @@ from datetime import date
 # The two file schemas: before and after the operator's system migration.
 LEGACY = "legacy"
 CURRENT = "current"
+LAST_LEGACY_MONTH = date(2021, 1, 1)
 
 # Every monthly file and archive of the network starts with this.
 FILE_PREFIX = "JC-"

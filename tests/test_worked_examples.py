@@ -1,5 +1,6 @@
 """Reports and analyses on a few made-up rows each, with results worked out by hand."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from spokehouse.analytics import (
     audits,
     dashboard,
+    fleet,
     flows,
     growth,
     identity_checks,
@@ -315,3 +317,45 @@ def test_only_ids_with_several_names_have_a_name_history(trips, versions):
         ("S1", "Dock 1", at("2019-03-01"), at("2019-03-01"), 1, True),
         ("S1", "Old", at("2019-01-01"), at("2019-02-01"), 2, False),
     ]
+
+
+def test_a_station_settles_in_the_first_month_at_nine_tenths_of_its_second_year(trips, versions):
+    network = versions(
+        version(1, "2019-01-31 23:59:59"),
+        version(2, "2019-02-01"),
+        *renumbered(3, "2019-06-01", "2019-06-02"),
+        version(4, "2019-02-28", "2021-01-31"),
+        version(5, "2019-02-10", "2021-02-01"),
+        version(6, "2022-12-31"),
+        version(7, "2023-01-01", "2025-01-02"),
+    )
+    cohort = {"2019-02-01": 1, "2019-03-01": 10, "2019-05-01": 10, "2020-03-01": 2, "2021-02-28": 1, "2025-01-01": 1}
+    # Its opening month is ignored, as are April, when the cohort stood still, and its twenty-fifth month.
+    newcomer = {"2019-02-01": 5, "2019-03-01": 2, "2019-04-01": 9, "2019-05-31": 3, "2020-03-01": 1, "2021-03-01": 7}
+    rows = [trip(day, key) for key, counts in {1: cohort, 2: newcomer}.items() for day in Counter(counts).elements()]
+    assert sorted(growth.station_ramp_up(trips(*rows), network).collect()) == [
+        (2, date(2019, 2, 1), 1 / 3, 3, date(2019, 5, 1)),
+        (4, date(2019, 2, 1), None, None, None),
+        (5, date(2019, 2, 1), 0.0, None, None),
+        (6, date(2022, 12, 1), None, None, None),
+        (7, date(2023, 1, 1), None, None, None),
+    ]
+
+
+def test_a_bike_drops_out_after_three_idle_months_at_the_feeds_end(trips):
+    rows = trips(
+        *[trip("2020-01-31 23:59", minutes=minutes, bikeid="7") for minutes in (0.5, 1.0, 1440.0, 1440.5)],
+        trip("2020-01-01", minutes=1.5, bikeid="7"),
+        trip("2020-10-01", bikeid="7", duration_min=None),
+        trip("2020-11-01", bikeid="07"),
+        trip("2021-03-01", bikeid="8"),
+        trip("2020-05-01"),
+        trip("2020-05-01", bikeid="9", started_at=None),
+        trip("2020-05-01", bikeid="9", system="current"),
+    )
+    assert sorted(fleet.fleet_utilisation(rows).collect()) == [
+        ("07", date(2020, 11, 1), 1, 1, 10.0, 2, False),
+        ("7", date(2020, 1, 1), 5, 2, 1442.5, 8, False),
+        ("7", date(2020, 10, 1), 1, 1, 0.0, 3, True),
+        ("8", date(2021, 3, 1), 1, 1, 10.0, 0, False),
+    ]
