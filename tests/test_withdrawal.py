@@ -93,7 +93,9 @@ def test_withdrawing_a_refresh_brings_back_the_earlier_warehouse(spark, tmp_path
     for name in ("stg_trips", "station_sources", "dim_station", "fct_trips", builds.RAGGED_RECORDS):
         assert_same_rows(after.table(name).collect(), before.table(name).collect())
     assert keyed(after.table(builds.STATION_KEY_MAP), "source_id", "change")["JC9"] == "removed"
-    assert sorted(column(after.table(builds.RESTATED_TRIPS), "trip_id")) == [row["ride_id"] for row in june]
+    # The faulty file had left the quay too few sightings to be a station, so its legacy trip is restated too.
+    restated = keyed(after.table(builds.RESTATED_TRIPS), "trip_id", "old_start_root", "new_start_root")
+    assert restated == {"L-202101-000001": (None, "JC1")} | {row["ride_id"]: ("JC9", "JC1") for row in june}
 
 
 def test_nothing_changes_without_a_loaded_month(spark, tmp_path):
