@@ -38,8 +38,10 @@ TOKEN = r"[^\x09-\x0D -/:-@\[-`{-~]+|\p{Punct}+"
 # Nats per n-gram. Trusted-like text scores about zero; the margin keeps sampling noise from rejecting it.
 MIN_LOG_RATIO = -0.3
 
-# A text is a flood if it fills more than one row in this many, so there are fewer floods than that.
-_FLOOD_PARTS = 10_000
+# Near copies share most of their clauses. Shorter clauses than this also recur in unrelated texts.
+_CLAUSE_END = r"[.,;:!?\n]"
+_MIN_CLAUSE_BYTES = 24
+_CLAUSE_BUCKETS = 65_536
 
 # Neutral n-grams added to each document's length, so that a few rare words cannot condemn a short one.
 _NEUTRAL_NGRAMS = 20
@@ -84,23 +86,38 @@ def drop_rejected(docs: DataFrame, log_ratios: Sequence[float], threshold: float
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, float]:
-    """The n-grams of all documents per bucket.
-
-    The copies in a flood share one document's weight. Otherwise a good text that the trusted set
-    happens to lack would make its own n-grams look typical of the raw corpus.
-    """
-    texts = docs.select("text", F.xxhash64(or_empty("text")).alias("text_hash"))
-    flood_rows = max(1, docs.count() // _FLOOD_PARTS)
-    floods = texts.groupBy("text_hash").count().where(F.col("count") > flood_rows)
-    weighted = texts.join(F.broadcast(floods), "text_hash", "left").select(
-        _token_hashes(or_empty("text")).alias("tokens"), (1 / F.coalesce("count", F.lit(1))).alias("weight")
-    )
+    """The n-grams of all documents per bucket, each with its document's :func:`_flood_weight`."""
+    weighted = docs.select(_token_hashes(or_empty("text")).alias("tokens"), _flood_weight(docs).alias("weight"))
     tokens = weighted.select("*", F.posexplode_outer("tokens").alias("at", "token")).where(F.col("at").isNotNull())
     both = F.array(*_buckets_at(F.col("tokens"), F.col("at"), buckets))
     ngrams = tokens.select("weight", F.explode(both).alias("bucket"))
     return dict(ngrams.groupBy("bucket").agg(F.sum("weight")).collect())
 
 
+def _flood_weight(docs: DataFrame) -> Column:
+    """One for an ordinary document of ``docs``; a flood of exact or near copies shares a small weight.
+
+    Otherwise a good text that the trusted set happens to lack would make its own n-grams look typical
+    of the raw corpus. All clauses are counted by hash bucket. The median count of a document's clauses
+    estimates its copies, and neither a few edits nor a common footer move it. Counts up to twice the
+    average are put down to collisions.
+    """
+    clauses = _clause_buckets(or_empty("text"))
+    counts = dict(docs.select(F.explode_outer(clauses).alias("bucket")).groupBy("bucket").count().collect())
+    table = constant_array([counts.get(bucket, 0) for bucket in range(_CLAUSE_BUCKETS)], "long")
+    by_chance = F.lit(1 + 2 * sum(counts.values()) / _CLAUSE_BUCKETS)
+    ascending = F.sort_array(F.transform(clauses, lambda bucket: table[bucket]))
+    copies = let(ascending, lambda each: each[F.shiftright(F.size(each), 1)])
+    return by_chance / F.greatest(copies, by_chance)
+
+
+def _clause_buckets(text: Column) -> Column:
+    """The distinct buckets of a text's long clauses, or that of the whole text if it has none."""
+    long_ones = F.filter(F.split(text, _CLAUSE_END), lambda clause: F.octet_length(clause) >= _MIN_CLAUSE_BYTES)
+    clauses = let(long_ones, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(text)))
+    return F.array_distinct(F.transform(clauses, lambda clause: F.pmod(F.hash(clause), _CLAUSE_BUCKETS)))
+
+
 def _token_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: F.hash(token))
 

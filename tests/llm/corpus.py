@@ -33,6 +33,14 @@ def prose(seed: int, n_words: int = 80) -> str:
     return " ".join(words)
 
 
+def near_copy(text: str, seed: int, edits: int = 2) -> str:
+    """The text with a few of its words replaced."""
+    draw, words = random.Random(seed), text.split()
+    for at in draw.sample(range(len(words)), edits):
+        words[at] = "".join(draw.choices(_SYLLABLES, k=3))
+    return " ".join(words)
+
+
 def junk(seed: int, n_words: int = 80) -> str:
     """Prose that is spoilt on purpose, in one of three ways."""
     words = prose(seed, n_words).split()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm import quality_rules
 from spokehouse.llm.quality_classifier import fit_quality_model, text_features
 from spokehouse.runtime.scratch import materialize
-from tests.llm.corpus import documents, junk, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpus import documents, junk, near_copy, odd_rows, prose, with_clashing_columns, words_of
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -46,6 +46,16 @@ def test_junk_goes_and_prose_stays_even_as_a_flood_of_copies(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(good)))
 
 
+@pytest.mark.parametrize(("n_words", "edits"), [(60, 1), (400, 8)])
+def test_a_flood_of_near_copies_stays_if_it_is_prose_and_goes_if_it_is_junk(spark, n_words, edits):
+    trusted = documents(spark, [prose(n) for n in range(1000, 1300)])
+    good = [prose(n, 20 + n) for n in range(200)] + [near_copy(prose(999, n_words), n, edits) for n in range(200)]
+    bad = [junk(n) for n in range(45)] + [near_copy(junk(998), n) for n in range(100)]
+    raw = documents(spark, good + bad)
+    kept = quality_rules.drop_rejected(raw, quality_rules.fit_log_ratios(trusted, raw))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(good)))
+
+
 def test_the_log_ratio_of_a_tiny_corpus_by_hand(spark):
     ratios = quality_rules.fit_log_ratios(documents(spark, ["a"]), documents(spark, ["a", "b"]), smoothing=1.0)
     # Each text has two n-grams, and the corpus is scaled to the trusted size: a half for each.
