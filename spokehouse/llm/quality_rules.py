@@ -9,7 +9,9 @@ no text is shuffled: counting sends one row per bucket and task, and scoring rea
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
+from string import punctuation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,8 @@ REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
 # N-grams are made of these: runs of ASCII punctuation, and runs of anything else but white space.
-TOKEN = r"[^\x09-\x0D -/:-@\[-`{-~]+|\p{Punct}+"
+# Java looks listed characters up in one table, which is several times faster than testing ranges in turn.
+TOKEN = rf"[^ \t\n\x0B\f\r{re.escape(punctuation)}]+|[{re.escape(punctuation)}]+"
 
 # Nats per n-gram. Trusted-like text scores about zero; the margin keeps sampling noise from rejecting it.
 MIN_LOG_RATIO = -0.3

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from itertools import groupby
+from string import punctuation, whitespace
 
 import numpy as np
 import pytest
@@ -37,6 +39,13 @@ def test_base_measures_match_plain_python(spark):
     assert all(row.kept is (not row.base_failed) and row["a.b"] == "theirs" for row in judged)
 
 
+def test_tokens_are_runs_of_punctuation_or_of_other_visible_characters(spark):
+    text = "".join(f"a{char}{char}b" for char in [*map(chr, range(256)), "\u3000", "😀"])
+    runs = groupby(text, lambda char: (char in whitespace, char in punctuation))
+    (tokens,) = documents(spark, [text]).select(F.regexp_extract_all("text", F.lit(quality_rules.TOKEN), 0)).first()
+    assert tokens == ["".join(run) for (is_blank, _), run in runs if not is_blank]
+
+
 def test_junk_goes_and_prose_stays_even_as_a_flood_of_copies(spark):
     trusted = documents(spark, [prose(n) for n in range(1000, 1300)])
     good = [prose(n, 20 + n) for n in range(200)] + [prose(999)] * 150
