@@ -35,14 +35,14 @@ class DisclosurePolicy:
 
     Attributes:
         max_disclosure: The share of an entity's information from which a term is masked.
-        min_texts: Different texts that must show a term beside an entity. Any rare word "predicts"
-            the entity of the one text that it occurs in, and copies add no evidence.
+        prior_docs: Smooths thin evidence. Every term counts as seen in this many more documents, which
+            hold the entity as often as the whole corpus does. The rarer the term, the more they weigh.
         context_terms: Terms on either side of an entity that count as occurring with it.
         stem_chars: A term is generalised to this many leading characters and an asterisk.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    prior_docs: float = 0.5
     context_terms: int = 10
     stem_chars: int = 2
 
@@ -152,8 +152,7 @@ def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: DisclosurePoli
     pairs = materialize(
         mentions.select("entity", "copies", F.explode("context").alias("term"))
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("both_docs"))
     )
     counted = salted_join(salted_join(pairs, entity_counts, ["entity"]), term_counts, ["term"], "inner", keys=pairs)
 
@@ -161,7 +160,8 @@ def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: DisclosurePoli
         return F.log(n_docs / F.col(documents))
 
     # PMI is what is known of the entity, less the doubt that remains when the term is seen.
-    disclosed = information("entity_docs") - F.log(F.col("term_docs") / F.col("both_docs"))
+    smoothed_both = F.col("both_docs") + policy.prior_docs * F.col("entity_docs") / n_docs
+    disclosed = information("entity_docs") - F.log((F.col("term_docs") + policy.prior_docs) / smoothed_both)
     allowed = policy.max_disclosure * information("entity_docs")
     stem = F.substring("term", 1, policy.stem_chars).alias("stem")
     too_telling = counted.where(disclosed > allowed).groupBy("term").agg(F.min(allowed).alias("allowed"))

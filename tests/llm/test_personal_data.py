@@ -72,11 +72,16 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, at_bot
     masked = mask_personal_data(documents(spark, letters + copies + filler))
     assert [row.text for row in masked.orderBy("doc_id").collect()] == [
         *[f"[REMOVED] th*: write to [EMAIL] {prose(n)} [REMOVED]" for n in range(3)],
-        *["Ulmenried write to [IP]"] * 5,
+        *["[REMOVED] write to [IP]"] * 5,
         *filler,
     ]
 
 
+def test_a_name_seen_once_is_masked_and_common_words_are_not(spark):
+    texts = ["Ulmenried write to 10.1.2.3", *[prose(n) + " write to us" for n in range(200)]]
+    assert mask_personal_data(documents(spark, texts)).where("doc_id = 0").first().text == "[REMOVED] write to [IP]"
+
+
 @pytest.mark.parametrize("texts", [[], [f"{n} a@b.co" for n in "xyz"]], ids=["empty", "everywhere"])
 def test_an_entity_without_information_adds_no_span(spark, texts):
     assert [len(row.spans) for row in sanitise(documents(spark, texts)).collect()] == [1] * len(texts)

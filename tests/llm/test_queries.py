@@ -95,6 +95,11 @@ def test_personal_data_matches_the_plain_patterns(spark, data_dir, texts):
     assert_same_rows(queries.personal_data_spans(spark, data_dir).drop("spans").collect(), wanted)
 
 
+def test_revealing_terms_are_found_in_the_sample_documents(spark, data_dir, texts):
+    with_terms = [row.doc_id for row in queries.personal_data_spans(spark, data_dir).collect() if "term:" in row.spans]
+    assert with_terms and all(entities_by_hand(texts[doc_id]) for doc_id in with_terms)
+
+
 def test_simhash_groups_match_brute_force(spark, data_dir, texts):
     codes = {doc_id: simhash_by_hand(text) for doc_id, text in texts.items()}
     group = components(codes.values(), near_pairs(set(codes.values()), 2))
