@@ -1,9 +1,10 @@
-"""Find personal data, and the words around it that would give it away once it is masked.
+"""Find personal data, and the words of its documents that would give it away once it is masked.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are the protected entities. A term
 discloses the share ``PMI(entity; term) / IC(entity)`` of an entity's information, both estimated from
 document counts over the whole corpus (Sánchez and Batet, "C-sanitized: a privacy model for document
-redaction and sanitization", 2016). A surname that appears only beside one address discloses all of it.
+redaction and sanitization", 2016). A surname that appears only with one address discloses all of it,
+however far apart the two stand in a document.
 
 Only built-in Spark functions are used. Documents without an entity are neither changed nor shuffled.
 """
@@ -20,13 +21,14 @@ from spokehouse.llm.columns import let, located_matches, or_empty, record, runni
 from spokehouse.llm.rows import boxed, unboxed
 from spokehouse.operators.joins import lookup, salted_join
 from spokehouse.runtime.scratch import materialize
+from spokehouse.runtime.session import task_slots
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
-# How far from an entity its context is searched, in code points per term wanted.
-_REACH_PER_TERM = 40
+# A text with more entities is paired with its terms in several shares, which go to different tasks.
+_ENTITIES_PER_SHARE = 32
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,11 @@ class DisclosurePolicy:
         max_disclosure: The share of an entity's information from which a term is masked.
         prior_docs: Smooths thin evidence. Every term counts as seen in this many more documents, which
             hold the entity as often as the whole corpus does. The rarer the term, the more they weigh.
-        context_terms: Terms on either side of an entity that count as occurring with it.
         stem_chars: A term is generalised to this many leading characters and an asterisk.
     """
 
     max_disclosure: float = 0.9
     prior_docs: float = 0.5
-    context_terms: int = 10
     stem_chars: int = 2
 
 
@@ -146,15 +146,7 @@ def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: DisclosurePoli
     n_docs = docs.count()
     all_terms = docs.select(F.explode(F.array_distinct(_terms(or_empty("text")))).alias("term"))
     term_counts = materialize(all_terms.groupBy("term").agg(F.count("*").alias("term_docs")))
-
-    mentions = materialize(_mentions(exposed, policy.context_terms))
-    entity_counts = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
-    pairs = materialize(
-        mentions.select("entity", "copies", F.explode("context").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("both_docs"))
-    )
-    counted = salted_join(salted_join(pairs, entity_counts, ["entity"]), term_counts, ["term"], "inner", keys=pairs)
+    counted = _pair_counts(exposed, term_counts, n_docs, policy.max_disclosure)
 
     def information(documents: str) -> Column:
         return F.log(n_docs / F.col(documents))
@@ -174,31 +166,60 @@ def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: DisclosurePoli
     return materialize(lookup(revealing, materialize(stems), ["stem"]).select("term", replacement.alias("replacement")))
 
 
-def _mentions(exposed: DataFrame, width: int) -> DataFrame:
-    """One row per ``entity`` and different text, with that text's ``copies`` and the terms of its ``context``.
+def _pair_counts(exposed: DataFrame, term_counts: DataFrame, n_docs: int, max_disclosure: float) -> DataFrame:
+    """``entity_docs``, ``term_docs`` and ``both_docs`` over whole documents, for each ``term`` that may be revealing.
 
-    The context has a fixed width, so a text with many entities never pairs them with all its terms.
+    A term discloses most if it is in all of an entity's documents. One that is too common to disclose
+    more than ``max_disclosure`` even then is not paired with the entity, which changes no result.
     """
-    reach = width * _REACH_PER_TERM
-
-    def mention(chars: Column, span: Column) -> Column:
-        before = _terms(_between(chars, F.greatest(span["start"] - reach, F.lit(0)), span["start"]))
-        inside = _terms(_between(chars, span["start"], span["end"]))
-        after = _terms(_between(chars, span["end"], span["end"] + reach))
-        context = F.concat(F.slice(F.reverse(before), 1, width), inside, F.slice(after, 1, width))
-        return record(entity=F.md5(F.concat_ws(":", span["kind"], span["identity"])), context=context)
-
+    texts = materialize(_different_texts(exposed))
+    most_docs = F.ceil(F.col("entity_docs") * F.pow(n_docs / F.col("entity_docs"), 1 - max_disclosure))
+    mentions = materialize(_mentions(texts).withColumn("most_docs", most_docs))
+    could_reveal = F.col("term_docs") <= F.col("most_docs")
+
+    shares = F.ceil(F.count("*") / _ENTITIES_PER_SHARE).alias("shares")
+    per_text = materialize(mentions.groupBy("text_key").agg(shares, F.max("most_docs").alias("most_docs")))
+    terms = texts.join(per_text, "text_key").select(*per_text.columns, F.explode("terms").alias("term"))
+    keys = texts.select(F.explode("terms").alias("term"))
+    rare = salted_join(terms, term_counts, ["term"], "inner", keys=keys).where(could_reveal)
+
+    on, slots = ["text_key", "share"], task_slots(exposed.sparkSession)
+    own_share = F.pmod(F.xxhash64("entity"), F.col("shares"))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    entity_side = mentions.join(per_text.drop("most_docs"), "text_key").withColumn("share", own_share)
+    term_side = rare.select("text_key", "term", "term_docs", every_share)
+    pairs = entity_side.repartition(slots, *on).join(term_side.repartition(slots, *on), on).where(could_reveal)
+    return pairs.groupBy("entity", "entity_docs", "term", "term_docs").agg(F.sum("copies").alias("both_docs"))
+
+
+def _different_texts(exposed: DataFrame) -> DataFrame:
+    """One row per different text: its ``text_key``, its ``copies``, and its distinct ``entities`` and ``terms``."""
     text = F.col("row.text").cast("string")
-    found = let(F.split(text, ""), lambda chars: F.transform("entities", lambda span: mention(chars, span)))
-    per_document = (
-        exposed.select("number", F.xxhash64(text).alias("text_hash"), found.alias("found"))
-        .select("number", "text_hash", F.inline_outer("found"))
-        .groupBy("entity", "text_hash", "number")
-        .agg(F.array_distinct(F.flatten(F.collect_list("context"))).alias("context"))
+    collapsed = exposed.groupBy(F.md5(text).alias("text_key")).agg(
+        F.count("*").alias("copies"), F.first(text).alias("text"), F.first("entities").alias("spans")
+    )
+    entities = F.transform("spans", lambda span: F.md5(F.concat_ws(":", span["kind"], span["identity"])))
+    return collapsed.select(
+        "text_key",
+        "copies",
+        F.array_distinct(entities).alias("entities"),
+        F.array_distinct(_terms(F.col("text"))).alias("terms"),
     )
-    return per_document.groupBy("entity", "text_hash").agg(
-        F.count("*").alias("copies"), F.first("context").alias("context")
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per ``entity`` and ``text_key``, with the text's ``copies`` and the entity's ``entity_docs``.
+
+    Entities that stand in exactly the same texts have the same counts with every term, so one of them
+    stands for all: a list of thousands of addresses costs no more pairs than a single address.
+    """
+    mentions = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
+    parts = [F.conv(F.substring("text_key", start, 8), 16, 10).cast("long") for start in (1, 9, 17, 25)]
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"), F.array(*map(F.bit_xor, parts)).alias("texts_digest")
     )
+    leaders = entities.groupBy("texts_digest", "entity_docs").agg(F.min("entity").alias("entity"))
+    return salted_join(mentions, leaders.drop("texts_digest"), ["entity"], "inner")
 
 
 def _terms(text: Column) -> Column:

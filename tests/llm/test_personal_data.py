@@ -3,12 +3,15 @@
 Every address, name, card and phone number here is made up for the test.
 """
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import chain, product
 
 import pytest
 
-from spokehouse.llm.personal_data import mask_personal_data, sanitise
+from spokehouse.llm.personal_data import DisclosurePolicy, mask_personal_data, sanitise
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -39,6 +42,31 @@ def entities_by_hand(text):
     return sorted(found, key=lambda span: span[0])
 
 
+def terms_by_hand(text):
+    return [(match.start(), match.end(), match[0].lower()) for match in re.finditer(r"[^\W_]+", text)]
+
+
+def term_spans_by_hand(texts, policy=DisclosurePolicy()):
+    """Each text's revealing terms as (start, end), from every pair of an entity and a term."""
+    spans = [entities_by_hand(text) for text in texts]
+    entities = [{(kind, text[start:end]) for start, end, kind in own} for text, own in zip(texts, spans)]
+    terms = [{term for _, _, term in terms_by_hand(text)} for text in texts]
+    entity_docs, term_docs, revealing = Counter(chain(*entities)), Counter(chain(*terms)), set()
+    for (entity, term), both_docs in Counter(chain(*map(product, entities, terms))).items():
+        before = entity_docs[entity] / len(texts)
+        after = (both_docs + policy.prior_docs * before) / (term_docs[term] + policy.prior_docs)
+        if math.log(after / before) > policy.max_disclosure * -math.log(before):
+            revealing.add(term)
+    return [
+        [
+            (start, end)
+            for start, end, term in terms_by_hand(text)
+            if own and term in revealing and not any(first <= start < last for first, last, _ in own)
+        ]
+        for text, own in zip(texts, spans)
+    ]
+
+
 def test_entities_are_those_of_the_plain_patterns(spark):
     parts = [*"@.+- ()_a1é😀\n", "b@c.de", "10.0.", "255.256", "007.8", "4111 1111-1111 1111", "+1 (555) 010-0199"]
     draw = random.Random(3)
@@ -82,6 +110,24 @@ def test_a_name_seen_once_is_masked_and_common_words_are_not(spark):
     assert mask_personal_data(documents(spark, texts)).where("doc_id = 0").first().text == "[REMOVED] write to [IP]"
 
 
+def test_a_name_in_the_heading_gives_away_the_address_in_the_signature(spark):
+    bodies = [prose(n, 300) for n in range(100)]
+    letters = [f"Qwyll {body} qt@example.org" for body in bodies[:3]]
+    masked = mask_personal_data(documents(spark, letters + bodies)).where("doc_id < 3").orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == [f"[REMOVED] {body} [EMAIL]" for body in bodies[:3]]
+
+
+def test_revealing_terms_are_those_of_all_pairs(spark, at_both_scales):
+    draw, addresses = random.Random(5), [f"u{n}@example.com" for n in range(400)]
+    lists = [f"{prose(n)} {' '.join(draw.sample(addresses, 150))}" for n in range(10)]
+    letters = [f"name{n % 9} {prose(20 + n)} {addresses[n % 9]} p{n % 15}@example.org" for n in range(40)]
+    footers = [f"{prose(100 + n)} helpdesk all@example.net" for n in range(100)]
+    texts = lists + letters + letters[:2] * 6 + footers + [prose(200 + n) for n in range(150)]
+    found = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
+    wanted = term_spans_by_hand(texts)
+    assert any(wanted) and [[span[:2] for span in row.spans if span.kind == "term"] for row in found] == wanted
+
+
 @pytest.mark.parametrize("texts", [[], [f"{n} a@b.co" for n in "xyz"]], ids=["empty", "everywhere"])
 def test_an_entity_without_information_adds_no_span(spark, texts):
     assert [len(row.spans) for row in sanitise(documents(spark, texts)).collect()] == [1] * len(texts)

@@ -17,7 +17,7 @@ from spokehouse.runtime.scratch import materialize
 from tests.expected import assert_same_rows
 from tests.llm.corpus import documents, junk, odd_rows, prose, with_clashing_columns
 from tests.llm.test_fingerprints import components, near_pairs, simhash_by_hand
-from tests.llm.test_personal_data import entities_by_hand
+from tests.llm.test_personal_data import entities_by_hand, terms_by_hand
 from tests.llm.test_repeats import by_brute_force
 
 
@@ -100,6 +100,19 @@ def test_revealing_terms_are_found_in_the_sample_documents(spark, data_dir, text
     assert with_terms and all(entities_by_hand(texts[doc_id]) for doc_id in with_terms)
 
 
+def test_a_term_found_only_with_an_entity_gets_a_span(spark, data_dir, texts):
+    term_docs = Counter(term for text in texts.values() for term in {term for _, _, term in terms_by_hand(text)})
+    wanted = {
+        (doc_id, f"term:{start}:{end}")
+        for doc_id, text in texts.items()
+        if (entities := entities_by_hand(text))
+        for start, end, term in terms_by_hand(text)
+        if term_docs[term] == 1 and not any(first <= start < last for first, last, _ in entities)
+    }
+    rows = queries.personal_data_spans(spark, data_dir).collect()
+    assert wanted and wanted <= {(row.doc_id, span) for row in rows for span in row.spans.split(",")}
+
+
 def test_simhash_groups_match_brute_force(spark, data_dir, texts):
     codes = {doc_id: simhash_by_hand(text) for doc_id, text in texts.items()}
     group = components(codes.values(), near_pairs(set(codes.values()), 2))
