@@ -40,13 +40,14 @@ def merge(a: Column, b: Column) -> Column:
     return F.sort_array(F.array_union(a, b))
 
 
-def containment(part: Column, whole: Column) -> Column:
+def containment(part: Column, whole: Column, same_text: Column | bool = False) -> Column:
     """The estimated share of ``part``'s shingles that ``whole`` has, however unequal their lengths.
 
-    An empty ``part`` gives 1 if ``whole`` is empty too, and otherwise 0.
+    Unrelated short texts can both have the empty sketch, so an empty ``part`` gives 1 only if the two
+    were made from the ``same_text``, and otherwise 0.
     """
     shared = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(shared, (F.size(whole) == 0).cast("double"))
+    return F.coalesce(shared, F.when(F.lit(same_text), 1.0).otherwise(0.0))
 
 
 def as_text(hashes: Column) -> Column:

@@ -107,11 +107,16 @@ def test_containment_holds_between_very_unequal_texts_and_sketches_merge(spark):
     page = " ".join(book.split()[7_000:15_000])
     book, other, page, mixed, blank = (sketches.sketch(F.lit(t)) for t in (book, other, page, f"{page}\n{other}", ""))
     pairs = [(page, book), (book, page), (other, book), (mixed, book), (mixed, sketches.merge(book, other))]
-    pairs += [(blank, blank), (blank, page)]
+    pairs += [(blank, blank, True), (blank, page)]
     (shares,) = spark.range(1).select(F.array(*[sketches.containment(*pair) for pair in pairs]).alias("all")).first()
     assert shares == pytest.approx([1, 0.05, 0, 0.5, 1, 1, 0], abs=0.04)
 
 
+def test_unrelated_texts_with_empty_sketches_are_not_alike(spark):
+    a, b = (sketches.sketch(F.lit(text)) for text in ("red fox", "blue whale"))
+    assert spark.range(1).select(a, b, sketches.containment(a, b)).first() == ([], [], 0)
+
+
 def test_documents_are_looked_up_in_the_merged_sketch_of_a_corpus(spark):
     corpus = documents(spark, [prose(n, 1500) for n in range(4)])
     docs = documents(spark, [prose(0, 1500), prose(1, 700) + " " + prose(2, 700), prose(9, 1500), (3, None)])
