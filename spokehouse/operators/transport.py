@@ -4,12 +4,17 @@ A first plan pairs supply and demand in their order along a space-filling curve.
 in passes: the shipments are cut into small blocks, and each block is planned again optimally for
 the amounts it holds. That keeps every total exact and never adds cost. Passes vary how the blocks
 are cut. They stop against a lower bound on the least haulage, computed from prices for all sites.
+
+A pass only mends what lies within a block, so the passes that such a first plan needs grow with the
+network. A large network is therefore planned on a coarse map first and then on ever finer ones. Each
+map inherits its long hauls from the one before, and leaves the passes only local work.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -17,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import EARTH_RADIUS_M, curve_index, distance_km, midpoint, position
+from spokehouse.functions.geo import CURVE_BITS, EARTH_RADIUS_M, curve_index, distance_km, midpoint, position
 from spokehouse.functions.numbers import total
 from spokehouse.operators.blocks import solve_blocks, with_blocks
 from spokehouse.operators.joins import prefixed
@@ -33,6 +38,16 @@ BLOCK_SHIPMENTS = 64
 # A plan should provably cost at most this many times the least; so close to the least, it is not improved further.
 PROMISED_RATIO, CLOSE_ENOUGH_RATIO = 1.25, 1.03
 
+# Up to this many blocks, a few passes bring all shipments together and no coarse map is needed.
+_FEW_BLOCKS = 8
+
+# Each map has at most one part in this many of the cells of the next finer one.
+_COARSENING = 3
+
+# Maps are planned by this power of the distance. That favours a chain of short hauls over a long one,
+# which would pass by traffic in the opposite direction without ever sharing a block with it.
+_CHAINING_POWER = 1.2
+
 # The cells that sites are netted into for pricing. Only these are collected.
 _PRICED_CELLS = 600
 _SITES_PRICED_AT_ONCE = 1000
@@ -45,7 +60,8 @@ _KM_PER_RADIAN = EARTH_RADIUS_M / 1000
 # About 1.5 km, and no multiple of the curve's cells, so that every pass has new borders.
 _CURVE_SHIFT_DEGREES = 0.0137
 
-_SITE = ("site", "lat", "lng")
+_AXES = ("lat", "lng")
+_SITE = ("site", *_AXES)
 _SHIPMENT = [*(f"{end}_{name}" for end in ("from", "to") for name in _SITE), "amount"]
 
 
@@ -119,17 +135,18 @@ def _prices_at(spots: np.ndarray, prices: np.ndarray, lat: pd.Series, lng: pd.Se
 
 def _plan(sites: DataFrame, block_shipments: int, min_gain: float) -> DataFrame:
     sites = materialize(sites.where(F.col("net") != 0))
-    bound, blocks = haulage_lower_bound(sites), sites.count() // block_shipments + 1
+    bound, n_sites = haulage_lower_bound(sites), sites.count()
     with LoopState() as stored:
-        plan = stored.replace(_along_curve(sites))
+        if n_sites <= _FEW_BLOCKS * block_shipments:
+            plan = stored.replace(_pair_in_order(_lined_up(sites, curve_index(position()))))
+        else:
+            plan = _coarse_to_fine(stored, sites, n_sites, block_shipments)
         cost = _haulage(plan)
         for cycle in count():
             cost_before = cost
             for order in _block_orders(cycle):
                 if cost > CLOSE_ENOUGH_RATIO * bound:
-                    with short_lived_scratch(sites.sparkSession):
-                        blocked = with_blocks(plan, [*order, "from_site", "to_site", "amount"], block_shipments)
-                        plan = stored.replace(solve_blocks(blocked, _replan_block, plan.schema, blocks))
+                    plan = _improve(stored, plan, order, n_sites, block_shipments)
                     cost = _haulage(plan)
             is_proved = cost <= PROMISED_RATIO * bound + 1e-9
             if cost >= (1 - (min_gain if is_proved else min_gain / 10)) * cost_before:
@@ -141,6 +158,58 @@ def _plan(sites: DataFrame, block_shipments: int, min_gain: float) -> DataFrame:
         return materialize(merged.withColumn("distance_km", _length_km()))
 
 
+def _improve(
+    stored: LoopState, plan: DataFrame, order: list[Column], n_sites: int, block_shipments: int, power: float = 1
+) -> DataFrame:
+    """One pass: cut the shipments into blocks in ``order``, and store the best plan for each block."""
+    with short_lived_scratch(plan.sparkSession):
+        blocked = with_blocks(plan, [*order, "from_site", "to_site", "amount"], block_shipments)
+        replan = partial(_replan_block, power=power)
+        return stored.replace(solve_blocks(blocked, replan, plan.schema, n_sites // block_shipments + 1))
+
+
+def _coarse_to_fine(stored: LoopState, sites: DataFrame, n_sites: int, block_shipments: int) -> DataFrame:
+    """A first plan whose long hauls are settled, for two passes per map."""
+    runs = materialize(_lined_up(sites, F.when(position().is_known(), curve_index(position()))))
+    plan = None
+    for step, (cells, n_cells) in enumerate(_maps(runs, n_sites, block_shipments)):
+        with short_lived_scratch(sites.sparkSession):
+            plan = stored.replace(_pair_in_order(cells) if plan is None else _share_out(plan, cells))
+        for end in ("from_", "to_") if n_cells > block_shipments else ("from_",):
+            order = [curve_index(position(end), -_CURVE_SHIFT_DEGREES * (step + 1))]
+            plan = _improve(stored, plan, order, n_cells, block_shipments, _CHAINING_POWER)
+    return plan
+
+
+def _maps(runs: DataFrame, n_sites: int, block_shipments: int) -> list[tuple[DataFrame, int]]:
+    """Ever finer maps of the :func:`_lined_up` sites, with their sizes: from a single block to the sites themselves.
+
+    A cell joins the senders, or the receivers, of one square. The curve finishes a square before it
+    enters the next, so a cell's units are one run too, and the start of that run serves as its id.
+    """
+    squares = [F.shiftright("place", bits) for bits in range(0, 2 * CURVE_BITS + 1, 2)]
+    occupied = runs.select("supplies", F.posexplode(F.array(*squares)).alias("level", "square")).distinct()
+    units, start, end = F.col("end") - F.col("start"), F.min("start"), F.max("end")
+    centre = [(F.sum(units * F.when(position().is_known(), F.col(axis))) / F.sum(units)).alias(axis) for axis in _AXES]
+    maps = [(runs, n_sites)]
+    for level, n_cells in sorted(occupied.groupBy("level").count().collect()):
+        n_finer = maps[-1][1]
+        if n_finer > block_shipments and n_cells <= max(block_shipments, n_finer / _COARSENING):
+            cells = runs.groupBy("supplies", squares[level].alias("square"))
+            maps.append((cells.agg(start.alias("site"), *centre, start.alias("start"), end.alias("end")), n_cells))
+    return maps[::-1]
+
+
+def _share_out(plan: DataFrame, finer: DataFrame) -> DataFrame:
+    """Deal the shipments between cells out to the ``finer`` cells or sites within them."""
+    for role, other, supplies in (("from_", "to_", True), ("to_", "from_", False)):
+        lined_up = with_running_totals(plan, [], [f"{role}site", f"{other}site", "amount"], end=F.col("amount"))
+        start = (F.col("end") - F.col("amount")).alias("start")
+        partners = lined_up.select("end", start, *[other + name for name in _SITE])
+        plan = _overlaps(partners, _side(finer, role, supplies))
+    return plan
+
+
 def _block_orders(cycle: int) -> list[list[Column]]:
     """Ways to line up shipments: at random, which settles long hauls; by length and place; by either end."""
     shift = _CURVE_SHIFT_DEGREES * (cycle + 1)
@@ -161,32 +230,43 @@ def _haulage(plan: DataFrame) -> float:
     return plan.agg(total(F.col("amount") * _length_km())).first()[0]
 
 
-def _along_curve(sites: DataFrame) -> DataFrame:
-    """Line up all units of supply, and of demand, and send the n-th of one to the n-th of the other."""
-    sided = sites.withColumns({"supplies": F.col("net") > 0, "units": F.abs("net"), "place": curve_index(position())})
-    lined_up = with_running_totals(sided, ["supplies"], ["place", "site"], end=F.col("units"))
-    lined_up = lined_up.withColumn("start", F.col("end") - F.col("units"))
+def _lined_up(sites: DataFrame, place: Column) -> DataFrame:
+    """Line up all units of supply, and of demand, by ``place``. Each site's run has a ``start`` and an ``end``."""
+    sided = sites.withColumns({"supplies": F.col("net") > 0, "place": place})
+    lined_up = with_running_totals(sided, ["supplies"], ["place", "site"], end=F.abs("net"))
+    return lined_up.withColumn("start", F.col("end") - F.abs("net"))
+
 
-    # Overlapping runs of units meet in a stretch of the line that holds a few average sites.
-    width = 8 * (sites.agg(F.ceil(F.avg(F.abs("net")))).first()[0] or 1)
+def _side(runs: DataFrame, role: str, supplies: bool) -> DataFrame:
+    site = [F.col(name).alias(role + name) for name in _SITE]
+    return runs.where(F.col("supplies") == supplies).select("end", "start", *site)
 
-    def runs(prefix: str, supplies: bool) -> DataFrame:
-        stretches = F.sequence(F.floor(F.col(f"{prefix}start") / width), F.floor((F.col(f"{prefix}end") - 1) / width))
-        side = prefixed(lined_up.where(F.col("supplies") == supplies), prefix, *_SITE, "start", "end")
-        return side.withColumn("stretch", F.explode(stretches))
 
-    shared_from, shared_to = F.greatest("from_start", "to_start"), F.least("from_end", "to_end")
-    pairs = runs("from_", True).join(runs("to_", False), "stretch").withColumn("amount", shared_to - shared_from)
-    return pairs.where((F.col("amount") > 0) & (F.floor(shared_from / width) == F.col("stretch"))).select(_SHIPMENT)
+def _pair_in_order(runs: DataFrame) -> DataFrame:
+    """Send the n-th unit of supply to the n-th unit of demand."""
+    return _overlaps(_side(runs, "from_", True), _side(runs, "to_", False))
+
+
+def _overlaps(a: DataFrame, b: DataFrame) -> DataFrame:
+    """A shipment for each overlap between two ways of cutting one line into runs. Their first column is ``end``.
+
+    Going down the line, the lowest end seen so far on either side belongs to the run that is under way.
+    """
+    a, b = (runs.select("end", F.struct("*").alias(name)) for name, runs in {"a": a, "b": b}.items())
+    ends = a.unionByName(b, allowMissingColumns=True)
+    swept = with_running_totals(ends, [], [F.desc("end")], ["in_a", "in_b"], in_a=F.col("a"), in_b=F.col("b"))
+    amount = F.col("end") - F.greatest("in_a.start", "in_b.start")
+    shared = swept.where(F.col("in_a").isNotNull() & F.col("in_b").isNotNull() & (amount > 0))
+    return shared.select("in_a.*", "in_b.*", amount.alias("amount")).select(_SHIPMENT)
 
 
-def _replan_block(shipments: pd.DataFrame) -> pd.DataFrame:
+def _replan_block(shipments: pd.DataFrame, power: float) -> pd.DataFrame:
     senders, receivers = (
         shipments.groupby([f"{end}_{name}" for name in _SITE], dropna=False, as_index=False)["amount"].sum()
         for end in ("from", "to")
     )
     cost = arc_matrix(senders[["from_lat", "from_lng"]].to_numpy(), receivers[["to_lat", "to_lng"]].to_numpy())
-    flow = cheapest_flow(cost, senders.pop("amount").to_numpy(), receivers.pop("amount").to_numpy())
+    flow = cheapest_flow(cost**power, senders.pop("amount").to_numpy(), receivers.pop("amount").to_numpy())
     rows, columns = np.nonzero(flow)
     ends = [senders.iloc[rows].reset_index(drop=True), receivers.iloc[columns].reset_index(drop=True)]
     return pd.concat(ends, axis=1).assign(amount=flow[rows, columns])
