@@ -13,6 +13,9 @@ from spokehouse.functions import ColumnOrName, as_column
 from spokehouse.operators.ordered import with_position
 from spokehouse.runtime.session import task_slots
 
+# Starting a task costs more than solving a block, so a core gets a second task only for this many more.
+_BLOCKS_PER_TASK = 64
+
 
 def with_blocks(frame: DataFrame, order: Sequence[ColumnOrName], size: int, shift: int = 0) -> DataFrame:
     """Add each row's ``number`` in ascending ``order``, and its ``block`` of at most ``size`` rows.
@@ -32,5 +35,7 @@ def solve_blocks(
 
     Blocks are few bytes but much work; left to itself, Spark would pack them into a few tasks.
     """
-    dealt = blocked.repartitionById(max(1, min(blocks, task_slots(blocked.sparkSession))), F.col("block"))
+    spark = blocked.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, blocks // _BLOCKS_PER_TASK)
+    dealt = blocked.repartitionById(max(1, min(blocks, worthwhile, task_slots(spark))), F.col("block"))
     return dealt.groupBy("block").applyInPandas(lambda block: solve(block), schema)
