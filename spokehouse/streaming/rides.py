@@ -12,6 +12,7 @@ from spokehouse.models import facts, staging
 from spokehouse.operators.repeated_keys import without_worse_copies
 from spokehouse.plans.warehouse import QUARANTINED_TRIPS
 from spokehouse.rules import DEFAULT_RULES, Rules
+from spokehouse.runtime.session import writing_unsorted
 from spokehouse.sources.schemas import CURRENT_LAYOUT
 from spokehouse.sources.store import TableStore
 from spokehouse.streaming.feeds import maintain
@@ -71,7 +72,8 @@ def key_rides(
     """Append each arriving row as a fact, keyed to the versions of a fixed station dimension."""
 
     def apply(store: TableStore, rides: DataFrame) -> None:
-        store.append(KEYED_RIDES, facts.trip_facts(rides, stations, rules), partition_by=["year"])
+        with writing_unsorted(rides.sparkSession):
+            store.append(KEYED_RIDES, facts.trip_facts(rides, stations, rules), partition_by=["year"])
 
     return maintain(typed_rides(raw), location, apply, every)
 
