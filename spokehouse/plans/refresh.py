@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.facts import ENDS, with_live_versions
 from spokehouse.models.staging import file_precedence
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import join_null_safe, lookup
 from spokehouse.operators.ordered import first_per_key
 from spokehouse.plans.incremental import TRIP_KEY, stage_delivery
 from spokehouse.plans.warehouse import (
@@ -54,13 +54,16 @@ def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Ware
 def _update_tables(old: Warehouse, new: WarehouseBuild, raw: RawData, strict: bool) -> None:
     if (delivered := stage_delivery(new.store, "stg_trips", raw.legacy, raw.current, strict)) is not None:
         keep_best = partial(first_per_key, key=TRIP_KEY, order=file_precedence())
+        again = materialize(_shared_keys(old.stg_trips, delivered))
+        returning = materialize(_with_keys(delivered, again, "left_semi"))
+        rivals = _with_keys(old.stg_trips, again, "left_semi").unionByName(returning)
         steps = [
             lambda: new.store.merge("stg_trips", delivered, TRIP_KEY, keep_best, cheap_to_repeat=True),
-            lambda: new.store.append(SPARE_COPIES, _rival_copies(old.stg_trips, delivered)),
+            lambda: new.store.append(SPARE_COPIES, rivals.where(F.col("system") == CURRENT)),
         ]
         concurrently(old.spark, steps)
         new.adopt("stg_trips")
-        record_changes(old, new, delivered)
+        record_changes(old, new, again)
     elif STATION_KEY_MAP not in old.store:
         new.adopt("stg_trips", "dim_station", "fct_trips")
         record_changes(old, new, old.stg_trips.limit(0))
@@ -70,13 +73,15 @@ def _update_tables(old: Warehouse, new: WarehouseBuild, raw: RawData, strict: bo
         new.rebuild("dim_date")
 
 
-def _rival_copies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Both copies of each stored ride that is delivered again. The merge keeps only one."""
-    stored, delivered = (
-        trips.where(F.col("system") == CURRENT).withColumn("trip", F.struct(*TRIP_KEY)) for trips in (stored, delivered)
-    )
-    again = materialize(lookup(stored, delivered.select("trip"), ["trip"], "left_semi"))
-    return again.unionByName(lookup(delivered, again.select("trip"), ["trip"], "left_semi")).drop("trip")
+def _shared_keys(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The keys of the stored trips that are delivered again. Neither side repeats a key, so none is hot."""
+    return join_null_safe(stored.select(*TRIP_KEY), delivered.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+
+
+def _with_keys(trips: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the trip key, in which null ids match each other."""
+    trip = F.struct(*TRIP_KEY).alias("trip")
+    return lookup(trips.select("*", trip), keys.select(trip), ["trip"], how).drop("trip")
 
 
 def record_changes(old: Warehouse, new: WarehouseBuild, delivered: DataFrame) -> None:
