@@ -30,6 +30,7 @@ from spokehouse.rules import CURRENT
 from spokehouse.runtime.scratch import materialize, short_lived_scratch
 from spokehouse.runtime.threads import concurrently
 from spokehouse.sources.raw_files import FILE_LABELS
+from spokehouse.sources.store import TableStore
 
 # Attributes whose change marks a version as updated.
 _TRACKED = ("station_name", "lat", "lng", "first_seen", "last_seen", "endpoint_events", "valid_to")
@@ -53,12 +54,11 @@ def refresh_warehouse(raw: RawData, location: str, strict: bool = False) -> Ware
 
 def _update_tables(old: Warehouse, new: WarehouseBuild, raw: RawData, strict: bool) -> None:
     if (delivered := stage_delivery(new.store, "stg_trips", raw.legacy, raw.current, strict)) is not None:
-        keep_best = partial(first_per_key, key=TRIP_KEY, order=file_precedence())
         again = materialize(_shared_keys(old.stg_trips, delivered))
         returning = materialize(_with_keys(delivered, again, "left_semi"))
         rivals = _with_keys(old.stg_trips, again, "left_semi").unionByName(returning)
         steps = [
-            lambda: new.store.merge("stg_trips", delivered, TRIP_KEY, keep_best, cheap_to_repeat=True),
+            lambda: _store_trips(new.store, returning, _with_keys(delivered, again, "left_anti")),
             lambda: new.store.append(SPARE_COPIES, rivals.where(F.col("system") == CURRENT)),
         ]
         concurrently(old.spark, steps)
@@ -73,6 +73,13 @@ def _update_tables(old: Warehouse, new: WarehouseBuild, raw: RawData, strict: bo
         new.rebuild("dim_date")
 
 
+def _store_trips(store: TableStore, returning: DataFrame, fresh: DataFrame) -> None:
+    """Keep the better copy of each ``returning`` trip. The ``fresh`` ones have no rival and are only appended."""
+    keep_best = partial(first_per_key, key=TRIP_KEY, order=file_precedence())
+    store.merge("stg_trips", returning, TRIP_KEY, keep_best, cheap_to_repeat=True)
+    store.append("stg_trips", fresh)
+
+
 def _shared_keys(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The keys of the stored trips that are delivered again. Neither side repeats a key, so none is hot."""
     return join_null_safe(stored.select(*TRIP_KEY), delivered.select(*TRIP_KEY), TRIP_KEY, "left_semi")

@@ -4,6 +4,7 @@ import pytest
 
 from spokehouse.plans import refresh
 from spokehouse.plans.warehouse import SPARE_COPIES, RawData, WarehouseBuild
+from spokehouse.sources.store import TableStore
 from tests.builders import MILL, QUAY, column, keyed, raw_table, ride
 
 
@@ -34,6 +35,7 @@ def refreshed(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         watch(refresh, "restated_trips", 4)
+        watch(TableStore, "merge", 2)
         return refresh.refresh_warehouse(raw(spark, delivered), location), given
 
 
@@ -43,3 +45,10 @@ def test_only_trips_that_come_again_are_looked_up_for_restating(refreshed):
     restated = keyed(warehouse.table(refresh.RESTATED_TRIPS), "trip_id", "old_start_root", "new_start_root")
     assert restated == {"twice": ("JC1", "JC2"), None: ("JC1", "JC2")}
     assert sorted(map(str, column(warehouse.table(SPARE_COPIES), "trip_id"))) == ["None", "None", "twice", "twice"]
+
+
+def test_new_trips_are_appended_without_going_through_the_merge(refreshed):
+    warehouse, given = refreshed
+    assert given["merge"] == {"twice", None}
+    files = keyed(warehouse.stg_trips.groupBy("source_file").count(), "source_file", "count")
+    assert files == {"JC-202312.csv": 12, "JC-202401.csv": 22}
