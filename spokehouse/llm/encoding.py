@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spokehouse.llm.batches import cut_bytes, flat_bytes
+from spokehouse.llm.batches import bounds_of, cut_bytes, flat_bytes
 from spokehouse.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -16,6 +17,7 @@ ship_with_tasks(__name__)
 _REMEMBERED_BYTES = 96 * 1024 * 1024
 _BYTES_PER_ENTRY = 120
 _WORDS_PER_CALL = 2_048
+_WORDS_PER_TEXT = 64
 
 
 class WordEncoder:
@@ -31,6 +33,7 @@ class WordEncoder:
         self._tokenizer.no_padding()
         specials = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._cuts_between = _safe_cuts(specials.encode())
+        self._widths = _least_widths(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -41,22 +44,64 @@ class WordEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         coded = cut_bytes(data, cuts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        id_bytes, id_bounds = flat_bytes(pa.array(self._ids_of(distinct), pa.large_binary()).take(coded.indices))
+        id_bytes, id_bounds = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return id_bytes.view(np.uint32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        ids = list(map(self._known.get, words))
-        new = [at for at, found in enumerate(ids) if found is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            texts = [words[at].decode(errors="replace") for at in some]
-            for at, encoding in zip(some, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[at] = self._known[words[at]] = array("I", encoding.ids).tobytes()
-                self._known_bytes += _BYTES_PER_ENTRY + len(words[at]) + len(ids[at])
-        return ids
+        ids = pa.array(list(map(self._known.get, _listed(words))), pa.large_binary())
+        if not ids.null_count:
+            return ids
+        new = words.filter(ids.is_null())
+        calls = [new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL)]
+        found = pa.concat_arrays([self._tokenise(some).cast(ids.type) for some in calls])
+        self._known.update(zip(_listed(new), _listed(found)))
+        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(len(flat_bytes(each)[0]) for each in (new, found))
+        return pc.replace_with_mask(ids, ids.is_null(), found)
+
+    def _tokenise(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. A text costs the library more than a word does, so words are joined at safe cuts.
+
+        The widths of the tokens tell where each word ends. If they might not, because the words are not
+        UTF-8 or hold a byte that the vocabulary lacks, each word is a text of its own.
+        """
+        data, bounds = flat_bytes(words)
+        seams = bounds[1:-1]
+        is_joined = self._cuts_between.take(data[seams - 1].astype(np.uint16) << 8 | data[seams])
+        is_joined[_WORDS_PER_TEXT - 1 :: _WORDS_PER_TEXT] = False
+        texts = _decoded(cut_bytes(data, np.concatenate(([0], seams[~is_joined], [len(data)]))))
+        ids, _ = self._library_ids(texts)
+        token_bounds = bounds_of(self._widths.take(ids))
+        if token_bounds[-1] == len(data) and "".join(texts).encode() == data.tobytes():
+            id_bounds = np.searchsorted(token_bounds, bounds)
+        else:
+            ids, id_bounds = self._library_ids(_decoded(words))
+        return cut_bytes(ids.view(np.uint8), 4 * id_bounds)
+
+    def _library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        bounds = bounds_of(np.fromiter(map(len, ids), np.int64))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1]), bounds
+
+
+def _listed(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _decoded(values: pa.Array) -> list[str]:
+    return [value.decode(errors="replace") for value in _listed(values)]
+
+
+def _least_widths(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, the bytes of text that it stands for; too few where that can vary, so that a sum shows it."""
+    widths = {id_: len(token.content.encode()) for id_, token in tokenizer.get_added_tokens_decoder().items()}
+    stand_ins = {tokenizer.model.unk_token, *(f"<0x{byte:02X}>" for byte in range(256))}
+    for token, id_ in tokenizer.get_vocab(with_added_tokens=False).items():
+        widths[id_] = 0 if token in stand_ins else len(token)
+    table = np.zeros(max(widths, default=0) + 1, np.int32)
+    table[list(widths)] = list(widths.values())
+    return table
 
 
 def _safe_cuts(special_bytes: bytes) -> np.ndarray:

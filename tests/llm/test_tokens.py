@@ -1,9 +1,11 @@
 """Token counts, token ids and packed sequences, against the tokenizer library and brute force."""
 
+import json
 import os
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,39 @@ def test_remembered_words_give_the_library_s_ids(encoder, ids_of, texts):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [ids_of(text) for text in texts]
 
 
+def test_new_words_reach_the_library_many_to_a_text_and_only_once(ids_of):
+    fresh = WordEncoder(read_definition(default_tokenizer_path()))
+    fresh._tokenizer = library = Mock(wraps=fresh._tokenizer)
+    text = " ".join(map("".join, product("abcdeñ語ßxy", repeat=4)))
+    for _ in range(2):
+        ids, _ = fresh.encode(*flat_bytes(pa.array([text])))
+        assert ids.tolist() == ids_of(text)
+    sent = [each for call in library.encode_batch_fast.call_args_list for each in call.args[0]]
+    assert "".join(sent) == text
+    assert len(sent) < 200
+
+    backwards = " ".join(reversed(text.split()))
+    assert fresh.encode(*flat_bytes(pa.array([backwards])))[0].tolist() == ids_of(backwards)
+
+
+def test_bytes_that_are_not_utf8_shift_no_ids_between_texts(encoder, ids_of):
+    # Corrupted text, made up for the test.
+    texts = [b" caf\xe9 noir", b" \xff\xfe cut\xe2\x82", b" short \xf0\x9f\x98", b" sound words"]
+    ids, bounds = encoder.encode(*flat_bytes(pa.array(texts)))
+    wanted = [ids_of(text.decode(errors="replace")) for text in texts]
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == wanted
+
+
+@pytest.mark.parametrize("unknown", [None, "??"])
+def test_bytes_that_the_vocabulary_lacks_shift_no_ids_between_texts(unknown):
+    definition = json.loads(read_definition(default_tokenizer_path()))
+    definition["added_tokens"] = []
+    definition["model"].update(vocab={"a": 0, "Ġ": 1, "??": 2}, merges=[], unk_token=unknown, fuse_unk=True)
+    library, texts = Tokenizer.from_str(json.dumps(definition)), [" ax", " aa", " xxxa", " a"]
+    ids, bounds = WordEncoder(json.dumps(definition)).encode(*flat_bytes(pa.array(texts)))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(text).ids for text in texts]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
