@@ -1,6 +1,13 @@
 """Facts go to their yearly folders as they come, so a task's memory does not grow with its rows."""
 
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from spokehouse.operators.folders import rare_folders_apart
 from spokehouse.plans.warehouse import RawData, WarehouseBuild
+from spokehouse.runtime.session import OPEN_FOLDERS
 from tests.builders import keyed, raw_table, ride
 from tests.executed import executed_plans, writes_to
 
@@ -20,3 +27,24 @@ def test_the_fact_is_written_without_a_sort_and_loses_no_year(spark, tmp_path):
     (write,) = writes_to("fct_trips", plans)
     assert ") Sort" not in write and spark.conf.get(setting) == before
     assert keyed(facts, "trip_id", "year") == {f"R{n}": year for n, year in enumerate(years)}
+
+
+def test_stray_years_leave_the_task_with_most_facts_too_few_folders_to_sort(spark, tmp_path):
+    years = [*range(1980, 2005), *[2023] * 20]
+    facts = build_of(spark, tmp_path, years).fct_trips
+    task = F.regexp_extract(F.input_file_name(), "/part-([0-9]+)", 1)
+    task_of_year = dict(facts.select("year", task).collect())
+    assert Counter(task_of_year.values())[task_of_year[2023]] < OPEN_FOLDERS
+    assert keyed(facts, "trip_id", "year") == {f"R{n}": year for n, year in enumerate(years)}
+
+
+@pytest.mark.parametrize("undated", [1, 9])
+def test_setting_folders_apart_keeps_repeated_rows_and_those_without_a_value(spark, undated):
+    years = [*range(2000, 2025)] * 2 + [None] * undated
+    rows = spark.createDataFrame([(year,) for year in years], "year long")
+    assert Counter(row.year for row in rare_folders_apart(rows, F.col("year"), rows).collect()) == Counter(years)
+
+
+def test_rows_of_few_folders_stay_as_they_are(spark):
+    rows = spark.range(OPEN_FOLDERS - 1)
+    assert rare_folders_apart(rows, F.col("id"), rows) is rows
